@@ -85,15 +85,21 @@ def import_history(
 
     With `by_day` each calendar day is stored as a load of its own, as nightly loads leave it.
     """
-    load_id = day_of(LOADED_AT).cast("string") if by_day else F.lit("imported")
+    if by_day:
+        # Hundreds of folders keep all tasks busy even with few rows; the key splits a large day.
+        tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        history = _history(entity, rows, day_of(LOADED_AT).cast("string"))
+        history = history.repartitionByRange(tasks, "load_id", *entity.key)
+    else:
+        history = _history(entity, rows, F.lit("imported")).hint("rebalance", *LAYOUT)
     note_rewrite(warehouse, entity)
-    warehouse.table("bronze", entity.name).overwrite(_history(entity, rows, load_id), LAYOUT)
+    warehouse.table("bronze", entity.name).overwrite(history, LAYOUT)
 
 
 def append_history(warehouse: Warehouse, entity: Entity, rows: DataFrame, load_id: str) -> None:
     """Add rows that were loaded elsewhere to a bronze table, keeping their load times."""
-    table = warehouse.table("bronze", entity.name)
-    table.overwrite_partitions(_history(entity, rows, F.lit(load_id)), LAYOUT)
+    history = _history(entity, rows, F.lit(load_id)).hint("rebalance", *LAYOUT)
+    warehouse.table("bronze", entity.name).overwrite_partitions(history, LAYOUT)
 
 
 def note_rewrite(warehouse: Warehouse, entity: Entity) -> None:
@@ -106,8 +112,7 @@ def rewrite_count(warehouse: Warehouse, entity: Entity) -> int:
 
 
 def _history(entity: Entity, rows: DataFrame, load_id: Column) -> DataFrame:
-    without_file = rows.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
-    return _laid_out(entity, without_file, load_id).hint("rebalance", *LAYOUT)
+    return _laid_out(entity, rows.withColumn(SOURCE_FILE, F.lit(None).cast("string")), load_id)
 
 
 def _laid_out(entity: Entity, rows: DataFrame, load_id: Column) -> DataFrame:

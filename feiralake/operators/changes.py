@@ -71,7 +71,7 @@ def further_change_points(observations: DataFrame, last_changes: DataFrame) -> D
         "key", "at", "value", (F.col("change_no") - 1).alias("earlier_changes")
     )
     changes = change_points(seeds.unionByName(later.drop("known_until")))
-    return changes.join(last_changes, ["key", "change_no"], "left_anti")
+    return changes.join(last_changes, ["key", "change_no"], "left_anti").select(changes.columns)
 
 
 def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

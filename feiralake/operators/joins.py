@@ -30,5 +30,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
 
 def having_key_in(facts: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows of `facts` whose non-null `key` occurs in `other`, each as often as before."""
-    return lookup(facts, other.select(key).distinct(), key, "left_semi")
+    """The rows of `facts` whose non-null `key` occurs in `other`, each as often as before.
+
+    This joins on the bare key, so that a `lookup` on the same key can follow and be split too.
+    Here the reduced side gets its shuffle by being deduplicated inside a struct.
+    """
+    keys = other.select(F.struct(key).alias("wrapped")).distinct().select("wrapped.*")
+    return facts.join(keys, key, "left_semi").select(facts.columns)

@@ -1,4 +1,4 @@
-"""One environment of the warehouse: where its tables, ledgers and stream checkpoints are."""
+"""One environment of the warehouse: where its tables, ledgers, streams and models are."""
 
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from feiralake.sources.ledger import Ledger
 from feiralake.sources.tables import CatalogTable, FolderTable, Table
 
 ENVIRONMENTS = ("prd", "dev")
-LAYERS = ("bronze", "silver", "gold", "quarantine")
+LAYERS = ("bronze", "silver", "gold", "quality", "quarantine")
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,9 @@ class Warehouse:
     def stream_checkpoint(self, job: str) -> Folder:
         return self._folder("streams", job)
 
+    def model_folder(self, name: str) -> Folder:
+        return self._folder("models", name)
+
     def _read_bronze(self, entity: Entity) -> DataFrame:
         return self.read("bronze", entity.name).select(*entity.columns, LOADED_AT)
 

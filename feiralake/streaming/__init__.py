@@ -1,5 +1,5 @@
 """Jobs that keep tables current from streams.
 
-Each job starts a streaming query and returns it. Given no `interval`, the query handles what has
-arrived and stops; the next start carries on from its checkpoint.
+Given an `interval`, a job runs until it is stopped. Without one it handles what has arrived and
+returns. Either way the next start carries on from its checkpoint.
 """

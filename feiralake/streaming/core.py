@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feiralake.bronze.load import rewrite_count
 from feiralake.entities import Entity
@@ -27,27 +26,26 @@ def stream_bronze(warehouse: Warehouse, job: str, entity: Entity) -> DataFrame:
     return warehouse.table("bronze", entity.name).read_stream(entity.bronze_schema)
 
 
-def start_job(
+def run_job(
     warehouse: Warehouse,
     job: str,
     rows: DataFrame,
     store_batch: Callable[[DataFrame, int], None],
     interval: str | None,
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Feed `rows` to `store_batch`, every `interval` or until the input is used up.
+) -> None:
+    """Feed `rows` to `store_batch` until they are used up, or every `interval` until stopped.
 
     After a failure Spark offers the same batch under the same number again, so `store_batch` must
     leave the same result when it is repeated.
     """
+    checkpoint = warehouse.stream_checkpoint(job)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.stream_checkpoint(job).path)
-        .foreachBatch(store_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
+    writer.foreachBatch(store_batch).trigger(**trigger).start().awaitTermination()
+    if not (checkpoint / "commits").names():
+        # Nothing has ever arrived. An empty batch gives readers empty tables, not missing ones.
+        store_batch(warehouse.spark.createDataFrame([], rows.schema), -1)
 
 
 def batch_id(warehouse: Warehouse, job: str, batch_no: int) -> str:

@@ -1,99 +1,122 @@
 """Matching the order stream with the payment stream, to expose sales that were not paid in time.
 
 A notice says that an order was loaded as sold at some time. It matches the order's payments that
-were loaded from `DAYS_BEFORE` days before to `DAYS_AFTER` days after that time.
+were loaded from `EARLIEST` before to `LATEST` after that time.
+
+Spark's own stream-to-stream join would keep all payments of an order in one state partition.
+Here both streams are buffered in a table, and a notice is settled by an ordinary join, which can
+split a hot order, as soon as both streams have moved past its window.
 """
 
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS
-from feiralake.functions.times import as_instant
+from feiralake.functions.times import wall_clock
+from feiralake.operators.joins import null_safe_join
 from feiralake.operators.rows import require_values
 from feiralake.silver.orders import is_sold
+from feiralake.sources.ledger import Ledger
 from feiralake.sources.warehouse import Warehouse
-from feiralake.streaming.core import BATCH_NO, append_batch, start_job, stream_bronze
+from feiralake.streaming.core import BATCH_NO, append_batch, run_job, stream_bronze
 
 PAYMENT_MATCHES = "order_payment_matches"
+ARRIVALS = "order_payment_arrivals"
 
-DAYS_BEFORE = 30
-DAYS_AFTER = 3
+EARLIEST = timedelta(days=30)
+LATEST = timedelta(days=3)
 
 _NOTICE = ["order_id", "order_loaded_at"]
-_PAYMENT = ["payment_loaded_at", "payment_sequential", "payment_type", "payment_value"]
-# The partition of notices that are reported as unmatched although a payment could still come.
-_WAITING = -1
+_PAYMENT = ["payment_sequential", "payment_type", "payment_value"]
 
 
-def match_payments(
-    warehouse: Warehouse, interval: str | None = None, disorder: str = "1 day"
-) -> StreamingQuery:
-    """Append each match as it is found, and each unmatched notice once its time has run out.
+def match_payments(warehouse: Warehouse, interval: str | None = None) -> None:
+    """Append every notice with its payments, or with nulls, once its window has closed.
 
-    `disorder` is how far a load may lag behind the newest one of its table. Watermarks keep the
-    state to about a month of both streams.
+    The loads of each table must arrive in time order; one table may lag behind the other.
     """
-    table = warehouse.table("silver", PAYMENT_MATCHES)
-    if table.exists():
-        table.clear_partition(BATCH_NO, str(_WAITING))
-    noticed, paid = F.col("order_loaded_at"), F.col("payment_loaded_at")
-    notices = (
-        _notices(stream_bronze(warehouse, PAYMENT_MATCHES, ORDERS))
-        .withColumns({"notice_time": as_instant("order_loaded_at"), "period": _period(noticed)})
-        .withWatermark("notice_time", disorder)
-        .dropDuplicates(["order_id", "notice_time"])
+    matches, arrivals = (warehouse.table("silver", name) for name in (PAYMENT_MATCHES, ARRIVALS))
+    ledger = warehouse.ledger(PAYMENT_MATCHES)
+
+    def settle(batch: DataFrame, batch_no: int) -> None:
+        append_batch(arrivals, batch, batch_no)
+        buffered = arrivals.read()
+        before = _progress(ledger, batch_no)
+        after = before | _latest_loads(buffered.where(F.col(BATCH_NO) == batch_no))
+        if matches.exists():
+            matches.clear_partition(BATCH_NO, str(batch_no))
+        append_batch(matches, _match(buffered, _horizon(before), _horizon(after)), batch_no)
+        ledger.finish(str(batch_no), **after)
+
+    orders = stream_bronze(warehouse, PAYMENT_MATCHES, ORDERS).select(
+        F.lit(ORDERS.name).alias("entity"), "order_id", LOADED_AT, "order_status"
     )
-    # A payment goes to the one or two periods in which its notices can lie. That spreads the state
-    # of a very busy order over time and spares comparing rows that are months apart.
-    periods = F.sequence(_period(paid - _days(DAYS_AFTER)), _period(paid + _days(DAYS_BEFORE)))
-    payments = (
-        stream_bronze(warehouse, PAYMENT_MATCHES, PAYMENTS)
-        .withColumnsRenamed({"order_id": "paid_order_id", LOADED_AT: "payment_loaded_at"})
-        .withColumn("payment_time", as_instant("payment_loaded_at"))
-        .withColumn("notice_period", F.explode(periods))
-        .withWatermark("payment_time", disorder)
+    payments = stream_bronze(warehouse, PAYMENT_MATCHES, PAYMENTS).select(
+        F.lit(PAYMENTS.name).alias("entity"), "order_id", LOADED_AT, *_PAYMENT
     )
-    matches = notices.join(
-        payments,
-        (F.col("order_id") == F.col("paid_order_id"))
-        & (F.col("period") == F.col("notice_period"))
-        & _within_window(paid, noticed)
-        # This range only tells Spark when to drop state; its spare day covers clock changes.
-        & _within_window(F.col("payment_time"), F.col("notice_time"), spare_days=1),
-        "left",
-    ).select(*_NOTICE, *_PAYMENT)
-    return start_job(warehouse, PAYMENT_MATCHES, matches, partial(append_batch, table), interval)
-
-
-def report_waiting_notices(warehouse: Warehouse) -> DataFrame:
-    """Add the notices that still wait for a payment as unmatched, and return the whole table.
-
-    Call this once the stream has caught up and stopped. Starting it again withdraws these rows.
+    both = orders.unionByName(payments, allowMissingColumns=True)
+    run_job(warehouse, PAYMENT_MATCHES, both, settle, interval)
+
+
+def settle_open_notices(warehouse: Warehouse) -> DataFrame:
+    """Match the notices whose window is still open with what has come so far; return the table.
+
+    Call this once the stream has caught up and stopped. The rows take the place of its next
+    batch, which replaces them if the stream is started again.
     """
-    table = warehouse.table("silver", PAYMENT_MATCHES)
-    settled = table.read().where(F.col(BATCH_NO) != _WAITING).drop(BATCH_NO)
-    notices = _notices(warehouse.read("bronze", ORDERS.name)).distinct()
-    waiting = notices.join(settled.select(_NOTICE).distinct(), _NOTICE, "left_anti")
-    append_batch(table, settled.limit(0).unionByName(waiting, allowMissingColumns=True), _WAITING)
-    return table.read().drop(BATCH_NO)
+    matches, ledger = warehouse.table("silver", PAYMENT_MATCHES), warehouse.ledger(PAYMENT_MATCHES)
+    next_batch = max(map(int, ledger.finished())) + 1
+    start = _horizon(_progress(ledger, next_batch))
+    rows = _match(warehouse.read("silver", ARRIVALS), start, datetime.max)
+    append_batch(matches, rows, next_batch)
+    return matches.read().drop(BATCH_NO)
+
+
+def _match(arrivals: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The result rows of the notices from `start` up to, but not including, `end`."""
+    loaded, noticed, paid = map(F.col, (LOADED_AT, "order_loaded_at", "payment_loaded_at"))
+    arrivals = require_values(arrivals, ["order_id"])
+    notices = (
+        arrivals.where(is_sold() & (loaded >= wall_clock(start)) & (loaded < wall_clock(end)))
+        .select("order_id", loaded.alias("order_loaded_at"))
+        .distinct()
+    )
+    payments = arrivals.where(
+        (F.col("entity") == PAYMENTS.name) & (loaded >= wall_clock(start) - EARLIEST)
+    ).select("order_id", loaded.alias("payment_loaded_at"), *_PAYMENT)
+
+    # Joining on the period as well spares comparing rows of one order that are months apart.
+    periods = F.sequence(_period(noticed - EARLIEST), _period(noticed + LATEST))
+    pairs = null_safe_join(
+        notices.withColumn("period", F.explode(periods)),
+        payments.withColumn("period", _period(paid)),
+        ["order_id", "period"],
+    )
+    matched = pairs.where(paid.between(noticed - EARLIEST, noticed + LATEST)).drop("period")
+    unmatched = notices.join(matched.select(_NOTICE).distinct(), _NOTICE, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _notices(orders: DataFrame) -> DataFrame:
-    sold = require_values(orders.where(is_sold()), ["order_id"])
-    return sold.select("order_id", LOADED_AT).toDF(*_NOTICE)
+def _period(moment: Column) -> Column:
+    """Time in steps as long as a notice's window, which therefore touches two of them."""
+    return F.floor(F.unix_date(moment.cast("date")) / (EARLIEST + LATEST).days)
 
 
-def _within_window(paid: Column, noticed: Column, spare_days: int = 0) -> Column:
-    earliest = noticed - _days(DAYS_BEFORE + spare_days)
-    return paid.between(earliest, noticed + _days(DAYS_AFTER + spare_days))
+def _latest_loads(arrivals: DataFrame) -> dict[str, str]:
+    latest = arrivals.groupBy("entity").agg(F.max(LOADED_AT)).collect()
+    return {entity: loaded_at.isoformat() for entity, loaded_at in latest}
 
 
-def _period(moment: Column) -> Column:
-    return F.floor(F.unix_date(moment.cast("date")) / (DAYS_BEFORE + DAYS_AFTER))
+def _progress(ledger: Ledger, batch_no: int) -> dict[str, str]:
+    """The latest load time of each stream before the batch."""
+    return ledger.outcome(str(batch_no - 1)) if batch_no > 0 else {}
 
 
-def _days(count: int) -> Column:
-    return F.expr(f"INTERVAL {count} DAYS")
+def _horizon(progress: dict[str, str]) -> datetime:
+    """The time before which all notices, and all payments that could match them, have come."""
+    if len(progress) < 2:
+        return datetime.min
+    reached = {entity: datetime.fromisoformat(moment) for entity, moment in progress.items()}
+    return min(reached[ORDERS.name], reached[PAYMENTS.name] - LATEST)

@@ -1,13 +1,12 @@
 """Loading CSV files into bronze as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from feiralake.bronze.load import load_rows
 from feiralake.entities import Entity
 from feiralake.sources.csv_files import stream_entity_files
 from feiralake.sources.warehouse import Warehouse
-from feiralake.streaming.core import batch_id, start_job
+from feiralake.streaming.core import batch_id, run_job
 
 
 def pick_up_files(
@@ -16,7 +15,7 @@ def pick_up_files(
     folder: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-) -> StreamingQuery:
+) -> None:
     """Append every file that appears below `folder` once, stamped with the time of its pickup."""
     job = f"pickup_{entity.name}"
 
@@ -24,4 +23,4 @@ def pick_up_files(
         load_rows(warehouse, entity, rows, load_id=batch_id(warehouse, job, batch_no))
 
     files = stream_entity_files(warehouse.spark, entity, folder, files_per_batch)
-    return start_job(warehouse, job, files, load, interval)
+    run_job(warehouse, job, files, load, interval)

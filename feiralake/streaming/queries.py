@@ -18,7 +18,7 @@ from feiralake.sources.snapshot import (
     split_deliveries,
 )
 from feiralake.streaming.core import BATCH_NO
-from feiralake.streaming.payment_match import match_payments, report_waiting_notices
+from feiralake.streaming.payment_match import match_payments, settle_open_notices
 from feiralake.streaming.pickup import pick_up_files
 from feiralake.streaming.replay import replay
 from feiralake.streaming.status_changes import STATUS_CHANGES, track_status_changes
@@ -37,8 +37,8 @@ def stream_bronze_file_pickup(
     warehouse, watched = empty_warehouse(spark), scratch_folder(spark)
     for records in split_deliveries(read_landing(spark, data_dir), cut):
         restore_files(records, entity, watched)
-        pick_up_files(warehouse, entity, watched).awaitTermination()
-    pick_up_files(warehouse, entity, watched).awaitTermination()
+        pick_up_files(warehouse, entity, watched)
+    pick_up_files(warehouse, entity, watched)
     return warehouse.read("bronze", entity.name).drop(*LAYOUT)
 
 
@@ -75,4 +75,4 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot_warehouse(spark, data_dir)
     history = {entity: warehouse.bronze.read(entity) for entity in (ORDERS, PAYMENTS)}
     replay(warehouse, history, match_payments)
-    return report_waiting_notices(warehouse)
+    return settle_open_notices(warehouse)

@@ -5,7 +5,6 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feiralake.bronze.load import append_history
 from feiralake.entities import LOADED_AT, Entity
@@ -17,7 +16,7 @@ from feiralake.sources.warehouse import Warehouse
 def replay(
     warehouse: Warehouse,
     history: Mapping[Entity, DataFrame],
-    job: Callable[[Warehouse], StreamingQuery],
+    job: Callable[[Warehouse], None],
     periods: int = 3,
 ) -> None:
     """Append `history` to bronze period by period in load order, running `job` after each.
@@ -27,7 +26,7 @@ def replay(
     for number, in_period in enumerate(_periods(history, periods)):
         for entity, rows in history.items():
             append_history(warehouse, entity, rows.where(in_period), f"replay-{number}")
-        job(warehouse).awaitTermination()
+        job(warehouse)
 
 
 def _periods(history: Mapping[Entity, DataFrame], count: int) -> list[Column]:

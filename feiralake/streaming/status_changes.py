@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feiralake.entities import LOADED_AT, ORDERS
 from feiralake.operators.changes import change_points, further_change_points
@@ -11,7 +10,7 @@ from feiralake.operators.rows import require_values
 from feiralake.session import materialize
 from feiralake.silver.orders import identified
 from feiralake.sources.warehouse import Warehouse
-from feiralake.streaming.core import append_batch, earlier_batches, start_job, stream_bronze
+from feiralake.streaming.core import append_batch, earlier_batches, run_job, stream_bronze
 
 STATUS_CHANGES = "order_status_changes"
 
@@ -25,7 +24,7 @@ _FEED_COLUMNS = {
 }
 
 
-def track_status_changes(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def track_status_changes(warehouse: Warehouse, interval: str | None = None) -> None:
     """Append a row for each order's first load and for every load that changes its status.
 
     An order may change after any length of time, so its last status is not held as stream state
@@ -46,7 +45,7 @@ def track_status_changes(warehouse: Warehouse, interval: str | None = None) -> S
     orders = identified(stream_bronze(warehouse, STATUS_CHANGES, ORDERS))
     versions = require_values(orders, ["order_status"])
     versions = versions.select("order_id", "order_status", LOADED_AT)
-    return start_job(warehouse, STATUS_CHANGES, versions, append_changes, interval)
+    run_job(warehouse, STATUS_CHANGES, versions, append_changes, interval)
 
 
 def _last_changes(feed: DataFrame) -> DataFrame:

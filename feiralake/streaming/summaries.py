@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from feiralake.entities import ITEMS, LOADED_AT, ORDERS, PAYMENTS, REVIEWS, Bronze
 from feiralake.functions.measures import has_low_score, has_valid_score
@@ -18,7 +17,7 @@ from feiralake.streaming.core import (
     append_batch,
     batch_id,
     earlier_batches,
-    start_job,
+    run_job,
     stream_bronze,
 )
 
@@ -27,17 +26,17 @@ DAILY_REVIEW_SCORES = "daily_review_scores"
 _CATEGORY_ORDER = [*CATEGORY_GROUP, "order_id"]
 
 
-def track_payments(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def track_payments(warehouse: Warehouse, interval: str | None = None) -> None:
     """Fold each batch of bronze payments into the running summary per order."""
     job = RUNNING_PAYMENTS_SUMMARY
 
     def fold(payments: DataFrame, batch_no: int) -> None:
         fold_payments(warehouse, payments, batch_id(warehouse, job, batch_no))
 
-    return start_job(warehouse, job, stream_bronze(warehouse, job, PAYMENTS), fold, interval)
+    run_job(warehouse, job, stream_bronze(warehouse, job, PAYMENTS), fold, interval)
 
 
-def track_product_summary(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def track_product_summary(warehouse: Warehouse, interval: str | None = None) -> None:
     """Update the gold product summary from each batch of bronze items.
 
     An item is judged once, by what the other six tables hold when it arrives. Each batch adds its
@@ -62,7 +61,7 @@ def track_product_summary(warehouse: Warehouse, interval: str | None = None) ->
         warehouse.table("gold", PRODUCT_SUMMARY).overwrite(finish_product_summary(totals))
 
     items = stream_bronze(warehouse, PRODUCT_SUMMARY, ITEMS)
-    return start_job(warehouse, PRODUCT_SUMMARY, items, update, interval)
+    run_job(warehouse, PRODUCT_SUMMARY, items, update, interval)
 
 
 def _sales_per_category_and_order(bronze: Bronze, items: DataFrame) -> DataFrame:
@@ -98,11 +97,11 @@ def daily_review_scores(reviews: DataFrame, late_after_days: int = 14) -> DataFr
     )
 
 
-def track_review_scores(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def track_review_scores(warehouse: Warehouse, interval: str | None = None) -> None:
     """Keep `daily_review_scores` in a gold table.
 
     A copy may come any time after its review, so the state has no watermark and holds all reviews.
     """
     job, table = DAILY_REVIEW_SCORES, warehouse.table("gold", DAILY_REVIEW_SCORES)
     days = daily_review_scores(stream_bronze(warehouse, job, REVIEWS))
-    return start_job(warehouse, job, days, lambda rows, _: table.overwrite(rows), interval, "complete")
+    run_job(warehouse, job, days, lambda rows, _: table.overwrite(rows), interval, "complete")

@@ -41,6 +41,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text; after an action, with the changes of adaptive execution."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def text(value: object) -> str:
         return f"{value:.6g}" if isinstance(value, float) else repr(value)
