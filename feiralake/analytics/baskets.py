@@ -29,7 +29,7 @@ def frequent_categories(lines: DataFrame, min_orders: int = 5, one_in: int = 500
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
     total = baskets.count()
     needed = max(min_orders, -(-total // one_in))
-    # FP-growth takes a share and rounds the count up; aiming half a basket low keeps it exact.
+    # FP-growth takes the ceiling of share times baskets; half a basket less keeps that exact.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     itemsets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
     return itemsets.where(F.col("freq") >= needed).select(

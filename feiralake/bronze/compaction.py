@@ -30,7 +30,8 @@ def compact(
         # Once its partition is merged away, redoing such a load would double its rows.
         raise CompactionError(f"finish the loads {unfinished} of {entity.name} first")
     table = warehouse.table("bronze", entity.name)
-    before = materialize(_files_per_month(table.read()))
+    stored = table.read()
+    before = materialize(_files_per_month(stored))
 
     def approve(rewritten: DataFrame) -> None:
         # Reading the table afresh also notices a load that came in meanwhile.
@@ -38,7 +39,7 @@ def compact(
             raise CompactionError(f"the rewritten rows of {entity.name} differ from the stored")
         note_rewrite(warehouse, entity)
 
-    packed = _one_partition_per_file(table.read(), before, target_bytes)
+    packed = _one_partition_per_file(stored, before, target_bytes)
     table.rewrite(packed.withColumn("load_id", F.lit("compacted")), LAYOUT, approve)
     after = _files_per_month(table.read())
     return before.select("load_month", F.col("files").alias("files_before")).join(

@@ -1,11 +1,17 @@
-"""Checking landing files before a load: empty files, changed headers and files sent twice."""
+"""Checking landing files before a load: empty files, changed headers and files sent twice.
+
+Files are compared by sums of hashes of their records. Sums can be taken in any order, so a long
+file is never gathered in one task.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.entities import ENTITIES
 from feiralake.functions.measures import or_zero
-from feiralake.operators.joins import lookup
+from feiralake.operators.joins import having_key_in, lookup, null_safe_join
+from feiralake.operators.rows import count_rows
+from feiralake.session import materialize
 from feiralake.sources.landing import is_data_record
 
 _FILE = ["file_name", "entity"]
@@ -15,52 +21,54 @@ def audit_files(records: DataFrame, records_per_block: int = 100_000) -> DataFra
     """One row per file: its data records, whether its header is right, and which file it repeats.
 
     Files are copies if their data records hold the same texts in the same order. The one that
-    arrived first, or else has the smallest name, is the original.
+    arrived first, or else has the smallest name, is the original. Order is costly to check, so
+    that is done only for files whose texts agree with another's regardless of order.
     """
-    files = _fingerprints(records, records_per_block)
-    originals = files.groupBy("content").agg(
+    files = materialize(_describe_files(records))
+    shared_texts = count_rows(files, ["texts"], "files").where(F.col("files") > 1)
+    suspects = having_key_in(files, shared_texts, "texts").select(*_FILE, "arrived_at")
+    their_records = null_safe_join(records.where(is_data_record()), suspects, _FILE, "left_semi")
+    contents = materialize(_contents(their_records, records_per_block).join(suspects, _FILE))
+    originals = contents.groupBy("content").agg(
         F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original")
     )
-    return lookup(files, originals, "content", "left").select(
-        *_FILE,
-        "arrived_at",
-        "data_records",
-        "header_ok",
-        F.nullif("original", "file_name").alias("repeat_of"),
+    repeats = lookup(contents, originals, "content").select(
+        *_FILE, F.nullif("original", "file_name").alias("repeat_of")
     )
+    return files.drop("texts").join(repeats, _FILE, "left")
+
 
+def _describe_files(records: DataFrame) -> DataFrame:
+    """Per file, its facts and a value `texts` that files with the same data records share."""
+    data_records = F.count_if(is_data_record())
+    text_hash = F.when(is_data_record(), F.xxhash64("record_text").cast("decimal(20,0)"))
+    return records.groupBy(_FILE).agg(
+        F.min("arrived_at").alias("arrived_at"),
+        data_records.alias("data_records"),
+        F.bool_or((F.col("record_no") == 0) & _is_expected_header()).alias("header_ok"),
+        F.struct("entity", data_records, F.sum(text_hash)).alias("texts"),
+    )
 
-def _fingerprints(records: DataFrame, records_per_block: int) -> DataFrame:
-    """Per file, its facts and a `content` value that is equal exactly for copies.
 
-    The content sums 120 bits of the SHA-256 of every data record's position and text. Sums can be
-    taken in any order, so a long file is handled in blocks and never gathered in one task.
-    """
-    blocked = records.withColumn("block", F.floor(F.col("record_no") / records_per_block))
-    earlier = Window.partitionBy(*_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy(*_FILE, "block")
-        .agg(F.count_if(is_data_record()).alias("size"))
-        .select(*_FILE, "block", or_zero(F.sum("size").over(earlier)).alias("offset"))
+def _contents(data_records: DataFrame, records_per_block: int) -> DataFrame:
+    """Per file, its `content`: sums over 120 bits of the SHA-256 of each position and text."""
+    blocked = data_records.withColumn("block", F.floor(F.col("record_no") / records_per_block))
+    earlier = Window.partitionBy(_FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = count_rows(blocked, [*_FILE, "block"], "size").withColumn(
+        "offset", or_zero(F.sum("size").over(earlier))
     )
     in_block = Window.partitionBy(*_FILE, "block").orderBy("record_no")
-    position = F.col("offset") + F.count_if(is_data_record()).over(in_block)
+    position = F.col("offset") + F.row_number().over(in_block)
     digest = F.sha2(F.concat_ws(":", position.cast("string"), "record_text"), 256)
-    lanes = [
+    sums = [
         F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(19,0)"))
         for start in (1, 16)
     ]
-    data_records = F.count("digest")
     return (
         blocked.join(offsets, [*_FILE, "block"])
-        .withColumn("digest", F.when(is_data_record(), digest))
-        .groupBy(*_FILE)
-        .agg(
-            F.min("arrived_at").alias("arrived_at"),
-            data_records.alias("data_records"),
-            F.bool_or((F.col("record_no") == 0) & _is_expected_header()).alias("header_ok"),
-            F.when(data_records > 0, F.struct("entity", data_records, *lanes)).alias("content"),
-        )
+        .withColumn("digest", digest)
+        .groupBy(_FILE)
+        .agg(F.struct("entity", *sums).alias("content"))
     )
 
 

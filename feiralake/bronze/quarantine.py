@@ -26,9 +26,11 @@ def check_records(records: DataFrame, entity: Entity) -> DataFrame:
     The reason is null for a record that loads without loss.
     """
     fields = F.from_csv("record_text", entity.text_schema.simpleString(), DIALECT)
-    # Expanding the fields through a generator splits a record once, not once per later use.
-    split = records.where((F.col("entity") == entity.name) & is_data_record()).select(
-        "*", F.inline(F.array(fields.withField("fields_sent", field_count(F.col("record_text")))))
+    # Taken through generators, a record is split and counted once, not once per later use.
+    split = (
+        records.where((F.col("entity") == entity.name) & is_data_record())
+        .withColumn("fields_sent", F.explode(F.array(field_count(F.col("record_text")))))
+        .select("*", F.inline(F.array(fields)))
     )
     lost_values = [
         F.when(F.col(name).isNotNull() & parse_field(F.col(name), kind).isNull(), name)

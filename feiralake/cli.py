@@ -5,27 +5,36 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from feiralake.bronze.compaction import TARGET_FILE_BYTES, compact
+from feiralake.bronze.file_audit import audit_files
 from feiralake.bronze.load import load_files, load_report
+from feiralake.bronze.quarantine import load_with_quarantine
 from feiralake.bronze.sampling import fill_dev
 from feiralake.entities import ENTITIES
 from feiralake.gold.export import export_summaries
 from feiralake.gold.kpis import executive_report
+from feiralake.gold.sales import sales_from_silver
+from feiralake.gold.seller_changes import merge_seller_summary
+from feiralake.gold.summaries import seller_summary
 from feiralake.operators.ranking import preview
 from feiralake.plans.derived import DERIVED_TABLES, build_tables
+from feiralake.plans.merges import MERGES, merge_load
+from feiralake.plans.predictions import MODELS, forecast, score, train
 from feiralake.plans.run import run_warehouse
 from feiralake.session import build_session
 from feiralake.silver.refresh import backfill_months, monthly_totals, refresh_consolidated
+from feiralake.sources.landing import read_archive
 from feiralake.sources.tables import WRITE_MODES
 from feiralake.sources.warehouse import ENVIRONMENTS, LAYERS, Warehouse
 from feiralake.streaming.payment_match import match_payments
 from feiralake.streaming.pickup import pick_up_files
+from feiralake.streaming.review_scores import track_review_scores
 from feiralake.streaming.status_changes import track_status_changes
-from feiralake.streaming.summaries import track_payments, track_product_summary, track_review_scores
+from feiralake.streaming.summaries import track_payments, track_product_summary
 
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
@@ -70,6 +79,46 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return load_report(warehouse, load)
 
 
+def _audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List the files of a landing archive that are empty, have a changed header or are repeats."""
+    files = audit_files(read_archive(warehouse.spark, options.archive))
+    return files.where("data_records = 0 OR NOT header_ok OR repeat_of IS NOT NULL")
+
+
+def _load_strict(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load a landing archive, sending damaged records to quarantine, and count these."""
+    records = read_archive(warehouse.spark, options.archive)
+    rejected = load_with_quarantine(warehouse, records, options.load_time, options.load_id)
+    return rejected.groupBy("entity", "reason", "bad_column").count()
+
+
+def _merge(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge one bronze load into the current orders, the payment summary or the address history."""
+    merge_load(warehouse, ENTITIES[options.merged], options.load_id)
+
+
+def _merge_sellers(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Bring the gold seller summary up to date with silver and publish what changed."""
+    refreshed = seller_summary(sales_from_silver(warehouse))
+    changes = merge_seller_summary(warehouse, refreshed, options.merge_id)
+    return changes.groupBy("change_type").count()
+
+
+def _train(warehouse: Warehouse, options: Namespace) -> None:
+    """Fit a model to all stored rows whose outcome is known, and store it."""
+    train(warehouse, options.model)
+
+
+def _score(warehouse: Warehouse, options: Namespace) -> None:
+    """Apply the stored model and write its predictions to a gold table."""
+    score(warehouse, options.model)
+
+
+def _forecast(warehouse: Warehouse, options: Namespace) -> None:
+    """Forecast each category's weekly units into a gold table."""
+    forecast(warehouse, options.monday)
+
+
 def _build(warehouse: Warehouse, options: Namespace) -> None:
     """Build the named silver, gold or quality tables from the stored ones, in the order given."""
     build_tables(warehouse, options.tables, options.mode)
@@ -125,6 +174,12 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
 _ARGUMENTS = {
     "entity": {"choices": ENTITIES},
     "path": {"help": "a CSV file or a folder of them"},
+    "archive": {"help": "a Parquet table of landing records"},
+    "merged": {"choices": [entity.name for entity in MERGES]},
+    "load_id": {"help": "the id of the load, or of the run that made it"},
+    "merge_id": {"help": "the name under which the changes are published"},
+    "model": {"choices": MODELS},
+    "monday": {"type": date.fromisoformat, "help": "the first day to forecast"},
     "tables": {"nargs": "+", "choices": DERIVED_TABLES, "metavar": "TABLE", "help": "%(choices)s"},
     "months": {"nargs": "+", "metavar": "YYYY-MM"},
     "layer": {"choices": LAYERS},
@@ -147,9 +202,13 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (_run, "--input --exports --many-files --run-id --load-time --stop-after"),
     "load": (_load, "entity path --load-id --load-time"),
+    "audit": (_audit, "archive"),
+    "load-strict": (_load_strict, "archive --load-id --load-time"),
     "build": (_build, "tables --mode"),
     "refresh": (_refresh, ""),
     "backfill": (_backfill, "months"),
+    "merge": (_merge, "merged load_id"),
+    "merge-sellers": (_merge_sellers, "merge_id"),
     "export": (_export, "--exports --many-files"),
     "report": (_report, ""),
     "preview": (_preview, "layer table --rows"),
@@ -157,6 +216,9 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "sample": (_sample, "--hash-prefix"),
     "watch": (_watch, "entity path --interval"),
     "stream": (_stream, "job --interval"),
+    "train": (_train, "model"),
+    "score": (_score, "model"),
+    "forecast": (_forecast, "monday"),
 }
 
 

@@ -4,29 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from feiralake.entities import AMOUNT, DATE, INTEGER, MEASURE, TEXT, TIME, Entity
-
-_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-
-# The accepted spelling of each type. A bare cast would also take "2025" for a date or "5f" for 5.
-SPELLINGS = {
-    INTEGER: r"[+-]?\d+",
-    AMOUNT: _NUMBER,
-    MEASURE: _NUMBER,
-    DATE: rf"{_DAY}(?:[ T].*)?",
-    TIME: rf"{_DAY}(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?",
-}
+from feiralake.entities import DATE, MEASURE, TIME, Entity
 
+_PLAIN_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 # Possessive quantifiers keep the regex engine's stack flat on very long comments.
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 
 def parse_field(text: Column, kind: DataType) -> Column:
     """`text` as a value of `kind`; null if it is misspelt, impossible or too large."""
-    if kind == TEXT:
-        return text
-    return F.when(text.rlike(rf"\A{SPELLINGS[kind]}\z"), text.try_cast(kind))
+    value = text.try_cast(kind)
+    if kind == MEASURE:
+        # The cast alone would also take "5f" and "NaN".
+        return F.when(text.rlike(_PLAIN_NUMBER), value)
+    if kind in (DATE, TIME):
+        # The cast alone would also take "2025", "2025-01" and the years 0 and 12345.
+        starts_with_day = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-") & (text > "0001")
+        return F.when(starts_with_day, value)
+    return value
 
 
 def typed_fields(entity: Entity) -> list[Column]:
@@ -36,5 +31,9 @@ def typed_fields(entity: Entity) -> list[Column]:
 
 def field_count(record: Column) -> Column:
     """The number of fields in a CSV record. Commas in quotes separate nothing."""
-    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "")
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+    outside_quotes = _commas(F.regexp_replace(record, _QUOTED_FIELD, ""))
+    return F.when(record.contains('"'), outside_quotes).otherwise(_commas(record)) + 1
+
+
+def _commas(text: Column) -> Column:
+    return F.size(F.split(text, ",")) - 1

@@ -1,10 +1,12 @@
 """Wall-clock arithmetic. No result depends on the time zone of the session or the machine."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The current time without a zone. UTC never repeats an hour, so loads stay in order."""
@@ -40,6 +42,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def as_instant(column: str) -> Column:
-    """A wall-clock time read as UTC, for the stream operators that need a zoned timestamp."""
-    return F.timestamp_seconds(seconds_between(wall_clock(date(1970, 1, 1)), F.col(column)))
+def microseconds_of(column: str) -> Column:
+    """A wall-clock time as a whole number, which `from_microseconds` turns back."""
+    return (seconds_between(wall_clock(_EPOCH), F.col(column)) * 1_000_000).cast("bigint")
+
+
+def from_microseconds(number: Column) -> Column:
+    return wall_clock(_EPOCH) + number * timedelta(microseconds=1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feiralake.entities import CUSTOMERS, PRODUCTS, SELLERS
 from feiralake.gold import kpis, net
 from feiralake.gold.export import export_summaries, read_all_exports
+from feiralake.gold.payouts import seller_payouts
 from feiralake.gold.reconciliation import reconcile_revenue
 from feiralake.gold.sales import sales_from_bronze
 from feiralake.gold.seller_changes import merge_seller_summary
@@ -159,3 +160,9 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, state and category with all subtotals, for BI tools."""
     rows = net.revenue_cube(order_lines(read_bronze(spark, data_dir), [CUSTOMERS, PRODUCTS]))
     return empty_warehouse(spark).publish("gold", net.REVENUE_CUBE, rows)
+
+
+def gold_seller_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's part of the money paid, per purchase month and exact to the cent."""
+    bronze = read_bronze(spark, data_dir)
+    return seller_payouts(order_lines(bronze, []), bronze.payments)

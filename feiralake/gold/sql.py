@@ -1,5 +1,6 @@
 """What the gold queries return, stated independently in DuckDB SQL over a snapshot's tables."""
 
+from feiralake.entities import PAYMENTS
 from feiralake.silver.sql import (
     CONSOLIDATED_ROWS,
     ORDER_FACTS,
@@ -7,6 +8,7 @@ from feiralake.silver.sql import (
     ORDER_SCORES,
     PAYMENT_TOTALS,
     PURCHASE_MONTH,
+    latest,
     over_history,
 )
 
@@ -179,3 +181,23 @@ SELECT grouping(purchase_month, customer_state, product_category_name)::INT AS g
 FROM (SELECT *, {PURCHASE_MONTH} AS purchase_month FROM ({ORDER_LINES}))
 GROUP BY CUBE (purchase_month, customer_state, product_category_name) HAVING units > 0
 """
+
+SELLER_PAYOUTS = f"""
+WITH bills AS (
+    SELECT order_id, seller_id, {PURCHASE_MONTH} AS purchase_month,
+        (sum(line_revenue) * 100)::HUGEINT AS billed
+    FROM ({ORDER_LINES}) WHERE line_revenue > 0 GROUP BY ALL
+), payments AS (
+    SELECT order_id, (sum(payment_value) * 100)::HUGEINT AS paid
+    FROM ({latest(PAYMENTS)}) GROUP BY ALL
+), parts AS (
+    SELECT *, sum(billed) OVER (PARTITION BY order_id ORDER BY seller_id NULLS FIRST) AS so_far,
+        sum(billed) OVER (PARTITION BY order_id) AS total
+    FROM bills LEFT JOIN payments USING (order_id)
+)
+SELECT seller_id, purchase_month, count(*) AS order_count,
+    (sum(billed) * 0.01)::DECIMAL(21, 2) AS billed,
+    coalesce(sum(paid * so_far // total - paid * (so_far - billed) // total) * 0.01, 0)
+        ::DECIMAL(21, 2) AS payout
+FROM parts GROUP BY seller_id, purchase_month
+"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.functions.measures import or_zero
@@ -11,30 +11,44 @@ from feiralake.operators.joins import lookup
 from feiralake.operators.rows import all_of
 
 
-def change_points(observations: DataFrame) -> DataFrame:
-    """Keep each key's first observation and every one that differs from the one before.
+def change_points(sightings: DataFrame, longest_window: int = 100_000) -> DataFrame:
+    """Keep each key's first sighting and every one whose value differs from the one before.
 
-    `observations` has the non-null columns `key`, `at` and `value`, with one row per key and time.
-    The result adds `previous_value` and `change_no`, which counts from 1. A key's first row may
-    hold a number in `earlier_changes` to continue a count.
+    `sightings` has the non-null columns `key`, `at` and `value`; of several values at one time the
+    greatest counts. The result adds `previous_value` and `change_no`, which counts from 1.
 
-    Histories are compared day by day and then stitched together from one summary row per day, so
-    no task has to hold the whole history of a busy key.
+    No history is longer than the number of distinct times. Where those are load times and thus
+    few, one window per key will do. Beyond `longest_window` of them, histories are split by day.
     """
-    if "earlier_changes" not in observations.columns:
-        observations = observations.withColumn("earlier_changes", F.lit(0))
+    observations = sightings.groupBy("key", "at").agg(F.max("value").alias("value"))
+    (times,) = sightings.agg(F.approx_count_distinct("at")).first()
+    find_changes = _changes_by_key if times <= longest_window else _changes_by_day
+    return find_changes(observations).select("key", "at", "value", "previous_value", "change_no")
+
+
+def _differs() -> Column:
+    return ~F.col("value").eqNullSafe(F.col("previous_value"))
+
+
+def _changes_by_key(observations: DataFrame) -> DataFrame:
+    history = Window.partitionBy("key").orderBy("at")
+    compared = observations.withColumn("previous_value", F.lag("value").over(history))
+    return compared.where(_differs()).withColumn("change_no", F.row_number().over(history))
+
+
+def _changes_by_day(observations: DataFrame) -> DataFrame:
+    """Compare within each day, then stitch the days together from one summary row of each."""
     in_day = Window.partitionBy("key", "day").orderBy("at")
     compared = observations.withColumn("day", day_of("at")).withColumn(
         "previous_value", F.lag("value").over(in_day)
     )
-    differs = ~F.col("value").eqNullSafe(F.col("previous_value"))
+    change_no = F.col("carried_changes") + F.row_number().over(in_day)
     return (
-        compared.where(differs)
+        compared.where(_differs())
         .join(_carried_into_days(compared), ["key", "day"])
         .withColumn("previous_value", F.coalesce("previous_value", "carried_value"))
-        .where(differs)
-        .withColumn("change_no", F.col("carried_changes") + F.row_number().over(in_day))
-        .select("key", "at", "value", "previous_value", F.col("change_no").cast("int"))
+        .where(_differs())
+        .withColumn("change_no", change_no.cast("int"))
     )
 
 
@@ -44,34 +58,28 @@ def _carried_into_days(compared: DataFrame) -> DataFrame:
         F.min_by("value", "at").alias("first_value"),
         F.max_by("value", "at").alias("last_value"),
         F.count_if(F.col("value") != F.col("previous_value")).alias("later_changes"),
-        F.sum("earlier_changes").alias("earlier_changes"),
     )
     history = Window.partitionBy("key").orderBy("day")
     opens_with_change = ~F.col("first_value").eqNullSafe(F.col("carried_value"))
     changes = F.col("later_changes") + opens_with_change.cast("int")
-    through_day = F.sum(changes + or_zero("earlier_changes")).over(history)
-    return days.withColumn("carried_value", F.lag("last_value").over(history)).select(
-        "key", "day", "carried_value", (through_day - changes).alias("carried_changes")
-    )
+    carried_changes = (F.sum(changes).over(history) - changes).alias("carried_changes")
+    days = days.withColumn("carried_value", F.lag("last_value").over(history))
+    return days.select("key", "day", "carried_value", carried_changes)
 
 
-def further_change_points(observations: DataFrame, last_changes: DataFrame) -> DataFrame:
-    """The change points that follow `last_changes`, one (key, at, value, change_no) row per key.
+def further_change_points(sightings: DataFrame, last_changes: DataFrame) -> DataFrame:
+    """The change points in `sightings`, which are all later than their key's last known change.
 
-    Observations that are not later than their key's last change are ignored, so offering the same
-    ones again finds nothing.
+    `last_changes` holds that change as one (key, at, value, change_no) row per known key.
     """
-    known_until = last_changes.select("key", F.col("at").alias("known_until"))
-    later = (
-        lookup(observations, known_until, "key", "left")
-        .where(F.col("known_until").isNull() | (F.col("at") > F.col("known_until")))
-        .withColumn("earlier_changes", F.lit(0))
-    )
-    seeds = last_changes.select(
-        "key", "at", "value", (F.col("change_no") - 1).alias("earlier_changes")
+    changes = change_points(sightings.unionByName(last_changes.drop("change_no")))
+    known = last_changes.select("key", F.col("change_no").alias("known_changes"))
+    return (
+        lookup(changes, known, "key", "left")
+        .where(F.isnull("known_changes") | (F.col("change_no") > 1))
+        .withColumn("change_no", F.col("change_no") + or_zero(F.col("known_changes") - 1))
+        .drop("known_changes")
     )
-    changes = change_points(seeds.unionByName(later.drop("known_until")))
-    return changes.join(last_changes, ["key", "change_no"], "left_anti").select(changes.columns)
 
 
 def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1 +1 @@
-"""Whole runs of the warehouse, from delivered files to exports."""
+"""Jobs put together for a whole warehouse: runs, derived tables, merges and predictions."""

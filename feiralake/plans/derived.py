@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from feiralake.analytics import baskets, buyers, delivery, reviews, sales
 from feiralake.gold import net
+from feiralake.gold.payouts import seller_payouts
 from feiralake.gold.reconciliation import reconcile_revenue
 from feiralake.gold.sales import sales_from_silver
 from feiralake.gold.summaries import (
@@ -24,7 +25,11 @@ from feiralake.models.segments import segment_buyers
 from feiralake.quality import amounts, profiles, silver_audits, sketches
 from feiralake.quality.rules import validate_values
 from feiralake.silver.consolidated import build_consolidated
-from feiralake.silver.customers import identity_clusters, standardize_customers
+from feiralake.silver.customers import (
+    addresses_at_purchase,
+    identity_clusters,
+    standardize_customers,
+)
 from feiralake.silver.order_lines import ORDER_FACTS, ORDER_LINES, order_facts, order_lines
 from feiralake.silver.payments import build_payments_summary
 from feiralake.sources.warehouse import Warehouse
@@ -51,6 +56,7 @@ _ROWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "silver.order_facts": lambda w: order_facts(w.bronze),
     "silver.customers_standardized": lambda w: standardize_customers(w.bronze.customers),
     "silver.identity_clusters": lambda w: identity_clusters(w.bronze.customers),
+    "silver.order_addresses": lambda w: addresses_at_purchase(w.bronze.orders, w.bronze.customers),
     "gold.customer_summary": lambda w: customer_summary(sales_from_silver(w)),
     "gold.product_summary": lambda w: product_summary(sales_from_silver(w)),
     "gold.seller_summary": lambda w: seller_summary(sales_from_silver(w)),
@@ -61,6 +67,7 @@ _ROWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "gold.seller_summary_net": lambda w: net.seller_summary_net(_lines(w), _facts(w)),
     "gold.state_distribution": lambda w: net.state_distribution(_facts(w)),
     "gold.revenue_cube": lambda w: net.revenue_cube(_lines(w)),
+    "gold.seller_payouts": lambda w: seller_payouts(_lines(w), w.bronze.payments),
     "gold.category_trend": lambda w: sales.category_trend(_lines(w)),
     "gold.top_products": lambda w: sales.top_products(_lines(w)),
     "gold.seller_concentration": lambda w: sales.seller_concentration(_lines(w)),
@@ -84,6 +91,7 @@ _ROWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "quality.identity_conflicts": lambda w: profiles.identity_conflicts(w.bronze.customers),
     "quality.orphan_keys": lambda w: profiles.orphan_keys(w.bronze),
     "quality.load_volumes": lambda w: profiles.load_volumes(w.bronze),
+    "quality.load_delays": lambda w: profiles.load_delays(w.bronze),
     "quality.column_cardinality": lambda w: sketches.column_cardinality(w.bronze),
     "quality.hot_keys": lambda w: sketches.hot_keys(w.bronze),
     "quality.rule_breaches": validate_values,

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.entities import (
@@ -19,8 +19,10 @@ from feiralake.entities import (
     Entity,
 )
 from feiralake.functions.measures import or_zero
-from feiralake.functions.times import day_of
-from feiralake.operators.rows import require_values, union_all
+from feiralake.functions.times import day_of, month_number, month_of
+from feiralake.operators.joins import lookup
+from feiralake.operators.rows import count_rows, require_values, union_all
+from feiralake.silver.orders import current_orders
 
 # The id columns that are checked for repeats.
 ID_COLUMNS = {
@@ -141,5 +143,29 @@ def load_volumes(bronze: Bronze) -> DataFrame:
     )
 
 
+def load_delays(bronze: Bronze) -> DataFrame:
+    """The rows of each order table by calendar months from their order's purchase to their load.
+
+    `loaded_share` is the share that has come by then, and so tells how many months back a backfill
+    must reach. Rows of unknown or undated orders are left out.
+    """
+    orders = require_values(current_orders(bronze.orders), ["order_purchase_timestamp"])
+    purchases = orders.select("order_id", month_of("order_purchase_timestamp").alias("bought"))
+    load_month = month_of(LOADED_AT).alias("came")
+    loads = union_all(
+        bronze.read(entity).select(_table_name(entity), "order_id", load_month)
+        for entity in (ORDERS, ITEMS, PAYMENTS, REVIEWS)
+    )
+    months_late = (month_number("came") - month_number("bought")).alias("months_late")
+    delays = (
+        lookup(count_rows(loads, loads.columns, "rows"), purchases, "order_id")
+        .groupBy("table_name", months_late)
+        .agg(F.sum("rows").alias("row_count"))
+    )
+    table = Window.partitionBy("table_name")
+    so_far = F.sum("row_count").over(table.orderBy("months_late"))
+    return delays.withColumn("loaded_share", so_far / F.sum("row_count").over(table))
+
+
 def _table_name(entity: Entity) -> Column:
     return F.lit(entity.name).alias("table_name")

@@ -65,3 +65,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item prices far from the product's usual price."""
     return amounts.price_outliers(read_bronze(spark, data_dir).items)
+
+
+def profile_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after an order's purchase its rows are still being loaded."""
+    return profiles.load_delays(read_bronze(spark, data_dir))

@@ -178,3 +178,19 @@ SELECT *, if(price > median_price, 'high', 'low') AS direction FROM (
 )
 WHERE product_items >= 5 AND (price > 5 * median_price OR 5 * price < median_price)
 """
+
+_ORDER_LOADS = _for_columns(
+    "SELECT '{0}' AS table_name, {1}, ingestion_timestamp AS came FROM raw_{0}",
+    ["orders.order_id", "orders_items.order_id", "payments.order_id", "reviews.order_id"],
+)
+
+LOAD_DELAYS = f"""
+SELECT *, sum(row_count) OVER (PARTITION BY table_name ORDER BY months_late)
+    / sum(row_count) OVER (PARTITION BY table_name) AS loaded_share
+FROM (
+    SELECT table_name, date_diff('month', order_purchase_timestamp, came)::INT AS months_late,
+        count(*) AS row_count
+    FROM ({_ORDER_LOADS}) JOIN ({CURRENT_ORDERS}) USING (order_id)
+    WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL
+)
+"""

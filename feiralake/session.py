@@ -27,7 +27,10 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 STARTUP_DEFAULTS = {
+    OVERWRITE_MODE: "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

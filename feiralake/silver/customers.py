@@ -1,16 +1,18 @@
 """Customers: clean accounts, each person's address history, and accounts that belong together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.entities import CUSTOMERS, LOADED_AT
 from feiralake.functions.text import squeeze_spaces, zip_prefix
+from feiralake.functions.times import day_of
 from feiralake.operators.changes import change_points
 from feiralake.operators.components import connected_components
-from feiralake.operators.joins import lookup
+from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.merge import HOME, home_of_key, merge_batch
 from feiralake.operators.rows import latest_per_key, require_values
 from feiralake.session import materialize
+from feiralake.silver.orders import sold_orders
 from feiralake.sources.warehouse import Warehouse
 
 STANDARD_CUSTOMERS = "customers_standardized"
@@ -53,8 +55,8 @@ def update_address_history(warehouse: Warehouse, customers: DataFrame) -> DataFr
 
 def _address_versions(sightings: DataFrame) -> DataFrame:
     """Versions from dated sightings of an address. A stored version is a sighting at its start."""
-    observations = sightings.groupBy(F.col(PERSON).alias("key"), F.col("valid_from").alias("at"))
-    starts = materialize(change_points(observations.agg(F.max(F.struct(*ADDRESS)).alias("value"))))
+    addresses = sightings.select(PERSON, "valid_from", F.struct(*ADDRESS))
+    starts = materialize(change_points(addresses.toDF("key", "at", "value")))
     ends = starts.select(
         "key", (F.col("change_no") - 1).alias("change_no"), F.col("at").alias("valid_to")
     )
@@ -69,6 +71,33 @@ def _address_versions(sightings: DataFrame) -> DataFrame:
     return lookup(versions, sightings.groupBy(PERSON).agg(home_of_key()), PERSON)
 
 
+def addresses_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each sold order with the address that its account had then, not the one it has now.
+
+    That is the account's latest row loaded by the day after the purchase, when the nightly load
+    brings that day's changes. An account that was loaded later counts with its first address. The
+    address is null for undated orders and unknown accounts.
+    """
+    purchases = sold_orders(orders).select(
+        "order_id", "customer_id", F.date_add(day_of("order_purchase_timestamp"), 1).alias("day")
+    )
+    account_day = ["customer_id", "day"]
+    loads = customers.withColumn("day", day_of(LOADED_AT)).select(
+        *account_day, F.struct(LOADED_AT, PERSON, *ADDRESS).alias("row")
+    )
+    # Both sides are reduced to days first, so even the busiest account has a short timeline.
+    timeline = loads.unionByName(purchases.select(account_day), allowMissingColumns=True)
+    days = require_values(timeline, account_day).groupBy(account_day).agg(F.max("row").alias("row"))
+    account = Window.partitionBy("customer_id").orderBy("day")
+    all_days = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_force = F.coalesce(
+        F.last("row", ignorenulls=True).over(account),
+        F.first("row", ignorenulls=True).over(all_days),
+    )
+    addressed = null_safe_join(purchases, days.withColumn("row", in_force), account_day, "left")
+    return addressed.select("order_id", "customer_id", *[f"row.{name}" for name in ADDRESS])
+
+
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Group accounts that share a person id, directly or through a chain of other accounts.
 

@@ -10,6 +10,7 @@ from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS
 from feiralake.functions.times import wall_clock
 from feiralake.silver.consolidated import CONSOLIDATED_COLUMNS, build_consolidated
 from feiralake.silver.customers import (
+    addresses_at_purchase,
     build_standard_customers,
     identity_clusters,
     update_address_history,
@@ -120,3 +121,9 @@ def customer_address_history(
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account, the cluster of accounts that shared person ids tie it to."""
     return identity_clusters(read_bronze(spark, data_dir).customers)
+
+
+def silver_order_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold order with the address that its account had at the time of purchase."""
+    bronze = read_bronze(spark, data_dir)
+    return addresses_at_purchase(bronze.orders, bronze.customers)

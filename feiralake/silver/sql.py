@@ -180,3 +180,17 @@ WITH RECURSIVE claims AS (
 )
 SELECT * FROM members JOIN clusters USING (cluster_id)
 """
+
+ADDRESSES_AT_PURCHASE = f"""
+WITH accounts AS (
+    SELECT *, min(ingestion_timestamp::DATE) OVER (PARTITION BY customer_id) AS first_day
+    FROM raw_customers
+)
+SELECT order_id, o.customer_id, customer_zip_code_prefix, customer_city, customer_state
+FROM ({SOLD_ORDERS}) o LEFT JOIN accounts a
+    ON a.customer_id = o.customer_id AND order_purchase_timestamp IS NOT NULL
+    AND ingestion_timestamp::DATE <= greatest(order_purchase_timestamp::DATE + 1, first_day)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY order_id ORDER BY ingestion_timestamp DESC, customer_unique_id DESC,
+        customer_zip_code_prefix DESC, customer_city DESC, customer_state DESC)
+"""

@@ -65,9 +65,12 @@ def _delivered_name() -> Column:
     """The file's own name or, for a file that came in pieces, that of its `file_name=` folder."""
     path = F.col("_metadata.file_path")
     folder_value = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    # A folder's value is escaped once as a partition value and once more as part of a URI.
-    return F.when(path.contains("/file_name="), _unescape(_unescape(folder_value))).otherwise(
-        _unescape(F.col("_metadata.file_name"))
+    own_name, is_piece = F.col("_metadata.file_name"), path.contains("/file_name=")
+    return (
+        F.when(~path.contains("%"), F.when(is_piece, folder_value).otherwise(own_name))
+        # A folder's value is escaped once as a partition value and once more as part of a URI.
+        .when(is_piece, _unescape(_unescape(folder_value)))
+        .otherwise(_unescape(own_name))
     )
 
 

@@ -1,10 +1,10 @@
 """The landing archive: delivered CSV files, kept as a table with one row per record."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feiralake.entities import ENTITIES, LOADED_AT, Entity
-from feiralake.operators.joins import lookup
+from feiralake.functions.times import from_microseconds, microseconds_of
 from feiralake.session import map_concurrently, scratch_folder
 from feiralake.sources.csv_files import SOURCE_FILE, read_entity_files
 
@@ -14,6 +14,10 @@ LANDING_SCHEMA = (
 )
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LANDING_SCHEMA).parquet(path)
+
+
 def is_data_record() -> Column:
     """True for records that are neither the header nor empty."""
     return (F.col("record_no") != 0) & (F.col("record_text") != "")
@@ -56,10 +60,8 @@ def restore_input_folder(records: DataFrame, folder: str) -> str:
 def read_deliveries(records: DataFrame, entity: Entity) -> DataFrame:
     """Restore and read the entity's archived files, taking each one's arrival as its load time."""
     spark = records.sparkSession
-    rows = read_entity_files(spark, entity, restore_files(records, entity, scratch_folder(spark)))
-    arrivals = (
-        records.where(F.col("entity") == entity.name)
-        .groupBy(F.col("file_name").alias(SOURCE_FILE))
-        .agg(F.min("arrived_at").alias(LOADED_AT))
-    )
-    return lookup(rows, arrivals, SOURCE_FILE).drop(SOURCE_FILE)
+    # Files are restored under their arrival time, which their rows then carry as `source_file`.
+    by_arrival = records.withColumn("file_name", microseconds_of("arrived_at").cast("string"))
+    files = restore_files(by_arrival, entity, scratch_folder(spark))
+    arrived_at = from_microseconds(F.col(SOURCE_FILE).cast("bigint")).alias(LOADED_AT)
+    return read_entity_files(spark, entity, files).select(*entity.columns, arrived_at)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feiralake.entities import LOADED_AT, Bronze, Entity
 from feiralake.functions.times import wall_clock
 from feiralake.session import apply_defaults, scratch_folder
-from feiralake.sources.landing import LANDING_SCHEMA
+from feiralake.sources.landing import read_archive
 from feiralake.sources.warehouse import Warehouse
 
 # Defaults that make a run on a snapshot repeatable: the time it stamps on rows, the end of the
@@ -36,7 +36,7 @@ def read_bronze(spark: SparkSession, data_dir: str) -> Bronze:
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_defaults(spark)
-    return spark.read.schema(LANDING_SCHEMA).parquet(f"{data_dir}/landing_records.parquet")
+    return read_archive(spark, f"{data_dir}/landing_records.parquet")
 
 
 def empty_warehouse(spark: SparkSession, env: str = "prd") -> Warehouse:

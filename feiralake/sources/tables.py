@@ -5,14 +5,15 @@ A table takes one writer at a time.
 """
 
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from feiralake.session import materialize
+from feiralake.session import OVERWRITE_MODE
 from feiralake.sources.folders import Folder
 
 Check = Callable[[DataFrame], None]
@@ -106,12 +107,18 @@ class CatalogTable(Table):
     def rewrite(
         self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None
     ) -> None:
-        staged = materialize(rows)
+        # Should a stop catch a plain file format while it is overwritten, the copy is still there.
+        staged = replace(self, name=f"{self.name}_staged_{uuid.uuid4().hex[:8]}")
+        staged.append(rows, partition_by)
         if check:
-            check(staged)
-        self.overwrite(staged, partition_by)
+            check(staged.read())
+        self.overwrite(staged.read(), partition_by)
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": staged.full_name})
 
     def overwrite_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if rows.sparkSession.conf.get(OVERWRITE_MODE).lower() != "dynamic":
+            # In static mode the insert below would empty all other partitions.
+            raise RuntimeError(f"catalog tables need {OVERWRITE_MODE}=dynamic")
         if self.exists():
             rows.select(self.read().columns).write.insertInto(self.full_name, overwrite=True)
         else:
@@ -127,7 +134,7 @@ class CatalogTable(Table):
     def _save_as_table(self, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
         writer = rows.write.format(self.table_format).partitionBy(*partition_by).mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").saveAsTable(self.full_name)
+        writer.saveAsTable(self.full_name)
 
 
 @dataclass(frozen=True)

@@ -21,13 +21,9 @@ from feiralake.streaming.core import BATCH_NO
 from feiralake.streaming.payment_match import match_payments, settle_open_notices
 from feiralake.streaming.pickup import pick_up_files
 from feiralake.streaming.replay import replay
+from feiralake.streaming.review_scores import DAILY_REVIEW_SCORES, track_review_scores
 from feiralake.streaming.status_changes import STATUS_CHANGES, track_status_changes
-from feiralake.streaming.summaries import (
-    DAILY_REVIEW_SCORES,
-    track_payments,
-    track_product_summary,
-    track_review_scores,
-)
+from feiralake.streaming.summaries import track_payments, track_product_summary
 
 
 def stream_bronze_file_pickup(

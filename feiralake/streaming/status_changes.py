@@ -33,18 +33,17 @@ def track_status_changes(warehouse: Warehouse, interval: str | None = None) -> N
     feed = warehouse.table("silver", STATUS_CHANGES)
 
     def append_changes(versions: DataFrame, batch_no: int) -> None:
-        statuses = versions.groupBy("order_id", LOADED_AT).agg(F.max("order_status"))
-        observations = statuses.toDF("key", "at", "value")
+        statuses = versions.toDF("key", "at", "value")
         if feed.exists():
             earlier = having_key_in(earlier_batches(feed, batch_no), versions, "order_id")
-            changes = further_change_points(observations, _last_changes(earlier))
+            changes = further_change_points(statuses, _last_changes(earlier))
         else:
-            changes = change_points(observations)
+            changes = change_points(statuses)
         append_batch(feed, changes.select(*_FEED_COLUMNS).toDF(*_FEED_COLUMNS.values()), batch_no)
 
     orders = identified(stream_bronze(warehouse, STATUS_CHANGES, ORDERS))
     versions = require_values(orders, ["order_status"])
-    versions = versions.select("order_id", "order_status", LOADED_AT)
+    versions = versions.select("order_id", LOADED_AT, "order_status")
     run_job(warehouse, STATUS_CHANGES, versions, append_changes, interval)
 
 

@@ -1,15 +1,12 @@
-"""Summaries that are kept current as payments, items and reviews stream in."""
+"""Summaries that are kept current as payments and items stream in."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import ITEMS, LOADED_AT, ORDERS, PAYMENTS, REVIEWS, Bronze
-from feiralake.functions.measures import has_low_score, has_valid_score
-from feiralake.functions.times import days_between
+from feiralake.entities import ITEMS, ORDERS, PAYMENTS, REVIEWS, Bronze
 from feiralake.gold.sales import CATEGORY_GROUP, sales_from_bronze
 from feiralake.gold.summaries import CATEGORY_SUMS, PRODUCT_SUMMARY, finish_product_summary
 from feiralake.operators.joins import having_key_in, null_safe_join
-from feiralake.operators.rows import require_values
 from feiralake.session import materialize
 from feiralake.silver.payments import RUNNING_PAYMENTS_SUMMARY, fold_payments
 from feiralake.sources.warehouse import Warehouse
@@ -21,8 +18,6 @@ from feiralake.streaming.core import (
     stream_bronze,
 )
 
-DAILY_REVIEW_SCORES = "daily_review_scores"
-
 _CATEGORY_ORDER = [*CATEGORY_GROUP, "order_id"]
 
 
@@ -70,38 +65,3 @@ def _sales_per_category_and_order(bronze: Bronze, items: DataFrame) -> DataFrame
         bronze = bronze.replacing(entity, having_key_in(bronze.read(entity), items, "order_id"))
     sales = sales_from_bronze(bronze.replacing(ITEMS, items))
     return sales.groupBy(_CATEGORY_ORDER).agg(*[F.sum(name).alias(name) for name in CATEGORY_SUMS])
-
-
-def daily_review_scores(reviews: DataFrame, late_after_days: int = 14) -> DataFrame:
-    """Scores per creation day, with each review once and those that arrived late counted apart.
-
-    A review is on time if any of its copies is. Counting distinct reviews, and again distinct
-    on-time ones, therefore gives the same figures in whatever order the copies come. Works on a
-    table as well as on a stream.
-    """
-    day = "review_creation_date"
-    in_time = days_between(day, LOADED_AT) <= late_after_days
-    tallies = F.when(in_time, F.lit([False, True])).otherwise(F.lit([False]))
-    on_time = F.col("on_time")
-    return (
-        require_values(reviews.where(has_valid_score()), [day])
-        .select("review_id", "order_id", day, "review_score", F.explode(tallies).alias("on_time"))
-        .dropDuplicates()
-        .groupBy(day)
-        .agg(
-            F.count_if(on_time).alias("review_count"),
-            F.count_if(on_time & has_low_score()).alias("low_reviews"),
-            F.avg(F.when(on_time, F.col("review_score"))).alias("avg_review_score"),
-            (F.count_if(~on_time) - F.count_if(on_time)).alias("late_reviews"),
-        )
-    )
-
-
-def track_review_scores(warehouse: Warehouse, interval: str | None = None) -> None:
-    """Keep `daily_review_scores` in a gold table.
-
-    A copy may come any time after its review, so the state has no watermark and holds all reviews.
-    """
-    job, table = DAILY_REVIEW_SCORES, warehouse.table("gold", DAILY_REVIEW_SCORES)
-    days = daily_review_scores(stream_bronze(warehouse, job, REVIEWS))
-    run_job(warehouse, job, days, lambda rows, _: table.overwrite(rows), interval, "complete")

@@ -39,6 +39,7 @@ EXPECTED_SQL = {
     silver.payments_summary_merge: silver_sql.MERGED_PAYMENT_TOTALS,
     silver.customer_address_history: silver_sql.ADDRESS_HISTORY,
     silver.customer_identity_clusters: silver_sql.IDENTITY_CLUSTERS,
+    silver.silver_order_addresses: silver_sql.ADDRESSES_AT_PURCHASE,
     gold.gold_customer_summary: gold_sql.CUSTOMER_SUMMARY,
     gold.gold_product_summary: gold_sql.PRODUCT_SUMMARY,
     gold.gold_seller_summary: gold_sql.SELLER_SUMMARY,
@@ -57,6 +58,7 @@ EXPECTED_SQL = {
     gold.gold_seller_summary_net: gold_sql.SELLER_SUMMARY_NET,
     gold.gold_state_distribution: gold_sql.STATE_DISTRIBUTION,
     gold.revenue_cube: gold_sql.REVENUE_CUBE,
+    gold.gold_seller_payouts: gold_sql.SELLER_PAYOUTS,
     plans.warehouse_full_run: plans_sql.FIRST_RUN_REPORT,
     plans.warehouse_incremental_run: plans_sql.PRODUCT_SUMMARY_AFTER_DELIVERIES,
     plans.warehouse_resume_after_stop: plans_sql.FIRST_RUN_CONTROL_TOTALS,
@@ -98,6 +100,7 @@ EXPECTED_SQL = {
     quality.silver_fanout_audit: quality_sql.MULTIPLIED_ORDERS,
     quality.payment_reconciliation: quality_sql.PAYMENT_RECONCILIATION,
     quality.item_price_outliers: quality_sql.PRICE_OUTLIERS,
+    quality.profile_load_delays: quality_sql.LOAD_DELAYS,
     analytics.monthly_category_trend: analytics_sql.CATEGORY_TREND,
     analytics.top_products_per_category: analytics_sql.TOP_PRODUCTS,
     analytics.seller_revenue_concentration: analytics_sql.SELLER_CONCENTRATION,

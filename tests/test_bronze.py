@@ -83,7 +83,8 @@ def test_copies_are_found_however_files_are_cut_into_blocks(spark, awkward):
 
 def test_compaction_reports_the_same_rows_in_one_file_per_month(spark, awkward):
     months = bronze_compaction(spark, awkward)
-    assert_matches_sql(months.drop("files_before", "files_after"), sql.ITEMS_PER_LOAD_MONTH, awkward)
+    totals = months.drop("files_before", "files_after")
+    assert_matches_sql(totals, sql.ITEMS_PER_LOAD_MONTH, awkward)
     assert {month.files_after for month in months.collect()} == {1}
     assert months.agg(F.max("files_before")).first()[0] > 1
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feiralake import Warehouse
 from feiralake.entities import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
 from feiralake.gold import kpis
+from feiralake.gold.payouts import seller_payouts
 from feiralake.gold.reconciliation import ReconciliationError, check_revenue
 from feiralake.gold.sales import sales_from_bronze, sales_from_silver
 from feiralake.gold.seller_changes import SELLER_SUMMARY_CHANGES, merge_seller_summary
@@ -20,6 +21,7 @@ from feiralake.gold.summaries import (
     seller_summary,
 )
 from feiralake.silver.consolidated import build_consolidated
+from feiralake.silver.order_lines import order_lines
 from feiralake.silver.payments import build_payments_summary
 from tests.comparing import assert_rows
 from tests.snapshots import SMALL_SHOP, bronze_tables, named
@@ -121,6 +123,21 @@ def test_tables_are_appended_to_unless_told_to_overwrite(shop, warehouse):
     assert build_consolidated(warehouse, mode="overwrite").count() == 6
 
 
+def test_payouts_hand_out_every_cent_once(spark):
+    item = "order_id order_item_id seller_id price freight_value"
+    shared = [("o1", number, f"s{number}", "1", "0") for number in (1, 2, 3)]
+    tables = {
+        ORDERS: SMALL_SHOP[ORDERS],
+        ITEMS: named(item, *shared, ("o2", 1, "unpaid", "5", "0")),
+        PAYMENTS: named("order_id payment_sequential payment_value", *[("o1", 1, "1.00")] * 2),
+    }
+    bronze = bronze_tables(spark, tables)
+    assert_rows(
+        seller_payouts(order_lines(bronze, []), bronze.payments).select("seller_id", "payout"),
+        [("s1", D("0.33")), ("s2", D("0.33")), ("s3", D("0.34")), ("unpaid", D("0.00"))],
+    )
+
+
 def test_contradicting_revenue_totals_are_refused(shop, warehouse):
     check_revenue(shop)
     warehouse.publish("gold", "customer_summary", shop.read("gold", "customer_summary"))

@@ -87,7 +87,8 @@ def test_late_orders_are_ranked_above_punctual_ones(spark, marketplace):
 
 def test_freight_quotes_beat_the_median(spark, marketplace):
     lines = checked_result(spark, queries.predict_freight_value, marketplace)
-    median = f"SELECT median(freight_value) FROM ({ORDER_LINES}) WHERE {EARLY} AND freight_value >= 0"
+    median = f"""SELECT median(freight_value) FROM ({ORDER_LINES})
+        WHERE {EARLY} AND freight_value >= 0"""
     charged, usual = lines.freight_value.astype(float), float(run_sql(median, marketplace)[0][0])
     assert (charged - lines.predicted_freight).abs().mean() < 0.6 * (charged - usual).abs().mean()
 
@@ -193,7 +194,8 @@ def test_a_stored_model_scores_again_and_ignores_case(spark, warehouse):
 
     with pytest.raises(FileNotFoundError):
         load_model(warehouse, "mood")
-    for training in ([(1, "péssimo")], [(1, "mau"), (5, "bom")], [(1, "péssimo"), (5, "ótimo")] * 5):
+    one_label, only_rare_words = [(1, "péssimo")] * 5, [(1, "mau"), (5, "bom")]
+    for training in (one_label, only_rare_words, [(1, "péssimo"), (5, "ótimo")] * 5):
         save_model(warehouse, "mood", comments.fit_low_review(commented(*training)))
     unseen = commented((None, "Péssimo!"), (None, "PÉSSIMO"), (None, "ótimo"), (None, "inédito"))
     scored = comments.score_low_review(load_model(warehouse, "mood"), unseen).orderBy("review_id")

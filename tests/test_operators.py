@@ -8,6 +8,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from feiralake.functions.times import wall_clock
 from feiralake.operators.changes import change_points, further_change_points
 from feiralake.operators.components import connected_components
 from feiralake.operators.pairs import repeated_pairs
@@ -42,7 +43,8 @@ def skewed_groups(chance, values):
 def test_latest_row_breaks_ties_by_code_point_with_nulls_lowest(spread):
     rows = [("a", None, day(1)), ("a", "～", day(1)), ("a", "😀", day(1))]
     rows += [("b", "z", day(0)), ("b", None, day(1)), (None, "z", day(2))]
-    table = spread.createDataFrame(rows, "id string, text string, ingestion_timestamp timestamp_ntz")
+    schema = "id string, text string, ingestion_timestamp timestamp_ntz"
+    table = spread.createDataFrame(rows, schema)
     assert_rows(latest_per_key(table, ["id"]), [("a", "😀", day(1)), ("b", None, day(1))])
 
 
@@ -64,20 +66,30 @@ def test_lower_median_is_exact(spread, chance):
     assert_rows(medians, [(key, median_low(values), len(values)) for key, values in groups.items()])
 
 
-def test_change_points_do_not_depend_on_days_or_batches(spread, chance):
+@pytest.fixture
+def histories(spread, chance):
+    """Sightings four times a day, and their change points."""
     rows, expected = [], []
     for key, values in skewed_groups(chance, 2).items():
         timed = [(key, day(step / 4), value) for step, value in enumerate(values)]
-        changes = [(*row, before) for row, before in zip(timed, [None, *values]) if row[2] != before]
+        changes = [(*row, last) for row, last in zip(timed, [None, *values]) if row[2] != last]
         rows += timed
         expected += [(*change, number) for number, change in enumerate(changes, start=1)]
-    observations = spread.createDataFrame(rows, OBSERVATION)
-    assert_rows(change_points(observations), expected)
+    return spread.createDataFrame(rows, OBSERVATION), expected
+
+
+@pytest.mark.parametrize("longest_window", [10, 100_000])
+def test_change_points_are_the_same_whether_or_not_histories_are_split(histories, longest_window):
+    sightings, expected = histories
+    assert_rows(change_points(sightings, longest_window), expected)
+
 
-    known = {key: (key, at, value, no) for key, at, value, _, no in expected if at < day(1.3)}
+def test_change_points_carry_on_from_the_last_known(spread, histories):
+    (sightings, expected), cut = histories, day(1.3)
+    known = {key: (key, at, value, no) for key, at, value, _, no in expected if at < cut}
     last_changes = spread.createDataFrame(list(known.values()), f"{OBSERVATION}, change_no int")
-    later = [change for change in expected if change[1] > day(1.3)]
-    assert_rows(further_change_points(observations, last_changes), later)
+    found = further_change_points(sightings.where(F.col("at") > wall_clock(cut)), last_changes)
+    assert_rows(found, [change for change in expected if change[1] > cut])
 
 
 def test_components_of_chains_stars_and_cycles(spark, chance):

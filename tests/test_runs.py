@@ -10,6 +10,7 @@ from feiralake.cli import main
 from feiralake.entities import LOADED_AT, ORDERS
 from feiralake.plans import queries, sql
 from feiralake.plans.derived import DERIVED_TABLES, build_tables
+from feiralake.plans.predictions import MODELS
 from feiralake.plans.run import control_totals, run_warehouse
 from feiralake.session import map_concurrently
 from feiralake.sources.snapshot import snapshot_warehouse
@@ -79,8 +80,7 @@ def test_a_restarted_run_ends_like_an_uninterrupted_one(warehouse, inbox, export
     start()
     assert sorted(exports.parent.rglob("*")) == files
     assert_rows(control_totals(warehouse), SHOP_TOTALS)
-    stamps = [table.first()[LOADED_AT] for table in (warehouse.bronze.orders, warehouse.bronze.items)]
-    assert stamps[0] == stamps[1]
+    assert warehouse.bronze.orders.first()[LOADED_AT] == warehouse.bronze.items.first()[LOADED_AT]
 
 
 def test_a_failing_stage_stops_the_run(warehouse, tmp_path, exports):
@@ -105,11 +105,38 @@ def test_every_derived_table_builds_from_stored_tables(spark, awkward):
     assert not [table for table in DERIVED_TABLES if warehouse.read(*table.split(".")).isEmpty()]
 
 
-def test_command_line(warehouse, inbox, exports, capsys):
-    def command(*arguments):
+@pytest.fixture
+def command(warehouse, capsys):
+    def run(*arguments):
         main(["--root", warehouse.root, *arguments])
         return capsys.readouterr().out
 
+    return run
+
+
+def test_archive_merges_and_models_from_the_command_line(command, warehouse, awkward):
+    archive = f"{awkward}/landing_records.parquet"
+    assert "orders_empty.csv" in command("audit", archive)
+    assert "too_few_fields" in command("load-strict", archive, "--load-id", "first")
+    for entity in ("orders", "payments", "customers"):
+        command("merge", entity, "first")
+    with pytest.raises(LookupError):
+        command("merge", "payments", "mistyped")
+    command("build", "silver.order_lines", "silver.orders_consolidated", "silver.payments_summary")
+    assert "insert" in command("merge-sellers", "monday")
+    command("forecast", "2024-11-04")
+    for model in MODELS:
+        command("train", model)
+        command("score", model)
+    written = {
+        "silver": ["current_orders", "running_payments_summary", "customer_address_history"],
+        "gold": ["demand_forecast", *[f"{model}_predictions" for model in MODELS]],
+    }
+    for layer, tables in written.items():
+        assert not [table for table in tables if warehouse.read(layer, table).isEmpty()]
+
+
+def test_runs_and_upkeep_from_the_command_line(command, inbox, exports):
     assert "352.25" in command("run", "--input", inbox, "--exports", str(exports))
     assert "352.25" in command("run", "--exports", str(exports))
     assert "incremental" in command("load", "reviews", f"{inbox}/reviews")

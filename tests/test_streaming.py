@@ -17,8 +17,9 @@ from feiralake.streaming import queries, sql
 from feiralake.streaming.payment_match import PAYMENT_MATCHES, match_payments, settle_open_notices
 from feiralake.streaming.pickup import pick_up_files
 from feiralake.streaming.replay import replay
+from feiralake.streaming.review_scores import track_review_scores
 from feiralake.streaming.status_changes import track_status_changes
-from feiralake.streaming.summaries import track_payments, track_product_summary, track_review_scores
+from feiralake.streaming.summaries import track_payments, track_product_summary
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.expected import EXPECTED_SQL
 from tests.snapshots import bronze_table, day, named

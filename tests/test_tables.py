@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feiralake import Warehouse
-from feiralake.session import apply_defaults, checkpoint_root, materialize, scratch_folder
+from feiralake.session import (
+    OVERWRITE_MODE,
+    apply_defaults,
+    checkpoint_root,
+    materialize,
+    scratch_folder,
+)
 from tests.comparing import assert_rows
 
 
@@ -45,6 +51,14 @@ def test_overwriting_a_partitioned_table_replaces_all_partitions(spark, any_ware
     assert_rows(table.read(), [(2, "b")])
 
 
+def test_catalog_partitions_are_not_replaced_in_static_mode(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set(OVERWRITE_MODE, "static")
+    table = Warehouse(session, warehouse.root, catalog="spark_catalog").table("silver", "parts")
+    with pytest.raises(RuntimeError, match="dynamic"):
+        table.overwrite_partitions(parts(session, (1, "a")), ["part"])
+
+
 def test_a_failed_check_keeps_the_old_rows(spark, any_warehouse):
     def refuse(rows):
         raise ValueError(f"{rows.count()} rows")
@@ -77,7 +91,8 @@ def test_appending_other_columns_is_refused(spark, warehouse):
 
 
 def test_tables_can_have_another_format(spark, tmp_path):
-    stored = Warehouse(spark, str(tmp_path), table_format="orc").publish("gold", "n", spark.range(1))
+    warehouse = Warehouse(spark, str(tmp_path), table_format="orc")
+    stored = warehouse.publish("gold", "numbers", spark.range(1))
     assert_rows(stored, [(0,)])
     assert all(path.endswith(".orc") for path in stored.inputFiles())
 
