@@ -39,7 +39,10 @@ def route_performance(lines: DataFrame) -> DataFrame:
 
 
 def delivery_percentiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The median and slow tail of delivery time per state, within 1 / `accuracy` in rank."""
+    """The median and slow tail of delivery time per state, within 1 / `accuracy` in rank.
+
+    Each order counts once, so order headers serve as well as lines.
+    """
     seconds = F.floor(seconds_between(F.col(_PURCHASED), F.col(_DELIVERED))).cast("bigint")
     orders = _delivered(lines).select("order_id", "customer_state", seconds.alias("seconds"))
     percents = (50, 90, 99)

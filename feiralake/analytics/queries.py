@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feiralake.analytics import baskets, buyers, delivery, reviews, sales
 from feiralake.entities import CUSTOMERS, PRODUCTS, SELLERS
-from feiralake.silver.order_lines import order_facts, order_lines
+from feiralake.silver.order_lines import order_facts, order_headers, order_lines
 from feiralake.sources.snapshot import read_bronze
 
 
@@ -62,7 +62,7 @@ def delivery_performance_by_route(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of delivery time per customer state."""
-    return delivery.delivery_percentiles(order_lines(read_bronze(spark, data_dir), [CUSTOMERS]))
+    return delivery.delivery_percentiles(order_headers(read_bronze(spark, data_dir)))
 
 
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from feiralake.gold.sales import SELLER_GROUP
 from feiralake.gold.summaries import SELLER_SUMMARY
-from feiralake.operators.changes import table_changes
-from feiralake.operators.joins import null_safe_join
+from feiralake.operators.changes import apply_changes, table_changes
 from feiralake.sources.warehouse import Warehouse
 
 SELLER_SUMMARY_CHANGES = "seller_summary_changes"
@@ -16,16 +15,19 @@ def merge_seller_summary(warehouse: Warehouse, refreshed: DataFrame, merge_id: s
     """Bring the stored summary to `refreshed`; publish and return the changes under `merge_id`.
 
     The changes are stored before they are applied, so that repeating an interrupted merge under
-    the same id neither loses nor doubles them.
+    the same id neither loses nor doubles them. A merge that has finished is not done again.
     """
     summary = warehouse.table("gold", SELLER_SUMMARY)
     feed = warehouse.table("gold", SELLER_SUMMARY_CHANGES)
-    stored = summary.read() if summary.exists() else refreshed.limit(0)
-    found = table_changes(stored, refreshed, SELLER_GROUP)
-    feed.overwrite_partitions(found.withColumn("merge_id", F.lit(merge_id)), ["merge_id"])
-
-    changes = feed.read().where(F.col("merge_id") == merge_id).drop("merge_id")
-    unchanged = null_safe_join(stored, changes, SELLER_GROUP, "left_anti")
-    written = changes.where(F.col("change_type") != "delete").drop("change_type")
-    summary.rewrite(unchanged.unionByName(written))
-    return changes
+    ledger = warehouse.ledger(SELLER_SUMMARY_CHANGES)
+
+    def changes() -> DataFrame:
+        return feed.read().where(F.col("merge_id") == merge_id).drop("merge_id")
+
+    if not ledger.is_finished(merge_id):
+        stored = summary.read() if summary.exists() else refreshed.limit(0)
+        found = table_changes(stored, refreshed, SELLER_GROUP)
+        feed.overwrite_partitions(found.withColumn("merge_id", F.lit(merge_id)), ["merge_id"])
+        summary.rewrite(apply_changes(stored, changes(), SELLER_GROUP))
+        ledger.finish(merge_id)
+    return changes()

@@ -15,6 +15,8 @@ LATE_DELIVERY = "late_delivery"
 
 _PURCHASED = "order_purchase_timestamp"
 _PROMISED = "order_estimated_delivery_date"
+_DELIVERED = "order_delivered_customer_date"
+_LINE = [_PURCHASED, _PROMISED, _DELIVERED, "customer_state", "seller_state", "seller_id"]
 _FEATURES = [
     "customer_state",
     "seller_state",
@@ -28,13 +30,13 @@ _FEATURES = [
 
 def order_features(lines: DataFrame) -> DataFrame:
     """One row per order, taking the seller of its first item. `is_late` is null until delivery."""
-    first_item = F.min_by(F.struct(*lines.columns), "order_item_id").alias("line")
-    orders = lines.groupBy("order_id").agg(first_item).select("line.*")
+    first_item = F.min_by(F.struct(*_LINE), "order_item_id").alias("line")
+    orders = lines.groupBy("order_id").agg(first_item).select("order_id", "line.*")
     promised_days = F.least(F.greatest(days_between(_PURCHASED, _PROMISED), F.lit(0)), F.lit(90))
     return orders.select(
         "order_id",
         _PURCHASED,
-        (days_between(_PROMISED, "order_delivered_customer_date") > 0).alias("is_late"),
+        (days_between(_PROMISED, _DELIVERED) > 0).alias("is_late"),
         "customer_state",
         "seller_state",
         F.concat("seller_state", F.lit(">"), "customer_state").alias("route"),

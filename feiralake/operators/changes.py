@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feiralake.functions.measures import or_zero
 from feiralake.functions.times import day_of
-from feiralake.operators.joins import lookup
+from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.rows import all_of
 
 
@@ -101,3 +101,10 @@ def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
         .select(F.coalesce("new", "old").alias("row"), change_type.alias("change_type"))
         .select("row.*", "change_type")
     )
+
+
+def apply_changes(old: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table that results from `old` by the rows of `table_changes`."""
+    unchanged = null_safe_join(old, changes, keys, "left_anti")
+    written = changes.where(F.col("change_type") != "delete").drop("change_type")
+    return unchanged.unionByName(written)

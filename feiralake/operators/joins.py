@@ -26,6 +26,8 @@ def null_safe_join(
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `facts`, where a key may be hot, with `dimension`. A null key matches nothing."""
+    if how in ("inner", "left_semi"):
+        facts = require_values(facts, [key])
     return null_safe_join(facts, require_values(dimension, [key]), [key], how)
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feiralake.bronze.load import import_history
 from feiralake.entities import CUSTOMERS, ITEMS, LOADED_AT, PRODUCTS, REVIEWS, SELLERS, Entity
-from feiralake.functions import measures
+from feiralake.functions.measures import line_revenue, revenue_per_order
 from feiralake.gold.export import export_summary, read_summary_export
 from feiralake.gold.kpis import established_sellers
 from feiralake.gold.queries import summary_of_snapshot
 from feiralake.gold.sales import CATEGORY_GROUP, CUSTOMER_GROUP, SELLER_GROUP, with_payment_total
 from feiralake.gold.summaries import CUSTOMER_SUMMARY, PRODUCT_SUMMARY, SELLER_SUMMARY
-from feiralake.operators import ranking, rows
+from feiralake.operators.ranking import best_first, top_k
+from feiralake.operators.rows import stamp_load_time
 from feiralake.session import scratch_folder
 from feiralake.silver.consolidated import consolidate, join_entity
 from feiralake.silver.orders import current_orders, identified, sold_orders
@@ -30,25 +31,30 @@ from feiralake.sources.snapshot import (
 )
 
 
-def csv_scan_typed(spark: SparkSession, data_dir: str, entity: Entity = ITEMS) -> DataFrame:
-    """The waiting item files as typed rows, each with the name of its file."""
+def typed_files(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """The entity's waiting files as typed rows, each with the name of its file."""
     files = restore_files(read_landing(spark, data_dir), entity, scratch_folder(spark))
     return read_entity_files(spark, entity, files)
 
 
-def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting review files as typed rows, with the line breaks of their comments."""
-    return csv_scan_typed(spark, data_dir, REVIEWS)
+def typed_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting items, with null for every value that cannot be typed."""
+    return typed_files(spark, data_dir, ITEMS)
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting reviews, with the line breaks of their comments."""
+    return typed_files(spark, data_dir, REVIEWS)
+
+
+def stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze products, imported into dev and read back by layer, environment and name."""
     warehouse = empty_warehouse(spark, "dev")
     import_history(warehouse, PRODUCTS, read_bronze(spark, data_dir).products)
     return warehouse.bronze.products
 
 
-def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def appended_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that the payment history creates and the later payments are appended to."""
     table = empty_warehouse(spark).table("silver", "payments")
     payments = read_bronze(spark, data_dir).payments
@@ -57,7 +63,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product summary as read back from its one-file export."""
     warehouse, folder = empty_warehouse(spark), scratch_folder(spark)
     summary = summary_of_snapshot(spark, data_dir, PRODUCT_SUMMARY)
@@ -66,126 +72,126 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_export(warehouse, PRODUCT_SUMMARY, folder)
 
 
-def stamp_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def restamped_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments with their own load times replaced by that of the run."""
-    return rows.stamp_load_time(read_bronze(spark, data_dir).payments, LOAD_TIME)
+    return stamp_load_time(read_bronze(spark, data_dir).payments, LOAD_TIME)
 
 
-def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def identified_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First cleaning step: the order versions that name an order and a customer."""
     return identified(read_bronze(spark, data_dir).orders)
 
 
-def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second cleaning step: the latest of those versions for each order."""
     return current_orders(read_bronze(spark, data_dir).orders)
 
 
-def filter_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def sold_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third cleaning step: the orders that are delivered or shipped."""
     return sold_orders(read_bronze(spark, data_dir).orders)
 
 
-def join_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold orders expanded to their item rows."""
     bronze = read_bronze(spark, data_dir)
     return join_entity(sold_orders(bronze.orders), bronze, ITEMS)
 
 
-def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold orders with every row of their customer."""
     bronze = read_bronze(spark, data_dir)
     return join_entity(sold_orders(bronze.orders), bronze, CUSTOMERS)
 
 
-def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows with every row of their product."""
     bronze = read_bronze(spark, data_dir)
     return join_entity(bronze.items.drop(LOADED_AT), bronze, PRODUCTS)
 
 
-def join_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows with every row of their seller."""
     bronze = read_bronze(spark, data_dir)
     return join_entity(bronze.items.drop(LOADED_AT), bronze, SELLERS)
 
 
-def join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item of a sold order paired with each review of that order."""
-    return join_entity(join_order_items(spark, data_dir), read_bronze(spark, data_dir), REVIEWS)
+    return join_entity(orders_with_items(spark, data_dir), read_bronze(spark, data_dir), REVIEWS)
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All joins cut down to the silver columns, before the load time is added."""
     return consolidate(read_bronze(spark, data_dir))
 
 
-def join_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated rows of paid orders, each with its order's payment total."""
     bronze = read_bronze(spark, data_dir)
     return with_payment_total(consolidate(bronze), summarize_payments(bronze.payments))
 
 
-def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price plus freight of every item row."""
     items = read_bronze(spark, data_dir).items
-    return items.select(*ITEMS.key, measures.line_revenue().alias("line_revenue"))
+    return items.select(*ITEMS.key, line_revenue().alias("line_revenue"))
 
 
-def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value and the instalments of each order's payments."""
     summary = summarize_payments(read_bronze(spark, data_dir).payments)
     return summary.select("order_id", "total_pago", "quantidade_parcelas")
 
 
-def group_collect_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment methods of each order."""
     summary = summarize_payments(read_bronze(spark, data_dir).payments)
     return summary.select("order_id", "formas_pagamento_utilizadas")
 
 
-def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units sold in each category."""
     summary = summary_of_snapshot(spark, data_dir, PRODUCT_SUMMARY)
     return summary.select(*CATEGORY_GROUP, "total_units_sold")
 
 
-def group_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders of each seller."""
     summary = summary_of_snapshot(spark, data_dir, SELLER_SUMMARY)
     return summary.select(*SELLER_GROUP, "total_orders")
 
 
-def group_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean value of each customer's rows."""
     summary = summary_of_snapshot(spark, data_dir, CUSTOMER_SUMMARY)
     return summary.select(*CUSTOMER_GROUP, "avg_order_value")
 
 
-def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_freight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean freight of each category, rounded to cents."""
     summary = summary_of_snapshot(spark, data_dir, PRODUCT_SUMMARY)
     return summary.select(*CATEGORY_GROUP, "avg_freight_value")
 
 
-def cast_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean review score as a decimal."""
     summary = summary_of_snapshot(spark, data_dir, CUSTOMER_SUMMARY)
     return summary.select(*CUSTOMER_GROUP, "avg_review_score")
 
 
-def filter_min_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def competing_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers with enough orders to compete for the top spot."""
     return established_sellers(summary_of_snapshot(spark, data_dir, SELLER_SUMMARY))
 
 
-def revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure by which sellers compete, for all of them."""
     summary = summary_of_snapshot(spark, data_dir, SELLER_SUMMARY)
-    return summary.select(*SELLER_GROUP, measures.revenue_per_order().alias("media_pedido"))
+    return summary.select(*SELLER_GROUP, revenue_per_order().alias("media_pedido"))
 
 
-def top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_category_rows(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The whole summary rows of the categories with the highest revenue."""
     summary = summary_of_snapshot(spark, data_dir, PRODUCT_SUMMARY)
-    return ranking.top_k(summary, ranking.best_first("total_revenue", CATEGORY_GROUP), k)
+    return top_k(summary, best_first("total_revenue", CATEGORY_GROUP), k)

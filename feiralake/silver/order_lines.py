@@ -9,7 +9,7 @@ from feiralake.entities import CUSTOMERS, ITEMS, LOADED_AT, PRODUCTS, SELLERS, B
 from feiralake.functions.measures import has_valid_score, line_revenue
 from feiralake.functions.times import days_between
 from feiralake.operators.joins import lookup
-from feiralake.operators.rows import latest_per_key
+from feiralake.operators.rows import latest_per_key, require_values
 from feiralake.silver.orders import sold_orders
 from feiralake.sources.warehouse import Warehouse
 
@@ -76,6 +76,12 @@ def order_lines(bronze: Bronze, dimensions: Collection[Entity] = tuple(DIMENSION
     return lines.select(*columns, line_revenue().alias("line_revenue"))
 
 
+def order_headers(bronze: Bronze) -> DataFrame:
+    """The order and buyer columns of `order_lines`, once per order and without ranking items."""
+    numbered = require_values(bronze.items, ITEMS.key).select("order_id").distinct()
+    return with_latest(sold_orders(bronze.orders).join(numbered, "order_id"), bronze, CUSTOMERS)
+
+
 def order_scores(reviews: DataFrame) -> DataFrame:
     """One `review_score` per order, from its newest review with a score from 1 to 5."""
     newest = F.max(F.struct("review_creation_date", LOADED_AT, "review_score"))

@@ -62,33 +62,33 @@ EXPECTED_SQL = {
     plans.warehouse_full_run: plans_sql.FIRST_RUN_REPORT,
     plans.warehouse_incremental_run: plans_sql.PRODUCT_SUMMARY_AFTER_DELIVERIES,
     plans.warehouse_resume_after_stop: plans_sql.FIRST_RUN_CONTROL_TOTALS,
-    steps.csv_scan_typed: bronze_sql.ITEMS_WITH_FILE,
-    steps.csv_scan_multiline: bronze_sql.REVIEWS_WITH_FILE,
-    steps.table_scan: plans_sql.ALL_PRODUCTS,
-    steps.table_append: plans_sql.ALL_PAYMENTS,
-    steps.csv_export: plans_sql.EXPORTED_PRODUCT_SUMMARY,
-    steps.stamp_load_time: plans_sql.RESTAMPED_PAYMENTS,
-    steps.drop_null_keys: silver_sql.IDENTIFIED_ORDERS,
-    steps.dedup_by_key: silver_sql.CURRENT_ORDERS,
-    steps.filter_status: silver_sql.SOLD_ORDERS,
-    steps.join_order_items: plans_sql.SOLD_ORDER_ITEMS,
-    steps.join_customers: plans_sql.SOLD_ORDERS_WITH_CUSTOMERS,
-    steps.join_products: plans_sql.ITEMS_WITH_PRODUCTS,
-    steps.join_sellers: plans_sql.ITEMS_WITH_SELLERS,
-    steps.join_reviews: plans_sql.SOLD_ITEMS_WITH_REVIEWS,
-    steps.project_columns: silver_sql.CONSOLIDATED_ROWS,
-    steps.join_payments: gold_sql.PAID_ROWS,
-    steps.line_revenue: plans_sql.ITEM_REVENUES,
-    steps.group_sum: plans_sql.PAYMENT_SUMS,
-    steps.group_collect_set: plans_sql.PAYMENT_METHODS,
-    steps.group_count: plans_sql.CATEGORY_UNITS,
-    steps.group_count_distinct: plans_sql.SELLER_ORDERS,
-    steps.group_avg: plans_sql.CUSTOMER_ORDER_VALUES,
-    steps.round_half_up: plans_sql.CATEGORY_FREIGHT,
-    steps.cast_score: plans_sql.CUSTOMER_SCORES,
-    steps.filter_min_orders: plans_sql.ESTABLISHED_SELLERS,
-    steps.revenue_per_order: gold_sql.REVENUE_PER_ORDER,
-    steps.top_k: plans_sql.TOP_CATEGORY_ROWS,
+    steps.typed_item_files: bronze_sql.ITEMS_WITH_FILE,
+    steps.typed_review_files: bronze_sql.REVIEWS_WITH_FILE,
+    steps.stored_products: plans_sql.ALL_PRODUCTS,
+    steps.appended_payments: plans_sql.ALL_PAYMENTS,
+    steps.exported_product_summary: plans_sql.EXPORTED_PRODUCT_SUMMARY,
+    steps.restamped_payments: plans_sql.RESTAMPED_PAYMENTS,
+    steps.identified_order_versions: silver_sql.IDENTIFIED_ORDERS,
+    steps.latest_order_versions: silver_sql.CURRENT_ORDERS,
+    steps.sold_order_versions: silver_sql.SOLD_ORDERS,
+    steps.orders_with_items: plans_sql.SOLD_ORDER_ITEMS,
+    steps.orders_with_customers: plans_sql.SOLD_ORDERS_WITH_CUSTOMERS,
+    steps.items_with_products: plans_sql.ITEMS_WITH_PRODUCTS,
+    steps.items_with_sellers: plans_sql.ITEMS_WITH_SELLERS,
+    steps.items_with_reviews: plans_sql.SOLD_ITEMS_WITH_REVIEWS,
+    steps.consolidated_rows: silver_sql.CONSOLIDATED_ROWS,
+    steps.paid_rows: gold_sql.PAID_ROWS,
+    steps.item_revenues: plans_sql.ITEM_REVENUES,
+    steps.payment_sums: plans_sql.PAYMENT_SUMS,
+    steps.payment_methods: plans_sql.PAYMENT_METHODS,
+    steps.category_units: plans_sql.CATEGORY_UNITS,
+    steps.seller_orders: plans_sql.SELLER_ORDERS,
+    steps.customer_order_values: plans_sql.CUSTOMER_ORDER_VALUES,
+    steps.category_freight: plans_sql.CATEGORY_FREIGHT,
+    steps.customer_scores: plans_sql.CUSTOMER_SCORES,
+    steps.competing_sellers: plans_sql.ESTABLISHED_SELLERS,
+    steps.seller_revenue_per_order: gold_sql.REVENUE_PER_ORDER,
+    steps.top_category_rows: plans_sql.TOP_CATEGORY_ROWS,
     quality.profile_null_counts: quality_sql.NULL_COUNTS,
     quality.profile_duplicate_keys: quality_sql.DUPLICATE_KEYS,
     quality.profile_identity_conflicts: quality_sql.IDENTITY_CONFLICTS,

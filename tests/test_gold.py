@@ -4,7 +4,6 @@ from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from feiralake import Warehouse
 from feiralake.entities import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
@@ -157,5 +156,10 @@ def test_merge_brings_the_stored_summary_to_the_new_one(spark, any_warehouse):
     assert_rows(changes, [(*new[1], "update"), (*new[2], "insert"), (*old[2], "delete")])
     assert_rows(merge_seller_summary(any_warehouse, refreshed, "tuesday"), [])
     assert_rows(any_warehouse.read("gold", "seller_summary"), new)
+
+    only_kept = spark.createDataFrame([kept], SELLER_SCHEMA)
+    for merge_id in ("wednesday", "monday"):
+        merge_seller_summary(any_warehouse, only_kept, merge_id)
+    assert_rows(any_warehouse.read("gold", "seller_summary"), [kept])
     feed = any_warehouse.read("gold", SELLER_SUMMARY_CHANGES)
-    assert_rows(feed.groupBy("merge_id").agg(F.count("*")), [("monday", 3)])
+    assert_rows(feed.groupBy("merge_id").count(), [("monday", 3), ("wednesday", 2)])

@@ -9,7 +9,7 @@ from feiralake.analytics.queries import top_products_per_category
 from feiralake.gold.queries import kpi_top_categories
 from feiralake.operators.joins import having_key_in, lookup
 from feiralake.operators.rows import count_rows
-from feiralake.plans.steps import dedup_by_key, project_columns
+from feiralake.plans.steps import consolidated_rows, latest_order_versions
 from feiralake.session import apply_defaults
 from tests.comparing import executed_plan
 
@@ -54,7 +54,7 @@ def test_a_hot_key_is_split_in_consecutive_joins_on_it(facts, dimension):
 
 
 def test_no_table_that_grows_is_forced_to_broadcast(large, marketplace):
-    for query in (project_columns, kpi_top_categories, top_products_per_category):
+    for query in (consolidated_rows, kpi_top_categories, top_products_per_category):
         assert "Broadcast" not in executed_plan(query(large, marketplace))
 
 
@@ -67,7 +67,7 @@ def test_figures_read_only_the_columns_they_need(large, marketplace):
 
 
 def test_versions_are_filtered_in_the_scan_and_reduced_before_the_shuffle(large, marketplace):
-    plan = executed_plan(dedup_by_key(large, marketplace))
+    plan = executed_plan(latest_order_versions(large, marketplace))
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id)]" in plan
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("partial_max")
