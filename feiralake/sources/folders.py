@@ -59,7 +59,7 @@ class Folder:
         self._files.deleteOnExit(self._location)
 
     def _child(self, name: str):
-        return self._location.suffix(f"/{name}")
+        return (self / name)._location
 
     @cached_property
     def _location(self):

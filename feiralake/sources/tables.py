@@ -205,6 +205,8 @@ class FolderTable(Table):
         if offered != stored:
             raise ValueError(f"{self.folder.path} is laid out as {stored}, not as {offered}")
         writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+        # Under the default attempt number, this job would commit a killed job's files as its own.
+        writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.mode(mode).save(version.path)
 
     def _version_names(self) -> list[str]:

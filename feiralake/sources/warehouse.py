@@ -1,6 +1,7 @@
 """One environment of the warehouse: where its tables, ledgers, streams and models are."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,7 +58,7 @@ class Warehouse:
         return self.external_bronze or Bronze(self._read_bronze)
 
     def ledger(self, job: str) -> Ledger:
-        return Ledger(self._folder("ledgers", job))
+        return Ledger(self._folder("ledgers", quote(job, safe="")))
 
     def stream_checkpoint(self, job: str) -> Folder:
         return self._folder("streams", job)

@@ -67,7 +67,8 @@ def test_a_second_run_appends_bronze_and_replaces_the_rest(any_warehouse, inbox,
 
 def test_a_restarted_run_ends_like_an_uninterrupted_one(warehouse, inbox, exports, interrupted):
     def start(stop_after=None):
-        run_warehouse(warehouse, inbox, str(exports), run_id="night", stop_after=stop_after)
+        run_id = "nightly/2024-01-01T03:00:00+00:00"
+        run_warehouse(warehouse, inbox, str(exports), run_id=run_id, stop_after=stop_after)
 
     start("bronze.orders")
     assert not warehouse.table("bronze", "payments").exists()

@@ -83,6 +83,17 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, warehouse):
     assert [Path(path).name for path in table.superseded()] == ["v00000001", "v00000002"]
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, warehouse):
+    table = warehouse.table("silver", "numbers")
+    table.append(spark.range(0, 1, 1, 1))
+    (stored,) = Path(warehouse.root).rglob("*.parquet")
+    finished_task = stored.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (finished_task / "left-behind.parquet").write_bytes(stored.read_bytes())
+    table.append(spark.range(1, 2))
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_appending_other_columns_is_refused(spark, warehouse):
     table = warehouse.table("silver", "numbers")
     table.append(spark.range(1))
