@@ -11,7 +11,7 @@ from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.rows import all_of
 
 
-def change_points(sightings: DataFrame, longest_window: int = 100_000) -> DataFrame:
+def change_points(sightings: DataFrame, longest_window: int = 10_000) -> DataFrame:
     """Keep each key's first sighting and every one whose value differs from the one before.
 
     `sightings` has the non-null columns `key`, `at` and `value`; of several values at one time the

@@ -53,12 +53,13 @@ def consolidate(bronze: Bronze) -> DataFrame:
     An order that lacks any of the five is left out. Only orders are deduplicated, so a repeated
     key in another table multiplies rows; `order_lines` is the table without either effect.
     """
-    # Lookups are done while rows are narrow; the last two joins then share one shuffle by order.
     orders = join_entity(sold_orders(bronze.orders), bronze, CUSTOMERS)
+    orders = join_entity(orders, bronze, REVIEWS)
     items = join_entity(bronze.items.drop(LOADED_AT), bronze, PRODUCTS)
     items = join_entity(items, bronze, SELLERS)
-    lines = lookup(items, orders, "order_id")
-    return join_entity(lines, bronze, REVIEWS).select(CONSOLIDATED_COLUMNS)
+    # The two halves meet last, so the widest rows are never shuffled. Joining on the bare key
+    # keeps this join apart from that of the reviews; of two that share a shuffle, one cannot split.
+    return items.join(orders, "order_id").select(CONSOLIDATED_COLUMNS)
 
 
 def with_purchase_month(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feiralake.analytics.queries import top_products_per_category
+from feiralake.entities import ORDERS, Bronze
 from feiralake.gold.queries import kpi_top_categories
 from feiralake.operators.joins import having_key_in, lookup
-from feiralake.operators.rows import count_rows
+from feiralake.operators.rows import count_rows, stamp_load_time
 from feiralake.plans.steps import consolidated_rows, latest_order_versions
 from feiralake.session import apply_defaults
+from feiralake.silver.consolidated import consolidate
 from tests.comparing import executed_plan
 
 
@@ -21,6 +23,7 @@ def large(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     apply_defaults(session)
     return session
@@ -53,6 +56,30 @@ def test_a_hot_key_is_split_in_consecutive_joins_on_it(facts, dimension):
     assert split_joins(lookup(left, right, "key").agg(F.max("text"))) == 2
 
 
+@pytest.mark.parametrize(
+    ("hot_table", "hot_column"),
+    [
+        ("orders", "customer_id"),
+        ("orders_items", "order_id"),
+        ("orders_items", "product_id"),
+        ("orders_items", "seller_id"),
+        ("reviews", "order_id"),
+    ],
+)
+def test_the_wide_table_splits_whichever_key_is_hot(large, hot_table, hot_column):
+    def table(entity):
+        def value(name):
+            number = F.col("id")
+            if (entity.name, name) == (hot_table, hot_column):
+                number = F.when(number % 3 == 0, 0).otherwise(number)
+            return F.md5(F.bin(number)).try_cast(entity.fields[name]).alias(name)
+
+        rows = stamp_load_time(large.range(0, 9000, 1, 8).select(list(map(value, entity.fields))))
+        return rows.withColumn("order_status", F.lit("shipped")) if entity is ORDERS else rows
+
+    assert split_joins(consolidate(Bronze(table))) >= 1
+
+
 def test_no_table_that_grows_is_forced_to_broadcast(large, marketplace):
     for query in (consolidated_rows, kpi_top_categories, top_products_per_category):
         assert "Broadcast" not in executed_plan(query(large, marketplace))
