@@ -4,6 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import CATEGORY
 from feiralake.operators.joins import lookup
 from feiralake.operators.pairs import repeated_pairs
 from feiralake.operators.rows import count_rows, require_values
@@ -24,7 +25,7 @@ def product_pairs(lines: DataFrame) -> DataFrame:
 
 def frequent_categories(lines: DataFrame, min_orders: int = 5, one_in: int = 500) -> DataFrame:
     """Every set of categories found in at least `min_orders` baskets and in one of `one_in`."""
-    members = _basket_members(lines, "product_category_name")
+    members = _basket_members(lines, CATEGORY)
     # A basket holds each category once, so the list of categories bounds its size.
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
     total = baskets.count()

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feiralake.entities import PERSON, PURCHASED
 from feiralake.functions.measures import REVENUE, distinct_sketch, or_zero
 from feiralake.functions.times import day_of, month_number
 from feiralake.operators.rows import require_values
 from feiralake.operators.running import running_totals
 from feiralake.session import materialize
 from feiralake.silver.consolidated import PURCHASE_MONTH, with_purchase_month
-from feiralake.silver.customers import PERSON
 
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def rfm_measures(facts: DataFrame) -> DataFrame:
         _dated_purchases(facts)
         .groupBy(PERSON)
         .agg(
-            F.max(day_of("order_purchase_timestamp")).alias("last_day"),
+            F.max(day_of(PURCHASED)).alias("last_day"),
             F.count("*").alias("frequency"),
             or_zero(F.sum("revenue")).cast(REVENUE).alias("monetary"),
         )
@@ -103,4 +103,4 @@ def buyers_rollup(facts: DataFrame) -> DataFrame:
 
 
 def _dated_purchases(facts: DataFrame) -> DataFrame:
-    return require_values(facts, [PERSON, "order_purchase_timestamp"])
+    return require_values(facts, [PERSON, PURCHASED])

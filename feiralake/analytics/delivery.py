@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 from feiralake.functions.measures import ratio
 from feiralake.functions.times import day_of, days_between, seconds_between
 from feiralake.operators.rows import require_values
@@ -12,8 +13,6 @@ from feiralake.operators.running import running_totals
 from feiralake.silver.consolidated import PURCHASE_MONTH, with_purchase_month
 from feiralake.silver.orders import MILESTONES, current_orders, sold_orders
 
-_PURCHASED, _APPROVED, _HANDED_OVER, _DELIVERED = MILESTONES
-
 
 def route_performance(lines: DataFrame) -> DataFrame:
     """Delivery time and lateness from each seller state to each customer state."""
@@ -21,8 +20,8 @@ def route_performance(lines: DataFrame) -> DataFrame:
     shipments = _delivered(lines).select(
         "order_id",
         *route,
-        days_between(_PURCHASED, _DELIVERED).alias("days"),
-        (days_between("order_estimated_delivery_date", _DELIVERED) > 0).alias("is_late"),
+        days_between(PURCHASED, DELIVERED).alias("days"),
+        (days_between(PROMISED, DELIVERED) > 0).alias("is_late"),
     )
     return (
         shipments.distinct()
@@ -41,9 +40,9 @@ def route_performance(lines: DataFrame) -> DataFrame:
 def delivery_percentiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median and slow tail of delivery time per state, within 1 / `accuracy` in rank.
 
-    Each order counts once, so order headers serve as well as lines.
+    Each order counts once, so one row per order serves as well as its lines.
     """
-    seconds = F.floor(seconds_between(F.col(_PURCHASED), F.col(_DELIVERED))).cast("bigint")
+    seconds = F.floor(seconds_between(F.col(PURCHASED), F.col(DELIVERED))).cast("bigint")
     orders = _delivered(lines).select("order_id", "customer_state", seconds.alias("seconds"))
     percents = (50, 90, 99)
     estimates = F.percentile_approx("seconds", [percent / 100 for percent in percents], accuracy)
@@ -65,9 +64,9 @@ def status_funnel(orders: DataFrame) -> DataFrame:
         .groupBy(PURCHASE_MONTH)
         .agg(
             F.count("*").alias("placed"),
-            F.count(_APPROVED).alias("approved"),
-            F.count(_HANDED_OVER).alias("handed_over"),
-            F.count(_DELIVERED).alias("delivered"),
+            F.count(APPROVED).alias("approved"),
+            F.count(HANDED_OVER).alias("handed_over"),
+            F.count(DELIVERED).alias("delivered"),
             F.count_if(F.col("order_status") == "canceled").alias("canceled"),
             *[_mean_hours(*span).alias(f"avg_{stage}_hours") for stage, span in stages],
         )
@@ -76,9 +75,9 @@ def status_funnel(orders: DataFrame) -> DataFrame:
 
 def daily_backlog(orders: DataFrame) -> DataFrame:
     """The sold orders opened, closed and still on their way, for each day on which any moves."""
-    opens = day_of(_PURCHASED)
-    closes = F.when(F.col(_DELIVERED).isNotNull(), F.greatest(opens, day_of(_DELIVERED)))
-    events = require_values(sold_orders(orders), [_PURCHASED]).select(
+    opens = day_of(PURCHASED)
+    closes = F.when(F.col(DELIVERED).isNotNull(), F.greatest(opens, day_of(DELIVERED)))
+    events = require_values(sold_orders(orders), [PURCHASED]).select(
         F.posexplode(F.array(opens, closes)).alias("is_close", "activity_date")
     )
     days = (
@@ -93,7 +92,7 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
 
 
 def _delivered(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col(_DELIVERED) >= F.col(_PURCHASED))
+    return lines.where(F.col(DELIVERED) >= F.col(PURCHASED))
 
 
 def _mean_hours(start: str, end: str) -> Column:

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feiralake.analytics import baskets, buyers, delivery, reviews, sales
-from feiralake.entities import CUSTOMERS, PRODUCTS, SELLERS
-from feiralake.silver.order_lines import order_facts, order_headers, order_lines
+from feiralake.entities import CATEGORY, DELIVERED, PERSON, PROMISED, PURCHASED
+from feiralake.silver.order_lines import order_facts, order_lines
 from feiralake.sources.snapshot import read_bronze
 
 
 def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per category, with growth and a running total."""
-    return sales.category_trend(order_lines(read_bronze(spark, data_dir), [PRODUCTS]))
+    lines = order_lines(read_bronze(spark, data_dir), CATEGORY, PURCHASED, "line_revenue")
+    return sales.category_trend(lines)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that earn the most in each category."""
-    return sales.top_products(order_lines(read_bronze(spark, data_dir), [PRODUCTS]))
+    lines = order_lines(read_bronze(spark, data_dir), CATEGORY, "product_id", "line_revenue")
+    return sales.top_products(lines)
 
 
 def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the revenue depends on the largest sellers."""
-    return sales.seller_concentration(order_lines(read_bronze(spark, data_dir), []))
+    lines = order_lines(read_bronze(spark, data_dir), "seller_id", "line_revenue")
+    return sales.seller_concentration(lines)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,38 +34,46 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are ordered together more than once."""
-    return baskets.product_pairs(order_lines(read_bronze(spark, data_dir), []))
+    lines = order_lines(read_bronze(spark, data_dir), "order_id", "product_id")
+    return baskets.product_pairs(lines)
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of categories that are often bought in one order."""
-    return baskets.frequent_categories(order_lines(read_bronze(spark, data_dir), [PRODUCTS]))
+    lines = order_lines(read_bronze(spark, data_dir), "order_id", CATEGORY)
+    return baskets.frequent_categories(lines)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new buyers come back."""
-    return buyers.cohort_retention(order_facts(read_bronze(spark, data_dir), scores=False))
+    facts = order_facts(read_bronze(spark, data_dir), PERSON, PURCHASED, "revenue")
+    return buyers.cohort_retention(facts)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores for recency, frequency and spending."""
-    return buyers.rfm_scores(order_facts(read_bronze(spark, data_dir), scores=False))
+    facts = order_facts(read_bronze(spark, data_dir), PERSON, PURCHASED, "revenue")
+    return buyers.rfm_scores(facts)
 
 
 def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by month and state, with subtotals."""
-    return buyers.buyers_rollup(order_facts(read_bronze(spark, data_dir), scores=False))
+    facts = order_facts(read_bronze(spark, data_dir), PERSON, PURCHASED, "customer_state")
+    return buyers.buyers_rollup(facts)
 
 
 def delivery_performance_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness between seller and customer states."""
-    lines = order_lines(read_bronze(spark, data_dir), [CUSTOMERS, SELLERS])
+    columns = ("order_id", "seller_state", "customer_state", PURCHASED, DELIVERED, PROMISED)
+    lines = order_lines(read_bronze(spark, data_dir), *columns)
     return delivery.route_performance(lines)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of delivery time per customer state."""
-    return delivery.delivery_percentiles(order_headers(read_bronze(spark, data_dir)))
+    bronze = read_bronze(spark, data_dir)
+    facts = order_facts(bronze, "order_id", "customer_state", PURCHASED, DELIVERED)
+    return delivery.delivery_percentiles(facts)
 
 
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +88,8 @@ def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries get later."""
-    return reviews.scores_by_delay(order_facts(read_bronze(spark, data_dir), buyers=False))
+    facts = order_facts(read_bronze(spark, data_dir), "delay_days", "review_score")
+    return reviews.scores_by_delay(facts)
 
 
 def review_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feiralake.entities import PAYMENTS
+from feiralake.entities import CATEGORY, PAYMENTS
 from feiralake.functions.measures import REVENUE, or_zero, ratio
 from feiralake.functions.times import month_number
 from feiralake.operators.joins import lookup
@@ -13,17 +13,15 @@ from feiralake.operators.running import running_totals
 from feiralake.silver.consolidated import PURCHASE_MONTH, with_purchase_month
 from feiralake.silver.orders import sold_orders
 
-_CATEGORY = "product_category_name"
-
 
 def category_trend(lines: DataFrame) -> DataFrame:
     """Revenue per category and month, with growth over the month before and a running total."""
     months = (
         require_values(with_purchase_month(lines), [PURCHASE_MONTH])
-        .groupBy(_CATEGORY, PURCHASE_MONTH)
+        .groupBy(CATEGORY, PURCHASE_MONTH)
         .agg(F.count("*").alias("units"), or_zero(F.sum("line_revenue")).alias("revenue"))
     )
-    calendar = Window.partitionBy(_CATEGORY).orderBy(month_number(PURCHASE_MONTH))
+    calendar = Window.partitionBy(CATEGORY).orderBy(month_number(PURCHASE_MONTH))
     previous = or_zero(F.sum("revenue").over(calendar.rangeBetween(-1, -1))).cast(REVENUE)
     return months.withColumns(
         {
@@ -38,11 +36,11 @@ def top_products(lines: DataFrame, count: int = 3) -> DataFrame:
     """The products with the highest revenue in each category."""
     products = (
         require_values(lines, ["product_id"])
-        .groupBy(_CATEGORY, "product_id")
+        .groupBy(CATEGORY, "product_id")
         .agg(F.count("*").alias("units"), F.sum("line_revenue").alias("revenue"))
     )
-    ranked = top_k_per_group(products, [_CATEGORY], best_first("revenue", ["product_id"]), count)
-    return ranked.select(_CATEGORY, "rank", "product_id", "units", "revenue")
+    ranked = top_k_per_group(products, [CATEGORY], best_first("revenue", ["product_id"]), count)
+    return ranked.select(CATEGORY, "rank", "product_id", "units", "revenue")
 
 
 def seller_concentration(lines: DataFrame) -> DataFrame:

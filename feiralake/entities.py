@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+# Short names for the columns that most jobs use.
 LOADED_AT = "ingestion_timestamp"
+PERSON = "customer_unique_id"
+CATEGORY = "product_category_name"
+PURCHASED = "order_purchase_timestamp"
+APPROVED = "order_approved_at"
+HANDED_OVER = "order_delivered_carrier_date"
+DELIVERED = "order_delivered_customer_date"
+PROMISED = "order_estimated_delivery_date"
 
 TEXT = T.StringType()
 INTEGER = T.IntegerType()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import CATEGORY
 from feiralake.functions.measures import revenue_per_order
 from feiralake.gold.sales import SELLER_GROUP
 from feiralake.gold.summaries import CUSTOMER_SUMMARY, PRODUCT_SUMMARY, SELLER_SUMMARY
@@ -34,7 +35,7 @@ def total_revenue(customer_summary: DataFrame) -> DataFrame:
 
 def top_categories(product_summary: DataFrame, count: int = 3) -> DataFrame:
     """The categories with the highest revenue, ranked from 1."""
-    category = "product_category_name"
+    category = CATEGORY
     revenues = product_summary.groupBy(category).agg(F.sum("total_revenue").alias("revenue"))
     ranked = top_k(revenues, best_first("revenue", [category]), count)
     return ranked.select("rank", category, "revenue")
@@ -69,7 +70,7 @@ def executive_report(warehouse: Warehouse) -> DataFrame:
         [
             _report_lines(total_customers(customers), {"total_customers": "total_customers"}),
             _report_lines(total_revenue(customers), {"total_revenue": "total_revenue"}),
-            _report_lines(categories, {"top_category": "revenue"}, "product_category_name"),
+            _report_lines(categories, {"top_category": "revenue"}, CATEGORY),
             _report_lines(top_state(customers), {"top_state": "orders"}, "customer_state"),
             _report_lines(seller, _SELLER_METRICS, "seller_id"),
         ]

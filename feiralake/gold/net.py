@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import CATEGORY, HANDED_OVER, PERSON, PURCHASED
 from feiralake.functions.measures import REVENUE, or_zero, ratio
 from feiralake.operators.joins import lookup
 from feiralake.operators.rows import require_values
@@ -14,40 +15,38 @@ CATEGORY_SUMMARY_NET = "category_summary_net"
 SELLER_SUMMARY_NET = "seller_summary_net"
 REVENUE_CUBE = "revenue_cube"
 
-_CATEGORY = "product_category_name"
-
 
 def person_summary(facts: DataFrame) -> DataFrame:
     """Orders, revenue and satisfaction per person, across all of the person's accounts."""
     return (
-        require_values(facts, ["customer_unique_id"])
-        .groupBy("customer_unique_id")
+        require_values(facts, [PERSON])
+        .groupBy(PERSON)
         .agg(
             F.count("*").alias("total_orders"),
             F.sum("revenue").cast(REVENUE).alias("total_revenue"),
             ratio(F.sum("revenue"), F.count("revenue")).alias("avg_order_value"),
             F.avg("review_score").alias("avg_review_score"),
-            F.min("order_purchase_timestamp").alias("first_purchase"),
-            F.max("order_purchase_timestamp").alias("last_purchase"),
+            F.min(PURCHASED).alias("first_purchase"),
+            F.max(PURCHASED).alias("last_purchase"),
         )
     )
 
 
 def category_summary_net(lines: DataFrame, product_summary: DataFrame) -> DataFrame:
     """True sales per category, and by how much the published product summary overstates them."""
-    net = lines.groupBy(_CATEGORY).agg(
+    net = lines.groupBy(CATEGORY).agg(
         F.count("*").alias("units"),
         F.sum("line_revenue").alias("total_revenue"),
         F.count_distinct("order_id").alias("orders"),
         ratio(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight_value"),
     )
     reported = product_summary.select(
-        F.col(_CATEGORY).alias("reported_category"),
+        F.col(CATEGORY).alias("reported_category"),
         F.col("total_revenue").alias("reported_revenue"),
     )
-    same_category = F.col(_CATEGORY).eqNullSafe(F.col("reported_category"))
+    same_category = F.col(CATEGORY).eqNullSafe(F.col("reported_category"))
     return net.join(reported, same_category, "full").select(
-        F.coalesce(_CATEGORY, "reported_category").alias(_CATEGORY),
+        F.coalesce(CATEGORY, "reported_category").alias(CATEGORY),
         or_zero("units").alias("total_units_sold"),
         "total_revenue",
         or_zero("orders").alias("total_orders"),
@@ -59,7 +58,7 @@ def category_summary_net(lines: DataFrame, product_summary: DataFrame) -> DataFr
 
 def seller_summary_net(lines: DataFrame, scores: DataFrame) -> DataFrame:
     """A scorecard of each seller's own lines. `scores` holds one `review_score` per order."""
-    handed_over_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    handed_over_late = F.col(HANDED_OVER) > F.col("shipping_limit_date")
     per_order = lines.groupBy("seller_id", "seller_state", "order_id").agg(
         F.count("*").alias("units"),
         F.sum("line_revenue").alias("revenue"),
@@ -85,7 +84,7 @@ def state_distribution(facts: DataFrame) -> DataFrame:
     """Buyers, orders and revenue per customer state, with each state's share of the whole."""
     states = materialize(
         facts.groupBy("customer_state").agg(
-            F.count_distinct("customer_unique_id").alias("buyers"),
+            F.count_distinct(PERSON).alias("buyers"),
             F.count("*").alias("total_orders"),
             F.sum("revenue").cast(REVENUE).alias("total_revenue"),
         )
@@ -110,15 +109,15 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     place = [PURCHASE_MONTH, "customer_state"]
     cells = (
         with_purchase_month(lines)
-        .groupingSets([[*place, _CATEGORY], place], *place, _CATEGORY)
+        .groupingSets([[*place, CATEGORY], place], *place, CATEGORY)
         .agg(
-            F.grouping(_CATEGORY).alias("all_categories"),
+            F.grouping(CATEGORY).alias("all_categories"),
             F.count("*").alias("units"),
             F.count_distinct("order_id").alias("order_count"),
             F.sum("line_revenue").alias("revenue"),
         )
     )
-    category = [_CATEGORY, "all_categories"]
+    category = [CATEGORY, "all_categories"]
     subsets = [[*kept, *category] for kept in (place, place[:1], place[1:], [])]
     subtotals = cells.groupingSets(subsets, *place, *category).agg(
         (F.grouping(PURCHASE_MONTH) * 4 + F.grouping("customer_state") * 2).alias("place_level"),
@@ -127,4 +126,4 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
         F.sum("revenue").cast(REVENUE).alias("revenue"),
     )
     level = (F.col("place_level") + F.col("all_categories")).alias("grouping_level")
-    return subtotals.select(level, *place, _CATEGORY, "units", "order_count", "revenue")
+    return subtotals.select(level, *place, CATEGORY, "units", "order_count", "revenue")

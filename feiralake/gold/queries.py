@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feiralake.entities import CUSTOMERS, PRODUCTS, SELLERS
+from feiralake.entities import CATEGORY, HANDED_OVER, PERSON, PURCHASED
 from feiralake.gold import kpis, net
 from feiralake.gold.export import export_summaries, read_all_exports
 from feiralake.gold.payouts import seller_payouts
@@ -35,6 +35,8 @@ from feiralake.sources.snapshot import (
 )
 from feiralake.sources.warehouse import Warehouse
 
+_AMOUNTS = ("freight_value", "line_revenue")
+
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str, env: str = "prd") -> Warehouse:
     """A scratch warehouse in which the two silver tables have been built from the snapshot."""
@@ -139,7 +141,7 @@ def gold_person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_category_summary_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category with each item counted once, beside the published revenue."""
-    lines = order_lines(read_bronze(spark, data_dir), [PRODUCTS])
+    lines = order_lines(read_bronze(spark, data_dir), "order_id", CATEGORY, *_AMOUNTS)
     rows = net.category_summary_net(lines, summary_of_snapshot(spark, data_dir, PRODUCT_SUMMARY))
     return empty_warehouse(spark).publish("gold", net.CATEGORY_SUMMARY_NET, rows)
 
@@ -147,22 +149,27 @@ def gold_category_summary_net(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_seller_summary_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's own revenue, freight, late hand-overs and review score."""
     bronze = read_bronze(spark, data_dir)
-    rows = net.seller_summary_net(order_lines(bronze, [SELLERS]), order_scores(bronze.reviews))
+    columns = ("order_id", "seller_id", "seller_state", HANDED_OVER, "shipping_limit_date")
+    lines = order_lines(bronze, *columns, *_AMOUNTS)
+    rows = net.seller_summary_net(lines, order_scores(bronze.reviews))
     return empty_warehouse(spark).publish("gold", net.SELLER_SUMMARY_NET, rows)
 
 
 def gold_state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers, orders and revenue are spread over the customer states."""
-    return net.state_distribution(order_facts(read_bronze(spark, data_dir), scores=False))
+    facts = order_facts(read_bronze(spark, data_dir), PERSON, "customer_state", "revenue")
+    return net.state_distribution(facts)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, state and category with all subtotals, for BI tools."""
-    rows = net.revenue_cube(order_lines(read_bronze(spark, data_dir), [CUSTOMERS, PRODUCTS]))
+    columns = ("order_id", PURCHASED, "customer_state", CATEGORY, "line_revenue")
+    rows = net.revenue_cube(order_lines(read_bronze(spark, data_dir), *columns))
     return empty_warehouse(spark).publish("gold", net.REVENUE_CUBE, rows)
 
 
 def gold_seller_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's part of the money paid, per purchase month and exact to the cent."""
     bronze = read_bronze(spark, data_dir)
-    return seller_payouts(order_lines(bronze, []), bronze.payments)
+    lines = order_lines(bronze, "order_id", "seller_id", PURCHASED, "line_revenue")
+    return seller_payouts(lines, bronze.payments)

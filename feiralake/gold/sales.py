@@ -7,7 +7,7 @@ has the columns that the summaries group by, and their measures as sums and coun
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import LOADED_AT, Bronze
+from feiralake.entities import CATEGORY, LOADED_AT, Bronze
 from feiralake.functions.measures import line_revenue
 from feiralake.operators.joins import lookup
 from feiralake.operators.rows import count_rows
@@ -17,7 +17,7 @@ from feiralake.silver.payments import PAYMENTS_SUMMARY, summarize_payments
 from feiralake.sources.warehouse import Warehouse
 
 CUSTOMER_GROUP = ["customer_id", "customer_city", "customer_state"]
-CATEGORY_GROUP = ["product_category_name"]
+CATEGORY_GROUP = [CATEGORY]
 SELLER_GROUP = ["seller_id", "seller_city", "seller_state"]
 
 

@@ -6,14 +6,13 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import PRODUCTS
+from feiralake.entities import CATEGORY, PRODUCTS
 from feiralake.functions.measures import or_zero
 from feiralake.models.fitting import added_columns, plausible
 from feiralake.operators.rows import latest_per_key
 
 PRODUCT_CATEGORY = "product_category"
 
-_CATEGORY = "product_category_name"
 _MEASURES = PRODUCTS.columns[2:]
 
 
@@ -24,13 +23,13 @@ def product_features(products: DataFrame) -> DataFrame:
     the id is held out as 'test', and the rest is 'train'.
     """
     split = (
-        F.when(F.isnull(_CATEGORY), "missing")
+        F.when(F.isnull(CATEGORY), "missing")
         .when(F.md5("product_id") < "4", "test")
         .otherwise("train")
     )
     measures = [F.log(plausible(name, limit=1e9)).alias(name) for name in _MEASURES]
     latest = latest_per_key(products, PRODUCTS.key)
-    return latest.select("product_id", _CATEGORY, split.alias("split_name"), *measures)
+    return latest.select("product_id", CATEGORY, split.alias("split_name"), *measures)
 
 
 def fit_categories(products: DataFrame) -> PipelineModel:
@@ -40,7 +39,7 @@ def fit_categories(products: DataFrame) -> PipelineModel:
     if count == 0:
         return PipelineModel([added_columns("string(NULL) AS predicted_category")])
     filled = {f"filled_{m}": f"coalesce({m}, {mean}D)" for m, mean in zip(_MEASURES, means)}
-    labels = StringIndexer(inputCol=_CATEGORY, outputCol="label").fit(training)
+    labels = StringIndexer(inputCol=CATEGORY, outputCol="label").fit(training)
     stages = [
         added_columns(*[f"{value} AS {name}" for name, value in filled.items()]),
         VectorAssembler(inputCols=list(filled), outputCol="features"),
@@ -52,4 +51,4 @@ def fit_categories(products: DataFrame) -> PipelineModel:
 
 def suggest_categories(model: PipelineModel, products: DataFrame) -> DataFrame:
     suggested = model.transform(products)
-    return suggested.select("product_id", _CATEGORY, "split_name", "predicted_category")
+    return suggested.select("product_id", CATEGORY, "split_name", "predicted_category")

@@ -11,13 +11,12 @@ from statistics import mean, median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import CATEGORY, PURCHASED
 from feiralake.functions.measures import or_zero
 from feiralake.functions.times import day_of
 from feiralake.operators.rows import count_rows, require_values
 from feiralake.session import materialize
 
-_CATEGORY = "product_category_name"
-
 
 def forecast_demand(
     lines: DataFrame, start: date, weeks: int = 8, level_weeks: int = 26, trend_weeks: int = 52
@@ -28,9 +27,9 @@ def forecast_demand(
     """
     if start.weekday() != 0:
         raise ValueError(f"weeks start on Monday, which {start} is not")
-    week = F.floor(F.datediff(day_of("order_purchase_timestamp"), F.lit(start)) / 7)
-    dated = require_values(lines.withColumn("week", week), [_CATEGORY, "week"])
-    sales = materialize(count_rows(dated, [_CATEGORY, "week"], "units"))
+    week = F.floor(F.datediff(day_of(PURCHASED), F.lit(start)) / 7)
+    dated = require_values(lines.withColumn("week", week), [CATEGORY, "week"])
+    sales = materialize(count_rows(dated, [CATEGORY, "week"], "units"))
     shares = _market_outlook(sales, weeks, level_weeks, trend_weeks)
 
     def units_between(first: int, last: int) -> Column:
@@ -45,10 +44,10 @@ def forecast_demand(
         for ahead, share in enumerate(shares)
     ]
     return (
-        sales.groupBy(_CATEGORY)
+        sales.groupBy(CATEGORY)
         .agg(F.min("week").alias("first_week"), F.array(*outlook).alias("outlook"))
         .where(F.col("first_week") < 0)
-        .select(_CATEGORY, F.inline("outlook"))
+        .select(CATEGORY, F.inline("outlook"))
     )
 
 

@@ -6,13 +6,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import PRODUCTS, Bronze
+from feiralake.entities import ITEMS, PRODUCTS, PURCHASED, Bronze
 from feiralake.functions.measures import or_zero
 from feiralake.models.fitting import fit_or_constant, plausible
 from feiralake.silver.order_lines import with_latest
 
 FREIGHT = "freight"
 
+# What the model keeps of a line.
+INPUTS = [*ITEMS.key, PURCHASED, "freight_value", "seller_state", "customer_state"]
+
 _SIDES = ["product_length_cm", "product_height_cm", "product_width_cm"]
 _PLACES = ["seller_state", "customer_state", "route"]
 _NUMBERS = ["billed_kilos", "log_billed_kilos", "unweighed", "unmeasured", "within_state"]
@@ -33,12 +36,7 @@ def parcel_features(lines: DataFrame, bronze: Bronze) -> DataFrame:
     billed_kilos = or_zero(F.greatest(kilos, litres / _LITRES_PER_KILO))
     within_state = F.coalesce(F.col("seller_state") == F.col("customer_state"), F.lit(False))
     return parcels.select(
-        "order_id",
-        "order_item_id",
-        "order_purchase_timestamp",
-        "freight_value",
-        "seller_state",
-        "customer_state",
+        *INPUTS,
         F.concat("seller_state", F.lit(">"), "customer_state").alias("route"),
         billed_kilos.alias("billed_kilos"),
         F.log1p(billed_kilos).alias("log_billed_kilos"),

@@ -6,6 +6,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import DELIVERED, PROMISED, PURCHASED
 from feiralake.functions.measures import or_zero
 from feiralake.functions.times import day_of, days_between
 from feiralake.models.fitting import fit_or_constant, with_probability
@@ -13,10 +14,8 @@ from feiralake.operators.rows import require_values
 
 LATE_DELIVERY = "late_delivery"
 
-_PURCHASED = "order_purchase_timestamp"
-_PROMISED = "order_estimated_delivery_date"
-_DELIVERED = "order_delivered_customer_date"
-_LINE = [_PURCHASED, _PROMISED, _DELIVERED, "customer_state", "seller_state", "seller_id"]
+# What the model takes from the first line of an order.
+INPUTS = [PURCHASED, PROMISED, DELIVERED, "customer_state", "seller_state", "seller_id"]
 _FEATURES = [
     "customer_state",
     "seller_state",
@@ -30,19 +29,19 @@ _FEATURES = [
 
 def order_features(lines: DataFrame) -> DataFrame:
     """One row per order, taking the seller of its first item. `is_late` is null until delivery."""
-    first_item = F.min_by(F.struct(*_LINE), "order_item_id").alias("line")
+    first_item = F.min_by(F.struct(*INPUTS), "order_item_id").alias("line")
     orders = lines.groupBy("order_id").agg(first_item).select("order_id", "line.*")
-    promised_days = F.least(F.greatest(days_between(_PURCHASED, _PROMISED), F.lit(0)), F.lit(90))
+    promised_days = F.least(F.greatest(days_between(PURCHASED, PROMISED), F.lit(0)), F.lit(90))
     return orders.select(
         "order_id",
-        _PURCHASED,
-        (days_between(_PROMISED, _DELIVERED) > 0).alias("is_late"),
+        PURCHASED,
+        (days_between(PROMISED, DELIVERED) > 0).alias("is_late"),
         "customer_state",
         "seller_state",
         F.concat("seller_state", F.lit(">"), "customer_state").alias("route"),
         (F.col("seller_state") == F.col("customer_state")).alias("within_state"),
         "seller_id",
-        F.weekofyear(day_of(_PURCHASED)).cast("string").alias("week_of_year"),
+        F.weekofyear(day_of(PURCHASED)).cast("string").alias("week_of_year"),
         (or_zero(promised_days) / 7).alias("promised_weeks"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feiralake.analytics.buyers import rfm_measures
-from feiralake.entities import CUSTOMERS, PRODUCTS, SELLERS
+from feiralake.entities import CATEGORY, ITEMS, PERSON, PURCHASED
 from feiralake.functions.times import wall_clock
 from feiralake.models import categories, comments, freight, late_delivery
 from feiralake.models.fitting import save_model
@@ -27,7 +27,7 @@ def predict_late_delivery(
     spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
 ) -> DataFrame:
     """For each later order that was delivered, the chance of delay that its purchase suggested."""
-    lines = order_lines(read_bronze(spark, data_dir), [CUSTOMERS, SELLERS])
+    lines = order_lines(read_bronze(spark, data_dir), *ITEMS.key, *late_delivery.INPUTS)
     orders = materialize(require_values(late_delivery.order_features(lines), ["is_late"]))
     model = late_delivery.fit_late_delivery(orders.where(_purchased_before(training_end)))
     save_model(empty_warehouse(spark), late_delivery.LATE_DELIVERY, model)
@@ -39,7 +39,7 @@ def predict_freight_value(
 ) -> DataFrame:
     """For each later line, a freight quote beside the freight that was charged."""
     bronze = read_bronze(spark, data_dir)
-    lines = order_lines(bronze, [CUSTOMERS, SELLERS]).where(F.col("freight_value") >= 0)
+    lines = order_lines(bronze, "product_id", *freight.INPUTS).where(F.col("freight_value") >= 0)
     parcels = materialize(freight.parcel_features(lines, bronze))
     model = freight.fit_freight(parcels.where(_purchased_before(training_end)))
     save_model(empty_warehouse(spark), freight.FREIGHT, model)
@@ -68,14 +68,15 @@ def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and spending, and one of five segments."""
-    return segment_buyers(rfm_measures(order_facts(read_bronze(spark, data_dir), scores=False)))
+    facts = order_facts(read_bronze(spark, data_dir), PERSON, PURCHASED, "revenue")
+    return segment_buyers(rfm_measures(facts))
 
 
 def recommend_products(
     spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Ten new products for everyone who had bought by the end of training."""
-    lines = order_lines(read_bronze(spark, data_dir), [CUSTOMERS, PRODUCTS])
+    lines = order_lines(read_bronze(spark, data_dir), PERSON, "product_id", CATEGORY, PURCHASED)
     return recommend(lines.where(_purchased_before(training_end)))
 
 
@@ -83,7 +84,7 @@ def forecast_category_demand(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
     """Eight weeks of forecast and actual units for every category."""
-    return forecast_demand(order_lines(read_bronze(spark, data_dir), [PRODUCTS]), start)
+    return forecast_demand(order_lines(read_bronze(spark, data_dir), CATEGORY, PURCHASED), start)
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +94,4 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _purchased_before(day: date) -> Column:
-    return F.col("order_purchase_timestamp") < wall_clock(day)
+    return F.col(PURCHASED) < wall_clock(day)

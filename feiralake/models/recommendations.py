@@ -9,20 +9,19 @@ products are thus among the first unbought ones of the person's shelves, and onl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import CATEGORY, PERSON
 from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.ranking import best_first, top_k_per_group
 from feiralake.operators.rows import count_rows, require_values
 from feiralake.operators.running import running_totals
 from feiralake.session import materialize
-from feiralake.silver.customers import PERSON
 
-_CATEGORY = "product_category_name"
 _PURCHASE = [PERSON, "product_id"]
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """The `count` best products for every buyer in `lines`, ranked from 1."""
-    bought = require_values(lines, _PURCHASE).select(*_PURCHASE, _CATEGORY)
+    bought = require_values(lines, _PURCHASE).select(*_PURCHASE, CATEGORY)
     purchases = materialize(bought.distinct())
     shelves = materialize(_shelves(purchases))
     places = _places_to_look(lookup(purchases, shelves, "product_id"), count)
@@ -41,9 +40,9 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
 
 def _shelves(purchases: DataFrame) -> DataFrame:
     """Each product's `position` on its shelves and its `share` of their buyers."""
-    category_shelf = F.concat(F.lit("category "), _CATEGORY)
+    category_shelf = F.concat(F.lit("category "), CATEGORY)
     shelf = F.explode(F.array_compact(F.array(F.lit("shop"), category_shelf)))
-    products = count_rows(purchases, ["product_id", _CATEGORY], "buyers").withColumn("shelf", shelf)
+    products = count_rows(purchases, ["product_id", CATEGORY], "buyers").withColumn("shelf", shelf)
     amounts = {"products": F.lit(1), "buyers": F.col("buyers")}
     ranked = running_totals(products, ["shelf"], best_first("buyers", ["product_id"]), amounts)
     return ranked.select(

@@ -12,7 +12,9 @@ from feiralake.entities import (
     LOADED_AT,
     ORDERS,
     PAYMENTS,
+    PERSON,
     PRODUCTS,
+    PURCHASED,
     REVIEWS,
     SELLERS,
     Bronze,
@@ -91,8 +93,8 @@ def duplicate_keys(bronze: Bronze) -> DataFrame:
 def identity_conflicts(customers: DataFrame) -> DataFrame:
     """Persons who appear under several account ids or zip prefixes."""
     return (
-        require_values(customers, ["customer_unique_id"])
-        .groupBy("customer_unique_id")
+        require_values(customers, [PERSON])
+        .groupBy(PERSON)
         .agg(
             F.count_distinct("customer_id").alias("customer_ids"),
             F.count_distinct("customer_zip_code_prefix").alias("zip_prefixes"),
@@ -149,8 +151,8 @@ def load_delays(bronze: Bronze) -> DataFrame:
     `loaded_share` is the share that has come by then, and so tells how many months back a backfill
     must reach. Rows of unknown or undated orders are left out.
     """
-    orders = require_values(current_orders(bronze.orders), ["order_purchase_timestamp"])
-    purchases = orders.select("order_id", month_of("order_purchase_timestamp").alias("bought"))
+    orders = require_values(current_orders(bronze.orders), [PURCHASED])
+    purchases = orders.select("order_id", month_of(PURCHASED).alias("bought"))
     load_month = month_of(LOADED_AT).alias("came")
     loads = union_all(
         bronze.read(entity).select(_table_name(entity), "order_id", load_month)

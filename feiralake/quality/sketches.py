@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feiralake.entities import CUSTOMERS, ITEMS, Bronze, Entity
+from feiralake.entities import CUSTOMERS, ITEMS, PERSON, Bronze, Entity
 from feiralake.functions.measures import distinct_sketch
 from feiralake.operators.rows import require_values, union_all
 from feiralake.quality.profiles import profile_columns
@@ -11,7 +11,7 @@ from feiralake.quality.profiles import profile_columns
 # The columns that jobs join or group on, and in which a hot key therefore matters.
 HOT_KEY_COLUMNS = {
     ITEMS: ["order_id", "product_id", "seller_id"],
-    CUSTOMERS: ["customer_unique_id"],
+    CUSTOMERS: [PERSON],
 }
 
 

@@ -29,7 +29,7 @@ SQL_DEFAULTS = {
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
-STARTUP_DEFAULTS = {
+STARTUP_SETTINGS = {
     OVERWRITE_MODE: "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,7 +41,7 @@ STARTUP_DEFAULTS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width come from spark-submit or `settings`."""
     builder = SparkSession.builder.appName("feiralake")
-    spark = builder.config(map=STARTUP_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     apply_defaults(spark)
     return spark
 

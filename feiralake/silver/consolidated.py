@@ -10,6 +10,7 @@ from feiralake.entities import (
     LOADED_AT,
     ORDERS,
     PRODUCTS,
+    PURCHASED,
     REVIEWS,
     SELLERS,
     Bronze,
@@ -63,7 +64,7 @@ def consolidate(bronze: Bronze) -> DataFrame:
 
 
 def with_purchase_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PURCHASE_MONTH, month_of("order_purchase_timestamp"))
+    return rows.withColumn(PURCHASE_MONTH, month_of(PURCHASED))
 
 
 def is_stored_by_month(table: Table) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feiralake.entities import CUSTOMERS, LOADED_AT
+from feiralake.entities import CUSTOMERS, LOADED_AT, PERSON, PURCHASED
 from feiralake.functions.text import squeeze_spaces, zip_prefix
 from feiralake.functions.times import day_of
 from feiralake.operators.changes import change_points
@@ -18,7 +18,6 @@ from feiralake.sources.warehouse import Warehouse
 STANDARD_CUSTOMERS = "customers_standardized"
 ADDRESS_HISTORY = "customer_address_history"
 
-PERSON = "customer_unique_id"
 ADDRESS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
 
 
@@ -79,7 +78,7 @@ def addresses_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     address is null for undated orders and unknown accounts.
     """
     purchases = sold_orders(orders).select(
-        "order_id", "customer_id", F.date_add(day_of("order_purchase_timestamp"), 1).alias("day")
+        "order_id", "customer_id", F.date_add(day_of(PURCHASED), 1).alias("day")
     )
     account_day = ["customer_id", "day"]
     loads = customers.withColumn("day", day_of(LOADED_AT)).select(

@@ -1,29 +1,38 @@
-"""Sold items and sold orders, each exactly once: the tables that analyses and models start from."""
+"""Sold items and sold orders, each exactly once: the tables that analyses and models start from.
+
+Spark cannot prune columns out of the choice of a latest version. Callers that need only some
+columns therefore name them, and other tables and columns are then neither read nor shuffled.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import CUSTOMERS, ITEMS, LOADED_AT, PRODUCTS, SELLERS, Bronze, Entity
+from feiralake.entities import (
+    CUSTOMERS,
+    DELIVERED,
+    ITEMS,
+    LOADED_AT,
+    ORDERS,
+    PRODUCTS,
+    PROMISED,
+    PURCHASED,
+    SELLERS,
+    Bronze,
+    Entity,
+)
 from feiralake.functions.measures import has_valid_score, line_revenue
 from feiralake.functions.times import days_between
 from feiralake.operators.joins import lookup
-from feiralake.operators.rows import latest_per_key, require_values
+from feiralake.operators.rows import latest_per_key
 from feiralake.silver.orders import sold_orders
 from feiralake.sources.warehouse import Warehouse
 
 ORDER_LINES = "order_lines"
 ORDER_FACTS = "order_facts"
 
-# What a line takes from the latest row of its customer, its product and its seller.
-DIMENSIONS = {
-    CUSTOMERS: ["customer_unique_id", "customer_state"],
-    PRODUCTS: ["product_category_name"],
-    SELLERS: ["seller_state"],
-}
-
-LINE_COLUMNS = [
+LINE_COLUMNS = (
     "order_id",
     "order_item_id",
     "order_purchase_timestamp",
@@ -39,19 +48,58 @@ LINE_COLUMNS = [
     "shipping_limit_date",
     "price",
     "freight_value",
-]
+    "line_revenue",
+)
 
+FACT_COLUMNS = (
+    "order_id",
+    "customer_unique_id",
+    "customer_state",
+    "order_purchase_timestamp",
+    "item_count",
+    "revenue",
+    "review_score",
+    "delivery_days",
+    "delay_days",
+)
+
+
+def order_lines(bronze: Bronze, *columns: str) -> DataFrame:
+    """One row per item of a sold order, reviewed and paid or not, by default with all columns."""
+    columns = columns or LINE_COLUMNS
+    orders = sold_orders(_versions(bronze, ORDERS, ["order_status", *columns]))
+    looked_up = [entity for entity in (PRODUCTS, SELLERS) if _attributes(entity, columns)]
+    needed = [*ITEMS.key, *columns, *[entity.key[0] for entity in looked_up]]
+    if "line_revenue" in columns:
+        items = current_items(bronze.items).withColumn("line_revenue", line_revenue())
+    else:
+        items = current_items(_versions(bronze, ITEMS, needed))
+    for entity in looked_up:
+        items = with_latest(items, bronze, entity, columns)
+    orders = with_latest(orders, bronze, CUSTOMERS, columns)
+    return lookup(items, orders, "order_id").select(*columns)
+
+
+def order_facts(bronze: Bronze, *columns: str) -> DataFrame:
+    """One row per sold order with items. A positive `delay_days` means that it came late.
 
-def with_latest(
-    rows: DataFrame, bronze: Bronze, entity: Entity, columns: list[str] | None = None
-) -> DataFrame:
-    """Add `columns` from the entity's latest row of each id; null where the id is unknown."""
-    (key,) = entity.key
-    columns = columns or DIMENSIONS[entity]
-    # Columns after the last wanted one could only choose among rows that give the same answer.
-    deciding = entity.columns[: max(map(entity.columns.index, columns)) + 1]
-    latest = latest_per_key(bronze.read(entity).select(*deciding, LOADED_AT), [key])
-    return lookup(rows, latest.select(key, *columns), key, "left")
+    `columns` defaults to `FACT_COLUMNS` and may also name any column of the orders.
+    """
+    columns = columns or FACT_COLUMNS
+    totals = (
+        current_items(bronze.items)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("item_count"), F.sum(line_revenue()).alias("revenue"))
+    )
+    # Each side has one row per order and is already partitioned by it: no skew, no new shuffle.
+    facts = sold_orders(bronze.orders).join(totals, "order_id")
+    if "review_score" in columns:
+        facts = facts.join(order_scores(bronze.reviews), "order_id", "left")
+    days = {
+        "delivery_days": days_between(PURCHASED, DELIVERED),
+        "delay_days": days_between(PROMISED, DELIVERED),
+    }
+    return with_latest(facts.withColumns(days), bronze, CUSTOMERS, columns).select(*columns)
 
 
 def current_items(items: DataFrame) -> DataFrame:
@@ -59,29 +107,6 @@ def current_items(items: DataFrame) -> DataFrame:
     return latest_per_key(items, ITEMS.key)
 
 
-def order_lines(bronze: Bronze, dimensions: Collection[Entity] = tuple(DIMENSIONS)) -> DataFrame:
-    """One row per item of a sold order, whether or not it was reviewed or paid.
-
-    Naming fewer `dimensions` leaves out the columns of the others, whose tables are then not read.
-    """
-    orders = sold_orders(bronze.orders)
-    if CUSTOMERS in dimensions:
-        orders = with_latest(orders, bronze, CUSTOMERS)
-    items = current_items(bronze.items)
-    for entity in (PRODUCTS, SELLERS):
-        if entity in dimensions:
-            items = with_latest(items, bronze, entity)
-    lines = lookup(items, orders, "order_id")
-    columns = [name for name in LINE_COLUMNS if name in lines.columns]
-    return lines.select(*columns, line_revenue().alias("line_revenue"))
-
-
-def order_headers(bronze: Bronze) -> DataFrame:
-    """The order and buyer columns of `order_lines`, once per order and without ranking items."""
-    numbered = require_values(bronze.items, ITEMS.key).select("order_id").distinct()
-    return with_latest(sold_orders(bronze.orders).join(numbered, "order_id"), bronze, CUSTOMERS)
-
-
 def order_scores(reviews: DataFrame) -> DataFrame:
     """One `review_score` per order, from its newest review with a score from 1 to 5."""
     newest = F.max(F.struct("review_creation_date", LOADED_AT, "review_score"))
@@ -89,33 +114,16 @@ def order_scores(reviews: DataFrame) -> DataFrame:
     return scored.groupBy("order_id").agg(newest["review_score"].alias("review_score"))
 
 
-def order_facts(bronze: Bronze, buyers: bool = True, scores: bool = True) -> DataFrame:
-    """One row per sold order with items. A positive `delay_days` means that it came late.
-
-    Turning off `buyers` or `scores` leaves out those columns, whose tables are then not read.
-    """
-    totals = (
-        current_items(bronze.items)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"), F.sum(line_revenue()).alias("revenue"))
-    )
-    # Each side has one row per order and is already partitioned by it: no skew, no new shuffle.
-    facts = sold_orders(bronze.orders).join(totals, "order_id")
-    if scores:
-        facts = facts.join(order_scores(bronze.reviews), "order_id", "left")
-    if buyers:
-        facts = with_latest(facts, bronze, CUSTOMERS)
-    delivered = "order_delivered_customer_date"
-    return facts.select(
-        "order_id",
-        *(DIMENSIONS[CUSTOMERS] if buyers else []),
-        "order_purchase_timestamp",
-        "item_count",
-        "revenue",
-        *(["review_score"] if scores else []),
-        days_between("order_purchase_timestamp", delivered).alias("delivery_days"),
-        days_between("order_estimated_delivery_date", delivered).alias("delay_days"),
-    )
+def with_latest(
+    rows: DataFrame, bronze: Bronze, entity: Entity, columns: Collection[str]
+) -> DataFrame:
+    """Add those `columns` that the entity has, from its latest row; null for an unknown id."""
+    added = _attributes(entity, columns)
+    if not added:
+        return rows
+    (key,) = entity.key
+    latest = latest_per_key(_versions(bronze, entity, added), [key])
+    return lookup(rows, latest.select(key, *added), key, "left")
 
 
 def build_order_lines(warehouse: Warehouse) -> DataFrame:
@@ -126,3 +134,16 @@ def build_order_lines(warehouse: Warehouse) -> DataFrame:
 def build_order_facts(warehouse: Warehouse) -> DataFrame:
     """Replace the silver table of sold orders, and return it."""
     return warehouse.publish("silver", ORDER_FACTS, order_facts(warehouse.bronze))
+
+
+def _attributes(entity: Entity, columns: Collection[str]) -> list[str]:
+    return [name for name in entity.columns if name in columns and name not in entity.key]
+
+
+def _versions(bronze: Bronze, entity: Entity, wanted: Collection[str]) -> DataFrame:
+    """The entity's rows up to the last `wanted` column.
+
+    Later columns could only decide between versions that agree in all that is wanted.
+    """
+    last = max(place for place, name in enumerate(entity.columns) if name in wanted)
+    return bronze.read(entity).select(*entity.columns[: last + 1], LOADED_AT)

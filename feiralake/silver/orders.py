@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import LOADED_AT, ORDERS
+from feiralake.entities import APPROVED, DELIVERED, HANDED_OVER, LOADED_AT, ORDERS, PURCHASED
 from feiralake.operators.merge import HOME, home_of_key, merge_batch
 from feiralake.operators.rows import latest_per_key, latest_version, require_values
 from feiralake.sources.warehouse import Warehouse
@@ -12,12 +12,7 @@ from feiralake.sources.warehouse import Warehouse
 SOLD_STATUSES = ("delivered", "shipped")
 
 # The steps of an order, in the order in which they should happen.
-MILESTONES = (
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-)
+MILESTONES = (PURCHASED, APPROVED, HANDED_OVER, DELIVERED)
 
 CURRENT_ORDERS = "current_orders"
 

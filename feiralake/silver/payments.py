@@ -37,16 +37,19 @@ def build_payments_summary(
     return warehouse.publish("silver", PAYMENTS_SUMMARY, rows, mode)
 
 
-def fold_payments(warehouse: Warehouse, payments: DataFrame, batch_id: str) -> None:
+def fold_payments(
+    warehouse: Warehouse, payments: DataFrame, batch_id: str, from_stream: bool = False
+) -> None:
     """Add a batch of payments to the running summary, once per `batch_id`.
 
     The ledger turns away a batch that has finished. An interrupted one must be offered again
-    before any other: the orders it did reach carry its id and are not added to twice.
+    before any other: the orders it did reach carry its id and are not added to twice. A stream
+    does that by itself, which spares searching the ledger of its many batches.
     """
     ledger = warehouse.ledger(RUNNING_PAYMENTS_SUMMARY)
     if ledger.is_finished(batch_id):
         return
-    interrupted = [other for other in ledger.unfinished() if other != batch_id]
+    interrupted = set() if from_stream else set(ledger.unfinished()) - {batch_id}
     if interrupted:
         raise RuntimeError(f"finish the payment batches {interrupted} before {batch_id!r}")
     ledger.start(batch_id)

@@ -60,8 +60,10 @@ def restore_input_folder(records: DataFrame, folder: str) -> str:
 def read_deliveries(records: DataFrame, entity: Entity) -> DataFrame:
     """Restore and read the entity's archived files, taking each one's arrival as its load time."""
     spark = records.sparkSession
-    # Files are restored under their arrival time, which their rows then carry as `source_file`.
-    by_arrival = records.withColumn("file_name", microseconds_of("arrived_at").cast("string"))
-    files = restore_files(by_arrival, entity, scratch_folder(spark))
-    arrived_at = from_microseconds(F.col(SOURCE_FILE).cast("bigint")).alias(LOADED_AT)
+    # A file is restored with its arrival time before its name, where its rows can read it.
+    dated_name = F.concat_ws("_", microseconds_of("arrived_at").cast("string"), "file_name")
+    dated = records.withColumn("file_name", dated_name)
+    files = restore_files(dated, entity, scratch_folder(spark))
+    arrival = F.substring_index(SOURCE_FILE, "_", 1).cast("bigint")
+    arrived_at = from_microseconds(arrival).alias(LOADED_AT)
     return read_entity_files(spark, entity, files).select(*entity.columns, arrived_at)

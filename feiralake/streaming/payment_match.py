@@ -10,12 +10,12 @@ split a hot order, as soon as both streams have moved past its window.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS
 from feiralake.functions.times import wall_clock
-from feiralake.operators.joins import null_safe_join
+from feiralake.operators.joins import lookup
 from feiralake.operators.rows import require_values
 from feiralake.silver.orders import is_sold
 from feiralake.sources.ledger import Ledger
@@ -87,23 +87,13 @@ def _match(arrivals: DataFrame, start: datetime, end: datetime) -> DataFrame:
         (F.col("entity") == PAYMENTS.name) & (loaded >= wall_clock(start) - EARLIEST)
     ).select("order_id", loaded.alias("payment_loaded_at"), *_PAYMENT)
 
-    # Joining on the period as well spares comparing rows of one order that are months apart.
-    periods = F.sequence(_period(noticed - EARLIEST), _period(noticed + LATEST))
-    pairs = null_safe_join(
-        notices.withColumn("period", F.explode(periods)),
-        payments.withColumn("period", _period(paid)),
-        ["order_id", "period"],
-    )
-    matched = pairs.where(paid.between(noticed - EARLIEST, noticed + LATEST)).drop("period")
+    # An outer join could not split the payments of a hot order, so the unmatched are added after.
+    pairs = lookup(notices, payments, "order_id")
+    matched = pairs.where(paid.between(noticed - EARLIEST, noticed + LATEST))
     unmatched = notices.join(matched.select(_NOTICE).distinct(), _NOTICE, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _period(moment: Column) -> Column:
-    """Time in steps as long as a notice's window, which therefore touches two of them."""
-    return F.floor(F.unix_date(moment.cast("date")) / (EARLIEST + LATEST).days)
-
-
 def _latest_loads(arrivals: DataFrame) -> dict[str, str]:
     latest = arrivals.groupBy("entity").agg(F.max(LOADED_AT)).collect()
     return {entity: loaded_at.isoformat() for entity, loaded_at in latest}

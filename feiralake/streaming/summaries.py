@@ -10,13 +10,7 @@ from feiralake.operators.joins import having_key_in, null_safe_join
 from feiralake.session import materialize
 from feiralake.silver.payments import RUNNING_PAYMENTS_SUMMARY, fold_payments
 from feiralake.sources.warehouse import Warehouse
-from feiralake.streaming.core import (
-    append_batch,
-    batch_id,
-    earlier_batches,
-    run_job,
-    stream_bronze,
-)
+from feiralake.streaming.core import append_batch, batch_id, earlier_batches, run_job, stream_bronze
 
 _CATEGORY_ORDER = [*CATEGORY_GROUP, "order_id"]
 
@@ -26,7 +20,7 @@ def track_payments(warehouse: Warehouse, interval: str | None = None) -> None:
     job = RUNNING_PAYMENTS_SUMMARY
 
     def fold(payments: DataFrame, batch_no: int) -> None:
-        fold_payments(warehouse, payments, batch_id(warehouse, job, batch_no))
+        fold_payments(warehouse, payments, batch_id(warehouse, job, batch_no), from_stream=True)
 
     run_job(warehouse, job, stream_bronze(warehouse, job, PAYMENTS), fold, interval)
 

@@ -17,7 +17,8 @@ from tests.snapshots import write_awkward_snapshot, write_snapshot
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Every task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with clock changes shows up any result that depends on the session's zone.

@@ -3,13 +3,14 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feiralake.bronze import compaction, sql
 from feiralake.bronze.compaction import CompactionError, compact
 from feiralake.bronze.file_audit import audit_files
-from feiralake.bronze.load import import_history, load_files
+from feiralake.bronze.load import import_history, load_files, load_rows
 from feiralake.bronze.quarantine import load_with_quarantine
 from feiralake.bronze.queries import bronze_compaction
 from feiralake.bronze.sampling import fill_dev
@@ -67,6 +68,20 @@ def test_an_interrupted_load_is_redone_without_doubling_rows(warehouse, seller_f
     assert_rows(warehouse.bronze.sellers.groupBy(LOADED_AT).count(), [(day(0), 2)])
 
 
+def test_tasks_that_die_midway_leave_no_rows_behind(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    columns = [F.col("id").cast("string").alias(name) for name in (*SELLERS.columns, "source_file")]
+    rows = spark.range(0, 60_000, 1, 2).select(columns)
+    for _ in range(2):
+        load_rows(warehouse, SELLERS, rows.mapInArrow(die_once, rows.schema))
+    copies = warehouse.bronze.sellers.groupBy("seller_id").count()
+    assert_rows(copies.groupBy("count").agg(F.count("*")), [(2, 60_000)])
+
+
 def test_accepted_and_rejected_records_add_up(spark, warehouse, awkward):
     rejected = load_with_quarantine(warehouse, read_landing(spark, awkward))
     counts = dict(rejected.groupBy("entity").count().collect())

@@ -8,10 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from feiralake.entities import AMOUNT, DATE, INTEGER, MEASURE, REVIEWS, SELLERS, TIME
+from feiralake.entities import AMOUNT, DATE, INTEGER, LOADED_AT, MEASURE, REVIEWS, SELLERS, TIME
 from feiralake.functions.parsing import field_count, parse_field
 from feiralake.sources.csv_files import export_csv, read_entity_files, read_export
-from feiralake.sources.landing import LANDING_SCHEMA, restore_files
+from feiralake.sources.landing import LANDING_SCHEMA, read_deliveries, restore_files
 from tests.comparing import assert_rows
 from tests.snapshots import day, landing_file
 
@@ -98,6 +98,14 @@ def test_a_long_archived_file_is_restored_in_pieces(spark, tmp_path):
     assert_rows(rows, [(*text.split(","), "50% + more.csv") for text in texts])
 
 
+def test_deliveries_keep_their_files_apart_and_their_arrival_times(spark):
+    arrival = datetime(2025, 3, 9, 2, 30, 0, 123457)
+    files = [landing_file(name, "sellers", arrival, ["id", name]) for name in ("a_1", "b_2")]
+    rows = read_deliveries(spark.createDataFrame(files[0] + files[1], LANDING_SCHEMA), SELLERS)
+    assert len(rows.inputFiles()) == 2
+    assert_rows(rows.select("seller_id", LOADED_AT), [("a_1", arrival), ("b_2", arrival)])
+
+
 def test_exported_values_come_back_unchanged(spark, tmp_path):
     rows = [(text, text) for text in odd_texts('a ,"\\\n\r\t#é😀')] + [(None, "x"), (None, None)]
     table = spark.createDataFrame(rows, "first string, last string")

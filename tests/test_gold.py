@@ -132,7 +132,7 @@ def test_payouts_hand_out_every_cent_once(spark):
     }
     bronze = bronze_tables(spark, tables)
     assert_rows(
-        seller_payouts(order_lines(bronze, []), bronze.payments).select("seller_id", "payout"),
+        seller_payouts(order_lines(bronze), bronze.payments).select("seller_id", "payout"),
         [("s1", D("0.33")), ("s2", D("0.33")), ("s3", D("0.34")), ("unpaid", D("0.00"))],
     )
 
