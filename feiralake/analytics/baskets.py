@@ -26,10 +26,12 @@ def product_pairs(lines: DataFrame) -> DataFrame:
 def frequent_categories(lines: DataFrame, min_orders: int = 5, one_in: int = 500) -> DataFrame:
     """Every set of categories found in at least `min_orders` baskets and in one of `one_in`."""
     members = _basket_members(lines, CATEGORY)
-    # A basket holds each category once, so the list of categories bounds its size.
-    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    total = baskets.count()
+    (total,) = members.agg(F.count_distinct("basket")).first()
     needed = max(min_orders, -(-total // one_in))
+    # Only frequent categories are gathered: at most `one_in` times the mean size of a basket.
+    frequent = count_rows(members, ["item"], "orders").where(F.col("orders") >= needed)
+    items = F.collect_list(F.when(F.col("orders").isNotNull(), F.col("item"))).alias("items")
+    baskets = lookup(members, frequent, "item", "left").groupBy("basket").agg(items)
     # FP-growth takes the ceiling of share times baskets; half a basket less keeps that exact.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     itemsets = FPGrowth(minSupport=support).fit(baskets).freqItemsets

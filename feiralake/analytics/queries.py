@@ -40,7 +40,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of categories that are often bought in one order."""
-    lines = order_lines(read_bronze(spark, data_dir), "order_id", CATEGORY)
+    lines = order_lines(read_bronze(spark, data_dir), "order_id", CATEGORY, distinct=True)
     return baskets.frequent_categories(lines)
 
 
@@ -65,7 +65,7 @@ def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_performance_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness between seller and customer states."""
     columns = ("order_id", "seller_state", "customer_state", PURCHASED, DELIVERED, PROMISED)
-    lines = order_lines(read_bronze(spark, data_dir), *columns)
+    lines = order_lines(read_bronze(spark, data_dir), *columns, distinct=True)
     return delivery.route_performance(lines)
 
 

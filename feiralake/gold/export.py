@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.gold.sales import CATEGORY_GROUP, CUSTOMER_GROUP, SELLER_GROUP
-from feiralake.gold.summaries import CUSTOMER_SUMMARY, PRODUCT_SUMMARY, SELLER_SUMMARY, SUMMARIES
+from feiralake.gold.summaries import GROUPS, SUMMARIES
 from feiralake.operators.rows import union_all
 from feiralake.session import map_concurrently
 from feiralake.sources.csv_files import export_csv, read_export
 from feiralake.sources.warehouse import Warehouse
 
-_GROUPS = {
-    CUSTOMER_SUMMARY: CUSTOMER_GROUP,
-    PRODUCT_SUMMARY: CATEGORY_GROUP,
-    SELLER_SUMMARY: SELLER_GROUP,
-}
-
 # The columns in which the three exports are shown side by side.
 _COMBINED_COLUMNS = {
     "group_key": "string",
@@ -57,7 +50,7 @@ def read_all_exports(warehouse: Warehouse, folder: str) -> DataFrame:
     """The three exports as one table. Columns that an export lacks are null."""
 
     def combined(name: str) -> DataFrame:
-        shared_names = dict(zip(_GROUPS[name], ("group_key", "city", "state")))
+        shared_names = dict(zip(GROUPS[name], ("group_key", "city", "state")))
         rows = read_summary_export(warehouse, name, folder).withColumnsRenamed(shared_names)
         columns = [
             (F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(column)

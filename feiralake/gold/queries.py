@@ -9,7 +9,6 @@ from feiralake.gold import kpis, net
 from feiralake.gold.export import export_summaries, read_all_exports
 from feiralake.gold.payouts import seller_payouts
 from feiralake.gold.reconciliation import reconcile_revenue
-from feiralake.gold.sales import sales_from_bronze
 from feiralake.gold.seller_changes import merge_seller_summary
 from feiralake.gold.summaries import (
     CUSTOMER_SUMMARY,
@@ -18,7 +17,7 @@ from feiralake.gold.summaries import (
     SUMMARIES,
     build_summaries_from_bronze,
     build_summary,
-    seller_summary,
+    summary_from_bronze,
 )
 from feiralake.operators.ranking import preview
 from feiralake.session import map_concurrently, scratch_folder
@@ -48,7 +47,7 @@ def warehouse_with_silver(spark: SparkSession, data_dir: str, env: str = "prd")
 
 def summary_of_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of a gold summary, computed straight from the snapshot and not stored."""
-    return SUMMARIES[name](sales_from_bronze(read_bronze(spark, data_dir)))
+    return summary_from_bronze(read_bronze(spark, data_dir), name)
 
 
 def gold_customer_summary(spark: SparkSession, data_dir: str, env: str = "prd") -> DataFrame:
@@ -86,9 +85,9 @@ def gold_seller_summary_merge(
 ) -> DataFrame:
     """The changes that the loads after the history bring to the stored seller summary."""
     warehouse = snapshot_warehouse(spark, data_dir)
-    history = sales_from_bronze(as_of(warehouse, history_end).bronze)
-    warehouse.publish("gold", SELLER_SUMMARY, seller_summary(history))
-    refreshed = seller_summary(sales_from_bronze(warehouse.bronze))
+    history = summary_from_bronze(as_of(warehouse, history_end).bronze, SELLER_SUMMARY)
+    warehouse.publish("gold", SELLER_SUMMARY, history)
+    refreshed = summary_from_bronze(warehouse.bronze, SELLER_SUMMARY)
     return merge_seller_summary(warehouse, refreshed, f"{LOAD_TIME:%Y-%m-%d}")
 
 

@@ -4,6 +4,8 @@ A sales row stands for one or more rows of the wide silver table that belong to
 has the columns that the summaries group by, and their measures as sums and counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from feiralake.sources.warehouse import Warehouse
 CUSTOMER_GROUP = ["customer_id", "customer_city", "customer_state"]
 CATEGORY_GROUP = [CATEGORY]
 SELLER_GROUP = ["seller_id", "seller_city", "seller_state"]
+ITEM_GROUPS = CATEGORY_GROUP + SELLER_GROUP
 
 
 def with_payment_total(consolidated: DataFrame, payments_summary: DataFrame) -> DataFrame:
@@ -32,16 +35,45 @@ def sales_from_silver(warehouse: Warehouse) -> DataFrame:
         warehouse.read("silver", ORDERS_CONSOLIDATED), warehouse.read("silver", PAYMENTS_SUMMARY)
     )
     score = F.col("review_score")
-    return _measures(paid, F.lit(1), score, score.isNotNull().cast("int"))
+    of_order = {
+        "order_payments": F.col("total_pago"),
+        "score_total": score,
+        "scored_rows": _one_if_filled(score),
+    }
+    return paid.select("order_id", *CUSTOMER_GROUP, *ITEM_GROUPS, *_named(_of_item() | of_order))
 
 
-def sales_from_bronze(bronze: Bronze) -> DataFrame:
-    """The same sales without building the wide table, as at most one row per item and place.
+def sales_from_bronze(bronze: Bronze, group: Sequence[str] | None = None) -> DataFrame:
+    """The same sales without building the wide table.
 
     Reviews and repeated customers, products and sellers are counted before they are joined, and
     the counts multiplied. An order with a thousand items and a thousand reviews thus costs a
-    thousand rows and not a million.
+    thousand rows and not a million. Where the sales serve only one `group`, naming it also adds
+    up an order's items before they are joined to it.
     """
+    products = count_rows(bronze.products, ["product_id", *CATEGORY_GROUP], "products")
+    sellers = count_rows(bronze.sellers, SELLER_GROUP, "sellers")
+    items = lookup(lookup(bronze.items, products, "product_id"), sellers, "seller_id")
+    matches = F.col("products") * F.col("sellers")
+    sums = {name: value * matches for name, value in _of_item().items()}
+    keys = ["order_id", *[name for name in ITEM_GROUPS if group is None or name in group]]
+    if group is None:
+        items = items.select(*keys, *_named(sums))
+    else:
+        items = items.groupBy(keys).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+
+    customers, reviews, item_rows = F.col("customers"), F.col("reviews"), F.col("row_count")
+    measures = {name: F.col(name) * (customers * reviews) for name in sums} | {
+        "order_payments": F.col("total_pago") * (item_rows * customers * reviews),
+        "score_total": item_rows * customers * F.col("review_points"),
+        "scored_rows": item_rows * customers * F.col("scored_reviews"),
+    }
+    paid = lookup(items, _paid_orders(bronze), "order_id")
+    return paid.select(*keys, *CUSTOMER_GROUP, *_named(measures))
+
+
+def _paid_orders(bronze: Bronze) -> DataFrame:
+    """Sold, reviewed and paid orders, once for each place that their customer is listed under."""
     reviews = bronze.reviews.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         F.count("review_score").alias("scored_reviews"),
@@ -52,37 +84,24 @@ def sales_from_bronze(bronze: Bronze) -> DataFrame:
         .join(reviews, "order_id")
         .join(summarize_payments(bronze.payments).select("order_id", "total_pago"), "order_id")
     )
-    customers = count_rows(bronze.customers, CUSTOMER_GROUP, "customers")
-    products = count_rows(bronze.products, ["product_id", *CATEGORY_GROUP], "products")
-    sellers = count_rows(bronze.sellers, SELLER_GROUP, "sellers")
-    items = lookup(lookup(bronze.items, products, "product_id"), sellers, "seller_id")
-    paid = lookup(items, lookup(orders, customers, "customer_id"), "order_id")
-    per_review = F.col("customers") * F.col("products") * F.col("sellers")
-    return _measures(
-        paid,
-        rows=per_review * F.col("reviews"),
-        score_total=per_review * F.col("review_points"),
-        scored_rows=per_review * F.col("scored_reviews"),
-    )
+    return lookup(orders, count_rows(bronze.customers, CUSTOMER_GROUP, "customers"), "customer_id")
 
 
-def _measures(paid: DataFrame, rows: Column, score_total: Column, scored_rows: Column) -> DataFrame:
-    def rows_with(value: Column) -> Column:
-        return F.when(value.isNotNull(), rows).otherwise(0)
-
-    freight = F.col("freight_value")
-    return paid.select(
-        "order_id",
-        *CUSTOMER_GROUP,
-        *CATEGORY_GROUP,
-        *SELLER_GROUP,
-        rows.alias("row_count"),
-        rows_with(F.col("order_item_id")).alias("units"),
-        (line_revenue() * rows).alias("revenue"),
-        rows_with(line_revenue()).alias("revenue_rows"),
-        (freight * rows).alias("freight"),
-        rows_with(freight).alias("freight_rows"),
-        (F.col("total_pago") * rows).alias("order_payments"),
-        score_total.alias("score_total"),
-        scored_rows.alias("scored_rows"),
-    )
+def _of_item() -> dict[str, Column]:
+    """What one silver row adds to the measures that come from its item."""
+    return {
+        "row_count": F.lit(1),
+        "units": _one_if_filled(F.col("order_item_id")),
+        "revenue": line_revenue(),
+        "revenue_rows": _one_if_filled(line_revenue()),
+        "freight": F.col("freight_value"),
+        "freight_rows": _one_if_filled(F.col("freight_value")),
+    }
+
+
+def _one_if_filled(value: Column) -> Column:
+    return value.isNotNull().cast("int")
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -7,6 +7,7 @@ in `net` count every item once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feiralake.entities import Bronze
 from feiralake.functions.measures import REVENUE, mean_amount, mean_score, score_as_decimal
 from feiralake.gold.sales import (
     CATEGORY_GROUP,
@@ -22,6 +23,13 @@ CUSTOMER_SUMMARY = "customer_summary"
 PRODUCT_SUMMARY = "product_summary"
 SELLER_SUMMARY = "seller_summary"
 
+# The columns that identify a row of each summary.
+GROUPS = {
+    CUSTOMER_SUMMARY: CUSTOMER_GROUP,
+    PRODUCT_SUMMARY: CATEGORY_GROUP,
+    SELLER_SUMMARY: SELLER_GROUP,
+}
+
 CATEGORY_SUMS = ("units", "revenue", "freight", "freight_rows")
 
 
@@ -73,6 +81,11 @@ SUMMARIES = {
 }
 
 
+def summary_from_bronze(bronze: Bronze, name: str) -> DataFrame:
+    """The rows of the summary `name`, computed without the silver tables."""
+    return SUMMARIES[name](sales_from_bronze(bronze, GROUPS[name]))
+
+
 def build_summary(warehouse: Warehouse, name: str, mode: str = "append") -> DataFrame:
     """Summarise the stored silver tables into the gold table `name`, and return the table."""
     return warehouse.publish("gold", name, SUMMARIES[name](sales_from_silver(warehouse)), mode)

@@ -32,7 +32,7 @@ def constant_model(prediction: float) -> PipelineModel:
 
 
 def k_means(clusters: int, column: str) -> KMeans:
-    """A repeatable k-means that writes the cluster number to `column`."""
+    """A seeded k-means that writes the cluster number to `column`."""
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
     return KMeans(k=clusters, predictionCol=column, solver="row", tol=0.01, maxIter=40, seed=1)
 

@@ -11,7 +11,8 @@ from feiralake.session import map_concurrently
 def segment_buyers(persons: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add a `segment` to the rows of `rfm_measures`, by k-means on standardised coordinates.
 
-    K-means can settle on a poor grouping, so the tightest of several `starts` is kept.
+    K-means can settle on a poor grouping, so the tightest of several `starts` is kept. Segments
+    are numbered from the one that spends least.
     """
     coordinates = [
         F.col("recency_days"),
@@ -29,7 +30,10 @@ def segment_buyers(persons: DataFrame, segments: int = 5, starts: int = 3) -> Da
         persons.sparkSession, lambda seed: search.fit(points, {search.seed: seed}), range(starts)
     )
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    centres = tightest.clusterCenters()
+    by_spending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
+    segment = (F.array_position(F.lit(by_spending), F.col("segment")) - 1).cast("int")
+    return tightest.transform(points).withColumn("segment", segment).drop("features")
 
 
 def _standardized(value: Column, mean: float, deviation: float) -> Column:

@@ -3,8 +3,8 @@
 Spark splits an oversized join partition only where both inputs come straight from a shuffle. A
 side that was just deduplicated or aggregated on the join key is already partitioned by it, gets no
 shuffle, and thereby turns the splitting off: all items of the largest seller meet in one task.
-Null-safe equality is partitioned differently from the bare key, which gives that (reduced) side a
-shuffle of its own. Nothing is forced to broadcast; Spark does so for sides it finds small enough.
+The joins here compare an expression of the key, which gives that reduced side a shuffle of its
+own. Nothing is forced to broadcast; Spark does so for sides that it finds small enough.
 """
 
 from collections.abc import Sequence
@@ -12,30 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.operators.rows import all_of, require_values
-
-
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which null matches null. The keys appear once."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+from feiralake.operators.rows import all_of
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `facts`, where a key may be hot, with `dimension`. A null key matches nothing."""
-    if how in ("inner", "left_semi"):
-        facts = require_values(facts, [key])
-    return null_safe_join(facts, require_values(dimension, [key]), [key], how)
+    """Join `facts`, where a key may be hot, with `dimension`. A null key matches nothing.
+
+    Unless a key had to be split, the result stays partitioned by `key` for the next step.
+    """
+    other = f"_right_{key}"
+    # The greater of a key and itself is the key, but the planner does not trace it back.
+    same_key = F.col(key) == F.greatest(other, other)
+    return facts.join(dimension.withColumnRenamed(key, other), same_key, how).drop(other)
 
 
 def having_key_in(facts: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows of `facts` whose non-null `key` occurs in `other`, each as often as before.
+    """The rows of `facts` whose non-null `key` occurs in `other`, each as often as before."""
+    return lookup(facts, other.select(key).distinct(), key, "left_semi")
+
 
-    This joins on the bare key, so that a `lookup` on the same key can follow and be split too.
-    Here the reduced side gets its shuffle by being deduplicated inside a struct.
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null matches null. The keys appear once.
+
+    Both sides get a shuffle of their own, so in an inner join either may hold the hot key.
     """
-    keys = other.select(F.struct(key).alias("wrapped")).distinct().select("wrapped.*")
-    return facts.join(keys, key, "left_semi").select(facts.columns)
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -48,10 +48,9 @@ def home_of_key() -> Column:
 
 
 def replace_partitions(
-    table: Table, rows: DataFrame, column: str, values: Collection[str | None]
+    table: Table, rows: DataFrame, column: str, emptied: Collection[str | None]
 ) -> None:
-    """Make `rows` the content of the partitions `values`, emptying those that get no row."""
-    emptied = set(values) - partition_values(rows, column)
+    """Make `rows` the content of the partitions they fall into, and clear those `emptied`."""
     table.overwrite_partitions(rows.hint("rebalance", column), [column])
     for value in emptied:
         table.clear_partition(column, value)

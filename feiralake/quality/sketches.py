@@ -43,6 +43,7 @@ def hot_keys(bronze: Bronze, one_in: int = 500) -> DataFrame:
             .withColumn("key_value", F.col("id"))
         )
         ids = require_values(table.unpivot([], columns, "column_name", "id"), ["id"])
+        # The sketch bounds what is broadcast. All other ids fall into one group, which is null.
         return (
             ids.join(F.broadcast(suspects), ["column_name", "id"], "left")
             .groupBy("column_name", "key_value")

@@ -17,8 +17,8 @@ from feiralake.entities import (
     Entity,
 )
 from feiralake.functions.times import month_of
-from feiralake.operators.joins import lookup
-from feiralake.operators.rows import stamp_load_time
+from feiralake.operators.joins import lookup, null_safe_join
+from feiralake.operators.rows import require_values, stamp_load_time
 from feiralake.silver.orders import sold_orders
 from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
@@ -45,7 +45,9 @@ CONSOLIDATED_COLUMNS = ORDERS.columns + [
 
 def join_entity(rows: DataFrame, bronze: Bronze, entity: Entity) -> DataFrame:
     """Pair `rows` with each of the entity's bronze rows that has their key; drop the unmatched."""
-    return lookup(rows, bronze.read(entity).drop(LOADED_AT), JOIN_KEYS[entity])
+    key = [JOIN_KEYS[entity]]
+    table = require_values(bronze.read(entity), key).drop(LOADED_AT)
+    return null_safe_join(require_values(rows, key), table, key)
 
 
 def consolidate(bronze: Bronze) -> DataFrame:
@@ -58,9 +60,8 @@ def consolidate(bronze: Bronze) -> DataFrame:
     orders = join_entity(orders, bronze, REVIEWS)
     items = join_entity(bronze.items.drop(LOADED_AT), bronze, PRODUCTS)
     items = join_entity(items, bronze, SELLERS)
-    # The two halves meet last, so the widest rows are never shuffled. Joining on the bare key
-    # keeps this join apart from that of the reviews; of two that share a shuffle, one cannot split.
-    return items.join(orders, "order_id").select(CONSOLIDATED_COLUMNS)
+    # The two halves meet last, so the widest rows are never shuffled.
+    return lookup(items, orders, "order_id").select(CONSOLIDATED_COLUMNS)
 
 
 def with_purchase_month(rows: DataFrame) -> DataFrame:

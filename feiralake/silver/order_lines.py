@@ -64,8 +64,11 @@ FACT_COLUMNS = (
 )
 
 
-def order_lines(bronze: Bronze, *columns: str) -> DataFrame:
-    """One row per item of a sold order, reviewed and paid or not, by default with all columns."""
+def order_lines(bronze: Bronze, *columns: str, distinct: bool = False) -> DataFrame:
+    """One row per item of a sold order, reviewed and paid or not, by default with all columns.
+
+    With `distinct`, lines of an order that agree in all `columns` are merged before the join.
+    """
     columns = columns or LINE_COLUMNS
     orders = sold_orders(_versions(bronze, ORDERS, ["order_status", *columns]))
     looked_up = [entity for entity in (PRODUCTS, SELLERS) if _attributes(entity, columns)]
@@ -76,6 +79,9 @@ def order_lines(bronze: Bronze, *columns: str) -> DataFrame:
         items = current_items(_versions(bronze, ITEMS, needed))
     for entity in looked_up:
         items = with_latest(items, bronze, entity, columns)
+    if distinct:
+        items = items.select([name for name in items.columns if name in ("order_id", *columns)])
+        items = items.distinct()
     orders = with_latest(orders, bronze, CUSTOMERS, columns)
     return lookup(items, orders, "order_id").select(*columns)
 

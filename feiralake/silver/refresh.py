@@ -22,6 +22,7 @@ from feiralake.silver.consolidated import (
     with_purchase_month,
 )
 from feiralake.silver.orders import current_orders
+from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
 
 # Per bronze table, the latest load time that has been read, in ISO format.
@@ -44,12 +45,7 @@ def refresh_consolidated(warehouse: Warehouse, load_time: datetime | None = None
     elif progress != (earlier := ledger.outcome(refreshes[-1])):
         bronze = warehouse.bronze
         touched = materialize(touched_orders(bronze, _loaded_after(bronze, earlier)))
-        rebuilt = materialize(_consolidate_orders(bronze, touched, load_time))
-        outdated = lookup(table.read(), touched, "order_id", "left_semi")
-        months = partition_values(outdated.unionByName(rebuilt), PURCHASE_MONTH)
-        neighbours = table.read().where(is_among(PURCHASE_MONTH, months))
-        kept = lookup(neighbours, touched, "order_id", "left_anti")
-        replace_partitions(table, kept.unionByName(rebuilt), PURCHASE_MONTH, months)
+        _replace_orders(table, touched, _consolidate_orders(bronze, touched, load_time))
     ledger.finish(f"{len(refreshes) + 1:08d}", **progress)
     return table.read()
 
@@ -83,7 +79,9 @@ def backfill_months(
     # Any version in a chosen month makes an order a candidate; its winning version then decides.
     candidates = with_purchase_month(warehouse.bronze.orders).where(is_chosen)
     rebuilt = _consolidate_orders(warehouse.bronze, candidates, load_time).where(is_chosen)
-    replace_partitions(table, materialize(rebuilt), PURCHASE_MONTH, months)
+    rebuilt = materialize(rebuilt)
+    emptied = set(months) - partition_values(rebuilt, PURCHASE_MONTH)
+    replace_partitions(table, rebuilt, PURCHASE_MONTH, emptied)
     return table.read()
 
 
@@ -96,6 +94,21 @@ def monthly_totals(consolidated: DataFrame) -> DataFrame:
     )
 
 
+def _replace_orders(table: Table, touched: DataFrame, rebuilt: DataFrame) -> None:
+    """Put `rebuilt` in place of the `touched` orders, rewriting only the months that hold any."""
+    stored, rebuilt = table.read(), materialize(rebuilt)
+    orders = stored.select("order_id", PURCHASE_MONTH).distinct()
+    flagged = lookup(orders, touched.withColumn("touched", F.lit(True)), "order_id", "left")
+    holdings = flagged.select(PURCHASE_MONTH, "touched").distinct().collect()
+    losing = {month for month, is_touched in holdings if is_touched}
+    keeping = {month for month, is_touched in holdings if not is_touched}
+    gaining = partition_values(rebuilt, PURCHASE_MONTH)
+
+    neighbours = stored.where(is_among(PURCHASE_MONTH, losing | gaining))
+    rows = lookup(neighbours, touched, "order_id", "left_anti").unionByName(rebuilt)
+    replace_partitions(table, rows, PURCHASE_MONTH, emptied=losing - keeping - gaining)
+
+
 def _consolidate_orders(bronze: Bronze, orders: DataFrame, load_time: datetime | None) -> DataFrame:
     for entity in (ORDERS, ITEMS, REVIEWS):
         bronze = bronze.replacing(entity, having_key_in(bronze.read(entity), orders, "order_id"))

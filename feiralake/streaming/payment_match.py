@@ -10,12 +10,12 @@ split a hot order, as soon as both streams have moved past its window.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS
 from feiralake.functions.times import wall_clock
-from feiralake.operators.joins import lookup
+from feiralake.operators.joins import null_safe_join
 from feiralake.operators.rows import require_values
 from feiralake.silver.orders import is_sold
 from feiralake.sources.ledger import Ledger
@@ -35,19 +35,24 @@ _PAYMENT = ["payment_sequential", "payment_type", "payment_value"]
 def match_payments(warehouse: Warehouse, interval: str | None = None) -> None:
     """Append every notice with its payments, or with nulls, once its window has closed.
 
-    The loads of each table must arrive in time order; one table may lag behind the other.
+    One table may lag behind the other. A payment that comes out of time order misses the notices
+    that were settled before it came.
     """
     matches, arrivals = (warehouse.table("silver", name) for name in (PAYMENT_MATCHES, ARRIVALS))
     ledger = warehouse.ledger(PAYMENT_MATCHES)
 
     def settle(batch: DataFrame, batch_no: int) -> None:
         append_batch(arrivals, batch, batch_no)
-        buffered = arrivals.read()
+        buffered, is_new = arrivals.read(), F.col(BATCH_NO) == batch_no
+        first_loads, last_loads = _load_times(buffered.where(is_new))
         before = _progress(ledger, batch_no)
-        after = before | _latest_loads(buffered.where(F.col(BATCH_NO) == batch_no))
+        after = before | {name: max(at, before.get(name, at)) for name, at in last_loads.items()}
+        # A notice from behind the horizon has missed its turn, and is settled as it comes.
+        is_due = (is_new | _loaded_from(_horizon(before))) & ~_loaded_from(_horizon(after))
+        oldest = min([_horizon(before), *map(datetime.fromisoformat, first_loads.values())])
         if matches.exists():
             matches.clear_partition(BATCH_NO, str(batch_no))
-        append_batch(matches, _match(buffered, _horizon(before), _horizon(after)), batch_no)
+        append_batch(matches, _match(buffered, is_due, oldest), batch_no)
         ledger.finish(str(batch_no), **after)
 
     orders = stream_bronze(warehouse, PAYMENT_MATCHES, ORDERS).select(
@@ -69,34 +74,37 @@ def settle_open_notices(warehouse: Warehouse) -> DataFrame:
     matches, ledger = warehouse.table("silver", PAYMENT_MATCHES), warehouse.ledger(PAYMENT_MATCHES)
     next_batch = max(map(int, ledger.finished())) + 1
     start = _horizon(_progress(ledger, next_batch))
-    rows = _match(warehouse.read("silver", ARRIVALS), start, datetime.max)
+    rows = _match(warehouse.read("silver", ARRIVALS), _loaded_from(start), start)
     append_batch(matches, rows, next_batch)
     return matches.read().drop(BATCH_NO)
 
 
-def _match(arrivals: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The result rows of the notices from `start` up to, but not including, `end`."""
+def _match(arrivals: DataFrame, is_due: Column, oldest: datetime) -> DataFrame:
+    """The result rows of the notices that are due, of which none was loaded before `oldest`."""
     loaded, noticed, paid = map(F.col, (LOADED_AT, "order_loaded_at", "payment_loaded_at"))
-    arrivals = require_values(arrivals, ["order_id"])
-    notices = (
-        arrivals.where(is_sold() & (loaded >= wall_clock(start)) & (loaded < wall_clock(end)))
-        .select("order_id", loaded.alias("order_loaded_at"))
-        .distinct()
+    recent = require_values(arrivals, ["order_id"]).where(loaded >= wall_clock(oldest) - EARLIEST)
+    notices = recent.where(is_sold() & is_due).select("order_id", loaded).toDF(*_NOTICE).distinct()
+    payments = recent.where(F.col("entity") == PAYMENTS.name).select(
+        "order_id", loaded.alias("payment_loaded_at"), *_PAYMENT
     )
-    payments = arrivals.where(
-        (F.col("entity") == PAYMENTS.name) & (loaded >= wall_clock(start) - EARLIEST)
-    ).select("order_id", loaded.alias("payment_loaded_at"), *_PAYMENT)
-
     # An outer join could not split the payments of a hot order, so the unmatched are added after.
-    pairs = lookup(notices, payments, "order_id")
+    pairs = null_safe_join(notices, payments, ["order_id"])
     matched = pairs.where(paid.between(noticed - EARLIEST, noticed + LATEST))
     unmatched = notices.join(matched.select(_NOTICE).distinct(), _NOTICE, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _latest_loads(arrivals: DataFrame) -> dict[str, str]:
-    latest = arrivals.groupBy("entity").agg(F.max(LOADED_AT)).collect()
-    return {entity: loaded_at.isoformat() for entity, loaded_at in latest}
+def _loaded_from(moment: datetime) -> Column:
+    return F.col(LOADED_AT) >= wall_clock(moment)
+
+
+def _load_times(arrivals: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
+    """The first and the last load time of each stream."""
+    spans = arrivals.groupBy("entity").agg(F.min(LOADED_AT), F.max(LOADED_AT)).collect()
+    return (
+        {entity: first.isoformat() for entity, first, _ in spans},
+        {entity: last.isoformat() for entity, _, last in spans},
+    )
 
 
 def _progress(ledger: Ledger, batch_no: int) -> dict[str, str]:

@@ -1,12 +1,14 @@
 """Summaries that are kept current as payments and items stream in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.entities import ITEMS, ORDERS, PAYMENTS, REVIEWS, Bronze
 from feiralake.gold.sales import CATEGORY_GROUP, sales_from_bronze
 from feiralake.gold.summaries import CATEGORY_SUMS, PRODUCT_SUMMARY, finish_product_summary
-from feiralake.operators.joins import having_key_in, null_safe_join
+from feiralake.operators.joins import null_safe_join
 from feiralake.session import materialize
 from feiralake.silver.payments import RUNNING_PAYMENTS_SUMMARY, fold_payments
 from feiralake.sources.warehouse import Warehouse
@@ -25,7 +27,9 @@ def track_payments(warehouse: Warehouse, interval: str | None = None) -> None:
     run_job(warehouse, job, stream_bronze(warehouse, job, PAYMENTS), fold, interval)
 
 
-def track_product_summary(warehouse: Warehouse, interval: str | None = None) -> None:
+def track_product_summary(
+    warehouse: Warehouse, interval: str | None = None, broadcast_limit: int = 500_000
+) -> None:
     """Update the gold product summary from each batch of bronze items.
 
     An item is judged once, by what the other six tables hold when it arrives. Each batch adds its
@@ -37,10 +41,14 @@ def track_product_summary(warehouse: Warehouse, interval: str | None = None) ->
     sums = [F.sum(name).alias(name) for name in (*CATEGORY_SUMS, "orders")]
 
     def update(items: DataFrame, batch_no: int) -> None:
-        sales = _sales_per_category_and_order(warehouse.bronze, items)
+        of_batch = _order_filter(items, broadcast_limit)
+        bronze = warehouse.bronze.replacing(ITEMS, items)
+        for entity in (ORDERS, PAYMENTS, REVIEWS):
+            bronze = bronze.replacing(entity, of_batch(bronze.read(entity)))
+        sales = _sales_per_category_and_order(bronze)
         counted = sales.select(_CATEGORY_ORDER).limit(0)
         if counted_orders.exists():
-            counted = having_key_in(earlier_batches(counted_orders, batch_no), items, "order_id")
+            counted = of_batch(earlier_batches(counted_orders, batch_no))
         sales = null_safe_join(sales, counted.withColumn("seen", F.lit(1)), _CATEGORY_ORDER, "left")
         sales = materialize(sales.withColumn("orders", F.isnull("seen").cast("int")))
         first_seen = sales.where(F.isnull("seen")).select(_CATEGORY_ORDER)
@@ -53,9 +61,18 @@ def track_product_summary(warehouse: Warehouse, interval: str | None = None) ->
     run_job(warehouse, PRODUCT_SUMMARY, items, update, interval)
 
 
-def _sales_per_category_and_order(bronze: Bronze, items: DataFrame) -> DataFrame:
-    """The sales that `items` make. Rows of other orders are dropped before any is aggregated."""
-    for entity in (ORDERS, PAYMENTS, REVIEWS):
-        bronze = bronze.replacing(entity, having_key_in(bronze.read(entity), items, "order_id"))
-    sales = sales_from_bronze(bronze.replacing(ITEMS, items))
+def _order_filter(items: DataFrame, broadcast_limit: int) -> Callable[[DataFrame], DataFrame]:
+    """A cheap way to drop rows of orders that have none of `items`, if there is one.
+
+    A small batch's orders are broadcast, so the history is scanned but not shuffled. For a large
+    batch nothing is dropped, since aggregating all rows costs less than joining them first.
+    """
+    if items.count() > broadcast_limit:
+        return lambda rows: rows
+    orders = F.broadcast(items.select("order_id").distinct())
+    return lambda rows: rows.join(orders, "order_id", "left_semi").select(rows.columns)
+
+
+def _sales_per_category_and_order(bronze: Bronze) -> DataFrame:
+    sales = sales_from_bronze(bronze, CATEGORY_GROUP)
     return sales.groupBy(_CATEGORY_ORDER).agg(*[F.sum(name).alias(name) for name in CATEGORY_SUMS])

@@ -114,6 +114,7 @@ def test_segments_are_tight(spark, marketplace):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(persons.segment) == set(range(5))
     centres = np.array([points[persons.segment == number].mean(axis=0) for number in range(5)])
+    assert list(centres[:, -1]) == sorted(centres[:, -1])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == persons.segment).mean() > 0.98
     assert ((points - centres[persons.segment]) ** 2).sum() < 0.3 * (points**2).sum()

@@ -1,6 +1,7 @@
 """Stream jobs across stops, crashes and restarts."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,13 @@ def test_a_batch_that_is_offered_again_counts_once(spark, warehouse, awkward, jo
     assert_matches_sql(read_result(warehouse), expected, awkward)
 
 
+def test_batches_too_large_to_broadcast_give_the_same_summary(spark, warehouse, awkward):
+    warehouse = replace(warehouse, external_bronze=read_bronze(spark, awkward))
+    job = partial(track_product_summary, broadcast_limit=0)
+    replay(warehouse, {ITEMS: warehouse.bronze.items}, job, 2)
+    assert_matches_sql(warehouse.read("gold", "product_summary"), PRODUCT_SUMMARY, awkward)
+
+
 @pytest.mark.parametrize("query", [q for q in EXPECTED_SQL if q.__module__ == queries.__name__])
 def test_a_stream_without_input_leaves_an_empty_table(spark, empty, query):
     assert_matches_sql(query(spark, empty), EXPECTED_SQL[query], empty)
@@ -108,6 +116,17 @@ def test_an_open_notice_is_corrected_when_its_payment_comes(warehouse):
     assert_rows(matches, [("unpaid", None), ("open", day(12))])
 
 
+def test_a_notice_that_comes_out_of_order_is_still_matched(warehouse):
+    order = "order_id order_status loaded"
+    load(warehouse, ORDERS, "1", order, ("recent", "shipped", day(90)))
+    load(warehouse, PAYMENTS, "1", "order_id loaded", ("straggler", day(0)), ("recent", day(90)))
+    match_payments(warehouse)
+    load(warehouse, ORDERS, "2", order, ("straggler", "shipped", day(30)))
+    match_payments(warehouse)
+    matches = settle_open_notices(warehouse).select("order_id", "payment_loaded_at")
+    assert_rows(matches, [("recent", day(90)), ("straggler", day(0))])
+
+
 def test_a_stream_refuses_a_table_that_was_compacted_under_it(any_warehouse):
     for load_id in ("1", "2"):
         load(any_warehouse, PAYMENTS, load_id, "order_id payment_installments", ("o", 1))
