@@ -46,9 +46,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> None:
     """Fill in the SQL settings that the jobs count on, leaving alone any that are already set."""
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -82,6 +82,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers prune columns, and the planner knows the size."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -39,13 +39,16 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, content: dict) -> None:
-        """Add a new JSON file. It is renamed into place, so it appears whole or not at all."""
+        self.write_file(name, json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a new file. It is renamed into place, so it appears whole or not at all."""
         if self.holds(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
