@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from feiralake.entities import ENTITIES
-
 _SPARK_TYPES = {
     "varchar": "string",
     "varchar[]": "array<string>",
@@ -20,9 +18,9 @@ _SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """Run DuckDB SQL over the tables of a snapshot folder."""
     with duckdb.connect() as connection:
-        for table in ["landing_records", *(f"raw_{name}" for name in ENTITIES)]:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.execute(sql).fetchall()
 
 
