@@ -142,7 +142,7 @@ def _training_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
 
 def _count_ngrams(word_counts: DataFrame, length: int) -> DataFrame:
     padded = F.concat(F.lit(" "), "feature", F.lit(" "))
-    ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))"))
+    ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))."))
     return (
         word_counts.select("lang", "count", F.explode(ngrams).alias("feature"))
         .where(F.col("feature") != " ")
