@@ -20,6 +20,8 @@ from feiralake.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from feiralake.llm.min_cut import minimum_cut
 from feiralake.llm.runtime import text_udf
 
+Region = set[Element]
+
 # Tags, and words in classes, ids and roles, by which pages commonly mark their parts.
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -33,7 +35,9 @@ BOILERPLATE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 # Elements that make up running text, as opposed to those that lay out a page.
-PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody th thead tr ul".split())
+PROSE_TAGS = HEADINGS | frozenset(
+    "blockquote dd dl dt li ol p pre table tbody th thead tr ul".split()
+)
 
 _CAPACITY_PER_LOG_ODDS = 100
 _MAX_TREE_DISTANCE = 8
@@ -51,7 +55,7 @@ class BlockModel:
 
     bias: float = -4.0
     log_chars: float = 0.6
-    link_share: float = -5.5
+    link_share: float = -4.5
     in_prose: float = 0.5
     is_title: float = 1.5
     in_content: float = 1.0
@@ -60,6 +64,19 @@ class BlockModel:
     adjacency: float = 1.0
     siblings: float = 0.5
 
+    def log_odds(self, block: Block, content: Region, body: Region, boilerplate: Region) -> float:
+        element = block.element
+        return (
+            self.bias
+            + self.log_chars * math.log(len(block.text))
+            + self.link_share * block.link_share
+            + self.in_prose * (element.tag in PROSE_TAGS)
+            + self.is_title * (element.tag == "h1")
+            + self.in_content * (element in content)
+            + self.in_body * (element in body)
+            + self.in_boilerplate * (element in boilerplate)
+        )
+
 
 def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> DataFrame:
     """Add `text`, the content blocks of each whole `html` in page order, parted by blank lines.
@@ -78,8 +95,11 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
 
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     blocks, elements = read_blocks(html)
-    leanings = [_capacity(odds) for odds in _log_odds(blocks, elements, model)]
-    is_content = minimum_cut(leanings, _smoothness_edges(blocks, model))
+    content, boilerplate = _marked_regions(elements)
+    unmarked = [block for block in blocks if block.element not in boilerplate]
+    body = _body_region(unmarked, elements, content)
+    leanings = [_capacity(model.log_odds(block, content, body, boilerplate)) for block in blocks]
+    is_content = minimum_cut(leanings, _smoothness_edges(blocks, boilerplate, model))
     return "\n\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
@@ -87,24 +107,7 @@ def _capacity(log_odds: float) -> int:
     return round(log_odds * _CAPACITY_PER_LOG_ODDS)
 
 
-def _log_odds(blocks: list[Block], elements: list[Element], model: BlockModel) -> Iterator[float]:
-    content, boilerplate = _marked_regions(elements)
-    body = _body_region([block for block in blocks if block.element not in boilerplate], elements, content)
-    for block in blocks:
-        element = block.element
-        yield (
-            model.bias
-            + model.log_chars * math.log(len(block.text))
-            + model.link_share * block.link_share
-            + model.in_prose * (element.tag in PROSE_TAGS)
-            + model.is_title * (element.tag == "h1")
-            + model.in_content * (element in content)
-            + model.in_body * (element in body)
-            + model.in_boilerplate * (element in boilerplate)
-        )
-
-
-def _marked_regions(elements: list[Element]) -> tuple[set[Element], set[Element]]:
+def _marked_regions(elements: list[Element]) -> tuple[Region, Region]:
     """The elements within what is marked as content, and within what is marked as boilerplate."""
     page, wrappers = elements[0], _article_wrappers(elements)
     content, boilerplate = set(), set()
@@ -126,15 +129,15 @@ def _marked_regions(elements: list[Element]) -> tuple[set[Element], set[Element]
     return content, boilerplate - titles
 
 
-def _article_wrappers(elements: list[Element]) -> set[Element]:
+def _article_wrappers(elements: list[Element]) -> Region:
     """Elements around `main`, or around a title and most of the text, whatever they are called."""
     around = {"main": set(), "h1": set()}
     for element in reversed(elements[1:]):
         for tag, holders in around.items():
             if element.tag == tag or element in holders:
                 holders.add(element.parent)
-    large = {each for each in around["h1"] if each.tag != "header" and 2 * each.chars > elements[0].chars}
-    return around["main"] | large
+    large = {each for each in around["h1"] if 2 * each.chars > elements[0].chars}
+    return around["main"] | {each for each in large if each.tag != "header"}
 
 
 @lru_cache(maxsize=4096)
@@ -148,7 +151,7 @@ def _marks(tag: str, names: str) -> tuple[bool, bool]:
     )
 
 
-def _body_region(blocks: list[Block], elements: list[Element], content: set[Element]) -> set[Element]:
+def _body_region(blocks: list[Block], elements: list[Element], content: Region) -> Region:
     """The layout element that holds the most running text at short range, and all inside it."""
     page = elements[0]
     holder = {page: page}
@@ -169,16 +172,19 @@ def _body_region(blocks: list[Block], elements: list[Element], content: set[Elem
     return region
 
 
-def _smoothness_edges(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, int]]:
-    last_child = {}
+def _smoothness_edges(
+    blocks: list[Block], boilerplate: Region, model: BlockModel
+) -> Iterator[tuple[int, int, int]]:
+    """Edges never cross the border of marked boilerplate: an advert says nothing about its host."""
+    last_block, last_child = {}, {}
     for index, block in enumerate(blocks):
-        if index:
-            distance = _tree_distance(blocks[index - 1].element, block.element)
-            yield index - 1, index, _capacity(model.adjacency * 0.5 ** max(distance - 2, 0))
-        parent = block.element.parent
-        if parent in last_child:
-            yield last_child[parent], index, _capacity(model.siblings)
-        last_child[parent] = index
+        marked, parent = block.element in boilerplate, block.element.parent
+        if (previous := last_block.get(marked)) is not None:
+            distance = _tree_distance(blocks[previous].element, block.element)
+            yield previous, index, _capacity(model.adjacency * 0.5 ** max(distance - 2, 0))
+        if (sibling := last_child.get((marked, parent))) is not None:
+            yield sibling, index, _capacity(model.siblings)
+        last_block[marked] = last_child[marked, parent] = index
 
 
 def _tree_distance(one: Element, other: Element) -> int:
