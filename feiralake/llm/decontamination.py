@@ -148,7 +148,7 @@ def _shards(items: DataFrame, max_bytes: int, bit: int = 0) -> Iterator[pa.Table
 
 
 class _Finder:
-    """Searches texts for one shard of items. Each worker builds the index when it first needs it."""
+    """Searches texts for one shard of items. Each worker builds the index on first use."""
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         words = _words(items["text"].combine_chunks())
@@ -196,8 +196,8 @@ class _Finder:
         for size in np.unique(sizes).tolist():
             counts = np.where(sizes == size, self._item_lengths - size + 1, 0)
             items, starts = ranges(words.bounds[:-1], counts)
-            every = np.concatenate([part for *_, part in _window_fingerprints(words, hashes, [size])])
-            index = HammingIndex(every[starts], self._search.radius)
+            parts = [part for *_, part in _window_fingerprints(words, hashes, [size])]
+            index = HammingIndex(np.concatenate(parts)[starts], self._search.radius)
             indexes[size] = (index, items, starts - words.bounds[items])
         return indexes
 

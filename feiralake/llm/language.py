@@ -31,7 +31,7 @@ _SLICE_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Frequencies:
-    """A sparse table of features by language: how far each log frequency is above an unseen one's."""
+    """A sparse table of gains: by how much a feature's log frequency exceeds an unseen one's."""
 
     features: pd.Index
     bounds: np.ndarray
@@ -46,7 +46,7 @@ class Frequencies:
         features, entries = np.unique(hashes, return_counts=True)
         return cls(pd.Index(features), bounds_of(entries), languages[order], gains[order])
 
-    def mean_gains(self, hashes: np.ndarray, owners: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    def mean_gains(self, hashes: np.ndarray, owners: np.ndarray, shape: tuple) -> np.ndarray:
         """By owner and language, the mean gain of the owner's known features; 0 if it has none."""
         found = self.features.get_indexer(hashes)
         owners, found = owners[found >= 0], found[found >= 0]
@@ -83,8 +83,8 @@ class LanguageModel:
         pending = np.arange(len(words))
         for length in (_WHOLE_WORD, *range(LONGEST_NGRAM, 0, -1)):
             owners, hashes = _features(words.take(pending), length)
-            found = self.frequencies[length].mean_gains(hashes, owners, (len(pending), gains.shape[1]))
-            gains[pending] = found
+            shape = (len(pending), len(self.languages))
+            gains[pending] = found = self.frequencies[length].mean_gains(hashes, owners, shape)
             pending = pending[~found.any(axis=1)]
         return gains
 
@@ -98,8 +98,9 @@ def train_language_model(docs: DataFrame, max_training_bytes: int = 24 << 20) ->
     drawn is used.
     """
     spark = docs.sparkSession
-    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("text").rlike(r"\p{L}"))
-    sample = _training_sample(labelled.where(F.col("lang").isNotNull()), max_training_bytes)
+    usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    labelled = docs.where(usable).select(F.col("lang").cast("string"), "text")
+    sample = _training_sample(labelled, max_training_bytes)
     words = F.explode(text_udf(spark, _word_lists, "array<string>")("text")).alias("feature")
     word_counts = staged(sample.select("lang", words).groupBy("lang", "feature").count())
     ngram_counts = (_count_ngrams(word_counts, length) for length in range(1, LONGEST_NGRAM + 1))

@@ -162,9 +162,10 @@ def _body_region(blocks: list[Block], elements: list[Element], content: Region)
         chars = len(block.text) * (1 - block.link_share) * (2 if block.element in content else 1)
         nearest = holder[block.element]
         outer = holder[nearest.parent or page]
-        # Bare text in a layout element is either a paragraph of the element above, or a whole body.
         scores[nearest] += chars
-        scores[outer] += chars * (0.75 if nearest is block.element else 0.5) * (outer is not nearest)
+        if outer is not nearest:
+            # Bare text in a layout element may well be a paragraph of the element above.
+            scores[outer] += chars * (0.75 if nearest is block.element else 0.5)
     region = {max(scores, key=scores.get)}
     for element in elements:
         if element.parent in region:

@@ -56,7 +56,8 @@ def group_near_duplicates(
 
     if not crowded.isEmpty():
         tiles = _tiles_across_blocks(staged(_with_component(crowded, groups)), block_places)
-        groups = connected_components(_confirm(_suspects(tiles, method), texts, method).union(groups))
+        bridges = _confirm(_suspects(tiles, method), texts, method)
+        groups = connected_components(bridges.union(groups))
 
     return _with_component(sketches, groups).select(
         "doc_id",
@@ -147,7 +148,8 @@ def _suspects(tiles: DataFrame, method: MinHash) -> DataFrame:
         for rows in clusters(alike & (components[:, None] != components)):
             names[rows] = xxhash.xxh3_64_intdigest(np.unique(ids[rows]))
             is_suspect[rows] = True
-        return pa.table([names.view(np.int64), ids, components], schema=_SUSPECTS).filter(is_suspect)
+        named = pa.table([names.view(np.int64), ids, components], schema=_SUSPECTS)
+        return named.filter(is_suspect)
 
     schema = "cluster long, doc_id long, component long"
     return tiles.groupBy("tile").applyInArrow(estimate, schema).distinct()

@@ -80,10 +80,12 @@ class Vocabulary:
     def decode(self, piece_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells. Control, null and unknown ids spell nothing."""
         ids = piece_ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        data, piece_bounds = to_bytes(self._spelling_array.take(np.minimum(ids, len(self.spellings))))
+        known = np.minimum(ids, len(self.spellings))
+        data, piece_bounds = to_bytes(self._spelling_array.take(known))
         counts = piece_ids.value_lengths().fill_null(0).to_numpy()
         spelt = from_bytes(data, piece_bounds[bounds_of(counts)]).cast(pa.binary())
-        trimmed = pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        without_first = pc.binary_replace_slice(spelt, 0, 1, "")
+        trimmed = pc.if_else(pc.starts_with(spelt, " "), without_first, spelt)
         return pc.if_else(piece_ids.is_valid(), trimmed, None)
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -179,8 +181,10 @@ class _Lattice:
         chances[firsts[1:] - 1] = np.inf
         return chances
 
-    def sample_backward(self, units: np.ndarray, cuts: np.ndarray, streams: np.ndarray) -> np.ndarray:
-        """Walk back through `units`, which lie between `cuts`: by position, the piece ending there."""
+    def sample_backward(
+        self, units: np.ndarray, cuts: np.ndarray, streams: np.ndarray
+    ) -> np.ndarray:
+        """Walk back through `units`, which lie between `cuts`, noting where each piece ends."""
         ending_at = np.full(cuts[-1] + 1, -1, np.int32)
         nodes, ends = self._last_node[units], cuts[1:]
         while len(nodes):

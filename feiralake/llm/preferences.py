@@ -98,7 +98,8 @@ def _compare_sides(turns: DataFrame, template: ChatTemplate) -> DataFrame:
             F.max(F.when(own, F.col("digest"))).alias(f"{side}_high"),
             F.bool_or(own & (F.col("role") == ASSISTANT)).alias(f"{side}_answers"),
         ]
-    numbers = digested.groupBy("conv_id", "turn").agg(F.bool_or("forged").alias("forged"), *per_side)
+    forged = F.bool_or("forged").alias("forged")
+    numbers = digested.groupBy("conv_id", "turn").agg(forged, *per_side)
 
     agrees = F.expr("chosen_low <=> rejected_low AND chosen_high <=> rejected_high")
     ambiguous = F.expr("turn IS NULL OR chosen_low != chosen_high OR rejected_low != rejected_high")

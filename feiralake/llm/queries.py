@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, as a function of session and folder."""
+"""The operators, each run on a whole table of a corpus folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -21,9 +21,9 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of (verdict, host, path) as a table of rules."""
-    names = ("verdict", "host", "path")
-    rows = [F.struct(*(F.lit(value).alias(name) for name, value in zip(names, rule))) for rule in rules]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    named = rows.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
 
 
 def judge_urls(
@@ -63,13 +63,12 @@ def judge_urls(
 
 def _expand(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each address cut to every shape that some rule has: so many labels, so many characters."""
-    shape = [F.size(F.split("suffix", r"\.")).alias("labels"), F.length("prefix").alias("characters")]
-    shapes = rules.select(*shape).distinct().collect()
+    shapes = rules.select(F.size(F.split("suffix", r"\.")), F.length("prefix")).distinct().collect()
     labels, characters = (F.lit([row[n] for row in shapes]).cast("array<int>") for n in (0, 1))
     return (
         addresses.withColumn("host_labels", F.size(F.split("host", r"\.")))
         .select("*", F.inline(F.arrays_zip(labels, characters)).alias("labels", "characters"))
-        .where((F.col("labels") <= F.col("host_labels")) & (F.col("characters") <= F.length("path")))
+        .where("labels <= host_labels AND characters <= length(path)")
         .selectExpr(
             "host",
             "path",
