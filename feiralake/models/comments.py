@@ -1,15 +1,17 @@
 """Learning from review comments: who is dissatisfied, and about what."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.entities import REVIEWS
-from feiralake.functions.measures import has_low_score, has_valid_score
+from feiralake.functions.measures import has_low_score, has_valid_score, or_zero
 from feiralake.functions.text import review_text, words
-from feiralake.models.fitting import constant_model, fit_or_constant, k_means, with_probability
+from feiralake.models.fitting import TableModel, added_columns, k_means, with_probability
+from feiralake.operators.joins import lookup
 from feiralake.operators.ranking import best_first, top_k_per_group
 from feiralake.operators.rows import count_rows, latest_per_key, require_values
 from feiralake.session import materialize
@@ -29,30 +31,47 @@ def commented_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fit_low_review(comments: DataFrame, min_reviews: int = 5) -> PipelineModel:
-    """Naive Bayes on those `commented_reviews` that have a valid score.
+def fit_low_review(comments: DataFrame, prior_uses: float = 5.0) -> TableModel:
+    """Naive Bayes on those `commented_reviews` that have a valid score, with a weight per word.
 
-    Words found in fewer than `min_reviews` of them carry only noise and are ignored.
+    Every word is kept. It is smoothed as if it also had `prior_uses` ordinary uses, so that a rare
+    word weighs little.
     """
-    training = require_values(comments, ["is_low"]).withColumn("label", F.expr("double(is_low)"))
-    counts = CountVectorizer(inputCol="words", outputCol="features", minDF=min_reviews, binary=True)
-    known_words = counts.fit(training)
-    if not known_words.vocabulary:
-        return constant_model(0.5)
-    return fit_or_constant(training, [known_words, NaiveBayes()], default=0.5)
+    training = require_values(comments, ["is_low"])
+    tally = [F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("high")]
+    uses = materialize(_by_word(training).groupBy("word").agg(*tally))
+    low_reviews, high_reviews = (count + 1 for count in training.agg(*tally).first())
+    low_uses, high_uses = uses.agg(or_zero(F.sum("low")) + 1, or_zero(F.sum("high")) + 1).first()
+    smoothing = prior_uses / (low_uses + high_uses)
+    odds = (F.col("low") / low_uses + smoothing) / (F.col("high") / high_uses + smoothing)
+    # Decimals add up to the same in any order of rows.
+    weights = uses.select("word", F.log(odds).cast("decimal(12,9)").alias("weight"))
+    log_odds = f"double(evidence) + double({math.log(low_reviews / high_reviews)})"
+    probability = added_columns(f"1 / (1 + exp(-({log_odds}))) AS prediction")
+    return TableModel(weights, PipelineModel([probability]))
+
+
+def score_low_review(model: TableModel, comments: DataFrame) -> DataFrame:
+    weighed = lookup(_by_word(comments), model.table, "word", "left")
+    evidence = or_zero(F.sum("weight")).alias("evidence")
+    reviews = weighed.groupBy(*REVIEWS.key, "is_low").agg(evidence)
+    return with_probability(model.pipeline, reviews, "low_probability").drop("evidence")
 
 
-def score_low_review(model: PipelineModel, comments: DataFrame) -> DataFrame:
-    scored = with_probability(model, comments, "low_probability")
-    return scored.select(*REVIEWS.key, "is_low", "low_probability")
+def _by_word(comments: DataFrame) -> DataFrame:
+    word = F.explode_outer(F.array_distinct("words")).alias("word")
+    return comments.select(*REVIEWS.key, "is_low", word)
 
 
-def complaint_topics(comments: DataFrame, topics: int = 8, terms: int = 5) -> DataFrame:
+def complaint_topics(
+    comments: DataFrame, topics: int = 8, terms: int = 5, hash_slots: int = 2**18
+) -> DataFrame:
     """Sort the low-scoring `commented_reviews` into topics of similar wording.
 
     Each review gets a `topic`, with the number of `topic_reviews` and the `topic_terms` that set
     the topic apart from the other complaints. Comments are too short to mix several topics, so
-    they are clustered by the angle between their TF-IDF vectors.
+    they are clustered by the angle between their TF-IDF vectors. Every word counts: words are
+    hashed into `hash_slots` dimensions, which should exceed the number that recur.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("portuguese"))
     complaints = materialize(
@@ -65,9 +84,8 @@ def complaint_topics(comments: DataFrame, topics: int = 8, terms: int = 5) -> Da
         assigned = complaints.withColumn("topic", F.lit(0))
     else:
         stages = [
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=2**14),
-            # A word that only one review uses says nothing about recurring themes.
-            IDF(inputCol="counts", outputCol="weights", minDocFreq=max(2, total // 200)),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=hash_slots),
+            IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
             k_means(topics, "topic"),
         ]

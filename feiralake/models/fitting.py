@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,26 @@ from pyspark.sql import functions as F
 from feiralake.functions.times import utc_now
 from feiralake.sources.warehouse import Warehouse
 
+_TABLE = "table"
+
+
+@dataclass(frozen=True)
+class TableModel:
+    """A model with figures per word or seller, which grow with the data and so stay a `table`.
+
+    Rows are joined with the table before `pipeline` scores them.
+    """
+
+    table: DataFrame
+    pipeline: PipelineModel
+
+    def save(self, path: str) -> None:
+        self.pipeline.save(path)
+        self.table.write.parquet(f"{path}/{_TABLE}")
+
+
+Model = PipelineModel | TableModel
+
 
 def fit_or_constant(
     training: DataFrame, stages: Sequence[Estimator | Transformer], default: float
@@ -56,16 +77,20 @@ def plausible(measure: str, limit: float) -> Column:
     return F.when((value > 0) & (value <= limit), value)
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
     """Store a new version of a model. It becomes the current one once it is written in full."""
     version = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     model.save((warehouse.model_folder(name) / version).path)
     warehouse.ledger(f"model_{name}").finish(version)
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+def load_model(warehouse: Warehouse, name: str) -> Model:
     """The current version of a stored model."""
     versions = warehouse.ledger(f"model_{name}").finished()
     if not versions:
         raise FileNotFoundError(f"no model {name} has been stored in {warehouse.env}")
-    return PipelineModel.load((warehouse.model_folder(name) / versions[-1]).path)
+    folder = warehouse.model_folder(name) / versions[-1]
+    pipeline = PipelineModel.load(folder.path)
+    if folder.holds(_TABLE):
+        return TableModel(warehouse.spark.read.parquet((folder / _TABLE).path), pipeline)
+    return pipeline

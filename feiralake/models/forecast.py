@@ -62,7 +62,7 @@ def _market_outlook(
     totals = dict(recent.groupBy("week").agg(F.sum("units")).collect())
     history = [(week, totals.get(week, 0)) for week in range(min(totals, default=-1), 0)]
     slopes = [(b - a) / (later - week) for (week, a), (later, b) in combinations(history, 2)]
-    slope = median(slopes) if len(history) > weeks else 0.0
+    slope = median(slopes or [0.0])
     level_times, level_units = zip(*history[-level_weeks:])
     expected = (mean(level_units) + slope * (ahead - mean(level_times)) for ahead in range(weeks))
     return [max(units, 0.0) / max(sum(level_units), 1) for units in expected]

@@ -1,62 +1,88 @@
-"""How likely an order is to miss its promised day, judged by what is known at purchase."""
+"""How likely an order is to miss its promised day, judged by what is known at purchase.
+
+Every seller, route, state and week of the year gets a risk from its share of late orders. These
+risks are a table, which grows with the sellers. A logistic regression then weighs an order's mean
+and worst risk of each kind, and the time that was promised.
+"""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.entities import DELIVERED, PROMISED, PURCHASED
 from feiralake.functions.measures import or_zero
 from feiralake.functions.times import day_of, days_between
-from feiralake.models.fitting import fit_or_constant, with_probability
+from feiralake.models.fitting import TableModel, fit_or_constant, with_probability
+from feiralake.operators.joins import null_safe_join
 from feiralake.operators.rows import require_values
+from feiralake.session import materialize
 
 LATE_DELIVERY = "late_delivery"
 
-# What the model takes from the first line of an order.
+# What the model takes from the lines of an order.
 INPUTS = [PURCHASED, PROMISED, DELIVERED, "customer_state", "seller_state", "seller_id"]
-_FEATURES = [
-    "customer_state",
-    "seller_state",
-    "route",
-    "within_state",
-    "seller_id",
-    "week_of_year",
-    "promised_weeks",
-]
+
+_KINDS = ("seller_id", "route", "seller_state", "customer_state", "within_state", "week_of_year")
+_ORDER = ["order_id", "is_late", "log_promised_days"]
+_FACTOR = ["kind", "value"]
 
 
 def order_features(lines: DataFrame) -> DataFrame:
-    """One row per order, taking the seller of its first item. `is_late` is null until delivery."""
-    first_item = F.min_by(F.struct(*INPUTS), "order_item_id").alias("line")
-    orders = lines.groupBy("order_id").agg(first_item).select("order_id", "line.*")
-    promised_days = F.least(F.greatest(days_between(PURCHASED, PROMISED), F.lit(0)), F.lit(90))
-    return orders.select(
-        "order_id",
-        PURCHASED,
-        (days_between(PROMISED, DELIVERED) > 0).alias("is_late"),
-        "customer_state",
-        "seller_state",
-        F.concat("seller_state", F.lit(">"), "customer_state").alias("route"),
-        (F.col("seller_state") == F.col("customer_state")).alias("within_state"),
-        "seller_id",
-        F.weekofyear(day_of(PURCHASED)).cast("string").alias("week_of_year"),
-        (or_zero(promised_days) / 7).alias("promised_weeks"),
+    """One row per order and distinct factor of any of its lines, as `kind` and `value`.
+
+    `is_late` is null until delivery.
+    """
+    described = lines.withColumns(
+        {
+            "is_late": days_between(PROMISED, DELIVERED) > 0,
+            "log_promised_days": F.asinh(or_zero(days_between(PURCHASED, PROMISED))),
+            "route": F.concat("seller_state", F.lit(">"), "customer_state"),
+            "within_state": (F.col("seller_state") == F.col("customer_state")).cast("string"),
+            "week_of_year": F.weekofyear(day_of(PURCHASED)).cast("string"),
+        }
     )
+    return described.unpivot([*_ORDER, PURCHASED], list(_KINDS), *_FACTOR).distinct()
+
 
+def fit_late_delivery(factors: DataFrame, prior_orders: int = 30) -> TableModel:
+    """Learn from the delivered orders among the rows of `order_features`.
 
-def fit_late_delivery(orders: DataFrame) -> PipelineModel:
-    """A logistic regression on the delivered ones among the rows of `order_features`."""
-    training = require_values(orders, ["is_late"]).withColumn("label", F.expr("double(is_late)"))
+    A factor's late rate is smoothed as if it also had `prior_orders` orders of the usual rate.
+    """
+    training = require_values(factors, ["is_late"])
+    (usual,) = training.agg(or_zero(F.avg(F.col("is_late").cast("int")))).first()
+    counts = training.groupBy(_FACTOR).agg(
+        (F.count_if("is_late") - F.count("*") * usual).alias("excess_late"),
+        (F.count("*") + prior_orders).alias("orders"),
+    )
+    counts = materialize(counts)
+    # An order is left out of its own risks, or a seller's only order would predict itself.
+    own_excess = F.col("is_late").cast("int") - usual
+    risk = (F.col("excess_late") - own_excess) / (F.col("orders") - 1)
+    orders = materialize(_risks_per_order(training, counts, risk))
+    inputs = [name for name in orders.columns if name not in ("order_id", "is_late")]
     stages = [
-        FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**14),
-        # Unscaled features let the penalty hold back routes and sellers that have few orders.
-        LogisticRegression(regParam=0.002, standardization=False, maxIter=25, tol=1e-4),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4),
     ]
-    return fit_or_constant(training, stages, default=0.5)
+    labelled = orders.withColumn("label", F.col("is_late").cast("double"))
+    return TableModel(counts, fit_or_constant(labelled, stages, default=0.5))
 
 
-def score_late_delivery(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    scored = with_probability(model, orders, "late_probability")
+def score_late_delivery(model: TableModel, factors: DataFrame) -> DataFrame:
+    orders = _risks_per_order(factors, model.table, F.col("excess_late") / F.col("orders"))
+    scored = with_probability(model.pipeline, orders, "late_probability")
     return scored.select("order_id", "is_late", "late_probability")
+
+
+def _risks_per_order(factors: DataFrame, counts: DataFrame, risk: Column) -> DataFrame:
+    """Per order, the mean and the worst risk of each kind. An unseen factor has no risk."""
+    # Decimals add up to the same in any order of rows.
+    exact = or_zero(risk).cast("decimal(12,9)")
+    summaries = [
+        summary(F.when(F.col("kind") == kind, exact)).cast("double").alias(f"{name}_{kind}")
+        for kind in _KINDS
+        for name, summary in (("mean", F.avg), ("worst", F.max))
+    ]
+    return null_safe_join(factors, counts, _FACTOR, "left").groupBy(_ORDER).agg(*summaries)

@@ -76,7 +76,7 @@ def recommend_products(
     spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Ten new products for everyone who had bought by the end of training."""
-    lines = order_lines(read_bronze(spark, data_dir), PERSON, "product_id", CATEGORY, PURCHASED)
+    lines = order_lines(read_bronze(spark, data_dir), PERSON, "product_id", PURCHASED)
     return recommend(lines.where(_purchased_before(training_end)))
 
 

@@ -1,69 +1,93 @@
-"""Recommending products that a buyer has not bought yet.
+"""Recommending products that a buyer has not bought yet, from purchases alone.
 
-Every product stands on two shelves, that of its category and that of the whole shop, both sorted
-by distinct buyers. For a person, a product is worth its share of a shelf's buyers times the number
-of products the person has bought from that shelf, on the better of its two shelves. The best
-products are thus among the first unbought ones of the person's shelves, and only these are scored.
+A buyer's most popular products stand for their taste, and each of their purchases is a vote for
+those. A product's companions are the products with the best such votes from its buyers. A person
+is offered the companions of all they have bought, and the best sellers that they lack. Neither
+step pairs up all products of a buyer, so the work is linear in the purchases.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import CATEGORY, PERSON
+from feiralake.entities import PERSON
 from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.ranking import best_first, top_k_per_group
 from feiralake.operators.rows import count_rows, require_values
 from feiralake.operators.running import running_totals
 from feiralake.session import materialize
 
+# Beside the real votes, so many are shared out by popularity. They decide where real ones are few.
+PRIOR_VOTES = 100
+
 _PURCHASE = [PERSON, "product_id"]
+_OFFER = [*_PURCHASE, "share", "votes"]
 
 
-def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` best products for every buyer in `lines`, ranked from 1."""
-    bought = require_values(lines, _PURCHASE).select(*_PURCHASE, CATEGORY)
-    purchases = materialize(bought.distinct())
-    shelves = materialize(_shelves(purchases))
-    places = _places_to_look(lookup(purchases, shelves, "product_id"), count)
-    offers = null_safe_join(places, shelves, ["shelf", "position"]).select(
-        *_PURCHASE, (F.col("owned") * F.col("share")).alias("worth")
-    )
+def recommend(
+    lines: DataFrame, count: int = 10, favourites: int = 5, companions: int = 30
+) -> DataFrame:
+    """The `count` best products for every buyer in `lines`, ranked from 1.
+
+    `favourites` products stand for a buyer's taste, and a product has up to `companions`.
+    """
+    purchases = materialize(require_values(lines, _PURCHASE).select(_PURCHASE).distinct())
+    chart = materialize(_best_sellers(purchases))
+    charted = materialize(lookup(purchases, chart, "product_id"))
+    owned = purchases.toDF(PERSON, "owned")
+
+    tastes = top_k_per_group(charted, [PERSON], [F.col("position")], favourites)
+    votes = lookup(owned, tastes, PERSON).where(F.col("owned") != F.col("product_id"))
+    votes = count_rows(votes, ["owned", "product_id", "share"], "votes")
+    best_votes = _best(votes, "owned", companions)
+
+    fillers = lookup(_places_to_look(charted, count), chart, "position")
     unbought = (
-        offers.unionByName(purchases.select(_PURCHASE), allowMissingColumns=True)
+        lookup(owned, best_votes, "owned")
+        .select(_OFFER)
+        .union(fillers.withColumn("votes", F.lit(0)).select(_OFFER))
+        .unionByName(purchases, allowMissingColumns=True)
         .groupBy(_PURCHASE)
-        .agg(F.max("worth").alias("worth"), F.bool_or(F.isnull("worth")).alias("is_owned"))
+        .agg(
+            F.max("share").alias("share"),
+            F.sum("votes").alias("votes"),
+            F.bool_or(F.isnull("votes")).alias("is_owned"),
+        )
         .where(~F.col("is_owned"))
     )
-    best = top_k_per_group(unbought, [PERSON], best_first("worth", ["product_id"]), count)
-    return best.select(PERSON, "rank", "product_id")
+    return _best(unbought, PERSON, count).select(PERSON, "rank", "product_id")
+
+
+def _worth() -> Column:
+    return (F.col("votes") + PRIOR_VOTES * F.col("share")) * F.sqrt("share")
+
+
+def _best(offers: DataFrame, key: str, count: int) -> DataFrame:
+    rated = offers.withColumn("worth", _worth())
+    return top_k_per_group(rated, [key], best_first("worth", ["product_id"]), count)
 
 
-def _shelves(purchases: DataFrame) -> DataFrame:
-    """Each product's `position` on its shelves and its `share` of their buyers."""
-    category_shelf = F.concat(F.lit("category "), CATEGORY)
-    shelf = F.explode(F.array_compact(F.array(F.lit("shop"), category_shelf)))
-    products = count_rows(purchases, ["product_id", CATEGORY], "buyers").withColumn("shelf", shelf)
+def _best_sellers(purchases: DataFrame) -> DataFrame:
+    """Each product's `position` by distinct buyers, and its `share` of all purchases."""
+    products = count_rows(purchases, ["product_id"], "buyers")
     amounts = {"products": F.lit(1), "buyers": F.col("buyers")}
-    ranked = running_totals(products, ["shelf"], best_first("buyers", ["product_id"]), amounts)
+    ranked = running_totals(products, [], best_first("buyers", ["product_id"]), amounts)
     return ranked.select(
-        "shelf",
         "product_id",
         F.col("running_products").alias("position"),
         (F.col("buyers") / F.col("total_buyers")).alias("share"),
     )
 
 
-def _places_to_look(shelved: DataFrame, count: int) -> DataFrame:
-    """Positions that include the first `count` unbought ones on each of a person's shelves.
+def _places_to_look(charted: DataFrame, count: int) -> DataFrame:
+    """Positions that include the first `count` best sellers which a person has not bought.
 
     Each of these lies within `count` places after the front or after a product that the person
-    has, and none lies further back than `count` plus the number `owned` on that shelf.
+    has, and none lies further back than `count` plus the number of products they have.
     """
-    interests = count_rows(shelved, [PERSON, "shelf"], "owned")
-    in_the_way = null_safe_join(shelved, interests, [PERSON, "shelf"]).where(
-        F.col("position") < F.col("owned") + count
+    persons = count_rows(charted, [PERSON], "products")
+    in_the_way = null_safe_join(charted, persons, [PERSON]).where(
+        F.col("position") < F.col("products") + count
     )
-    fronts = interests.withColumn("position", F.lit(0))
+    starts = in_the_way.select(PERSON, "position").union(persons.select(PERSON, F.lit(0)))
     following = F.sequence(F.col("position") + 1, F.col("position") + count)
-    starts = fronts.unionByName(in_the_way.select(fronts.columns))
     return starts.withColumn("position", F.explode(following))

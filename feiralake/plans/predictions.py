@@ -4,11 +4,10 @@ from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from feiralake.models import categories, comments, freight, late_delivery
-from feiralake.models.fitting import load_model, save_model
+from feiralake.models.fitting import Model, load_model, save_model
 from feiralake.models.forecast import forecast_demand
 from feiralake.session import materialize
 from feiralake.silver.order_lines import ORDER_LINES
@@ -17,8 +16,8 @@ from feiralake.sources.warehouse import Warehouse
 
 class Recipe(NamedTuple):
     features: Callable[[Warehouse], DataFrame]
-    fit: Callable[[DataFrame], PipelineModel]
-    apply: Callable[[PipelineModel, DataFrame], DataFrame]
+    fit: Callable[[DataFrame], Model]
+    apply: Callable[[Model, DataFrame], DataFrame]
 
 
 MODELS = {

@@ -1,5 +1,6 @@
 """The models on held-out rows. Review comments written here are made up for the tests."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -14,13 +15,14 @@ from feiralake.entities import PRODUCTS, REVIEWS
 from feiralake.models import comments, late_delivery, queries
 from feiralake.models.fitting import load_model, save_model
 from feiralake.models.forecast import forecast_demand
+from feiralake.models.recommendations import PRIOR_VOTES
 from feiralake.models.segments import segment_buyers
 from feiralake.session import map_concurrently
 from feiralake.silver.order_lines import order_lines
 from feiralake.silver.sql import ORDER_FACTS, ORDER_LINES, latest
 from feiralake.sources.snapshot import read_bronze
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-from tests.snapshots import bronze_table, named
+from tests.snapshots import bronze_table, day, named
 
 EARLY = "order_purchase_timestamp < DATE '2024-09-01'"
 REVIEW = "review_id order_id review_score review_comment_message"
@@ -137,39 +139,45 @@ def test_odd_or_missing_values_drop_no_row(spark, request, data):
 
 def purchases(data_dir, condition):
     rows = run_sql(
-        f"""SELECT DISTINCT customer_unique_id, product_id, product_category_name
-        FROM ({ORDER_LINES})
+        f"""SELECT DISTINCT customer_unique_id, product_id FROM ({ORDER_LINES})
         WHERE {condition} AND customer_unique_id IS NOT NULL AND product_id IS NOT NULL""",
         data_dir,
     )
     bought = defaultdict(set)
-    for person, product, _ in rows:
+    for person, product in rows:
         bought[person].add(product)
-    return bought, Counter(row[1] for row in rows), {row[1]: row[2] for row in rows}
+    return bought, Counter(product for _, product in rows)
 
 
-def test_recommendations_equal_scoring_every_product(spark, snapshot):
-    bought, buyers, category = purchases(snapshot, EARLY)
-    shelves = Counter(category[product] for product in buyers.elements())
-    everything, expected = buyers.total(), []
+def test_recommendations_equal_scoring_every_product(spark, snapshot, tmp_path):
+    bought, buyers = purchases(snapshot, EARLY)
+    shares = {product: count / buyers.total() for product, count in buyers.items()}
+
+    def best(products, votes, count):
+        def worth(product):
+            return (votes[product] + PRIOR_VOTES * shares[product]) * math.sqrt(shares[product])
+
+        return sorted(sorted(products), key=worth, reverse=True)[:count]
+
+    cast, expected = defaultdict(Counter), []
+    for owned in bought.values():
+        for product in owned:
+            cast[product].update(set(best(owned, Counter(), 5)) - {product})
+    companions = {
+        product: Counter({other: votes[other] for other in best(votes, votes, 30)})
+        for product, votes in cast.items()
+    }
     for person, owned in bought.items():
-        taste = Counter(category[product] for product in owned if category[product] is not None)
-        worth = {
-            product: max(
-                len(owned) * (count / everything),
-                taste[category[product]] * (count / shelves[category[product]]),
-            )
-            for product, count in buyers.items()
-            if product not in owned
-        }
-        best = sorted(sorted(worth), key=worth.get, reverse=True)[:10]
-        expected += [(person, rank, product) for rank, product in enumerate(best, start=1)]
-    assert_rows(queries.recommend_products(spark, snapshot), expected)
+        offered = best(buyers.keys() - owned, sum(map(companions.get, owned), Counter()), 10)
+        expected += [(person, rank, product) for rank, product in enumerate(offered, start=1)]
+    for table in ("raw_customers", "raw_orders", "raw_orders_items"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{snapshot}/{table}.parquet")
+    assert_rows(queries.recommend_products(spark, str(tmp_path)), expected)
 
 
 def test_recommendations_beat_the_best_sellers(spark, marketplace):
-    bought, buyers, _ = purchases(marketplace, EARLY)
-    later, *_ = purchases(marketplace, f"NOT {EARLY}")
+    bought, buyers = purchases(marketplace, EARLY)
+    later, _ = purchases(marketplace, f"NOT {EARLY}")
     popular = sorted(sorted(buyers), key=buyers.get, reverse=True)
     popular_hits = sum(
         not later[person].isdisjoint([product for product in popular if product not in owned][:10])
@@ -188,6 +196,20 @@ def test_delivery_times_reach_only_the_label(spark, awkward):
     assert_rows(late_delivery.order_features(moved).drop("is_late"), features)
 
 
+def test_a_slow_second_seller_raises_the_risk_of_an_order(spark):
+    def lines(order, delivered, *sellers):
+        return [(order, day(0), day(200), delivered, "SP", "SP", seller) for seller in sellers]
+
+    past = [line for n in range(40) for line in lines(f"late{n}", day(300), "quick", "slow")]
+    past += [line for n in range(40) for line in lines(f"fine{n}", day(5), "quick", "steady")]
+    new = lines("risky", None, "quick", "slow") + lines("safe", None, "quick", "steady")
+    table = spark.createDataFrame(past + new, ["order_id", *late_delivery.INPUTS])
+    orders = late_delivery.order_features(table)
+    scored = late_delivery.score_late_delivery(late_delivery.fit_late_delivery(orders), orders)
+    risks = {row.order_id: row.late_probability for row in scored.collect()}
+    assert risks["risky"] > risks["safe"] + 0.2
+
+
 def test_a_stored_model_scores_again_and_ignores_case(spark, warehouse):
     def commented(*texts):
         rows = [(f"r{number}", "o", score, text) for number, (score, text) in enumerate(texts)]
@@ -216,6 +238,15 @@ def test_forecast_follows_steady_growth_and_ignores_the_future(spark):
     )
 
 
+def test_the_horizon_does_not_change_the_first_week(spark):
+    start = datetime(2024, 9, 2)
+    lines = [("toys", start - timedelta(weeks=week)) for week in (1, 1, 1, 2, 2, 3)]
+    schema = "product_category_name string, order_purchase_timestamp timestamp_ntz"
+    for weeks in (1, 8):
+        forecast = forecast_demand(spark.createDataFrame(lines, schema), start.date(), weeks)
+        assert forecast.orderBy("week_start").first().forecast_units == pytest.approx(4)
+
+
 def test_fewer_kinds_of_buyer_than_segments(spark):
     rows = [(0, 1, -5.0)] * 4 + [(9, 1, 0.0)] * 4
     persons = spark.createDataFrame(rows, "recency_days int, frequency long, monetary double")
@@ -242,6 +273,14 @@ def test_planted_complaint_themes_are_found(spark):
     assert_rows(found, [(theme, 30, sorted(vocabulary)) for theme, vocabulary in themes.items()])
 
 
+def test_rare_recurring_complaints_get_topics_of_their_own(spark):
+    texts = ["atraso"] * 1500 + ["ferrugem"] * 3 + ["mofo"] * 2
+    rows = [(f"r{number}", "o", 1, text) for number, text in enumerate(texts)]
+    reviews = comments.commented_reviews(bronze_table(spark, REVIEWS, named(REVIEW, *rows)))
+    topics = comments.complaint_topics(reviews, topics=3).select("topic_reviews", "topic_terms")
+    assert_rows(topics.distinct(), [(1500, ["atraso"]), (3, ["ferrugem"]), (2, ["mofo"])])
+
+
 @pytest.mark.parametrize("data", ["marketplace", "awkward", "empty"])
 def test_every_complaint_gets_one_topic(spark, request, data):
     data_dir = request.getfixturevalue(data)
