@@ -11,33 +11,16 @@ from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.rows import all_of
 
 
-def change_points(sightings: DataFrame, longest_window: int = 10_000) -> DataFrame:
+def change_points(sightings: DataFrame) -> DataFrame:
     """Keep each key's first sighting and every one whose value differs from the one before.
 
     `sightings` has the non-null columns `key`, `at` and `value`; of several values at one time the
     greatest counts. The result adds `previous_value` and `change_no`, which counts from 1.
 
-    No history is longer than the number of distinct times. Where those are load times and thus
-    few, one window per key will do. Beyond `longest_window` of them, histories are split by day.
+    Sightings are compared within each day, and the days are then stitched together from one summary
+    row of each, so that no task gets the whole history of a key.
     """
     observations = sightings.groupBy("key", "at").agg(F.max("value").alias("value"))
-    (times,) = sightings.agg(F.approx_count_distinct("at")).first()
-    find_changes = _changes_by_key if times <= longest_window else _changes_by_day
-    return find_changes(observations).select("key", "at", "value", "previous_value", "change_no")
-
-
-def _differs() -> Column:
-    return ~F.col("value").eqNullSafe(F.col("previous_value"))
-
-
-def _changes_by_key(observations: DataFrame) -> DataFrame:
-    history = Window.partitionBy("key").orderBy("at")
-    compared = observations.withColumn("previous_value", F.lag("value").over(history))
-    return compared.where(_differs()).withColumn("change_no", F.row_number().over(history))
-
-
-def _changes_by_day(observations: DataFrame) -> DataFrame:
-    """Compare within each day, then stitch the days together from one summary row of each."""
     in_day = Window.partitionBy("key", "day").orderBy("at")
     compared = observations.withColumn("day", day_of("at")).withColumn(
         "previous_value", F.lag("value").over(in_day)
@@ -48,10 +31,14 @@ def _changes_by_day(observations: DataFrame) -> DataFrame:
         .join(_carried_into_days(compared), ["key", "day"])
         .withColumn("previous_value", F.coalesce("previous_value", "carried_value"))
         .where(_differs())
-        .withColumn("change_no", change_no.cast("int"))
+        .select("key", "at", "value", "previous_value", change_no.cast("int").alias("change_no"))
     )
 
 
+def _differs() -> Column:
+    return ~F.col("value").eqNullSafe(F.col("previous_value"))
+
+
 def _carried_into_days(compared: DataFrame) -> DataFrame:
     """Per key and day, the value it began with and the number of changes before it."""
     days = compared.groupBy("key", "day").agg(

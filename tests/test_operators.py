@@ -78,10 +78,9 @@ def histories(spread, chance):
     return spread.createDataFrame(rows, OBSERVATION), expected
 
 
-@pytest.mark.parametrize("longest_window", [10, 100_000])
-def test_change_points_are_the_same_whether_or_not_histories_are_split(histories, longest_window):
+def test_change_points_are_found_within_and_across_days(histories):
     sightings, expected = histories
-    assert_rows(change_points(sightings, longest_window), expected)
+    assert_rows(change_points(sightings), expected)
 
 
 def test_change_points_carry_on_from_the_last_known(spread, histories):
