@@ -19,8 +19,8 @@ DIALECT = {
 _EXPORT_DIALECT = DIALECT | {"header": "true", "lineSep": "\n"}
 
 
-def read_entity_files(spark: SparkSession, entity: Entity, path: str) -> DataFrame:
-    """Read the headered CSV file at `path`, or all those below it, into the entity's types.
+def read_entity_files(spark: SparkSession, entity: Entity, path: str | list[str]) -> DataFrame:
+    """Read the headered CSV files at or below one `path` or several into the entity's types.
 
     Fields fill the columns by position, whatever the header says. Missing and untypable fields
     are null and extra ones are dropped. `source_file` names the file that a row came in.

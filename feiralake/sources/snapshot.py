@@ -17,6 +17,8 @@ from feiralake.session import apply_defaults, scratch_folder
 from feiralake.sources.landing import read_archive
 from feiralake.sources.warehouse import Warehouse
 
+LANDING_ARCHIVE = "landing_records.parquet"
+
 # Defaults that make a run on a snapshot repeatable: the time it stamps on rows, the end of the
 # history that incremental jobs start from, and the moment that parts early deliveries from late.
 LOAD_TIME = datetime(2025, 4, 2, 3, 0)
@@ -36,11 +38,12 @@ def read_bronze(spark: SparkSession, data_dir: str) -> Bronze:
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_defaults(spark)
-    return read_archive(spark, f"{data_dir}/landing_records.parquet")
+    return read_archive(spark, f"{data_dir}/{LANDING_ARCHIVE}")
 
 
 def empty_warehouse(spark: SparkSession, env: str = "prd") -> Warehouse:
     """A scratch warehouse without any table."""
+    apply_defaults(spark)
     return Warehouse(spark, scratch_folder(spark), env)
 
 

@@ -5,10 +5,12 @@ A table takes one writer at a time.
 """
 
 import re
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +24,10 @@ WRITE_MODES = ("append", "overwrite")
 
 _VERSION_NAME = re.compile(r"v\d{8}")
 _LAYOUT_NOTE = "_table.json"
+_OVERWRITE_OPTION = "partitionOverwriteMode"
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+_SPARE = "__spare_"
+_SWAPPING = threading.Lock()
 # What Spark calls the folder of a partition whose value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -63,8 +69,12 @@ class Table(ABC):
         """
 
     @abstractmethod
-    def clear_partition(self, column: str, value: str | None) -> None:
-        """Empty one partition of a table that is partitioned by `column` alone."""
+    def clear_partition(self, column: str, value: str | None, **inner: str) -> None:
+        """Empty one partition. `inner` has the values of any further partition columns."""
+
+    @abstractmethod
+    def superseded(self) -> list[str]:
+        """What earlier content has been left behind, for the storage's retention rules."""
 
     def save(self, rows: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> None:
         """Append or overwrite, as `mode` says."""
@@ -76,7 +86,12 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class CatalogTable(Table):
-    """A managed table. Its writes are as atomic as `table_format` makes them."""
+    """A named table. Appends and overwrites are as atomic as `table_format` makes them.
+
+    A rewrite fills a second table and swaps the two by renaming. That table is external, so its
+    files stay where they are. Whoever next opens the table finishes a swap that was interrupted.
+    The old table stays under a name that `superseded` lists.
+    """
 
     spark: SparkSession
     database: str
@@ -88,14 +103,17 @@ class CatalogTable(Table):
         return f"{self.database}.{self.name}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.full_name)
+        self._finish_swap()
+        return self._is_listed()
 
     def read(self) -> DataFrame:
+        self._finish_swap()
         # A stream writes through a session of its own, which this one's file listing misses.
         self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)
 
     def read_stream(self, schema: StructType) -> DataFrame:
+        self._finish_swap()
         return self.spark.readStream.table(self.full_name).select(schema.names)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -107,33 +125,77 @@ class CatalogTable(Table):
     def rewrite(
         self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None
     ) -> None:
-        # Should a stop catch a plain file format while it is overwritten, the copy is still there.
-        staged = replace(self, name=f"{self.name}_staged_{uuid.uuid4().hex[:8]}")
-        staged.append(rows, partition_by)
+        self._finish_swap()
+        staged = self._spare()
+        staged._save_as_table(rows, "append", partition_by, external=True)
         if check:
             check(staged.read())
-        self.overwrite(staged.read(), partition_by)
-        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": staged.full_name})
+        staged._rename(self._successor)
+        self._finish_swap()
 
     def overwrite_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        if rows.sparkSession.conf.get(OVERWRITE_MODE).lower() != "dynamic":
-            # In static mode the insert below would empty all other partitions.
-            raise RuntimeError(f"catalog tables need {OVERWRITE_MODE}=dynamic")
-        if self.exists():
+        if not self.exists():
+            self.append(rows, partition_by)
+        elif self._inserts_dynamically(rows.sparkSession):
             rows.select(self.read().columns).write.insertInto(self.full_name, overwrite=True)
         else:
-            self.append(rows, partition_by)
+            # An insert would empty all other partitions. This spares them, or is refused.
+            rows.writeTo(self.full_name).overwritePartitions()
 
-    def clear_partition(self, column: str, value: str | None) -> None:
+    def clear_partition(self, column: str, value: str | None, **inner: str) -> None:
+        values = {column: value} | inner
+        partition = ", ".join(f"{name} = :{name}" for name in values)
         self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name} PARTITION ({column} = :value) TABLE {{nothing}}",
-            args={"value": value},
-            nothing=self.spark.createDataFrame([], self.read().drop(column).schema),
+            f"INSERT OVERWRITE {self.full_name} PARTITION ({partition}) TABLE {{nothing}}",
+            args=values,
+            nothing=self.spark.createDataFrame([], self.read().drop(*values).schema),
         )
 
-    def _save_as_table(self, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
+    def superseded(self) -> list[str]:
+        spares = self.spark.catalog.listTables(self.database, f"{self.name}{_SPARE}*")
+        return sorted(f"{self.database}.{table.name}" for table in spares)
+
+    @property
+    def _successor(self) -> "CatalogTable":
+        """Where complete and checked rows wait to take this table's place."""
+        return replace(self, name=f"{self.name}__next")
+
+    def _spare(self) -> "CatalogTable":
+        return replace(self, name=f"{self.name}{_SPARE}{uuid.uuid4().hex[:8]}")
+
+    def _finish_swap(self) -> None:
+        with _SWAPPING:
+            if self._successor._is_listed():
+                if self._is_listed():
+                    self._rename(self._spare())
+                self._successor._rename(self)
+
+    def _is_listed(self) -> bool:
+        return self.spark.catalog.tableExists(self.full_name)
+
+    def _rename(self, target: "CatalogTable") -> None:
+        # The new name must not repeat the catalog.
+        names = {"old": self.full_name, "new": target.full_name.split(".", 1)[1]}
+        self.spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", names)
+
+    def _inserts_dynamically(self, session: SparkSession) -> bool:
+        if session.conf.get(OVERWRITE_MODE).lower() == "dynamic":
+            return True
+        details = session.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.full_name})
+        options = [value for name, value, _ in details.collect() if name == "Storage Properties"]
+        return f"{_OVERWRITE_OPTION}=dynamic" in "".join(options)
+
+    def _save_as_table(
+        self, rows: DataFrame, mode: str, partition_by: Sequence[str], external: bool = False
+    ) -> None:
+        self._finish_swap()
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
         writer = rows.write.format(self.table_format).partitionBy(*partition_by).mode(mode)
+        if self.table_format in _FILE_FORMATS:
+            # Stored with the table, this option holds whatever the session's own setting is.
+            writer.option(_OVERWRITE_OPTION, "dynamic")
+        if external and (location := self.spark.catalog.getDatabase(self.database).locationUri):
+            writer.option("path", f"{location}/{self.name}")
         writer.saveAsTable(self.full_name)
 
 
@@ -182,12 +244,16 @@ class FolderTable(Table):
             raise ValueError("name the partition columns, or overwrite the whole table")
         self._write_into_current(rows, "overwrite", partition_by)
 
-    def clear_partition(self, column: str, value: str | None) -> None:
-        version = self._require_current()
-        name = f"{column}={_NULL_PARTITION if value is None else value}"
-        if name in version.names():
-            nothing = self.read().drop(column).limit(0)
-            self._writer(nothing, ()).mode("overwrite").save((version / name).path)
+    def clear_partition(self, column: str, value: str | None, **inner: str) -> None:
+        folder, values = self._require_current(), {column: value} | inner
+        for key, each in values.items():
+            subfolders = {unquote(name): name for name in folder.names()}
+            name = subfolders.get(f"{key}={_NULL_PARTITION if each is None else each}")
+            if name is None:
+                return
+            folder /= name
+        nothing = self.read().drop(*values).limit(0)
+        self._writer(nothing, ()).mode("overwrite").save(folder.path)
 
     def superseded(self) -> list[str]:
         """The paths of the version folders older than the current one."""
@@ -204,7 +270,7 @@ class FolderTable(Table):
         offered = (_column_types(rows.schema), list(partition_by))
         if offered != stored:
             raise ValueError(f"{self.folder.path} is laid out as {stored}, not as {offered}")
-        writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, partition_by).option(_OVERWRITE_OPTION, "dynamic")
         # Under the default attempt number, this job would commit a killed job's files as its own.
         writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.mode(mode).save(version.path)

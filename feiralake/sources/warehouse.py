@@ -6,7 +6,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from feiralake.entities import LOADED_AT, Bronze, Entity
-from feiralake.session import apply_defaults
 from feiralake.sources.folders import Folder
 from feiralake.sources.ledger import Ledger
 from feiralake.sources.tables import CatalogTable, FolderTable, Table
@@ -19,8 +18,9 @@ LAYERS = ("bronze", "silver", "gold", "quality", "quarantine")
 class Warehouse:
     """Tables addressed by layer and name, within the environment `env`.
 
-    They lie in `<root>/<layer>_<env>/<name>`, or in `<catalog>.<layer>_<env>.<name>` if a catalog
-    is named. `external_bronze` makes jobs read bronze from elsewhere, such as a snapshot.
+    They lie in `<root>/<layer>_<env>/<name>` or, if a catalog is named, in
+    `<catalog>.<database_prefix><layer>_<env>.<name>`. `external_bronze` makes jobs read bronze from
+    elsewhere, such as a snapshot. Any session will do, and its settings are left as they are.
     """
 
     spark: SparkSession
@@ -29,17 +29,17 @@ class Warehouse:
     catalog: str | None = None
     table_format: str = "parquet"
     external_bronze: Bronze | None = None
+    database_prefix: str = ""
 
     def __post_init__(self) -> None:
         if self.env not in ENVIRONMENTS:
             raise ValueError(f"environment must be one of {ENVIRONMENTS}, not {self.env!r}")
-        apply_defaults(self.spark)
 
     def table(self, layer: str, name: str) -> Table:
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
         if self.catalog:
-            database = f"{self.catalog}.{layer}_{self.env}"
+            database = f"{self.catalog}.{self.database_prefix}{layer}_{self.env}"
             return CatalogTable(self.spark, database, name, self.table_format)
         return FolderTable(self._folder(layer, name), self.table_format)
 

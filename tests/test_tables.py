@@ -1,9 +1,11 @@
 """Tables in folders and in the catalog, and the scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feiralake import Warehouse
@@ -14,6 +16,7 @@ from feiralake.session import (
     materialize,
     scratch_folder,
 )
+from feiralake.sources.tables import CatalogTable
 from tests.comparing import assert_rows
 
 
@@ -51,12 +54,43 @@ def test_overwriting_a_partitioned_table_replaces_all_partitions(spark, any_ware
     assert_rows(table.read(), [(2, "b")])
 
 
-def test_catalog_partitions_are_not_replaced_in_static_mode(spark, warehouse):
+def test_a_session_in_static_mode_replaces_only_the_given_partitions(spark, any_warehouse):
     session = spark.newSession()
     session.conf.set(OVERWRITE_MODE, "static")
-    table = Warehouse(session, warehouse.root, catalog="spark_catalog").table("silver", "parts")
-    with pytest.raises(RuntimeError, match="dynamic"):
-        table.overwrite_partitions(parts(session, (1, "a")), ["part"])
+    settings = session.conf.getAll
+    table = replace(any_warehouse, spark=session).table("silver", "parts")
+    table.overwrite_partitions(parts(session, (1, "a"), (2, "b")), ["part"])
+    table.overwrite_partitions(parts(session, (3, "b")), ["part"])
+    table.rewrite(table.read(), ["part"])
+    table.overwrite_partitions(table.read().where("id = 3").withColumn("id", F.lit(4)), ["part"])
+    assert_rows(table.read(), [(1, "a"), (4, "b")])
+    assert session.conf.getAll == settings
+
+
+@pytest.mark.parametrize("any_warehouse", ["spark_catalog"], indirect=True)
+def test_a_foreign_table_keeps_its_partitions_in_static_mode(spark, any_warehouse):
+    session = spark.newSession()
+    session.conf.set(OVERWRITE_MODE, "static")
+    session.sql("CREATE DATABASE silver_prd")
+    parts(session, (1, "a")).write.partitionBy("part").saveAsTable("silver_prd.parts")
+    table = replace(any_warehouse, spark=session).table("silver", "parts")
+    with pytest.raises(AnalysisException):
+        table.overwrite_partitions(parts(session, (2, "b")), ["part"])
+    assert_rows(table.read(), [(1, "a")])
+
+
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+@pytest.mark.parametrize("any_warehouse", ["spark_catalog"], indirect=True)
+def test_a_stopped_swap_leaves_a_whole_table(spark, any_warehouse, monkeypatch, renames_done):
+    table = any_warehouse.table("silver", "parts")
+    table.append(parts(spark, (1, "a"), (2, "b")), ["part"])
+    allowed = iter([CatalogTable._rename] * renames_done)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(CatalogTable, "_rename", lambda *tables: next(allowed)(*tables))
+        table.rewrite(table.read().withColumn("id", -F.col("id")), ["part"])
+    sign = -1 if renames_done else 1
+    assert table.exists() and len(table.superseded()) == 1
+    assert_rows(table.read(), [(sign, "a"), (2 * sign, "b")])
 
 
 def test_a_failed_check_keeps_the_old_rows(spark, any_warehouse):
