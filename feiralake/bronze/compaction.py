@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.bronze.load import LAYOUT, note_rewrite
+from feiralake.bronze.load import LAYOUT, load_ledger, note_rewrite
 from feiralake.entities import Entity
 from feiralake.session import materialize
 from feiralake.sources.warehouse import Warehouse
@@ -25,8 +25,8 @@ def compact(
     The new files replace the old only once they are found to hold the same rows. Returns
     `files_before` and `files_after` for every `load_month`.
     """
-    unfinished = warehouse.ledger(f"bronze_{entity.name}").unfinished()
-    if unfinished:
+    loads = load_ledger(warehouse, entity)
+    if unfinished := loads.unfinished():
         # Once its partition is merged away, redoing such a load would double its rows.
         raise CompactionError(f"finish the loads {unfinished} of {entity.name} first")
     table = warehouse.table("bronze", entity.name)
@@ -37,7 +37,7 @@ def compact(
         # Reading the table afresh also notices a load that came in meanwhile.
         if _checksum(rewritten) != _checksum(table.read()):
             raise CompactionError(f"the rewritten rows of {entity.name} differ from the stored")
-        note_rewrite(warehouse, entity)
+        note_rewrite(warehouse, entity, compacted=loads.finished())
 
     packed = _one_partition_per_file(stored, before, target_bytes)
     table.rewrite(packed.withColumn("load_id", F.lit("compacted")), LAYOUT, approve)
@@ -61,9 +61,9 @@ def _one_partition_per_file(rows: DataFrame, sizes: DataFrame, target_bytes: int
         return rows
     *firsts, total = accumulate(wanted.values(), initial=0)
     month = F.array_position(F.lit(list(wanted)), F.col("load_month")).cast("int")
-    # Dealing by position, not content, spreads out equal rows and gives a retried task the same.
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    file_in_month = F.pmod(position, F.element_at(F.lit(list(wanted.values())), month))
+    # Equal rows of different file blocks are dealt apart, and a retried task deals the same way.
+    draw = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *rows.columns)
+    file_in_month = F.pmod(draw, F.element_at(F.lit(list(wanted.values())), month))
     partition = F.element_at(F.lit(firsts), month) + file_in_month
     numbered = rows.select("*", partition.cast("int").alias("_partition"))
     return numbered.repartitionById(total, "_partition").drop("_partition")

@@ -15,6 +15,7 @@ from feiralake.entities import LOADED_AT, Entity
 from feiralake.functions.times import day_of, month_of, utc_now
 from feiralake.operators.rows import stamp_load_time
 from feiralake.sources.csv_files import SOURCE_FILE, read_entity_files
+from feiralake.sources.ledger import Ledger
 from feiralake.sources.warehouse import Warehouse
 
 LAYOUT = ("load_month", "load_id")
@@ -32,7 +33,7 @@ class Load:
 def load_files(
     warehouse: Warehouse,
     entity: Entity,
-    path: str,
+    path: str | list[str],
     load_time: datetime | None = None,
     load_id: str | None = None,
 ) -> Load:
@@ -55,7 +56,7 @@ def load_rows(
     """
     load_id = load_id or uuid.uuid4().hex
     table = warehouse.table("bronze", entity.name)
-    ledger = warehouse.ledger(f"bronze_{entity.name}")
+    ledger = load_ledger(warehouse, entity)
     first_attempt = ledger.start(
         load_id,
         load_time=(load_time or utc_now()).isoformat(),
@@ -97,18 +98,31 @@ def import_history(
 
 
 def append_history(warehouse: Warehouse, entity: Entity, rows: DataFrame, load_id: str) -> None:
-    """Add rows that were loaded elsewhere to a bronze table, keeping their load times."""
-    history = _history(entity, rows, F.lit(load_id)).hint("rebalance", *LAYOUT)
-    warehouse.table("bronze", entity.name).overwrite_partitions(history, LAYOUT)
+    """Add rows that were loaded elsewhere as one load, once per id, keeping their load times."""
+    ledger = load_ledger(warehouse, entity)
+    if not ledger.is_finished(load_id):
+        ledger.start(load_id)
+        history = _history(entity, rows, F.lit(load_id)).hint("rebalance", *LAYOUT)
+        warehouse.table("bronze", entity.name).overwrite_partitions(history, LAYOUT)
+        ledger.finish(load_id)
+
 
+def load_ledger(warehouse: Warehouse, entity: Entity) -> Ledger:
+    """The loads of a bronze table, by id."""
+    return warehouse.ledger(f"bronze_{entity.name}")
 
-def note_rewrite(warehouse: Warehouse, entity: Entity) -> None:
-    """Let the streams that read a bronze table know that all its files are being replaced."""
-    warehouse.ledger(f"rewrites_{entity.name}").finish(uuid.uuid4().hex)
 
+def rewrite_ledger(warehouse: Warehouse, entity: Entity) -> Ledger:
+    """The times that all files of a bronze table were replaced."""
+    return warehouse.ledger(f"rewrites_{entity.name}")
 
-def rewrite_count(warehouse: Warehouse, entity: Entity) -> int:
-    return len(warehouse.ledger(f"rewrites_{entity.name}").finished())
+
+def note_rewrite(warehouse: Warehouse, entity: Entity, compacted: list[str] | None = None) -> None:
+    """Let the jobs that follow a bronze table know that all its files are being replaced.
+
+    If no row changes, `compacted` names the loads that lose their partitions.
+    """
+    rewrite_ledger(warehouse, entity).finish(uuid.uuid4().hex, compacted=compacted)
 
 
 def _history(entity: Entity, rows: DataFrame, load_id: Column) -> DataFrame:

@@ -21,20 +21,35 @@ _BATCH_MONTH = "_batch_month"
 
 
 def merge_batch(
-    table: Table, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+    start_over: bool = False,
 ) -> None:
     """Merge `batch`, whose rows carry a load time, into `table`, creating it if it is missing.
 
-    `combine` gets the batch stacked on the stored rows of all affected partitions and returns
-    their new content. It tells the two apart by `is_stored` and gives each key `home_of_key`.
+    `combine` gets the batch stacked on the stored rows of its keys and returns their new rows. It
+    tells the two apart by `is_stored` and gives each key `home_of_key`. Other keys of the same
+    partitions are copied. With `start_over`, the batch alone makes up the table.
     """
     rows = batch.withColumns({_BATCH_MONTH: month_of(LOADED_AT), HOME: F.lit(None).cast("string")})
-    if table.exists():
-        rows, stored = materialize(rows), table.read()
-        known = null_safe_join(stored, rows.select(key).distinct(), [key], "left_semi")
-        months = partition_values(known.select(HOME).union(rows.select(_BATCH_MONTH)), HOME)
-        rows = rows.unionByName(stored.where(is_among(HOME, months)), allowMissingColumns=True)
-    table.overwrite_partitions(combine(rows).hint("rebalance", HOME), [HOME])
+    if start_over or not table.exists():
+        table.overwrite(combine(rows).hint("rebalance", HOME), [HOME])
+        return
+    rows, stored = materialize(rows), table.read()
+    keys = rows.select(key).distinct()
+    homes = null_safe_join(stored.select(key, HOME).distinct(), keys, [key], "left_semi")
+    months = partition_values(homes.select(HOME).union(rows.select(_BATCH_MONTH)), HOME)
+    affected = stored.where(is_among(HOME, months))
+    touched, others = (null_safe_join(affected, keys, [key], how) for how in ("semi", "anti"))
+    merged = combine(rows.unionByName(touched, allowMissingColumns=True)).unionByName(others)
+    table.overwrite_partitions(merged.hint("rebalance", HOME), [HOME])
+
+
+def takes_merges(table: Table) -> bool:
+    """Whether the table exists in the layout that `merge_batch` gives it."""
+    return table.exists() and HOME in table.read().columns
 
 
 def is_stored() -> Column:

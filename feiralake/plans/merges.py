@@ -1,24 +1,43 @@
-"""Carrying a single bronze load into the silver table that is kept current from its entity."""
+"""Carrying bronze loads into the silver table that is kept current from their entity."""
 
-from pyspark.sql import functions as F
-
-from feiralake.entities import CUSTOMERS, LOADED_AT, ORDERS, PAYMENTS, Entity
-from feiralake.silver.customers import update_address_history
-from feiralake.silver.orders import upsert_orders
-from feiralake.silver.payments import fold_payments
+from feiralake.bronze.increments import Increment, consume_loads
+from feiralake.bronze.load import load_ledger
+from feiralake.entities import CUSTOMERS, ORDERS, PAYMENTS, Entity
+from feiralake.operators.merge import takes_merges
+from feiralake.silver.customers import ADDRESS_HISTORY, update_address_history
+from feiralake.silver.orders import CURRENT_ORDERS, upsert_orders
+from feiralake.silver.payments import PAYMENTS_SUMMARY, fold_payments
 from feiralake.sources.warehouse import Warehouse
 
-# Only sums need the load's id to be safe from repeats.
+
+def _merge_orders(warehouse: Warehouse, new: Increment) -> None:
+    upsert_orders(warehouse, new.rows.orders, new.is_everything)
+
+
+def _merge_customers(warehouse: Warehouse, new: Increment) -> None:
+    update_address_history(warehouse, new.rows.customers, new.is_everything)
+
+
+def _merge_payments(warehouse: Warehouse, new: Increment) -> None:
+    summary = warehouse.table("silver", PAYMENTS_SUMMARY)
+    fold_payments(summary, new.rows.payments, new.name, new.is_everything)
+
+
 MERGES = {
-    ORDERS: lambda warehouse, rows, load_id: upsert_orders(warehouse, rows),
-    CUSTOMERS: lambda warehouse, rows, load_id: update_address_history(warehouse, rows),
-    PAYMENTS: fold_payments,
+    ORDERS: (CURRENT_ORDERS, _merge_orders),
+    CUSTOMERS: (ADDRESS_HISTORY, _merge_customers),
+    PAYMENTS: (PAYMENTS_SUMMARY, _merge_payments),
 }
 
 
 def merge_load(warehouse: Warehouse, entity: Entity, load_id: str) -> None:
-    """Merge the rows of one load. Doing so again changes nothing."""
-    rows = warehouse.read("bronze", entity.name).where(F.col("load_id") == load_id)
-    if rows.isEmpty():
-        raise LookupError(f"bronze {entity.name} has no rows of the load {load_id!r}")
-    MERGES[entity](warehouse, rows.select(*entity.columns, LOADED_AT), load_id)
+    """Merge a load, along with any others that the table lacks. Doing so again changes nothing.
+
+    The first merge builds the table from all of bronze, partitioned so that later ones can replace
+    parts of it. So does the first merge after a run has rebuilt the payment summary.
+    """
+    if not load_ledger(warehouse, entity).is_finished(load_id):
+        raise LookupError(f"bronze {entity.name} has no finished load {load_id!r}")
+    name, merge = MERGES[entity]
+    start_over = not takes_merges(warehouse.table("silver", name))
+    consume_loads(warehouse, name, [entity], lambda new: merge(warehouse, new), start_over)

@@ -38,17 +38,20 @@ def build_standard_customers(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish("silver", STANDARD_CUSTOMERS, rows)
 
 
-def update_address_history(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+def update_address_history(
+    warehouse: Warehouse, customers: DataFrame, start_over: bool = False
+) -> DataFrame:
     """Merge later customer loads into the dated address history, and return the history.
 
     A changed address closes the person's current version and starts the next. Loads must be
-    merged in time order; merging one again changes nothing.
+    merged in time order; merging one again changes nothing. With `start_over`, what was stored is
+    discarded.
     """
     table = warehouse.table("silver", ADDRESS_HISTORY)
     sightings = require_values(customers, [PERSON]).select(
         PERSON, *ADDRESS, LOADED_AT, F.col(LOADED_AT).alias("valid_from")
     )
-    merge_batch(table, sightings, PERSON, _address_versions)
+    merge_batch(table, sightings, PERSON, _address_versions, start_over)
     return table.read().drop(HOME)
 
 

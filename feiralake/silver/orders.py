@@ -39,11 +39,11 @@ def sold_orders(orders: DataFrame) -> DataFrame:
     return current_orders(orders).where(is_sold()).drop(LOADED_AT)
 
 
-def upsert_orders(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
+def upsert_orders(warehouse: Warehouse, versions: DataFrame, start_over: bool = False) -> DataFrame:
     """Merge a batch of order versions into the table of current orders, and return the table.
 
     A version replaces the stored one only if it is later, so batches may come in any order and
-    any number of times.
+    any number of times. With `start_over`, what was stored is discarded.
     """
 
     def keep_latest(rows: DataFrame) -> DataFrame:
@@ -52,5 +52,5 @@ def upsert_orders(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
         return winners.select("order_id", "latest.*", HOME)
 
     table = warehouse.table("silver", CURRENT_ORDERS)
-    merge_batch(table, identified(versions), "order_id", keep_latest)
+    merge_batch(table, identified(versions), "order_id", keep_latest, start_over)
     return table.read().select(*ORDERS.columns, LOADED_AT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feiralake.entities import LOADED_AT
 from feiralake.operators.merge import home_of_key, is_stored, merge_batch
 from feiralake.operators.rows import stamp_load_time
+from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
 
 PAYMENTS_SUMMARY = "payments_summary"
@@ -38,25 +39,15 @@ def build_payments_summary(
 
 
 def fold_payments(
-    warehouse: Warehouse, payments: DataFrame, batch_id: str, from_stream: bool = False
+    summary: Table, payments: DataFrame, batch_id: str, start_over: bool = False
 ) -> None:
-    """Add a batch of payments to the running summary, once per `batch_id`.
+    """Add a batch of payments to a stored summary, or with `start_over` build it from them.
 
-    The ledger turns away a batch that has finished. An interrupted one must be offered again
-    before any other: the orders it did reach carry its id and are not added to twice. A stream
-    does that by itself, which spares searching the ledger of its many batches.
+    The latest batch may be offered again, as after an interruption: the orders that it did reach
+    carry its id and are not added to twice. Turning away earlier batches is up to the caller.
     """
-    ledger = warehouse.ledger(RUNNING_PAYMENTS_SUMMARY)
-    if ledger.is_finished(batch_id):
-        return
-    interrupted = set() if from_stream else set(ledger.unfinished()) - {batch_id}
-    if interrupted:
-        raise RuntimeError(f"finish the payment batches {interrupted} before {batch_id!r}")
-    ledger.start(batch_id)
-    table = warehouse.table("silver", RUNNING_PAYMENTS_SUMMARY)
     batch = summarize_payments(payments).withColumn("last_batch", F.lit(batch_id))
-    merge_batch(table, batch, "order_id", lambda rows: _add_up(rows, batch_id))
-    ledger.finish(batch_id)
+    merge_batch(summary, batch, "order_id", lambda rows: _add_up(rows, batch_id), start_over)
 
 
 def read_running_summary(warehouse: Warehouse) -> DataFrame:
@@ -75,6 +66,7 @@ def _add_up(summaries: DataFrame, batch_id: str) -> DataFrame:
         total("total_pago").cast("decimal(20,2)").alias("total_pago"),
         total("quantidade_parcelas").alias("quantidade_parcelas"),
         F.sort_array(methods).alias("formas_pagamento_utilizadas"),
+        F.max(LOADED_AT).alias(LOADED_AT),
         F.min_by("last_batch", is_stored()).alias("last_batch"),
         home_of_key(),
     )

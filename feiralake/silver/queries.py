@@ -6,9 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS
+from feiralake.bronze.load import append_history
+from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS, Bronze
 from feiralake.functions.times import wall_clock
-from feiralake.silver.consolidated import CONSOLIDATED_COLUMNS, build_consolidated
+from feiralake.plans.merges import merge_load
+from feiralake.session import map_concurrently
+from feiralake.silver.consolidated import CONSOLIDATED_COLUMNS, JOIN_KEYS, build_consolidated
 from feiralake.silver.customers import (
     addresses_at_purchase,
     build_standard_customers,
@@ -17,7 +20,7 @@ from feiralake.silver.customers import (
 )
 from feiralake.silver.order_lines import build_order_facts, build_order_lines
 from feiralake.silver.orders import upsert_orders
-from feiralake.silver.payments import build_payments_summary, fold_payments, read_running_summary
+from feiralake.silver.payments import PAYMENTS_SUMMARY, SUMMARY_COLUMNS, build_payments_summary
 from feiralake.silver.refresh import backfill_months, monthly_totals, refresh_consolidated
 from feiralake.sources.landing import read_deliveries
 from feiralake.sources.snapshot import (
@@ -25,6 +28,7 @@ from feiralake.sources.snapshot import (
     HISTORY_END,
     LOAD_TIME,
     as_of,
+    empty_warehouse,
     loaded_before,
     read_bronze,
     read_landing,
@@ -66,8 +70,18 @@ def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END
 ) -> DataFrame:
     """Build the wide table from the history, refresh it with later loads, and flag the new rows."""
-    warehouse = snapshot_warehouse(spark, data_dir)
-    refresh_consolidated(as_of(warehouse, history_end), history_end)
+    warehouse, bronze = empty_warehouse(spark), read_bronze(spark, data_dir)
+
+    def load(rows: Bronze, load_id: str) -> None:
+        map_concurrently(
+            spark,
+            lambda entity: append_history(warehouse, entity, rows.read(entity), load_id),
+            [ORDERS, *JOIN_KEYS],
+        )
+
+    load(bronze.where(loaded_before(history_end)), "history")
+    refresh_consolidated(warehouse, history_end)
+    load(bronze.where(~loaded_before(history_end)), "later")
     refreshed = (F.col(LOADED_AT) != wall_clock(history_end)).alias("refreshed")
     return refresh_consolidated(warehouse).select(*CONSOLIDATED_COLUMNS, refreshed)
 
@@ -97,15 +111,15 @@ def orders_upsert(spark: SparkSession, data_dir: str, cut: datetime = DELIVERY_C
 def payments_summary_merge(
     spark: SparkSession, data_dir: str, cut: datetime = DELIVERY_CUT
 ) -> DataFrame:
-    """The payment summary after folding in bronze, both deliveries, and the late one once more."""
-    warehouse = snapshot_warehouse(spark, data_dir)
+    """The payment summary of bronze after merging both deliveries, and the late one once more."""
+    warehouse, history = empty_warehouse(spark), read_bronze(spark, data_dir).payments
     deliveries = split_deliveries(read_landing(spark, data_dir), cut)
     early, late = (read_deliveries(records, PAYMENTS) for records in deliveries)
-    fold_payments(warehouse, warehouse.bronze.payments, "history")
-    fold_payments(warehouse, early, "early")
-    fold_payments(warehouse, late, "late")
-    fold_payments(warehouse, late, "late")
-    return read_running_summary(warehouse)
+    for load_id, payments in {"history": history, "early": early, "late": late}.items():
+        append_history(warehouse, PAYMENTS, payments, load_id)
+        merge_load(warehouse, PAYMENTS, load_id)
+    merge_load(warehouse, PAYMENTS, "late")
+    return warehouse.read("silver", PAYMENTS_SUMMARY).select(SUMMARY_COLUMNS)
 
 
 def customer_address_history(

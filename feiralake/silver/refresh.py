@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import ITEMS, LOADED_AT, ORDERS, REVIEWS, Bronze, Entity
+from feiralake.bronze.increments import Increment, consume_loads
+from feiralake.entities import ITEMS, LOADED_AT, ORDERS, REVIEWS, Bronze
 from feiralake.functions.measures import line_revenue
 from feiralake.operators.joins import having_key_in, lookup
 from feiralake.operators.merge import is_among, partition_values, replace_partitions
@@ -25,28 +26,27 @@ from feiralake.silver.orders import current_orders
 from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
 
-# Per bronze table, the latest load time that has been read, in ISO format.
-Progress = dict[str, str]
-
 
 def refresh_consolidated(warehouse: Warehouse, load_time: datetime | None = None) -> DataFrame:
     """Replace the orders that were touched by loads since the last refresh; return the table.
 
     The first refresh builds the whole table, partitioned by purchase month. Later ones rewrite
     only months that hold a touched order, and only those orders get the new `load_time`. Progress
-    is noted last, so an interrupted refresh is simply done again.
+    is noted last, so an interrupted refresh is simply done again. Refresh before compacting: a
+    load that is compacted unseen makes the next refresh a whole build.
     """
     table = warehouse.table("silver", ORDERS_CONSOLIDATED)
-    ledger = warehouse.ledger(ORDERS_CONSOLIDATED)
-    refreshes = ledger.finished()
-    progress = _latest_loads(warehouse.bronze)
-    if not refreshes or not is_stored_by_month(table):
-        build_consolidated(warehouse, load_time, "overwrite", by_month=True)
-    elif progress != (earlier := ledger.outcome(refreshes[-1])):
-        bronze = warehouse.bronze
-        touched = materialize(touched_orders(bronze, _loaded_after(bronze, earlier)))
-        _replace_orders(table, touched, _consolidate_orders(bronze, touched, load_time))
-    ledger.finish(f"{len(refreshes) + 1:08d}", **progress)
+
+    def apply(new: Increment) -> None:
+        if new.is_everything:
+            build_consolidated(warehouse, load_time, "overwrite", by_month=True)
+        else:
+            bronze = warehouse.bronze
+            touched = materialize(touched_orders(bronze, new.rows))
+            _replace_orders(table, touched, _consolidate_orders(bronze, touched, load_time))
+
+    start_over = not is_stored_by_month(table)
+    consume_loads(warehouse, ORDERS_CONSOLIDATED, [ORDERS, *JOIN_KEYS], apply, start_over)
     return table.read()
 
 
@@ -113,22 +113,3 @@ def _consolidate_orders(bronze: Bronze, orders: DataFrame, load_time: datetime |
     for entity in (ORDERS, ITEMS, REVIEWS):
         bronze = bronze.replacing(entity, having_key_in(bronze.read(entity), orders, "order_id"))
     return with_purchase_month(stamp_load_time(consolidate(bronze), load_time))
-
-
-def _latest_loads(bronze: Bronze) -> Progress:
-    loads = union_all(
-        bronze.read(entity).select(F.lit(entity.name).alias("entity"), LOADED_AT)
-        for entity in (ORDERS, *JOIN_KEYS)
-    )
-    latest = loads.groupBy("entity").agg(F.max(LOADED_AT)).collect()
-    return {entity: loaded_at.isoformat() for entity, loaded_at in latest}
-
-
-def _loaded_after(bronze: Bronze, progress: Progress) -> Bronze:
-    def read(entity: Entity) -> DataFrame:
-        rows = bronze.read(entity)
-        if entity.name not in progress:
-            return rows
-        return rows.where(F.col(LOADED_AT) > F.lit(progress[entity.name]).cast("timestamp_ntz"))
-
-    return Bronze(read)

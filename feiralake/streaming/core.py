@@ -1,17 +1,23 @@
 """Reading bronze tables as streams, and starting the queries that consume them."""
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.bronze.load import rewrite_count
-from feiralake.entities import Entity
+from feiralake.bronze.load import rewrite_ledger
+from feiralake.entities import LOADED_AT, Entity
+from feiralake.functions.times import day_of
+from feiralake.operators.merge import partition_values
+from feiralake.sources.ledger import Ledger
 from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
 
 BATCH_NO = "batch_no"
 
+StoreBatch = Callable[[DataFrame, int], None]
+
 
 def stream_bronze(warehouse: Warehouse, job: str, entity: Entity) -> DataFrame:
     """The entity's bronze table as a stream of its loads.
@@ -19,7 +25,7 @@ def stream_bronze(warehouse: Warehouse, job: str, entity: Entity) -> DataFrame:
     Compacting or re-importing a table makes all its rows look new, so a job that has read it
     before refuses to go on rather than count them twice.
     """
-    rewrites = rewrite_count(warehouse, entity)
+    rewrites = len(rewrite_ledger(warehouse, entity).finished())
     first_start = warehouse.ledger(f"stream_{job}").start(entity.name, rewrites=rewrites)
     if first_start["rewrites"] != rewrites:
         raise RuntimeError(f"bronze {entity.name} was rewritten after the stream {job} began")
@@ -30,24 +36,52 @@ def run_job(
     warehouse: Warehouse,
     job: str,
     rows: DataFrame,
-    store_batch: Callable[[DataFrame, int], None],
+    store_batch: StoreBatch,
     interval: str | None,
-    output_mode: str = "append",
+    days_per_batch: int | None = None,
 ) -> None:
     """Feed `rows` to `store_batch` until they are used up, or every `interval` until stopped.
 
     After a failure Spark offers the same batch under the same number again, so `store_batch` must
-    leave the same result when it is repeated.
+    leave the same result when it is repeated. With `days_per_batch`, a backlog is stored so many
+    days of loads at a time, oldest first; rows of one load time always stay together.
     """
     checkpoint = warehouse.stream_checkpoint(job)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
-    writer.foreachBatch(store_batch).trigger(**trigger).start().awaitTermination()
+    writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
+    in_parts = _in_parts(warehouse.ledger(f"batches_{job}"), store_batch, days_per_batch)
+    writer.foreachBatch(in_parts).trigger(**trigger).start().awaitTermination()
     if not (checkpoint / "commits").names():
         # Nothing has ever arrived. An empty batch gives readers empty tables, not missing ones.
         store_batch(warehouse.spark.createDataFrame([], rows.schema), -1)
 
 
+def _in_parts(ledger: Ledger, store_batch: StoreBatch, days_per_part: int | None) -> StoreBatch:
+    """Store each of Spark's batches as one or more, numbered without gaps and each only once.
+
+    Spark's own limits on a batch go by files, and would cut through a load. The first attempt at a
+    batch fixes its parts, so the size may change between restarts.
+    """
+    day = day_of(LOADED_AT).cast("string").alias("day")
+
+    def store(rows: DataFrame, spark_batch_no: int) -> None:
+        previous = str(spark_batch_no - 1)
+        first = ledger.outcome(previous)["next"] if ledger.is_finished(previous) else spark_batch_no
+        days = sorted(partition_values(rows.select(day), "day")) if days_per_part else []
+        planned = list(batched(days, days_per_part)) if days else [None]
+        parts = ledger.start(str(spark_batch_no), parts=planned)["parts"]
+        for batch_no, part in enumerate(parts, start=first):
+            step = f"{spark_batch_no}-{batch_no}"
+            if not ledger.is_finished(step):
+                store_batch(rows.where(day.isin(*part)) if part else rows, batch_no)
+            # Jobs can take their latest batch again, but not one before it.
+            if part is not parts[-1]:
+                ledger.finish(step)
+        ledger.finish(str(spark_batch_no), next=first + len(parts))
+
+    return store
+
+
 def batch_id(warehouse: Warehouse, job: str, batch_no: int) -> str:
     """A name for a batch that survives restarts and that no other stream shares."""
     stream_id = warehouse.stream_checkpoint(job).read_note("metadata")["id"]

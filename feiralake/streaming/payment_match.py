@@ -8,15 +8,17 @@ Here both streams are buffered in a table, and a notice is settled by an ordinar
 split a hot order, as soon as both streams have moved past its window.
 """
 
+from bisect import bisect_left
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.entities import LOADED_AT, ORDERS, PAYMENTS
-from feiralake.functions.times import wall_clock
+from feiralake.functions.times import microseconds_of, wall_clock
 from feiralake.operators.joins import null_safe_join
 from feiralake.operators.rows import require_values
+from feiralake.session import materialize
 from feiralake.silver.orders import is_sold
 from feiralake.sources.ledger import Ledger
 from feiralake.sources.warehouse import Warehouse
@@ -29,10 +31,13 @@ EARLIEST = timedelta(days=30)
 LATEST = timedelta(days=3)
 
 _NOTICE = ["order_id", "order_loaded_at"]
+_ORDER_PERIOD = ["order_id", "period"]
 _PAYMENT = ["payment_sequential", "payment_type", "payment_value"]
 
 
-def match_payments(warehouse: Warehouse, interval: str | None = None) -> None:
+def match_payments(
+    warehouse: Warehouse, interval: str | None = None, days_per_batch: int | None = None
+) -> None:
     """Append every notice with its payments, or with nulls, once its window has closed.
 
     One table may lag behind the other. A payment that comes out of time order misses the notices
@@ -52,7 +57,7 @@ def match_payments(warehouse: Warehouse, interval: str | None = None) -> None:
         oldest = min([_horizon(before), *map(datetime.fromisoformat, first_loads.values())])
         if matches.exists():
             matches.clear_partition(BATCH_NO, str(batch_no))
-        append_batch(matches, _match(buffered, is_due, oldest), batch_no)
+        append_batch(matches, _match(_recent(buffered, ledger, batch_no, oldest), is_due), batch_no)
         ledger.finish(str(batch_no), **after)
 
     orders = stream_bronze(warehouse, PAYMENT_MATCHES, ORDERS).select(
@@ -62,7 +67,7 @@ def match_payments(warehouse: Warehouse, interval: str | None = None) -> None:
         F.lit(PAYMENTS.name).alias("entity"), "order_id", LOADED_AT, *_PAYMENT
     )
     both = orders.unionByName(payments, allowMissingColumns=True)
-    run_job(warehouse, PAYMENT_MATCHES, both, settle, interval)
+    run_job(warehouse, PAYMENT_MATCHES, both, settle, interval, days_per_batch)
 
 
 def settle_open_notices(warehouse: Warehouse) -> DataFrame:
@@ -74,24 +79,55 @@ def settle_open_notices(warehouse: Warehouse) -> DataFrame:
     matches, ledger = warehouse.table("silver", PAYMENT_MATCHES), warehouse.ledger(PAYMENT_MATCHES)
     next_batch = max(map(int, ledger.finished())) + 1
     start = _horizon(_progress(ledger, next_batch))
-    rows = _match(warehouse.read("silver", ARRIVALS), _loaded_from(start), start)
-    append_batch(matches, rows, next_batch)
+    recent = _recent(warehouse.read("silver", ARRIVALS), ledger, next_batch, start)
+    append_batch(matches, _match(recent, _loaded_from(start)), next_batch)
     return matches.read().drop(BATCH_NO)
 
 
-def _match(arrivals: DataFrame, is_due: Column, oldest: datetime) -> DataFrame:
-    """The result rows of the notices that are due, of which none was loaded before `oldest`."""
+def _match(recent: DataFrame, is_due: Column) -> DataFrame:
+    """The result rows of the notices that are due.
+
+    Time is cut into periods as long as a window, so a window covers the end of one period and the
+    start of the next. The first and last payment of each period then tell whether a notice has a
+    match there, and only notices that do are joined with the period's payments.
+    """
     loaded, noticed, paid = map(F.col, (LOADED_AT, "order_loaded_at", "payment_loaded_at"))
-    recent = require_values(arrivals, ["order_id"]).where(loaded >= wall_clock(oldest) - EARLIEST)
+    opens, closes = noticed - EARLIEST, noticed + LATEST
+    recent = require_values(recent, ["order_id"])
     notices = recent.where(is_sold() & is_due).select("order_id", loaded).toDF(*_NOTICE).distinct()
+    first_period = _period("order_loaded_at", -EARLIEST)
+    windows = notices.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
     payments = recent.where(F.col("entity") == PAYMENTS.name).select(
-        "order_id", loaded.alias("payment_loaded_at"), *_PAYMENT
+        "order_id", _period(LOADED_AT).alias("period"), loaded.alias("payment_loaded_at"), *_PAYMENT
     )
+    spans = payments.groupBy(_ORDER_PERIOD).agg(F.min(paid).alias("from"), F.max(paid).alias("to"))
+    is_paid = F.coalesce((F.col("to") >= opens) & (F.col("from") <= closes), F.lit(False))
+    windows = null_safe_join(windows, spans, _ORDER_PERIOD, "left")
+    windows = materialize(windows.select(*_NOTICE, "period", is_paid.alias("is_paid")))
+
     # An outer join could not split the payments of a hot order, so the unmatched are added after.
-    pairs = null_safe_join(notices, payments, ["order_id"])
-    matched = pairs.where(paid.between(noticed - EARLIEST, noticed + LATEST))
-    unmatched = notices.join(matched.select(_NOTICE).distinct(), _NOTICE, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    pairs = null_safe_join(windows.where("is_paid"), payments, _ORDER_PERIOD)
+    matched = pairs.where(paid.between(opens, closes)).select(*_NOTICE, paid, *_PAYMENT)
+    unmatched = windows.groupBy(_NOTICE).agg(F.bool_or("is_paid").alias("any")).where(~F.col("any"))
+    return matched.unionByName(unmatched.select(_NOTICE), allowMissingColumns=True)
+
+
+def _period(column: str, shift: timedelta = timedelta()) -> Column:
+    tick = timedelta(microseconds=1)
+    moment, length = microseconds_of(column) + shift // tick, (EARLIEST + LATEST) // tick
+    return F.call_function("div", moment - F.pmod(moment, F.lit(length)), F.lit(length))
+
+
+def _recent(arrivals: DataFrame, ledger: Ledger, batch_no: int, oldest: datetime) -> DataFrame:
+    """The arrivals that can concern notices from `oldest` on. Earlier batches are not opened."""
+
+    def reaches_window(number: int) -> bool:
+        last_loads = map(datetime.fromisoformat, ledger.outcome(str(number)).values())
+        return any(oldest - moment <= EARLIEST for moment in last_loads)
+
+    first_batch = bisect_left(range(batch_no), True, key=reaches_window)
+    in_reach = F.col(LOADED_AT) >= wall_clock(oldest) - EARLIEST
+    return arrivals.where((F.col(BATCH_NO) >= first_batch) & in_reach)
 
 
 def _loaded_from(moment: datetime) -> Column:

@@ -13,6 +13,7 @@ from feiralake.streaming.core import append_batch, run_job, stream_bronze
 DAILY_REVIEW_SCORES = "daily_review_scores"
 
 _DAY = "review_creation_date"
+_SALTS = 64
 
 
 def track_review_scores(
@@ -20,8 +21,8 @@ def track_review_scores(
 ) -> None:
     """Keep the daily figures in a gold table, each review once and late ones counted apart.
 
-    A copy may come any time after its review, so the stream's state has no watermark and holds
-    one entry per review. Each batch stores what it adds to the days, and the table is their sum.
+    A copy may come any time after its review, so the stream's state has no watermark and
+    remembers every review. Each batch stores what it adds to the days, and the table is their sum.
     """
     batch_totals = warehouse.table("silver", "review_batch_totals")
 
@@ -29,37 +30,34 @@ def track_review_scores(
         append_batch(batch_totals, _added_by_batch(reviews), batch_no)
         warehouse.table("gold", DAILY_REVIEW_SCORES).overwrite(_daily_figures(batch_totals.read()))
 
-    reviews = _sightings(stream_bronze(warehouse, DAILY_REVIEW_SCORES, REVIEWS), late_after_days)
-    run_job(warehouse, DAILY_REVIEW_SCORES, reviews, update, interval, output_mode="update")
+    reviews = stream_bronze(warehouse, DAILY_REVIEW_SCORES, REVIEWS)
+    sightings = _first_sightings(reviews, late_after_days)
+    run_job(warehouse, DAILY_REVIEW_SCORES, sightings, update, interval)
 
 
-def _sightings(reviews: DataFrame, late_after_days: int) -> DataFrame:
-    """Per review, the batches that saw it first, first on time, and last.
+def _first_sightings(reviews: DataFrame, late_after_days: int) -> DataFrame:
+    """A row when a review is first seen, and one with `on_time` when it is first seen on time.
 
-    In a stream the current time is that of the batch, and stays the same when a batch is repeated.
-    Unlike dropping duplicates, an aggregate reduces a flood of copies before the shuffle.
+    Copies are dropped in several groups first, so that a flood of them reaches no single task.
     """
-    batch, on_time = F.col("batch_time"), days_between(_DAY, LOADED_AT) <= late_after_days
+    is_on_time = days_between(_DAY, LOADED_AT) <= late_after_days
+    sighting = [*REVIEWS.key, _DAY, "review_score", "on_time"]
     return (
         require_values(reviews.where(has_valid_score()), [_DAY])
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REVIEWS.key, _DAY, "review_score")
-        .agg(
-            F.min(batch).alias("first_seen"),
-            F.min(F.when(on_time, batch)).alias("first_on_time"),
-            F.max(batch).alias("last_seen"),
-        )
+        .withColumn("on_time", F.explode(F.array_distinct(F.array(F.lit(False), is_on_time))))
+        .select(*sighting, (F.spark_partition_id() % _SALTS).alias("salt"))
+        .dropDuplicates([*sighting, "salt"])
+        .dropDuplicates(sighting)
     )
 
 
 def _added_by_batch(sightings: DataFrame) -> DataFrame:
-    is_new = F.col("first_seen") == F.col("last_seen")
-    is_newly_on_time = F.col("first_on_time") == F.col("last_seen")
+    on_time = F.col("on_time")
     return sightings.groupBy(_DAY).agg(
-        F.count_if(is_new).alias("reviews"),
-        F.count_if(is_newly_on_time).alias("on_time"),
-        F.count_if(is_newly_on_time & has_low_score()).alias("low"),
-        F.sum(F.when(is_newly_on_time, F.col("review_score"))).alias("points"),
+        F.count_if(~on_time).alias("reviews"),
+        F.count_if(on_time).alias("on_time"),
+        F.count_if(on_time & has_low_score()).alias("low"),
+        F.sum(F.when(on_time, F.col("review_score"))).alias("points"),
     )
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from feiralake.entities import LOADED_AT, ORDERS
 from feiralake.operators.changes import change_points, further_change_points
 from feiralake.operators.joins import having_key_in
+from feiralake.operators.merge import HOME, home_of_key, merge_batch
 from feiralake.operators.rows import require_values
 from feiralake.session import materialize
 from feiralake.silver.orders import identified
 from feiralake.sources.warehouse import Warehouse
-from feiralake.streaming.core import append_batch, earlier_batches, run_job, stream_bronze
+from feiralake.streaming.core import BATCH_NO, append_batch, run_job, stream_bronze
 
 STATUS_CHANGES = "order_status_changes"
+LAST_CHANGES = "order_last_status"
 
 # The columns of the feed, under the names that `change_points` gives them.
 _FEED_COLUMNS = {
@@ -24,29 +26,39 @@ _FEED_COLUMNS = {
 }
 
 
-def track_status_changes(warehouse: Warehouse, interval: str | None = None) -> None:
+def track_status_changes(
+    warehouse: Warehouse, interval: str | None = None, days_per_batch: int | None = None
+) -> None:
     """Append a row for each order's first load and for every load that changes its status.
 
-    An order may change after any length of time, so its last status is not held as stream state
-    but read from the feed itself. Loads must arrive in time order.
+    An order may change after any length of time, so its last change is kept in a table of one row
+    per order. Loads must arrive in time order.
     """
     feed = warehouse.table("silver", STATUS_CHANGES)
+    last_changes = warehouse.table("silver", LAST_CHANGES)
+    appended = warehouse.ledger(STATUS_CHANGES)
+
+    def find_changes(statuses: DataFrame) -> DataFrame:
+        if not last_changes.exists():
+            return change_points(statuses)
+        known = having_key_in(last_changes.read().drop(HOME), statuses, "key")
+        return further_change_points(statuses, materialize(known))
 
     def append_changes(versions: DataFrame, batch_no: int) -> None:
-        statuses = versions.toDF("key", "at", "value")
-        if feed.exists():
-            earlier = having_key_in(earlier_batches(feed, batch_no), versions, "order_id")
-            changes = further_change_points(statuses, _last_changes(earlier))
-        else:
-            changes = change_points(statuses)
-        append_batch(feed, changes.select(*_FEED_COLUMNS).toDF(*_FEED_COLUMNS.values()), batch_no)
+        # Once the last changes have moved on, the batch's own can no longer be worked out.
+        if not appended.is_finished(str(batch_no)):
+            changes = find_changes(versions.toDF("key", "at", "value")).select(*_FEED_COLUMNS)
+            append_batch(feed, changes.toDF(*_FEED_COLUMNS.values()), batch_no)
+            appended.finish(str(batch_no))
+        added = feed.read().where(F.col(BATCH_NO) == batch_no).drop(BATCH_NO).toDF(*_FEED_COLUMNS)
+        merge_batch(last_changes, added.withColumn(LOADED_AT, F.col("at")), "key", _keep_last)
 
     orders = identified(stream_bronze(warehouse, STATUS_CHANGES, ORDERS))
     versions = require_values(orders, ["order_status"])
     versions = versions.select("order_id", LOADED_AT, "order_status")
-    run_job(warehouse, STATUS_CHANGES, versions, append_changes, interval)
+    run_job(warehouse, STATUS_CHANGES, versions, append_changes, interval, days_per_batch)
 
 
-def _last_changes(feed: DataFrame) -> DataFrame:
+def _keep_last(changes: DataFrame) -> DataFrame:
     last = F.max(F.struct("change_no", "at", "value")).alias("last")
-    return materialize(feed.toDF(*_FEED_COLUMNS).groupBy("key").agg(last).select("key", "last.*"))
+    return changes.groupBy("key").agg(last, home_of_key()).select("key", "last.*", HOME)

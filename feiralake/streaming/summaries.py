@@ -1,15 +1,22 @@
 """Summaries that are kept current as payments and items stream in."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import ITEMS, ORDERS, PAYMENTS, REVIEWS, Bronze
+from feiralake.entities import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+    Bronze,
+)
 from feiralake.gold.sales import CATEGORY_GROUP, sales_from_bronze
 from feiralake.gold.summaries import CATEGORY_SUMS, PRODUCT_SUMMARY, finish_product_summary
-from feiralake.operators.joins import null_safe_join
-from feiralake.session import materialize
+from feiralake.operators.joins import having_key_in, null_safe_join
+from feiralake.session import materialize, scratch_table
 from feiralake.silver.payments import RUNNING_PAYMENTS_SUMMARY, fold_payments
 from feiralake.sources.warehouse import Warehouse
 from feiralake.streaming.core import append_batch, batch_id, earlier_batches, run_job, stream_bronze
@@ -17,18 +24,21 @@ from feiralake.streaming.core import append_batch, batch_id, earlier_batches, ru
 _CATEGORY_ORDER = [*CATEGORY_GROUP, "order_id"]
 
 
-def track_payments(warehouse: Warehouse, interval: str | None = None) -> None:
-    """Fold each batch of bronze payments into the running summary per order."""
+def track_payments(
+    warehouse: Warehouse, interval: str | None = None, days_per_batch: int | None = None
+) -> None:
+    """Fold each batch of bronze payments into the running summary, which only this job writes."""
     job = RUNNING_PAYMENTS_SUMMARY
+    summary = warehouse.table("silver", RUNNING_PAYMENTS_SUMMARY)
 
     def fold(payments: DataFrame, batch_no: int) -> None:
-        fold_payments(warehouse, payments, batch_id(warehouse, job, batch_no), from_stream=True)
+        fold_payments(summary, payments, batch_id(warehouse, job, batch_no), batch_no <= 0)
 
-    run_job(warehouse, job, stream_bronze(warehouse, job, PAYMENTS), fold, interval)
+    run_job(warehouse, job, stream_bronze(warehouse, job, PAYMENTS), fold, interval, days_per_batch)
 
 
 def track_product_summary(
-    warehouse: Warehouse, interval: str | None = None, broadcast_limit: int = 500_000
+    warehouse: Warehouse, interval: str | None = None, days_per_batch: int | None = None
 ) -> None:
     """Update the gold product summary from each batch of bronze items.
 
@@ -41,14 +51,11 @@ def track_product_summary(
     sums = [F.sum(name).alias(name) for name in (*CATEGORY_SUMS, "orders")]
 
     def update(items: DataFrame, batch_no: int) -> None:
-        of_batch = _order_filter(items, broadcast_limit)
-        bronze = warehouse.bronze.replacing(ITEMS, items)
-        for entity in (ORDERS, PAYMENTS, REVIEWS):
-            bronze = bronze.replacing(entity, of_batch(bronze.read(entity)))
-        sales = _sales_per_category_and_order(bronze)
+        items = scratch_table(items)
+        sales = _sales_per_category_and_order(_concerning(warehouse.bronze, items))
         counted = sales.select(_CATEGORY_ORDER).limit(0)
         if counted_orders.exists():
-            counted = of_batch(earlier_batches(counted_orders, batch_no))
+            counted = having_key_in(earlier_batches(counted_orders, batch_no), items, "order_id")
         sales = null_safe_join(sales, counted.withColumn("seen", F.lit(1)), _CATEGORY_ORDER, "left")
         sales = materialize(sales.withColumn("orders", F.isnull("seen").cast("int")))
         first_seen = sales.where(F.isnull("seen")).select(_CATEGORY_ORDER)
@@ -58,19 +65,16 @@ def track_product_summary(
         warehouse.table("gold", PRODUCT_SUMMARY).overwrite(finish_product_summary(totals))
 
     items = stream_bronze(warehouse, PRODUCT_SUMMARY, ITEMS)
-    run_job(warehouse, PRODUCT_SUMMARY, items, update, interval)
+    run_job(warehouse, PRODUCT_SUMMARY, items, update, interval, days_per_batch)
 
 
-def _order_filter(items: DataFrame, broadcast_limit: int) -> Callable[[DataFrame], DataFrame]:
-    """A cheap way to drop rows of orders that have none of `items`, if there is one.
-
-    A small batch's orders are broadcast, so the history is scanned but not shuffled. For a large
-    batch nothing is dropped, since aggregating all rows costs less than joining them first.
-    """
-    if items.count() > broadcast_limit:
-        return lambda rows: rows
-    orders = F.broadcast(items.select("order_id").distinct())
-    return lambda rows: rows.join(orders, "order_id", "left_semi").select(rows.columns)
+def _concerning(bronze: Bronze, items: DataFrame) -> Bronze:
+    """`items`, and of the other six tables only the rows that they refer to."""
+    keys = dict.fromkeys((ORDERS, PAYMENTS, REVIEWS), "order_id")
+    keys |= {PRODUCTS: "product_id", SELLERS: "seller_id"}
+    tables = {each: having_key_in(bronze.read(each), items, key) for each, key in keys.items()}
+    customers = having_key_in(bronze.customers, tables[ORDERS], "customer_id")
+    return Bronze((tables | {ITEMS: items, CUSTOMERS: customers}).get)
 
 
 def _sales_per_category_and_order(bronze: Bronze) -> DataFrame:

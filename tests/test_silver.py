@@ -1,20 +1,33 @@
 """Keeping silver tables current: refreshes, backfills and merges."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal as D
 
 import pytest
 
+from feiralake import Warehouse
+from feiralake.bronze.compaction import compact
+from feiralake.bronze.increments import consume_loads
+from feiralake.bronze.load import append_history
 from feiralake.entities import CUSTOMERS, LOADED_AT, ORDERS, PAYMENTS, REVIEWS
 from feiralake.operators.rows import stamp_load_time
-from feiralake.silver.consolidated import build_consolidated
+from feiralake.plans.merges import MERGES, merge_load
+from feiralake.session import map_concurrently
+from feiralake.silver.consolidated import CONSOLIDATED_COLUMNS, build_consolidated, consolidate
 from feiralake.silver.customers import standardize_customers, update_address_history
 from feiralake.silver.orders import CURRENT_ORDERS, upsert_orders
-from feiralake.silver.payments import fold_payments, read_running_summary
+from feiralake.silver.payments import (
+    PAYMENTS_SUMMARY,
+    RUNNING_PAYMENTS_SUMMARY,
+    SUMMARY_COLUMNS,
+    build_payments_summary,
+)
 from feiralake.silver.refresh import backfill_months, refresh_consolidated
 from feiralake.sources.snapshot import read_bronze
-from tests.comparing import assert_rows
+from feiralake.streaming.summaries import track_payments
+from tests.comparing import assert_rows, executed_plan
 from tests.snapshots import SMALL_SHOP, bronze_table, bronze_tables, day, named
 
 ORDER = "order_id customer_id order_status order_purchase_timestamp loaded"
@@ -42,20 +55,62 @@ def files_of(rows, partition):
     return files
 
 
-def test_a_refresh_rewrites_only_the_months_of_touched_orders(any_warehouse):
-    may = files_of(refresh_consolidated(shop_with(any_warehouse, {}), day(1)), "2023-05")
+def load(warehouse, tables, load_id):
+    def load_table(entity):
+        rows = bronze_table(warehouse.spark, entity, tables[entity])
+        append_history(warehouse, entity, rows, load_id)
+
+    map_concurrently(warehouse.spark, load_table, tables)
+
+
+def test_a_refresh_rewrites_only_the_months_of_touched_orders(any_warehouse, monkeypatch):
+    load(any_warehouse, DATED_SHOP, "first")
+    may = files_of(refresh_consolidated(any_warehouse, day(1)), "2023-05")
     cancellation_and_late_review = {
         ORDERS: named(ORDER, ("o2", "c2", "canceled", JUNE, day(2))),
         REVIEWS: named("order_id loaded", ("o4", day(2))),
     }
-    later = shop_with(any_warehouse, cancellation_and_late_review)
+    load(any_warehouse, cancellation_and_late_review, "second")
 
-    refreshed = refresh_consolidated(later, day(3))
+    refreshed = refresh_consolidated(any_warehouse, day(3))
     stamps = refreshed.groupBy("order_id", LOADED_AT).count()
     assert_rows(stamps, [("o1", day(1), 4), ("o4", day(3), 1), ("o5", day(1), 1)])
     assert files_of(refreshed, "2023-05") == may
     files = set(refreshed.inputFiles())
-    assert set(refresh_consolidated(later, day(4)).inputFiles()) == files
+    monkeypatch.setattr(Warehouse, "read", lambda *_: pytest.fail("an idle refresh read bronze"))
+    assert set(refresh_consolidated(any_warehouse, day(4)).inputFiles()) == files
+
+
+def test_a_refresh_sees_loads_whatever_their_time(warehouse, interrupted):
+    def review(order, loaded, load_id):
+        load(warehouse, {REVIEWS: named("order_id loaded", (order, loaded))}, load_id)
+
+    def assert_refresh_equals_rebuild():
+        refreshed = refresh_consolidated(warehouse).select(CONSOLIDATED_COLUMNS)
+        assert_rows(refreshed, consolidate(warehouse.bronze).collect())
+
+    load(warehouse, DATED_SHOP, "first")
+    refresh_consolidated(warehouse)
+    with interrupted():
+        review("o5", day(-1), "redone")
+    refresh_consolidated(warehouse)
+    review("o5", day(-1), "redone")
+    review("o4", day(0), "equal")
+    review("o2", day(-40), "earlier")
+    assert_refresh_equals_rebuild()
+    review("o1", day(0), "compacted unseen")
+    compact(warehouse, REVIEWS)
+    assert_refresh_equals_rebuild()
+
+
+def test_new_loads_are_read_from_their_own_partitions(warehouse):
+    offered = []
+    for load_id in ("first", "second"):
+        load(warehouse, {REVIEWS: named("order_id", (load_id,))}, load_id)
+        consume_loads(warehouse, "job", [REVIEWS], lambda new: offered.append(new.rows.reviews))
+        compact(warehouse, REVIEWS)
+    assert_rows(offered[1].select("order_id"), [("second",)])
+    assert re.search(r"PartitionFilters: \[[^]]*load_id[^]]*second", executed_plan(offered[1]))
 
 
 def test_a_backfill_empties_a_month_whose_orders_moved_away(warehouse):
@@ -89,17 +144,42 @@ def test_an_upsert_keeps_the_latest_version_and_spares_other_months(spark, any_w
     assert files_of(current, "2024-01") == january
 
 
-def test_an_interrupted_payment_batch_counts_once(spark, warehouse, interrupted):
+def test_an_interrupted_payment_merge_counts_once(warehouse, interrupted):
     columns = "order_id payment_type payment_installments payment_value"
-    batch = bronze_table(spark, PAYMENTS, named(columns, ("o", "b", 1, "5"), (None, None, 2, None)))
-    fold_payments(warehouse, batch, "first")
+    batch = {PAYMENTS: named(columns, ("o", "b", 1, "5"), (None, None, 2, None))}
+    load(warehouse, batch, "first")
+    merge_load(warehouse, PAYMENTS, "first")
+    load(warehouse, batch, "second")
     with interrupted():
-        fold_payments(warehouse, batch, "second")
-    with pytest.raises(RuntimeError, match="second"):
-        fold_payments(warehouse, batch, "third")
-    for batch_id in ("second", "first", "second"):
-        fold_payments(warehouse, batch, batch_id)
-    assert_rows(read_running_summary(warehouse), [("o", D("10.00"), 2, ["b"]), (None, None, 4, [])])
+        merge_load(warehouse, PAYMENTS, "second")
+    load(warehouse, batch, "third")
+    for load_id in ("third", "second", "first"):
+        merge_load(warehouse, PAYMENTS, load_id)
+    summary = warehouse.read("silver", PAYMENTS_SUMMARY).select(SUMMARY_COLUMNS)
+    assert_rows(summary, [("o", D("15.00"), 3, ["b"]), (None, None, 6, [])])
+
+
+def test_building_merging_and_streaming_payments_add_up(any_warehouse):
+    def pay(value, load_id):
+        load(any_warehouse, {PAYMENTS: named("order_id payment_value", ("o", value))}, load_id)
+
+    pay("100.00", "history")
+    build_payments_summary(any_warehouse, mode="overwrite")
+    for load_id, total in (("first", D("110.00")), ("second", D("120.00"))):
+        pay("10.00", load_id)
+        merge_load(any_warehouse, PAYMENTS, load_id)
+        track_payments(any_warehouse)
+        for name in (PAYMENTS_SUMMARY, RUNNING_PAYMENTS_SUMMARY):
+            assert_rows(any_warehouse.read("silver", name).select("total_pago"), [(total,)])
+
+
+def test_order_and_customer_merges_start_from_the_history(warehouse):
+    for name in ("old", "new"):
+        orders = named("order_id customer_id", (name, name))
+        load(warehouse, {ORDERS: orders, CUSTOMERS: named("customer_unique_id", (name,))}, name)
+    for entity in (ORDERS, CUSTOMERS):
+        merge_load(warehouse, entity, "new")
+        assert warehouse.read("silver", MERGES[entity][0]).count() == 2
 
 
 def test_moving_back_starts_a_new_address_version(spark, warehouse):

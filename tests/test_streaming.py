@@ -1,10 +1,12 @@
 """Stream jobs across stops, crashes and restarts."""
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feiralake.bronze.compaction import compact
 from feiralake.bronze.load import append_history
@@ -69,11 +71,41 @@ def test_a_batch_that_is_offered_again_counts_once(spark, warehouse, awkward, jo
     assert_matches_sql(read_result(warehouse), expected, awkward)
 
 
-def test_batches_too_large_to_broadcast_give_the_same_summary(spark, warehouse, awkward):
-    warehouse = replace(warehouse, external_bronze=read_bronze(spark, awkward))
-    job = partial(track_product_summary, broadcast_limit=0)
-    replay(warehouse, {ITEMS: warehouse.bronze.items}, job, 2)
-    assert_matches_sql(warehouse.read("gold", "product_summary"), PRODUCT_SUMMARY, awkward)
+@pytest.mark.parametrize("job", [track_payments, match_payments, track_status_changes])
+def test_a_backlog_taken_in_parts_gives_the_same_result(spark, warehouse, marketplace, job):
+    entities, read_result, expected = JOBS[job]
+    bronze, in_parts = read_bronze(spark, marketplace), partial(job, days_per_batch=250)
+    replay(warehouse, {entity: bronze.read(entity) for entity in entities}, in_parts, 1)
+    assert list(Path(warehouse.root).glob("ledgers_prd/batches_*/0-1.finished.json"))
+    lose_last_commit(warehouse)
+    job(warehouse)
+    assert_matches_sql(read_result(warehouse), expected, marketplace)
+
+
+def test_a_hot_order_without_matches_is_not_paired_up(spark, warehouse):
+    count = 200_000
+    seconds = spark.range(count).select((F.col("id") * timedelta(seconds=1)).alias("later"))
+    for entity, first in ((ORDERS, day(0)), (PAYMENTS, day(6))):
+        (row,) = named("order_id order_status loaded", ("hot", "shipped", first))
+        rows = seconds.crossJoin(bronze_table(spark, entity, [row]).hint("broadcast"))
+        rows = rows.withColumn(LOADED_AT, F.col(LOADED_AT) + F.col("later"))
+        append_history(warehouse, entity, rows, "flood")
+    match_payments(warehouse)
+    matches = settle_open_notices(warehouse)
+    assert_rows(matches.groupBy("payment_loaded_at").count(), [(None, count)])
+
+
+def test_arrivals_behind_the_horizon_are_not_opened(warehouse):
+    for night in (0, 100, 200):
+        for file in Path(warehouse.root).glob("silver_prd/*arrivals/*/batch_no=0/*.parquet"):
+            if night == 200:
+                file.write_bytes(b"made unreadable for the test")
+        order = (f"o{night}", "shipped", day(night))
+        load(warehouse, ORDERS, str(night), "order_id order_status loaded", order)
+        load(warehouse, PAYMENTS, str(night), "order_id loaded", order[::2])
+        match_payments(warehouse)
+    paid = settle_open_notices(warehouse).select("payment_loaded_at")
+    assert_rows(paid, [(day(night),) for night in (0, 100, 200)])
 
 
 @pytest.mark.parametrize("query", [q for q in EXPECTED_SQL if q.__module__ == queries.__name__])
