@@ -8,8 +8,10 @@ from feiralake.entities import CATEGORY, HANDED_OVER, PERSON, PURCHASED
 from feiralake.gold import kpis, net
 from feiralake.gold.export import export_summaries, read_all_exports
 from feiralake.gold.payouts import seller_payouts
+from feiralake.gold.receivables import RECEIVABLES_SCHEDULE, receivables_schedule
 from feiralake.gold.reconciliation import reconcile_revenue
 from feiralake.gold.seller_changes import merge_seller_summary
+from feiralake.gold.star import read_star, refresh_star
 from feiralake.gold.summaries import (
     CUSTOMER_SUMMARY,
     PRODUCT_SUMMARY,
@@ -172,3 +174,25 @@ def gold_seller_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_bronze(spark, data_dir)
     lines = order_lines(bronze, "order_id", "seller_id", PURCHASED, "line_revenue")
     return seller_payouts(lines, bronze.payments)
+
+
+def gold_receivables_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What falls due in which month for each month's sales, and what is then still outstanding."""
+    bronze = read_bronze(spark, data_dir)
+    schedule = receivables_schedule(bronze.orders, bronze.payments)
+    return empty_warehouse(spark).publish("gold", RECEIVABLES_SCHEDULE, schedule)
+
+
+def gold_star_schema(
+    spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END
+) -> DataFrame:
+    """The sales facts read through their keys, after building the star schema and refreshing it."""
+    warehouse = snapshot_warehouse(spark, data_dir)
+    refresh_star(as_of(warehouse, history_end))
+    refresh_star(warehouse)
+    return read_star(warehouse).select(
+        *("order_id", "order_item_id", "purchase_date"),
+        *("customer_key", "product_key", "seller_key"),
+        *("customer_id", "customer_state", "product_id", CATEGORY, "seller_id", "seller_state"),
+        "line_revenue",
+    )

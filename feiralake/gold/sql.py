@@ -8,6 +8,7 @@ from feiralake.silver.sql import (
     ORDER_SCORES,
     PAYMENT_TOTALS,
     PURCHASE_MONTH,
+    SOLD_ORDERS,
     latest,
     over_history,
 )
@@ -201,3 +202,24 @@ SELECT seller_id, purchase_month, count(*) AS order_count,
         ::DECIMAL(21, 2) AS payout
 FROM parts GROUP BY seller_id, purchase_month
 """
+
+RECEIVABLES_SCHEDULE = f"""
+WITH payments AS (
+    SELECT date_trunc('month', order_purchase_timestamp)::DATE AS bought,
+        greatest(payment_installments, 1) AS n, (payment_value * 100)::BIGINT AS cents
+    FROM ({SOLD_ORDERS}) JOIN ({latest(PAYMENTS)}) USING (order_id)
+    WHERE payment_value IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+), terms AS (
+    SELECT bought, n, count(*) AS payments, sum(cents // n) AS part, sum(cents % n) AS rest
+    FROM payments GROUP BY ALL
+), instalments AS (
+    SELECT *, unnest(range(least(n, date_diff('month', bought, DATE '9999-12-01') + 1))) AS elapsed
+    FROM terms
+)
+SELECT strftime(bought, '%Y-%m') AS purchase_month,
+    strftime(bought + to_months(elapsed::INT), '%Y-%m') AS due_month,
+    sum(payments)::BIGINT AS installment_count,
+    (sum(part + if(elapsed = 0, rest, 0))::BIGINT * 0.01)::DECIMAL(20, 2) AS amount_due,
+    (sum(part * (n - elapsed - 1))::BIGINT * 0.01)::DECIMAL(20, 2) AS outstanding
+FROM instalments GROUP BY ALL
+"""

@@ -16,7 +16,7 @@ from feiralake.gold.sales import (
     sales_from_bronze,
     sales_from_silver,
 )
-from feiralake.session import map_concurrently, materialize
+from feiralake.session import map_concurrently, scratch_table
 from feiralake.sources.warehouse import Warehouse
 
 CUSTOMER_SUMMARY = "customer_summary"
@@ -93,7 +93,7 @@ def build_summary(warehouse: Warehouse, name: str, mode: str = "append") -> Data
 
 def build_summaries_from_bronze(warehouse: Warehouse) -> None:
     """Replace all three gold tables straight from bronze, for when silver is not needed."""
-    sales = materialize(sales_from_bronze(warehouse.bronze))
+    sales = scratch_table(sales_from_bronze(warehouse.bronze))
     map_concurrently(
         warehouse.spark,
         lambda name: warehouse.publish("gold", name, SUMMARIES[name](sales)),

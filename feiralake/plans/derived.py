@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from feiralake.analytics import baskets, buyers, delivery, reviews, sales
 from feiralake.gold import net
 from feiralake.gold.payouts import seller_payouts
+from feiralake.gold.receivables import receivables_schedule
 from feiralake.gold.reconciliation import reconcile_revenue
 from feiralake.gold.sales import sales_from_silver
 from feiralake.gold.summaries import (
@@ -68,6 +69,7 @@ _ROWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "gold.state_distribution": lambda w: net.state_distribution(_facts(w)),
     "gold.revenue_cube": lambda w: net.revenue_cube(_lines(w)),
     "gold.seller_payouts": lambda w: seller_payouts(_lines(w), w.bronze.payments),
+    "gold.receivables_schedule": lambda w: receivables_schedule(w.bronze.orders, w.bronze.payments),
     "gold.category_trend": lambda w: sales.category_trend(_lines(w)),
     "gold.top_products": lambda w: sales.top_products(_lines(w)),
     "gold.seller_concentration": lambda w: sales.seller_concentration(_lines(w)),
