@@ -14,23 +14,25 @@ from feiralake.bronze.file_audit import audit_files
 from feiralake.bronze.load import load_files, load_report
 from feiralake.bronze.quarantine import load_with_quarantine
 from feiralake.bronze.sampling import fill_dev
+from feiralake.bronze.withdrawal import withdraw_loads
 from feiralake.entities import ENTITIES
 from feiralake.gold.export import export_summaries
 from feiralake.gold.kpis import executive_report
 from feiralake.gold.sales import sales_from_silver
 from feiralake.gold.seller_changes import merge_seller_summary
+from feiralake.gold.star import refresh_star
 from feiralake.gold.summaries import seller_summary
 from feiralake.operators.ranking import preview
 from feiralake.plans.derived import DERIVED_TABLES, build_tables
 from feiralake.plans.merges import MERGES, merge_load
 from feiralake.plans.predictions import MODELS, forecast, score, train
-from feiralake.plans.run import run_warehouse
+from feiralake.plans.run import Delivery, run_warehouse, subfolders
 from feiralake.session import build_session
 from feiralake.silver.refresh import backfill_months, monthly_totals, refresh_consolidated
 from feiralake.sources.landing import read_archive
 from feiralake.sources.tables import WRITE_MODES
 from feiralake.sources.warehouse import ENVIRONMENTS, LAYERS, Warehouse
-from feiralake.streaming.payment_match import match_payments
+from feiralake.streaming.payment_match import match_payments, settle_open_notices
 from feiralake.streaming.pickup import pick_up_files
 from feiralake.streaming.review_scores import track_review_scores
 from feiralake.streaming.status_changes import track_status_changes
@@ -62,7 +64,7 @@ def _run(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
     """Load delivered files, rebuild silver, gold and the exports, and show the report."""
     run_warehouse(
         warehouse,
-        options.input,
+        _delivery(options),
         options.exports,
         run_id=options.run_id,
         load_time=options.load_time,
@@ -72,6 +74,15 @@ def _run(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
     return None if options.stop_after else executive_report(warehouse)
 
 
+def _delivery(options: Namespace) -> Delivery | None:
+    """The paths given by entity, over those of the input folder."""
+    own_paths = {}
+    for entity, path in options.path:
+        own_paths.setdefault(entity, []).append(path)
+    in_folder = subfolders(options.input) if options.input else {}
+    return {**in_folder, **own_paths, **dict.fromkeys(options.undelivered)} or None
+
+
 def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Append the CSV files of one entity to its bronze table."""
     entity = ENTITIES[options.entity]
@@ -80,8 +91,9 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def _audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """List the files of a landing archive that are empty, have a changed header or are repeats."""
-    files = audit_files(read_archive(warehouse.spark, options.archive))
+    """Store the audit of a landing archive as quality.file_audit, and preview its suspect files."""
+    audit = audit_files(read_archive(warehouse.spark, options.archive))
+    files = warehouse.publish("quality", "file_audit", audit)
     return files.where("data_records = 0 OR NOT header_ok OR repeat_of IS NOT NULL")
 
 
@@ -129,6 +141,18 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     refresh_consolidated(warehouse)
 
 
+def _star(warehouse: Warehouse, options: Namespace) -> None:
+    """Refresh the gold fact table of sales and its three dimensions."""
+    refresh_star(warehouse)
+
+
+def _withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    """Take the loads of a period out of bronze, and restate silver, gold and the exports."""
+    for name in options.entities:
+        withdraw_loads(warehouse, ENTITIES[name], options.start, options.end)
+    run_warehouse(warehouse, None, options.exports, single_file=not options.many_files)
+
+
 def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Rebuild some purchase months of the wide silver table."""
     return monthly_totals(backfill_months(warehouse, options.months)).orderBy("purchase_month")
@@ -168,11 +192,26 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Keep a table current from the bronze loads as they come."""
-    STREAMS[options.job](warehouse, options.interval)
+    sizing = {"days_per_batch": options.days_per_batch} if options.days_per_batch else {}
+    STREAMS[options.job](warehouse, options.interval, **sizing)
+
+
+def _settle(warehouse: Warehouse, options: Namespace) -> None:
+    """After the payment match has stopped, match its open notices with the payments so far."""
+    settle_open_notices(warehouse)
+
+
+def _superseded(warehouse: Warehouse, options: Namespace) -> None:
+    """Print the earlier versions of a table, one per line, for a retention job to remove."""
+    for version in warehouse.table(options.layer, options.table).superseded():
+        print(version)
 
 
 _ARGUMENTS = {
     "entity": {"choices": ENTITIES},
+    "entities": {"nargs": "+", "choices": ENTITIES},
+    "start": {"type": datetime.fromisoformat, "help": "the first load time to withdraw"},
+    "end": {"type": datetime.fromisoformat, "help": "the first later load time to keep"},
     "path": {"help": "a CSV file or a folder of them"},
     "archive": {"help": "a Parquet table of landing records"},
     "merged": {"choices": [entity.name for entity in MERGES]},
@@ -186,6 +225,14 @@ _ARGUMENTS = {
     "table": {},
     "job": {"choices": STREAMS},
     "--input": {"help": "a folder with one subfolder per entity; leave out to only rebuild"},
+    "--path": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("ENTITY", "PATH"),
+        "help": "a file or folder of one entity; may be repeated",
+    },
+    "--undelivered": {"nargs": "+", "default": [], "choices": ENTITIES, "help": "sent nothing"},
     "--exports": {"required": True, "help": "the folder that receives the CSV exports"},
     "--many-files": {"action": "store_true", "help": "write each export with many tasks"},
     "--run-id": {"help": "repeat the id of an interrupted run to finish it"},
@@ -197,15 +244,21 @@ _ARGUMENTS = {
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
     "--hash-prefix": {"default": "0", "help": "each hex digit keeps one order in sixteen"},
     "--interval": {"help": "such as '5 minutes'; leave out to catch up and stop"},
+    "--days-per-batch": {"type": int, "help": "days of loads per batch; not for review-scores"},
 }
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "run": (_run, "--input --exports --many-files --run-id --load-time --stop-after"),
+    "run": (
+        _run,
+        "--input --path --undelivered --exports --many-files --run-id --load-time --stop-after",
+    ),
     "load": (_load, "entity path --load-id --load-time"),
     "audit": (_audit, "archive"),
     "load-strict": (_load_strict, "archive --load-id --load-time"),
     "build": (_build, "tables --mode"),
     "refresh": (_refresh, ""),
+    "star": (_star, ""),
+    "withdraw": (_withdraw, "start end entities --exports --many-files"),
     "backfill": (_backfill, "months"),
     "merge": (_merge, "merged load_id"),
     "merge-sellers": (_merge_sellers, "merge_id"),
@@ -215,7 +268,9 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "compact": (_compact, "entity --target-bytes"),
     "sample": (_sample, "--hash-prefix"),
     "watch": (_watch, "entity path --interval"),
-    "stream": (_stream, "job --interval"),
+    "stream": (_stream, "job --interval --days-per-batch"),
+    "settle": (_settle, ""),
+    "superseded": (_superseded, "layer table"),
     "train": (_train, "model"),
     "score": (_score, "model"),
     "forecast": (_forecast, "monday"),

@@ -1,17 +1,31 @@
 """Whole runs on a snapshot folder. Their exports are written by many tasks, as several files."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feiralake.bronze.load import import_history
-from feiralake.entities import ENTITIES
+from feiralake.bronze.withdrawal import withdraw_loads
+from feiralake.entities import CATEGORY, ENTITIES, ITEMS, ORDERS, PAYMENTS, SELLERS, Entity
 from feiralake.gold.kpis import executive_report
 from feiralake.gold.summaries import PRODUCT_SUMMARY
-from feiralake.plans.run import control_totals, run_warehouse
-from feiralake.session import map_concurrently, scratch_folder
-from feiralake.sources.landing import restore_input_folder
-from feiralake.sources.snapshot import LOAD_TIME, empty_warehouse, read_bronze, read_landing
+from feiralake.operators.rows import union_all
+from feiralake.plans.run import RUN_TABLES, Delivery, control_totals, run_warehouse
+from feiralake.session import map_concurrently, scratch_folder, scratch_table
+from feiralake.sources.folders import Folder
+from feiralake.sources.landing import read_archive, restore_files, restore_input_folder
+from feiralake.sources.snapshot import (
+    DELIVERY_CUT,
+    LANDING_ARCHIVE,
+    LOAD_TIME,
+    empty_warehouse,
+    read_bronze,
+    read_landing,
+    split_deliveries,
+)
 from feiralake.sources.warehouse import Warehouse
 
 
@@ -24,12 +38,7 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, env: str = "prd") ->
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular run on top of the snapshot's bronze history; returns the product summary."""
-    warehouse, history = empty_warehouse(spark), read_bronze(spark, data_dir)
-    map_concurrently(
-        spark,
-        lambda entity: import_history(warehouse, entity, history.read(entity)),
-        ENTITIES.values(),
-    )
+    warehouse = _with_history(spark, data_dir)
     run_warehouse(warehouse, *_folders(spark, data_dir), load_time=LOAD_TIME, single_file=False)
     return warehouse.read("gold", PRODUCT_SUMMARY)
 
@@ -53,6 +62,101 @@ def warehouse_resume_after_stop(
     return control_totals(Warehouse(spark, root))
 
 
+def warehouse_partial_delivery_run(
+    spark: SparkSession, data_dir: str, undelivered: Collection[str] = (SELLERS.name,)
+) -> DataFrame:
+    """A regular run on one flat folder of files, of which those of some entities are held back."""
+    warehouse, records = _with_history(spark, data_dir), read_landing(spark, data_dir)
+    inbox, delivery = Folder(spark, scratch_folder(spark)), {}
+    for name, entity in ENTITIES.items():
+        others = set(inbox.names())
+        restore_files(records, entity, inbox.path)
+        delivery[name] = [(inbox / file).path for file in inbox.names() if file not in others]
+    delivery |= dict.fromkeys(undelivered)
+    _run(warehouse, delivery, run_id="partial")
+
+    loads = union_all(
+        warehouse.read("bronze", name).agg(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.col("load_id") == "partial").alias("rows_appended"),
+        )
+        for name in ENTITIES
+    )
+    totals = control_totals(warehouse).join(loads, "table_name", "left")
+    return totals.select("layer", "table_name", "rows_appended", "row_count", "amount")
+
+
+def warehouse_catalog_run(
+    spark: SparkSession, data_dir: str, env: str = "prd", database_prefix: str | None = None
+) -> DataFrame:
+    """Two runs into the session's catalog; returns the control totals after each.
+
+    The tables stay, by default under a new prefix. No setting of the session is touched.
+    """
+    prefix = f"trial_{uuid.uuid4().hex[:8]}_" if database_prefix is None else database_prefix
+    catalog = spark.catalog.currentCatalog()
+    warehouse = Warehouse(spark, scratch_folder(spark), env, catalog, database_prefix=prefix)
+    archive = read_archive(spark, f"{data_dir}/{LANDING_ARCHIVE}")
+    load_times = (DELIVERY_CUT.replace(hour=LOAD_TIME.hour), LOAD_TIME)
+
+    def run(run_no: int, records: DataFrame, load_time: datetime) -> DataFrame:
+        tables = [(layer, name) for layer, names in RUN_TABLES.items() for name in names]
+        existing = [name for layer, name in tables if warehouse.table(layer, name).exists()]
+        _run(warehouse, restore_input_folder(records, scratch_folder(spark)), load_time)
+        load_type = F.when(F.col("table_name").isin(existing), "incremental").otherwise("full")
+        described = [F.lit(run_no).alias("run_no"), "layer", "table_name"]
+        described += [load_type.alias("load_type"), "row_count", "amount"]
+        return scratch_table(control_totals(warehouse).select(described))
+
+    return union_all(map(run, (1, 2), split_deliveries(archive, DELIVERY_CUT), load_times))
+
+
+def warehouse_undo_load(
+    spark: SparkSession,
+    data_dir: str,
+    entities: Sequence[Entity] = (ORDERS, ITEMS, PAYMENTS),
+    start: datetime = datetime(2024, 11, 25),
+    end: datetime = datetime(2024, 12, 2),
+) -> DataFrame:
+    """Each category's units and revenue before and after a week of loads is withdrawn."""
+    warehouse, exports = _with_history(spark, data_dir), scratch_folder(spark)
+
+    def rebuilt(when: str) -> DataFrame:
+        run_warehouse(warehouse, None, exports, load_time=LOAD_TIME, single_file=False)
+        summary = warehouse.read("gold", PRODUCT_SUMMARY)
+        figures = summary.select(CATEGORY, "total_units_sold", "total_revenue")
+        return figures.toDF(CATEGORY, f"units_{when}", f"revenue_{when}")
+
+    before = scratch_table(rebuilt("before"))
+    map_concurrently(spark, lambda entity: withdraw_loads(warehouse, entity, start, end), entities)
+    both = before.unionByName(rebuilt("after"), allowMissingColumns=True)
+    names = ("units_before", "units_after", "revenue_before", "revenue_after")
+    return both.groupBy(CATEGORY).agg(*(F.max(name).alias(name) for name in names))
+
+
+def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse whose stored bronze tables hold the snapshot's rows."""
+    warehouse, history = empty_warehouse(spark), read_bronze(spark, data_dir)
+    map_concurrently(
+        spark,
+        lambda entity: import_history(warehouse, entity, history.read(entity)),
+        ENTITIES.values(),
+    )
+    return warehouse
+
+
+def _run(
+    warehouse: Warehouse,
+    delivery: Delivery | str,
+    load_time: datetime = LOAD_TIME,
+    run_id: str | None = None,
+) -> None:
+    exports = scratch_folder(warehouse.spark)
+    run_warehouse(
+        warehouse, delivery, exports, run_id=run_id, load_time=load_time, single_file=False
+    )
+
+
 def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """An input folder that holds the snapshot's waiting files, and an empty export folder."""
     records = read_landing(spark, data_dir)

@@ -2,21 +2,23 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.bronze.load import load_files
-from feiralake.entities import ENTITIES, ITEMS, PAYMENTS
+from feiralake.entities import ENTITIES, ITEMS, PAYMENTS, Entity
 from feiralake.functions.times import utc_now
 from feiralake.gold.export import export_summary
 from feiralake.gold.reconciliation import check_revenue
-from feiralake.gold.summaries import SUMMARIES, build_summary
+from feiralake.gold.sales import sales_from_silver
+from feiralake.gold.summaries import SUMMARIES
 from feiralake.operators.rows import union_all
-from feiralake.session import map_concurrently
+from feiralake.session import map_concurrently, scratch_folder, scratch_table
 from feiralake.silver.consolidated import ORDERS_CONSOLIDATED, build_consolidated
 from feiralake.silver.payments import PAYMENTS_SUMMARY, build_payments_summary
 from feiralake.sources.ledger import Ledger
@@ -24,6 +26,9 @@ from feiralake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# For each of the seven entities by name: its file or folder, several, or None if nothing came.
+Delivery = Mapping[str, str | list[str] | None]
+
 # Stages by name that do not depend on each other.
 Stages = dict[str, Callable[[], object]]
 
@@ -44,7 +49,7 @@ _CONTROL_AMOUNTS = {
 
 def run_warehouse(
     warehouse: Warehouse,
-    input_folder: str | None,
+    delivery: Delivery | str | None,
     export_folder: str,
     *,
     run_id: str | None = None,
@@ -52,9 +57,10 @@ def run_warehouse(
     single_file: bool = True,
     stop_after: str | None = None,
 ) -> None:
-    """Load `<input_folder>/<entity>` for all seven entities and rebuild all that follows.
+    """Load a delivery and rebuild all that follows.
 
-    Without an input folder, only the rebuild is done. A failing stage ends the run with its error.
+    A plain path stands for a folder with one subfolder per entity. Without a delivery, only the
+    rebuild is done. A missing path or a failing stage ends the run with its error.
     Starting again with the same `run_id` skips the stages that finished, redoes the others and
     keeps the first attempt's load time. `stop_after` ends the run early at a stage, which is named
     like 'bronze.orders' or 'gold.seller_summary'.
@@ -66,14 +72,20 @@ def run_warehouse(
     log.info("run %s in %s, load time %s", run_id, warehouse.env, load_time)
 
     layers = _rebuild_stages(warehouse, export_folder, load_time, single_file)
-    if input_folder is not None:
-        layers.insert(0, _load_stages(warehouse, input_folder, load_time, run_id))
+    if delivery is not None:
+        paths = subfolders(delivery) if isinstance(delivery, str) else delivery
+        layers.insert(0, _load_stages(warehouse, paths, load_time, run_id))
     for stages in layers if stop_after is None else _up_to(layers, stop_after):
         map_concurrently(warehouse.spark, lambda stage: _run_once(ledger, *stage), stages.items())
     if stop_after is None:
         ledger.finish("run")
 
 
+def subfolders(folder: str) -> Delivery:
+    """The delivery that has each entity's files in `<folder>/<entity>`."""
+    return {name: f"{folder}/{name}" for name in ENTITIES}
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count and, where it holds money, the total of every table that a run writes."""
 
@@ -89,21 +101,33 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(totals(layer, name) for layer, names in RUN_TABLES.items() for name in names)
 
 
-def _load_stages(warehouse: Warehouse, folder: str, load_time: datetime, run_id: str) -> Stages:
-    return {
-        f"bronze.{name}": partial(
-            load_files, warehouse, entity, f"{folder}/{name}", load_time, run_id
-        )
-        for name, entity in ENTITIES.items()
-    }
+def _load_stages(warehouse: Warehouse, paths: Delivery, load_time: datetime, run_id: str) -> Stages:
+    if paths.keys() != ENTITIES.keys():
+        raise ValueError(f"give a path, or say that there is none, for just {list(ENTITIES)}")
+
+    def load(entity: Entity) -> None:
+        if paths[entity.name]:
+            load_files(warehouse, entity, paths[entity.name], load_time, run_id)
+        elif not warehouse.table("bronze", entity.name).exists():
+            # The later layers need a table to read, if only an empty one.
+            load_files(warehouse, entity, scratch_folder(warehouse.spark), load_time, run_id)
+
+    return {f"bronze.{name}": partial(load, entity) for name, entity in ENTITIES.items()}
 
 
 def _rebuild_stages(
     warehouse: Warehouse, export_folder: str, load_time: datetime, single_file: bool
 ) -> list[Stages]:
     silver = {ORDERS_CONSOLIDATED: build_consolidated, PAYMENTS_SUMMARY: build_payments_summary}
-    summarize = partial(build_summary, warehouse, mode="overwrite")
     export = partial(export_summary, warehouse, folder=export_folder, single_file=single_file)
+    # The summary that starts first joins the payments, for all three.
+    paid_sales, joining = cache(lambda: scratch_table(sales_from_silver(warehouse))), Lock()
+
+    def summarize(name: str) -> None:
+        with joining:
+            sales = paid_sales()
+        warehouse.publish("gold", name, SUMMARIES[name](sales))
+
     return [
         {
             f"silver.{name}": partial(build, warehouse, load_time, "overwrite")

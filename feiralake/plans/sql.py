@@ -1,6 +1,7 @@
 """What whole runs and their single steps return, stated independently in DuckDB SQL."""
 
 from feiralake.bronze.sql import LOAD_TIME, delivered_rows
+from feiralake.entities import ITEMS, ORDERS, PAYMENTS, SELLERS, Entity
 from feiralake.gold.sql import CUSTOMER_SUMMARY, EXECUTIVE_REPORT, PRODUCT_SUMMARY, SELLER_SUMMARY
 from feiralake.silver.sql import CONSOLIDATED_ROWS, PAYMENT_TOTALS, SOLD_ORDERS, over_other_bronze
 
@@ -10,8 +11,7 @@ PRODUCT_SUMMARY_AFTER_DELIVERIES = over_other_bronze(
     PRODUCT_SUMMARY, lambda entity: f"FROM raw_{entity.name} UNION ALL {delivered_rows(entity)}"
 )
 
-FIRST_RUN_CONTROL_TOTALS = over_other_bronze(
-    f"""
+_CONTROL_TOTALS = f"""
     SELECT 'bronze' AS layer, 'orders_items' AS table_name, count(*) AS row_count,
         sum(price) AS amount FROM raw_orders_items
     UNION ALL SELECT 'bronze', 'payments', count(*), sum(payment_value) FROM raw_payments
@@ -28,9 +28,53 @@ FIRST_RUN_CONTROL_TOTALS = over_other_bronze(
     UNION ALL SELECT 'gold', 'product_summary', count(*), sum(total_revenue)
         FROM ({PRODUCT_SUMMARY})
     UNION ALL SELECT 'gold', 'seller_summary', count(*), sum(total_revenue) FROM ({SELLER_SUMMARY})
-    """,
-    delivered_rows,
-)
+"""
+
+FIRST_RUN_CONTROL_TOTALS = over_other_bronze(_CONTROL_TOTALS, delivered_rows)
+
+
+def _without_delivered_sellers(entity: Entity) -> str:
+    stored = f"FROM raw_{entity.name}"
+    return stored if entity is SELLERS else f"{stored} UNION ALL {delivered_rows(entity)}"
+
+
+PARTIAL_DELIVERY_CONTROL_TOTALS = f"""
+SELECT layer, table_name, if(layer = 'bronze', b.row_count - a.row_count, NULL) AS rows_appended,
+    b.row_count, b.amount
+FROM ({_CONTROL_TOTALS}) a
+JOIN ({over_other_bronze(_CONTROL_TOTALS, _without_delivered_sellers)}) b USING (layer, table_name)
+"""
+
+
+def _in_two_runs(entity: Entity) -> str:
+    loaded = f"if(arrived_at < DATE '2025-02-20', TIMESTAMP '2025-02-20 03:00:00', {LOAD_TIME})"
+    return delivered_rows(entity, f"{loaded} AS ingestion_timestamp")
+
+
+def _in_first_run(entity: Entity) -> str:
+    return f"FROM ({_in_two_runs(entity)}) WHERE ingestion_timestamp < {LOAD_TIME}"
+
+
+TWO_RUNS_CONTROL_TOTALS = f"""
+SELECT 1 AS run_no, layer, table_name, 'full' AS load_type, row_count, amount
+FROM ({over_other_bronze(_CONTROL_TOTALS, _in_first_run)})
+UNION ALL SELECT 2, layer, table_name, 'incremental', row_count, amount
+FROM ({over_other_bronze(_CONTROL_TOTALS, _in_two_runs)})
+"""
+
+
+def _after_withdrawal(entity: Entity) -> str:
+    kept = "ingestion_timestamp::DATE NOT BETWEEN '2024-11-25' AND '2024-12-01'"
+    return f"FROM raw_{entity.name} WHERE {kept if entity in (ORDERS, ITEMS, PAYMENTS) else 'true'}"
+
+
+CATEGORIES_AROUND_WITHDRAWAL = f"""
+SELECT coalesce(a.product_category_name, b.product_category_name) AS product_category_name,
+    a.total_units_sold AS units_before, b.total_units_sold AS units_after,
+    a.total_revenue AS revenue_before, b.total_revenue AS revenue_after
+FROM ({PRODUCT_SUMMARY}) a FULL JOIN ({over_other_bronze(PRODUCT_SUMMARY, _after_withdrawal)}) b
+    ON a.product_category_name IS NOT DISTINCT FROM b.product_category_name
+"""
 
 
 def _unstamped(entity: str) -> str:

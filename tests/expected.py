@@ -59,6 +59,10 @@ EXPECTED_SQL = {
     gold.gold_state_distribution: gold_sql.STATE_DISTRIBUTION,
     gold.revenue_cube: gold_sql.REVENUE_CUBE,
     gold.gold_seller_payouts: gold_sql.SELLER_PAYOUTS,
+    gold.gold_receivables_schedule: gold_sql.RECEIVABLES_SCHEDULE,
+    plans.warehouse_partial_delivery_run: plans_sql.PARTIAL_DELIVERY_CONTROL_TOTALS,
+    plans.warehouse_catalog_run: plans_sql.TWO_RUNS_CONTROL_TOTALS,
+    plans.warehouse_undo_load: plans_sql.CATEGORIES_AROUND_WITHDRAWAL,
     plans.warehouse_full_run: plans_sql.FIRST_RUN_REPORT,
     plans.warehouse_incremental_run: plans_sql.PRODUCT_SUMMARY_AFTER_DELIVERIES,
     plans.warehouse_resume_after_stop: plans_sql.FIRST_RUN_CONTROL_TOTALS,

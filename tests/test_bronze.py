@@ -14,6 +14,7 @@ from feiralake.bronze.load import import_history, load_files, load_rows
 from feiralake.bronze.quarantine import load_with_quarantine
 from feiralake.bronze.queries import bronze_compaction
 from feiralake.bronze.sampling import fill_dev
+from feiralake.bronze.withdrawal import withdraw_loads
 from feiralake.entities import ENTITIES, LOADED_AT, SELLERS
 from feiralake.functions.times import utc_now
 from feiralake.sources.snapshot import read_bronze, read_landing
@@ -119,7 +120,9 @@ def test_compaction_that_loses_rows_is_not_published(warehouse, nightly_sellers,
     assert_rows(warehouse.bronze.sellers, nightly_sellers)
 
 
-def test_loads_go_on_after_a_compaction(any_warehouse, seller_file):
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_loads_go_on_after_a_compaction(any_warehouse, seller_file, table_format):
+    any_warehouse = replace(any_warehouse, table_format=table_format)
     for night in (0, 1):
         load_files(any_warehouse, SELLERS, seller_file, day(night))
     assert_rows(compact(any_warehouse, SELLERS), [("2024-01", 2, 1)])
@@ -127,6 +130,21 @@ def test_loads_go_on_after_a_compaction(any_warehouse, seller_file):
     assert any_warehouse.bronze.sellers.count() == 6
 
 
+def test_withdrawn_rows_are_set_aside_once(any_warehouse, seller_file, interrupted):
+    for night in (0, 1):
+        load_files(any_warehouse, SELLERS, seller_file, day(night))
+    compact(any_warehouse, SELLERS)
+    for night in (2, 3):
+        load_files(any_warehouse, SELLERS, seller_file, day(night), f"night:{night}")
+    with interrupted():
+        withdraw_loads(any_warehouse, SELLERS, day(1), day(3))
+    for _ in range(2):
+        withdraw_loads(any_warehouse, SELLERS, day(1), day(3))
+    withdrawn = any_warehouse.read("quarantine", "withdrawn_sellers")
+    for rows, nights in ((withdrawn, (1, 2)), (any_warehouse.bronze.sellers, (0, 3))):
+        assert_rows(rows.groupBy(LOADED_AT).count(), [(day(night), 2) for night in nights])
+
+
 def test_a_sample_never_replaces_production(spark, warehouse, awkward):
     with pytest.raises(ValueError, match="only replace dev"):
         fill_dev(read_bronze(spark, awkward), warehouse)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from feiralake.cli import main
-from feiralake.entities import LOADED_AT, ORDERS
+from feiralake.entities import ENTITIES, LOADED_AT, ORDERS
 from feiralake.plans import queries, sql
 from feiralake.plans.derived import DERIVED_TABLES, build_tables
 from feiralake.plans.predictions import MODELS
@@ -130,13 +130,25 @@ def test_archive_merges_and_models_from_the_command_line(command, warehouse, awk
         command("train", model)
         command("score", model)
     written = {
-        "silver": ["current_orders", "running_payments_summary", "customer_address_history"],
+        "silver": ["current_orders", "payments_summary", "customer_address_history"],
+        "quality": ["file_audit"],
         "gold": ["demand_forecast", *[f"{model}_predictions" for model in MODELS]],
     }
     for layer, tables in written.items():
         assert not [table for table in tables if warehouse.read(layer, table).isEmpty()]
 
 
+def test_a_run_takes_a_path_per_entity(command, warehouse, inbox, exports):
+    run = ["run", "--exports", str(exports)]
+    for name in ENTITIES.keys() - {"sellers"}:
+        run += ["--path", name, f"{inbox}/{name}"]
+    with pytest.raises(ValueError, match="sellers"):
+        command(*run)
+    command(*run, "--undelivered", "sellers")
+    bronze = control_totals(warehouse).where("layer = 'bronze'")
+    assert_rows(bronze, [*SHOP_TOTALS[:6], ("bronze", "sellers", 0, None)])
+
+
 def test_runs_and_upkeep_from_the_command_line(command, inbox, exports):
     assert "352.25" in command("run", "--input", inbox, "--exports", str(exports))
     assert "352.25" in command("run", "--exports", str(exports))
@@ -150,5 +162,9 @@ def test_runs_and_upkeep_from_the_command_line(command, inbox, exports):
     command("watch", "payments", f"{inbox}/payments")
     command("stream", "payments")
     assert "330.00" in command("preview", "silver", "running_payments_summary", "--rows", "1")
+    assert "v00000001" in command("superseded", "bronze", "reviews")
+    command("stream", "payment-match", "--days-per-batch", "7")
+    command("settle")
+    assert "o1" in command("preview", "silver", "order_payment_matches")
     command("sample", "--hash-prefix", "")
     assert "toys" in command("--env", "dev", "preview", "bronze", "products")
