@@ -4,25 +4,56 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from feiralake.gold.queries import gold_product_summary
+from feiralake.gold.summaries import PRODUCT_SUMMARY, SUMMARIES
 from tests.comparing import assert_matches_sql, executed_plan
 from tests.expected import EXPECTED_SQL
 
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = executed_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def check_query(spark: SparkSession, query: Callable, data_dir: str) -> None:
     result = query(spark, data_dir)
     assert_matches_sql(result, EXPECTED_SQL[query], data_dir)
-    plan = executed_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark: SparkSession) -> Iterator[None]:
+    """Also check the plan of all that is stored, since a stored result is read by a bare scan."""
+
+    def checking(store: Callable) -> Callable:
+        def checked(rows: DataFrame) -> object:
+            assert_scalable(rows)
+            return store(rows)
+
+        return checked
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checking(frame.write.fget)))
+        patch.setattr(frame, "checkpoint", checking(frame.checkpoint))
+        yield
+
+
+def test_a_cross_join_behind_a_stored_result_is_noticed(spark, awkward, monkeypatch):
+    monkeypatch.setitem(SUMMARIES, PRODUCT_SUMMARY, lambda sales: sales.crossJoin(spark.range(2)))
+    with pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        gold_product_summary(spark, awkward)
 
 
 @pytest.fixture(scope="module")
 def checks(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
     """The selected checks, run several at a time since a small query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    own = [item for item in request.session.items if item.parent is request.node]
+    cases = [item.callspec.params for item in own if "checks" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             (case["query"], case["data"]): pool.submit(
