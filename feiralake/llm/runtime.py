@@ -1,6 +1,7 @@
 """How the operators run on a cluster: bounded Arrow batches, shipped code and staged results."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -23,6 +24,7 @@ SLICE_BYTES = 1 << 18
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -32,27 +34,24 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     apply_defaults(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        return scratch_table(rows)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         return scratch_table(rows)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches that Python workers get, and send them this package once."""
     apply_defaults(spark, ARROW_DEFAULTS)
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_folder(spark))
-    folder.write_file(_ARCHIVE, content.getvalue())
-    context.addPyFile((folder / _ARCHIVE).path)
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark))
+            folder.write_file(_ARCHIVE, _zipped_package())
+            context.addPyFile((folder / _ARCHIVE).path)
 
 
 def text_udf(
@@ -76,6 +75,14 @@ def text_udf(
     return lambda text, *others: udf(F.make_valid_utf8(text), *others)
 
 
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    return content.getvalue()
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
