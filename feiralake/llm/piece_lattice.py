@@ -5,6 +5,7 @@ roughly words, whose lattices are independent. The forward pass is therefore run
 unit of a batch, and only the backward pass once per occurrence. Both advance all units together.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -20,6 +21,9 @@ from feiralake.llm.arrays import GOLDEN, bounds_of, from_bytes, mix, rows_of, to
 # How SentencePiece spells a space inside a piece.
 SPACE_MARK = "▁"
 
+# Bounds the memory that a very long text takes.
+_UNITS_PER_LATTICE = 250_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -67,13 +71,18 @@ class Vocabulary:
         is_cut[1:-1] = ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        units = from_bytes(data, cuts).dictionary_encode()
-        lattice = _Lattice(self, *to_bytes(units.dictionary), alpha)
 
         # A draw depends only on the row's seed and on the position in the row's own text.
         streams = mix(seeds) - bounds[:-1].view(np.uint64) * GOLDEN
         streams = np.repeat(streams, np.diff(cuts.searchsorted(bounds)))
-        ending_at = lattice.sample_backward(units.indices.to_numpy(), cuts, streams)
+        units, ending_at = from_bytes(data, cuts), np.full(len(data) + 1, -1, np.int32)
+        for first in range(0, len(units), _UNITS_PER_LATTICE):
+            part = slice(first, first + _UNITS_PER_LATTICE)
+            distinct = units[part].dictionary_encode()
+            lattice = _Lattice(self, *to_bytes(distinct.dictionary), alpha)
+            steps = lattice.sample_backward(distinct.indices, cuts[1:][part], streams[part])
+            for ends, pieces in steps:
+                ending_at[ends] = pieces
         ends = np.flatnonzero(ending_at >= 0)
         return to_lists(ending_at[ends], ends.searchsorted(bounds, side="right"), texts.is_null())
 
@@ -182,20 +191,18 @@ class _Lattice:
         return chances
 
     def sample_backward(
-        self, units: np.ndarray, cuts: np.ndarray, streams: np.ndarray
-    ) -> np.ndarray:
-        """Walk back through `units`, which lie between `cuts`, noting where each piece ends."""
-        ending_at = np.full(cuts[-1] + 1, -1, np.int32)
-        nodes, ends = self._last_node[units], cuts[1:]
+        self, units: pa.Array, ends: np.ndarray, streams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk back from the `ends` of `units`. Each step gives where pieces end, and their ids."""
+        nodes = self._last_node[units.to_numpy()]
         while len(nodes):
             draws = (mix(streams + ends.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
             edges = self._choose_edges(nodes, draws)
-            ending_at[ends] = self._piece[edges]
+            yield ends, self._piece[edges]
             nodes = self._source[edges]
             inside = np.flatnonzero(nodes)
             nodes, streams = nodes[inside], streams[inside]
             ends = ends[inside] - self._length[edges[inside]]
-        return ending_at
 
     def _choose_edges(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         edges = self._first_edge[nodes]
