@@ -12,13 +12,17 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import attrgetter
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feiralake.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from feiralake.llm.min_cut import minimum_cut
-from feiralake.llm.runtime import text_udf
+from feiralake.llm.runtime import staged, text_udf
 
 Region = set[Element]
 
@@ -39,6 +43,11 @@ PROSE_TAGS = HEADINGS | frozenset(
     "blockquote dd dl dt li ol p pre table tbody th thead tr ul".split()
 )
 
+BLOCK_SEPARATOR = "\n\n"
+FEATURES = "log_chars link_share in_prose is_title in_content in_body in_boilerplate".split()
+
+_weights = attrgetter(*FEATURES)
+_EXAMPLE = pa.struct({"label": pa.float64(), "features": pa.list_(pa.float64())})
 _CAPACITY_PER_LOG_ODDS = 100
 _MAX_TREE_DISTANCE = 8
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -50,7 +59,8 @@ _DESCRIPTION = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_]\S*")
 class BlockModel:
     """The classifier's weights and the smoothness costs, all in log odds.
 
-    `in_body` is for blocks inside the element that holds most of the page's running text.
+    `in_body` is for blocks inside the element that holds most of the page's running text. The
+    defaults are set by hand for common layouts; `fit_block_model` learns others.
     """
 
     bias: float = -4.0
@@ -64,18 +74,8 @@ class BlockModel:
     adjacency: float = 1.0
     siblings: float = 0.5
 
-    def log_odds(self, block: Block, content: Region, body: Region, boilerplate: Region) -> float:
-        element = block.element
-        return (
-            self.bias
-            + self.log_chars * math.log(len(block.text))
-            + self.link_share * block.link_share
-            + self.in_prose * (element.tag in PROSE_TAGS)
-            + self.is_title * (element.tag == "h1")
-            + self.in_content * (element in content)
-            + self.in_body * (element in body)
-            + self.in_boilerplate * (element in boilerplate)
-        )
+    def log_odds(self, features: tuple[float, ...]) -> float:
+        return self.bias + math.sumprod(_weights(self), features)
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> DataFrame:
@@ -93,14 +93,55 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
     return pages.withColumn("text", text_udf(pages.sparkSession, extract, "string")("html"))
 
 
+def fit_block_model(examples: DataFrame, penalty: float = 0.001) -> BlockModel:
+    """Learn the classifier's weights from all `examples`, pages with their `html` and true `text`.
+
+    A block is content if it is one of the text's blocks. The examples must hold both kinds.
+    """
+
+    def label(htmls: pa.Array, texts: pa.Array) -> pa.Array:
+        pages = map(_labelled_blocks, htmls.to_pylist(), texts.to_pylist())
+        return pa.array(list(pages), pa.list_(_EXAMPLE))
+
+    returns = "array<struct<label: double, features: array<double>>>"
+    labelled = text_udf(examples.sparkSession, label, returns)
+    blocks = examples.select(F.inline(labelled("html", "text")))
+    training = staged(blocks).withColumn("features", array_to_vector(F.col("features")))
+    fitted = LogisticRegression(regParam=penalty, maxIter=30).fit(training)
+    weights = zip(FEATURES, fitted.coefficients.toArray().tolist())
+    return BlockModel(fitted.intercept, **dict(weights))
+
+
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
+    blocks, features, boilerplate = _described_blocks(html)
+    leanings = [_capacity(model.log_odds(each)) for each in features]
+    is_content = minimum_cut(leanings, _smoothness_edges(blocks, boilerplate, model))
+    return BLOCK_SEPARATOR.join(block.text for block, keep in zip(blocks, is_content) if keep)
+
+
+def _described_blocks(html: str) -> tuple[list[Block], list[tuple[float, ...]], Region]:
+    """The blocks of a page, the `FEATURES` of each, and what is marked as boilerplate."""
     blocks, elements = read_blocks(html)
     content, boilerplate = _marked_regions(elements)
     unmarked = [block for block in blocks if block.element not in boilerplate]
-    body = _body_region(unmarked, elements, content)
-    leanings = [_capacity(model.log_odds(block, content, body, boilerplate)) for block in blocks]
-    is_content = minimum_cut(leanings, _smoothness_edges(blocks, boilerplate, model))
-    return "\n\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
+    regions = (content, _body_region(unmarked, elements, content), boilerplate)
+    features = [
+        (
+            math.log(len(block.text)),
+            block.link_share,
+            float(block.element.tag in PROSE_TAGS),
+            float(block.element.tag == "h1"),
+            *(float(block.element in region) for region in regions),
+        )
+        for block in blocks
+    ]
+    return blocks, features, boilerplate
+
+
+def _labelled_blocks(html: str | None, text: str | None) -> list[tuple]:
+    blocks, features, _ = _described_blocks(html or "")
+    wanted = set((text or "").split(BLOCK_SEPARATOR))
+    return [(float(block.text in wanted), each) for block, each in zip(blocks, features)]
 
 
 def _capacity(log_odds: float) -> int:

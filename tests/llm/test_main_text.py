@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from feiralake.llm import queries
-from feiralake.llm.main_text import BlockModel, extract_main_text, main_text
+from feiralake.llm.main_text import BlockModel, extract_main_text, fit_block_model, main_text
 from feiralake.llm.min_cut import minimum_cut
 from tests.comparing import assert_rows
 from tests.llm.texts import Prose
@@ -66,6 +66,14 @@ def test_smoothness_keeps_a_link_amid_the_article():
     assert "the source" not in main_text(page, BlockModel(adjacency=0, siblings=0))
 
 
+def test_a_fitted_classifier_follows_its_examples_on_an_unseen_layout(spark):
+    without_title = "\n\n".join(BLOCKS[1:])
+    held_out, *seen = LAYOUTS.values()
+    rows = [(None, None), *((page, without_title) for page in seen)]
+    model = fit_block_model(spark.createDataFrame(rows, "html string, text string"))
+    assert main_text(held_out, model) == without_title
+
+
 def test_references_and_white_space():
     page = "<article><p> caf&eacute; &amp;amp;\n\t<i>cr</i>&#xE8;me<br>1 &lt; 2 </p></article>"
     assert main_text(page) == "café &amp; crème 1 < 2"
