@@ -28,5 +28,7 @@ def test_words_are_those_of_a_regular_expression(characters, texts):
 def test_shingles_are_equal_exactly_where_their_words_are(texts):
     words = split_words(pa.array(map(" ".join, texts), pa.string()))
     hashes, _ = hash_shingles(words.hashes(), words.bounds, 3)
-    expected = [tuple(each[i : i + 3]) for each in texts if each for i in range(max(len(each) - 2, 1))]
+    expected = [
+        tuple(each[i : i + 3]) for each in texts if each for i in range(max(len(each) - 2, 1))
+    ]
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
