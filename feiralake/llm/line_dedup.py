@@ -2,16 +2,15 @@
 
 A line is normalised to its lower-cased words and fingerprinted by SimHash. The fingerprint is cut
 into blocks; two that differ in few bits must share some whole blocks (Manku et al., 2007), so
-equi-joins on every choice of such blocks find them. Edit distance has the last word.
+equi-joins on every choice of such blocks find them. Edit similarity over words then decides
+(Lee et al., 2022).
 
 Within a bucket, lines are compared with one anchor. Those that match it are connected through it
 and need not meet each other; only the others are compared with the rest. The groups are thus the
 same as if all pairs had been compared, while a crowd of similar lines costs linear time.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +24,7 @@ WORD = r"[\p{IsAlphabetic}\p{N}]+"
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-# Edit distance costs time in proportion to its limit, so small limits are tried first.
-_QUICK_EDIT_LIMITS = (8, 32, 256, 2048)
+_WORDS_PER_PART = 256
 _MEMBERS_PER_SALT = 1000
 
 
@@ -36,7 +34,8 @@ class LineMatch:
 
     Their 64-bit fingerprints agree in `key_blocks` of `blocks` blocks, which is certain if they
     differ in at most `blocks - key_blocks` bits; they differ in at most `max_bits` bits; and at
-    least `min_percent` of the longer line's length is left after subtracting their edit distance.
+    least `min_percent` of the longer line's words are left after subtracting the number of words
+    that must be inserted, deleted or replaced to turn one into the other.
     More `key_blocks` make smaller buckets, which pays off from about a billion distinct lines.
     """
 
@@ -83,7 +82,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 
 def surplus_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """The `doc_id`, text hash `version` and `line_no` of every line that is not its group's first."""
+    """The `doc_id`, text hash `version` and `line_no` of all lines but the first of each group."""
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _version(), "text")
     occurrences = staged(fingerprint_lines(docs))
     place = F.struct(*_PLACE)
@@ -97,8 +96,9 @@ def surplus_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     grouped = grouped.withColumn("group", F.coalesce("group", "line"))
     survivors = grouped.groupBy("group").agg(F.min("first").alias("survivor"))
     near_copies = lookup(grouped, survivors, "group").where(F.col("first") != F.col("survivor"))
-    copies = lookup(occurrences, lines.select("line", "first"), "line").where(place != F.col("first"))
-    return copies.select(*_PLACE).union(near_copies.select("first.*"))
+    firsts = lines.select("line", "first")
+    copies = lookup(occurrences, firsts, "line").where(place != F.col("first"))
+    return copies.select(_PLACE).union(near_copies.select("first.*"))
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
@@ -110,17 +110,27 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
         *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
     )
     described = lines.withColumn("words", _words(F.col("raw"))).withColumns(
-        {"line": F.xxhash64("words"), "length": F.length(F.array_join("words", " "))}
+        {"line": F.xxhash64("words"), "length": F.size("words")}
     )
     keys = [*_PLACE, "line", "length"]
     votes = described.select(*keys, F.explode(F.array_distinct("words")).alias("word")).withColumns(
         {"hash": F.xxhash64("word"), "weight": F.octet_length("word").cast("long")}
     )
-    # One sum tallies two bits, in its low and its high half.
-    tallies = [f"sum((shiftright(hash, {bit}) & {1 | 1 << 32}) * weight)" for bit in range(32)]
-    halves = [f"({each} & {2**32 - 1})" for each in tallies] + [f"({each} >> 32)" for each in tallies]
-    bits = [f"if(2 * {half} > sum(weight), 1L << {bit}, 0)" for bit, half in enumerate(halves)]
-    return votes.groupBy(*keys).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+    return votes.groupBy(*keys).agg(_majority_bits().alias("fingerprint"))
+
+
+def _majority_bits() -> Column:
+    """The aggregate that sets each bit which is set in `hash` for over half of the `weight`.
+
+    One sum tallies two bits, in its low and its high half. Taken from a number that has half the
+    weight in both halves, a majority borrows bit 31 in the low half and the sign in the high one.
+    """
+    both_halves, half = 1 | 1 << 32, "(sum(weight) >> 1)"
+    minuend = f"(({half} << 32) | {1 << 31} | {half})"
+    tallies = (f"sum(((hash >> {bit}) & {both_halves}) * weight)" for bit in range(32))
+    signs = (f"((({minuend} - {tally}) >>> 31) & {both_halves})" for tally in tallies)
+    placed = " | ".join(f"({sign} << {bit})" for bit, sign in enumerate(signs))
+    return F.expr(f"({placed}) ^ {2**32 - 1}")
 
 
 def _version() -> Column:
@@ -132,14 +142,16 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
+def _bucket(side: str = "") -> Column:
+    return F.expr(f"xxhash64({side}mask, {side}fingerprint & {side}mask)")
+
+
 def _with_neighbour(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The lines whose fingerprint is shared, or is close to another in one of its buckets."""
     prints = staged(lines.groupBy("fingerprint").count())
     tables = prints.select("fingerprint", F.explode(F.lit(match.masks)).alias("mask"))
     one, other = tables.alias("one"), tables.alias("other")
-    same_bucket = F.expr(
-        "one.mask = other.mask AND one.fingerprint & one.mask = other.fingerprint & other.mask"
-    )
+    same_bucket = _bucket("one.") == _bucket("other.")
     differs = F.col("one.fingerprint") != F.col("other.fingerprint")
     near = one.join(
         other, same_bucket & differs & match.close("one.fingerprint", "other.fingerprint"), "semi"
@@ -149,19 +161,24 @@ def _with_neighbour(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each line's normal form, `wording`, read from its first occurrence."""
+    """Add each line's `wording`, read from its first occurrence, with one character per word."""
     wanted = lines.groupBy("first.doc_id", "first.version").agg(
         F.collect_list(F.struct("*")).alias("wanted")
     )
-    found = docs.join(staged(wanted), _DOCUMENT).select("wanted", F.split("text", "\n").alias("all"))
-    wording = F.array_join(_words(F.get("all", "first.line_no")), " ")
-    return found.select(F.inline("wanted"), "all").withColumn("wording", wording).drop("all").distinct()
+    found = docs.join(staged(wanted), _DOCUMENT).withColumn("all", F.split("text", "\n"))
+
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 0x100000)), 8, "0")
+
+    points = F.transform(_words(F.get("all", "first.line_no")), code_point)
+    wording = F.decode(F.unhex(F.array_join(points, "")), "UTF-32").alias("wording")
+    return found.select(F.inline("wanted"), "all").select(*lines.columns, wording).distinct()
 
 
 def _links(suspects: DataFrame, match: LineMatch) -> DataFrame:
     """Pairs of linked lines that connect the same groups as all linked pairs would."""
     members = suspects.withColumn("mask", F.explode(F.lit(match.masks))).select(
-        F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket"),
+        _bucket().alias("bucket"),
         F.struct("line", "fingerprint", "length").alias("one"),
     )
     anchors = members.groupBy("bucket").agg(
@@ -190,10 +207,22 @@ def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFr
         & match.close("one.fingerprint", "other.fingerprint")
         & (F.abs(F.col("one.length") - F.col("other.length")) <= max_edits)
     )
-    worded = plausible.select("one.line", "other.line", max_edits).toDF("left", "right", "max_edits")
-    worded = worded.distinct()
+    worded = plausible.select("one.line", "other.line", max_edits).distinct()
+    worded = worded.toDF("left", "right", "max_edits")
     for side in ("right", "left"):
         worded = lookup(worded, suspects.select("line", "wording").toDF(side, f"{side}_text"), side)
-    limits = [*(F.least(F.lit(limit), "max_edits") for limit in _QUICK_EDIT_LIMITS), F.col("max_edits")]
-    within = (F.call_function("levenshtein", "left_text", "right_text", each) >= 0 for each in limits)
-    return worded.where(reduce(operator.or_, within)).select("left", "right")
+    within = _within_edits(F.col("left_text"), F.col("right_text"), F.col("max_edits"))
+    return worded.where(within).select("left", "right")
+
+
+def _within_edits(left: Column, right: Column, limit: Column) -> Column:
+    """Edit distance takes quadratic time, so the sum over parts, an upper bound, is tried first."""
+
+    def add_part(edits: Column, start: Column) -> Column:
+        parts = (F.substring(text, start, _WORDS_PER_PART) for text in (left, right))
+        return edits + F.levenshtein(*parts)
+
+    longest = F.greatest(F.length(left), F.length(right))
+    starts = F.sequence(F.lit(1), longest, F.lit(_WORDS_PER_PART))
+    by_parts = (longest > _WORDS_PER_PART) & (F.aggregate(starts, F.lit(0), add_part) <= limit)
+    return by_parts | (F.call_function("levenshtein", left, right, limit) >= 0)
