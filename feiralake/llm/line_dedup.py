@@ -5,11 +5,12 @@ into blocks; two that differ in few bits must share some whole blocks (Manku et
 equi-joins on every choice of such blocks find them. Edit similarity over words then decides
 (Lee et al., 2022).
 
-Within a bucket, lines are compared with one anchor. Those that match it are connected through it
-and need not meet each other; only the others are compared with the rest. The groups are thus the
-same as if all pairs had been compared, while a crowd of similar lines costs linear time.
+Lines are first compared with one anchor per bucket, which joins a crowd of similar lines in linear
+time. Only those left outside their bucket's largest group are then compared with the rest, so the
+groups are the same as if all pairs had been compared.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,6 +25,7 @@ WORD = r"[\p{IsAlphabetic}\p{N}]+"
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_LINE = ["line", "fingerprint", "length"]
 _WORDS_PER_PART = 256
 _MEMBERS_PER_SALT = 1000
 
@@ -71,14 +73,15 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     surplus = surplus_lines(docs, match)
     removals = staged(surplus.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("removed")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _version())
-    edited = rows.join(removals, _DOCUMENT, "left").withColumn(
-        "lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
-    )
-    remaining = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    text = F.array_join(F.transform(remaining, lambda line_no: F.get("lines", line_no)), "\n")
-    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
+
+    def without_removed(lines: Column) -> Column:
+        remaining = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
+        return F.array_join(F.transform(remaining, lambda line_no: F.get(lines, line_no)), "\n")
+
+    edited = F.when(F.col("removed").isNotNull(), _from_lines("row.text", without_removed))
+    row = F.col("row").withField("text", F.coalesce(edited, "row.text"))
     row = row.withField("n_removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)))
-    return edited.select(row.alias("row")).select("row.*")
+    return rows.join(removals, _DOCUMENT, "left").select(row.alias("row")).select("row.*")
 
 
 def surplus_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -86,14 +89,10 @@ def surplus_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _version(), "text")
     occurrences = staged(fingerprint_lines(docs))
     place = F.struct(*_PLACE)
-    lines = staged(
-        occurrences.groupBy("line", "fingerprint", "length").agg(F.min(place).alias("first"))
-    )
+    lines = staged(occurrences.groupBy(_LINE).agg(F.min(place).alias("first")))
     suspects = staged(_with_wording(_with_neighbour(lines, match), docs))
-    groups = connected_components(_links(suspects, match)).toDF("line", "group")
 
-    grouped = lookup(suspects.select("line", "first"), groups, "line", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "line"))
+    grouped = _with_group(suspects.select("line", "first"), _groups(suspects, match))
     survivors = grouped.groupBy("group").agg(F.min("first").alias("survivor"))
     near_copies = lookup(grouped, survivors, "group").where(F.col("first") != F.col("survivor"))
     firsts = lines.select("line", "first")
@@ -142,12 +141,19 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
+def _from_lines(text: str, use: Callable[[Column], Column]) -> Column:
+    """`use` of the lines of `text`, bound as a variable so that no plan splits it once per line."""
+    return F.transform(F.array(F.split(text, "\n")), use)[0]
+
+
 def _bucket(side: str = "") -> Column:
     return F.expr(f"xxhash64({side}mask, {side}fingerprint & {side}mask)")
 
 
 def _with_neighbour(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The lines whose fingerprint is shared, or is close to another in one of its buckets."""
+    # Lines too short for even one edit would only crowd the buckets, as "Page 1" to "Page 999" do.
+    lines = lines.where(match.max_edits("length", F.col("length") + 1) > 0)
     prints = staged(lines.groupBy("fingerprint").count())
     tables = prints.select("fingerprint", F.explode(F.lit(match.masks)).alias("mask"))
     one, other = tables.alias("one"), tables.alias("other")
@@ -162,57 +168,71 @@ def _with_neighbour(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each line's `wording`, read from its first occurrence, with one character per word."""
-    wanted = lines.groupBy("first.doc_id", "first.version").agg(
-        F.collect_list(F.struct("*")).alias("wanted")
-    )
-    found = docs.join(staged(wanted), _DOCUMENT).withColumn("all", F.split("text", "\n"))
 
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 0x100000)), 8, "0")
 
-    points = F.transform(_words(F.get("all", "first.line_no")), code_point)
-    wording = F.decode(F.unhex(F.array_join(points, "")), "UTF-32").alias("wording")
-    return found.select(F.inline("wanted"), "all").select(*lines.columns, wording).distinct()
+    def worded(line: Column, document: Column) -> Column:
+        points = F.transform(_words(F.get(document, line["first"]["line_no"])), code_point)
+        return line.withField("wording", F.decode(F.unhex(F.array_join(points, "")), "UTF-32"))
 
+    def all_worded(document: Column) -> Column:
+        return F.transform("wanted", lambda line: worded(line, document))
 
-def _links(suspects: DataFrame, match: LineMatch) -> DataFrame:
-    """Pairs of linked lines that connect the same groups as all linked pairs would."""
-    members = suspects.withColumn("mask", F.explode(F.lit(match.masks))).select(
-        _bucket().alias("bucket"),
-        F.struct("line", "fingerprint", "length").alias("one"),
-    )
+    wanted = F.collect_list(F.struct("*")).alias("wanted")
+    per_document = staged(lines.groupBy("first.doc_id", "first.version").agg(wanted))
+    found = docs.join(per_document, _DOCUMENT)
+    return found.select(F.inline(_from_lines("text", all_worded))).distinct()
+
+
+def _groups(suspects: DataFrame, match: LineMatch) -> DataFrame:
+    """The `group` of each `line` that is linked to one with a smaller hash."""
+    members = suspects.withColumn("mask", F.explode(F.lit(match.masks)))
+    members = members.select(_bucket().alias("bucket"), *_LINE)
     anchors = members.groupBy("bucket").agg(
-        F.min("one").alias("other"), F.count("*").alias("size")
+        F.min(F.struct(*_LINE)).alias("anchor"), F.count("*").alias("size")
     )
-    spokes = lookup(members, anchors.where(F.col("size") > 1), "bucket")
-    spokes = staged(spokes.where(F.col("one.line") != F.col("other.line")))
-    anchored = staged(_verified(spokes, suspects, match))
-
-    salts = F.ceil(F.col("size") / _MEMBERS_PER_SALT)
-    is_link = (F.col("one.line") == F.col("left")) & (F.col("other.line") == F.col("right"))
-    strays = spokes.join(anchored, is_link, "anti").select(
-        "bucket",
-        F.col("one").alias("other"),
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+    members = staged(lookup(members, anchors.where(F.col("size") > 1), "bucket"))
+    spokes = members.select(
+        F.struct(*_LINE, F.col("line").alias("group")).alias("one"),
+        F.col("anchor").withField("group", F.col("anchor.line")).alias("other"),
     )
-    rest = spokes.select("bucket", "one", F.pmod("one.line", salts).alias("salt"))
-    return anchored.union(_verified(rest.join(strays, ["bucket", "salt"]), suspects, match))
+    groups = connected_components(_verified(spokes, suspects, match)).toDF("line", "group")
+    pairs = _pairs_with_strays(staged(_with_group(members.drop("anchor"), groups)))
+    bridges = _verified(pairs, suspects, match)
+    return connected_components(bridges.union(groups)).toDF("line", "group")
+
+
+def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(lines, groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
+
+
+def _pairs_with_strays(members: DataFrame) -> DataFrame:
+    """Each member outside the largest group of its bucket, beside every member of the bucket."""
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    buckets = members.groupBy("bucket", "group").count().groupBy("bucket").agg(largest)
+    line, salts = F.struct(*_LINE, "group"), F.ceil(F.col("size") / _MEMBERS_PER_SALT)
+    strays = lookup(members, buckets, "bucket").where(F.col("group") != F.col("largest"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    strays = strays.select("bucket", every_salt.alias("salt"), line.alias("other"))
+    everyone = members.select("bucket", F.pmod("line", salts).alias("salt"), line.alias("one"))
+    return everyone.join(strays, ["bucket", "salt"])
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
-    """The hashes, `left` and `right`, of those lines `one` and `other` that are linked."""
+    """The two groups of those lines `one` and `other` that are linked, where the groups differ."""
     max_edits = match.max_edits("one.length", "other.length").cast("int")
     plausible = pairs.where(
-        (F.col("one.line") != F.col("other.line"))
+        (F.col("one.group") != F.col("other.group"))
         & match.close("one.fingerprint", "other.fingerprint")
         & (F.abs(F.col("one.length") - F.col("other.length")) <= max_edits)
     )
-    worded = plausible.select("one.line", "other.line", max_edits).distinct()
-    worded = worded.toDF("left", "right", "max_edits")
+    worded = plausible.select("one.line", "other.line", "one.group", "other.group", max_edits)
+    worded = worded.toDF("left", "right", "left_group", "right_group", "max_edits").distinct()
     for side in ("right", "left"):
         worded = lookup(worded, suspects.select("line", "wording").toDF(side, f"{side}_text"), side)
     within = _within_edits(F.col("left_text"), F.col("right_text"), F.col("max_edits"))
-    return worded.where(within).select("left", "right")
+    return worded.where(within).select("left_group", "right_group")
 
 
 def _within_edits(left: Column, right: Column, limit: Column) -> Column:
