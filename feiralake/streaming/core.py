@@ -49,7 +49,7 @@ def run_job(
     checkpoint = warehouse.stream_checkpoint(job)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
-    in_parts = _in_parts(warehouse.ledger(f"batches_{job}"), store_batch, days_per_batch)
+    in_parts = _in_parts(Ledger(checkpoint / "parts"), store_batch, days_per_batch)
     writer.foreachBatch(in_parts).trigger(**trigger).start().awaitTermination()
     if not (checkpoint / "commits").names():
         # Nothing has ever arrived. An empty batch gives readers empty tables, not missing ones.

@@ -76,7 +76,7 @@ def test_a_backlog_taken_in_parts_gives_the_same_result(spark, warehouse, market
     entities, read_result, expected = JOBS[job]
     bronze, in_parts = read_bronze(spark, marketplace), partial(job, days_per_batch=250)
     replay(warehouse, {entity: bronze.read(entity) for entity in entities}, in_parts, 1)
-    assert list(Path(warehouse.root).glob("ledgers_prd/batches_*/0-1.finished.json"))
+    assert list(Path(warehouse.root).glob("streams_prd/*/parts/0-1.finished.json"))
     lose_last_commit(warehouse)
     job(warehouse)
     assert_matches_sql(read_result(warehouse), expected, marketplace)
