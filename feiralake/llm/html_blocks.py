@@ -29,6 +29,8 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,8 +57,9 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the block-level elements in page order. The first element is the page."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    # The line feed flushes the last text. A tag that never ends is dropped, as browsers do, where
+    # closing the parser would scan it again from every `<` inside.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html) + "\n")
     reader.end_block()
     for element in reversed(reader.elements[1:]):
         element.parent.chars += element.chars

@@ -8,7 +8,7 @@ and drops a long one amid menus, which the classifier alone would get wrong.
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -50,6 +50,10 @@ _weights = attrgetter(*FEATURES)
 _EXAMPLE = pa.struct({"label": pa.float64(), "features": pa.list_(pa.float64())})
 _CAPACITY_PER_LOG_ODDS = 100
 _MAX_TREE_DISTANCE = 8
+# In looking for the running text, a title counts as so many characters more, and marked content
+# so many times.
+_TITLE_CHARS = 200
+_CONTENT_FACTOR = 3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as `has-sidebar` or `tag-cookies` describe an element and do not name it.
 _DESCRIPTION = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_]\S*")
@@ -63,13 +67,13 @@ class BlockModel:
     defaults are set by hand for common layouts; `fit_block_model` learns others.
     """
 
-    bias: float = -4.0
+    bias: float = -5.0
     log_chars: float = 0.6
     link_share: float = -4.5
     in_prose: float = 0.5
-    is_title: float = 1.5
+    is_title: float = 2.5
     in_content: float = 1.0
-    in_body: float = 3.0
+    in_body: float = 4.75
     in_boilerplate: float = -10.0
     adjacency: float = 1.0
     siblings: float = 0.5
@@ -124,7 +128,7 @@ def _described_blocks(html: str) -> tuple[list[Block], list[tuple[float, ...]],
     blocks, elements = read_blocks(html)
     content, boilerplate = _marked_regions(elements)
     unmarked = [block for block in blocks if block.element not in boilerplate]
-    regions = (content, _body_region(unmarked, elements, content), boilerplate)
+    regions = (*_article_regions(unmarked, elements, content), boilerplate)
     features = [
         (
             math.log(len(block.text)),
@@ -192,22 +196,56 @@ def _marks(tag: str, names: str) -> tuple[bool, bool]:
     )
 
 
-def _body_region(blocks: list[Block], elements: list[Element], content: Region) -> Region:
-    """The layout element that holds the most running text at short range, and all inside it."""
+def _article_regions(
+    blocks: list[Block], elements: list[Element], content: Region
+) -> tuple[Region, Region]:
+    """The marked content that the running text lies in, and the body of that text.
+
+    The body is the whole `article` if there is one, and otherwise the text's main holder with its
+    siblings of the same kind.
+    """
+    holder = _main_holder(blocks, elements, content)
+    lineage = [holder]
+    while lineage[-1].parent:
+        lineage.append(lineage[-1].parent)
+    marked = [each for each in lineage if _marks(each.tag, each.names)[0]]
+    if articles := [each for each in marked if each.tag == "article"]:
+        article = _with_descendants(articles[:1], elements)
+        return article, article
+    kind = attrgetter("parent", "tag", "names")
+    has_kind = holder.names or holder.tag == "section"
+    parts = [each for each in elements if kind(each) == kind(holder)] if has_kind else [holder]
+    around = [each for each in marked if each is not holder]
+    return _with_descendants(around[:1] or marked, elements), _with_descendants(parts, elements)
+
+
+def _main_holder(blocks: list[Block], elements: list[Element], content: Region) -> Element:
+    """The layout element with the most running text at short range, above all under a title."""
     page = elements[0]
     holder = {page: page}
     for element in elements[1:]:
         holder[element] = holder[element.parent] if element.tag in PROSE_TAGS else element
-    scores = Counter({page: 0})
+    scores, by_kind = Counter({page: 0}), defaultdict(Counter)
     for block in blocks:
-        chars = len(block.text) * (1 - block.link_share) * (2 if block.element in content else 1)
+        chars = len(block.text) + _TITLE_CHARS * (block.element.tag == "h1")
+        chars *= (1 - block.link_share) * (_CONTENT_FACTOR if block.element in content else 1)
         nearest = holder[block.element]
         outer = holder[nearest.parent or page]
         scores[nearest] += chars
         if outer is not nearest:
             # Bare text in a layout element may well be a paragraph of the element above.
-            scores[outer] += chars * (0.75 if nearest is block.element else 0.5)
-    region = {max(scores, key=scores.get)}
+            share = 0.75 if nearest is block.element else 0.5
+            by_kind[outer][nearest.tag, nearest.names] += chars * share
+    for outer, children in by_kind.items():
+        scores[outer] += max(children.values())
+    # A title by itself is that of the site.
+    prose = {holder[block.element] for block in blocks if block.element.tag != "h1"}
+    prose |= {page, *(holder[each.parent] for each in prose if each.parent)}
+    return max(scores, key=lambda each: scores[each] * (each in prose))
+
+
+def _with_descendants(roots: list[Element], elements: list[Element]) -> Region:
+    region = set(roots)
     for element in elements:
         if element.parent in region:
             region.add(element)

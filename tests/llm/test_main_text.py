@@ -35,6 +35,10 @@ LAYOUTS = {
     "advert within": f"<article>{STORY.replace('</p>', '</p><div class=ad>Buy it now</div>')}",
     "unclosed": f"<title>T</title><article>{STORY.replace('</p>', '<b><br>')}</article><footer>F",
     "paragraphs as divs": f"<ul>{LINKS}</ul><div>{STORY.replace('p>', 'div>')}</div>",
+    "sections": f"""<main><article>{TITLE}<section><p>{BLOCKS[1]}</section><div><p>{BLOCKS[2]}</div>
+        <div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></article><div><div>{NOISE}</div></div></main>""",
+    "body in parts": f"""<div><h1>Site</h1></div><div class="x1">{TITLE}<p>{BLOCKS[1]}</div>
+        <div class="x2">{NOISE}</div><div class="x1"><p>{"<p>".join(BLOCKS[2:])}</div>""",
     "unread": f"""<article><script>a = "</p>"</script><style>p {{}}</style><!-- {NOISE} -->{STORY}
         <p hidden>{NOISE[3:]}<div style="display: none">{NOISE}</div><button>Share</button>""",
 }
@@ -60,6 +64,11 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+def test_a_short_article_wins_over_longer_unmarked_comments():
+    page = f"<article>{TITLE}<p>Short.</article><div>{f'<div>{NOISE}</div>' * 3}</div>"
+    assert main_text(page) == "A title\n\nShort."
+
+
 def test_smoothness_keeps_a_link_amid_the_article():
     page = f'<article>{NOISE}<p><a href="/">the source</a></p>{NOISE}</article>'
     assert "the source" in main_text(page)
@@ -84,6 +93,7 @@ def test_odd_and_huge_pages(spark):
         None: "",
         "": "",
         "<nav>Home</nav></div></p><![x]>": "",
+        "<p>R&D &#" + "9" * 5000 + ";" + "<a " * 50_000: "R&D \ufffd",
         "<div>" * 20_000 + BLOCKS[1]: BLOCKS[1],
         f"<article>{'<p>One more line.' * 20_000}": "\n\n".join(["One more line."] * 20_000),
     }
