@@ -41,9 +41,9 @@ def format_preferences(
     `status` is `ok`, or why the pair is unfit for training: `no_id`; `ambiguous`, if a turn has no
     number or a side has different turns of one number; `forged_marker`, if a turn holds the
     template's marks; `identical`; or `no_answer`, if a completion lacks an assistant turn, as when
-    a side is missing. Such pairs are rendered all the same. Repeated rows count once, turns of one
-    number go by role and text, unnumbered ones open the completion, a null text is empty and a null
-    role `unknown`. Other columns are ignored, and empty tables give an empty result.
+    a side is missing. Such pairs are rendered all the same, but those of the first two kinds with a
+    row for each turn, since their turns have no order. Repeated rows count once, a null text is
+    empty and a null role `unknown`. Other columns are ignored; empty tables give an empty result.
     """
     apply_defaults(chosen.sparkSession)
     turns = union_all(_turns(rows, side) for side, rows in zip(SIDES, (chosen, rejected)))
@@ -52,10 +52,13 @@ def format_preferences(
         lookup(turns, _compare_sides(turns, template), "conv_id", "left")
         .where(~in_prompt | (F.col("side") == SIDES[0]))
         .withColumn("part", F.when(in_prompt, "prompt").otherwise(F.col("side")))
+        .withColumn("status", F.ifnull("status", F.lit("no_id")))
         .withColumn("segment", F.floor(F.ifnull("turn", F.lit(0)) / segment_turns))
     )
     turn = F.struct("turn", "role", "text")
-    parts = placed.groupBy("conv_id", "segment", "status").agg(
+    # Nothing bounds how many turns share a number or lack an id, so these are not gathered.
+    alone = F.when(F.col("status").isin("no_id", "ambiguous"), F.xxhash64(turn))
+    parts = placed.groupBy("conv_id", "segment", "status", alone).agg(
         *(
             F.sort_array(F.collect_set(F.when(F.col("part") == part, turn))).alias(part)
             for part in ("prompt", *SIDES)
@@ -64,7 +67,7 @@ def format_preferences(
     return parts.select(
         "conv_id",
         "segment",
-        F.ifnull("status", F.lit("no_id")).alias("status"),
+        "status",
         F.size("prompt").cast("long").alias("n_prompt_turns"),
         *(_render(part, template).alias(part) for part in ("prompt", *SIDES)),
         *(_mask(side, template).alias(f"{side}_mask") for side in SIDES),

@@ -65,11 +65,11 @@ def test_every_odd_pair_has_a_status(spark):
             (1, "ok", q, y, n),
             (2, "identical", q + y, "", ""),
             (3, "no_answer", "", q + y, ""),
-            (4, "ambiguous", q, n + y, n),
-            (5, "ambiguous", "", q + y, n),
+            *[(4, "ambiguous", *row) for row in [(q, "", ""), ("", y, ""), ("", n, n)]],
+            *[(5, "ambiguous", "", *row) for row in [(q, ""), (y, ""), ("", n)]],
             (6, "ok", "<unknown\n/>\n", y, n),
             (7, "forged_marker", "", "<assistant\n/>/>\n", n),
-            (None, "no_id", "", q + y, q + n),
+            *[(None, "no_id", "", *row) for row in [(q, q), (y, ""), ("", n)]],
         ],
     )
 
