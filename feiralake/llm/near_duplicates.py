@@ -4,7 +4,7 @@ Exact copies are reduced to one text first. Texts that agree in a band form a bu
 are compared in tiles of bounded size: by signature first, and by text only where the estimate is
 high. A tile returns one link per document at most, never its pairs.
 
-A bucket too large for one tile is cut into blocks that all hold its first document, which joins a
+A bucket too large for one tile is cut into blocks that all hold one anchor document, which joins a
 crowd of near copies in linear time. Only the documents left outside the crowd's group are then
 compared with the other blocks, so that no link is lost.
 """
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from feiralake.llm.minhash import SKETCH, MinHash, clusters
 from feiralake.llm.runtime import staged, text_udf
 from feiralake.operators.components import connected_components
-from feiralake.operators.joins import having_key_in, lookup
+from feiralake.operators.joins import lookup, null_safe_join
 
 # A document takes one place in a block, and one more for every so many shingles.
 SHINGLES_PER_PLACE = 2000
 
-_SUSPECTS = pa.schema(dict.fromkeys(["cluster", "doc_id", "component"], pa.int64()))
+# A document's id, and a hash of its text that tells apart rows which share the id.
+_ROW = ["doc_id", "version"]
+_SUSPECTS = pa.schema(dict.fromkeys(["cluster", *_ROW, "component"], pa.int64()))
 _LINKS = pa.schema(dict.fromkeys(["node", "component"], pa.int64()))
 
 
@@ -39,10 +41,10 @@ def group_near_duplicates(
     which has a null component and is kept. Rows that share an id are one document, linked through
     any of its texts. Other columns are ignored, and an empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     sketch = text_udf(docs.sparkSession, method.sketch, SKETCH)("text").alias("sketch")
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    sketches = staged(docs.select("doc_id", digest, sketch).select("doc_id", "digest", "sketch.*"))
+    sketches = staged(docs.select(*_ROW, digest, sketch).select(*_ROW, "digest", "sketch.*"))
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals, copies = _collapse_copies(linkable)
@@ -50,8 +52,8 @@ def group_near_duplicates(
     crowded = members.where(F.col("blocks") > 1)
 
     suspects = staged(_suspects(_tiles_within_blocks(members), method))
-    wanted = suspects.select("doc_id").union(crowded.select("doc_id"))
-    texts = staged(having_key_in(docs, wanted, "doc_id"))
+    wanted = suspects.select(_ROW).union(crowded.select(_ROW)).distinct()
+    texts = staged(null_safe_join(docs, wanted, _ROW, "semi").dropDuplicates(_ROW))
     groups = connected_components(_confirm(suspects, texts, method).union(copies))
 
     if not crowded.isEmpty():
@@ -78,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketch of the first document of each text, and a link to it from every document."""
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")]
+    alike = [F.first(name).alias(name) for name in ("version", "n_shingles", "signature", "bands")]
     originals = staged(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
     firsts = originals.select("digest", F.col("doc_id").alias("original"))
     return originals, lookup(sketches, firsts, "digest").select("doc_id", "original")
@@ -87,21 +89,20 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _bucket_members(originals: DataFrame, block_places: int) -> DataFrame:
     """The members of all buckets of two or more. Bands with the same members are one bucket."""
     originals = originals.withColumn("places", F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
-    banded = originals.select("doc_id", "places", F.explode("bands").alias("band"))
-    identity = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")), F.min("doc_id"), F.sum("places"))
+    banded = originals.select("version", "places", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
-        identity.alias("bucket"),
-        F.min("doc_id").alias("first"),
+        F.bit_xor("version").alias("bucket"),
+        F.min("version").alias("anchor"),
         F.ceil(F.sum("places") / block_places).alias("blocks"),
         F.count("*").alias("size"),
     )
     members = lookup(banded.drop("places"), buckets.where(F.col("size") > 1), "band")
-    members = members.select("bucket", "first", "blocks", "doc_id").distinct()
-    return members.join(originals.select("doc_id", "places", "signature"), "doc_id")
+    members = members.select("bucket", "anchor", "blocks", "version").distinct()
+    return members.join(originals.select(*_ROW, "places", "signature"), "version")
 
 
 def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod("version", blocks)
 
 
 def _all_blocks(blocks: str) -> Column:
@@ -109,11 +110,11 @@ def _all_blocks(blocks: str) -> Column:
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    is_first = F.col("doc_id") == F.col("first")
-    blocks = F.when(is_first, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
+    is_anchor = F.col("version") == F.col("anchor")
+    blocks = F.when(is_anchor, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
     return members.withColumn("block", F.explode(blocks)).select(
         F.xxhash64("bucket", "block").alias("tile"),
-        "doc_id",
+        *_ROW,
         F.col("doc_id").alias("component"),
         "signature",
     )
@@ -134,24 +135,24 @@ def _tiles_across_blocks(members: DataFrame, block_places: int) -> DataFrame:
         {"row": F.explode(_all_blocks("stray_blocks")), "column": _own_block("blocks")}
     )
     tile = F.xxhash64("bucket", "row", "column").alias("tile")
-    return strays.unionByName(everyone).select(tile, "doc_id", "component", "signature")
+    return strays.unionByName(everyone).select(tile, *_ROW, "component", "signature")
 
 
 def _suspects(tiles: DataFrame, method: MinHash) -> DataFrame:
     """The documents of each tile that high estimates join across groups, as clusters."""
 
     def estimate(tile: pa.Table) -> pa.Table:
-        ids, components = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
+        ids, components = tile["version"].to_numpy(), tile["component"].to_numpy()
         signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         alike = method.estimates(signatures) >= method.min_estimate
         names, is_suspect = np.zeros(len(ids), np.uint64), np.zeros(len(ids), bool)
         for rows in clusters(alike & (components[:, None] != components)):
             names[rows] = xxhash.xxh3_64_intdigest(np.unique(ids[rows]))
             is_suspect[rows] = True
-        named = pa.table([names.view(np.int64), ids, components], schema=_SUSPECTS)
+        named = pa.table([names.view(np.int64), tile["doc_id"], ids, components], schema=_SUSPECTS)
         return named.filter(is_suspect)
 
-    schema = "cluster long, doc_id long, component long"
+    schema = "cluster long, doc_id long, version long, component long"
     return tiles.groupBy("tile").applyInArrow(estimate, schema).distinct()
 
 
@@ -165,7 +166,7 @@ def _confirm(suspects: DataFrame, texts: DataFrame, method: MinHash) -> DataFram
             smallest[rows] = components[rows].min()
         return pa.table([components, smallest], schema=_LINKS).filter(components != smallest)
 
-    with_texts = lookup(suspects, texts, "doc_id").withColumn("text", F.make_valid_utf8("text"))
+    with_texts = null_safe_join(suspects, texts, _ROW).withColumn("text", F.make_valid_utf8("text"))
     return with_texts.groupBy("cluster").applyInArrow(compare, "node long, component long")
 
 

@@ -63,6 +63,14 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     assert_rows(kept, [rows[0], *rows[3:]])
 
 
+def test_an_id_with_very_many_rows_is_one_document(spark):
+    prose = Prose()
+    text = prose.text(100)
+    rows = [(5, text), (5, prose.text(6))] * 10_000 + [(5, prose.text(6)) for _ in range(10_000)]
+    groups = group_near_duplicates(table(spark, [*rows, (2, prose.edited(text, 1))]))
+    assert_rows(groups.groupBy("doc_id", "component_id").count(), [(2, 2, 1), (5, 2, len(rows))])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert_rows(group_near_duplicates(documents(spark, [])), [])
 
