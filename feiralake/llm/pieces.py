@@ -31,7 +31,7 @@ def encode_pieces(
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         return vocabulary.value.sample(texts, seeds.to_numpy().view(np.uint64), alpha)
 
-    pieces = text_udf(spark, sample, "array<int>", _SLICE_BYTES)
+    pieces = text_udf(spark, sample, "array<int>", _SLICE_BYTES, once=True)
     return docs.withColumn("piece_ids", pieces("text", F.xxhash64(key, F.lit(seed))))
 
 

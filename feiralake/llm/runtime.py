@@ -59,11 +59,13 @@ def text_udf(
     function: Callable[..., pa.Array],
     returns: str,
     slice_bytes: int = SLICE_BYTES,
+    once: bool = False,
 ) -> Callable[..., Column]:
     """Make a column function of one that takes Arrow arrays, the first of them texts.
 
     `function` gets whole texts, about `slice_bytes` of them at a time. Bytes that are not valid
-    UTF-8 arrive as replacement characters.
+    UTF-8 arrive as replacement characters. `once` keeps the optimizer from repeating a costly call
+    in filters and other calls that use its result; filters that follow are then not pushed past it.
     """
     prepare_workers(spark)
 
@@ -72,6 +74,7 @@ def text_udf(
         return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
 
     udf = F.arrow_udf(in_slices, returns)
+    udf = udf.asNondeterministic() if once else udf
     return lambda text, *others: udf(F.make_valid_utf8(text), *others)
 
 

@@ -13,7 +13,7 @@ from feiralake.llm import queries
 from feiralake.llm.piece_lattice import Vocabulary
 from feiralake.llm.pieces import decode_pieces, encode_pieces
 from feiralake.llm.tables import PIECE_MODEL, tokenizer_file
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan
 from tests.llm.texts import ODD_TEXTS, Prose, documents, table
 
 
@@ -94,5 +94,7 @@ def test_ids_that_spell_nothing_or_no_character(spark, vocabulary, model_file):
     assert_rows(decoded.select("text"), [("the",), ("\ufffd",), ("",), (None,)])
 
 
-def test_the_sample_corpus_is_encoded_losslessly(spark, marketplace):
-    assert_rows(queries.sampled_pieces(spark, marketplace).select("lossless").distinct(), [(True,)])
+def test_the_sample_corpus_is_encoded_once_and_losslessly(spark, marketplace):
+    encoded = queries.sampled_pieces(spark, marketplace)
+    assert executed_plan(encoded).count("in_slices(") == 1
+    assert_rows(encoded.select("lossless").distinct(), [(True,)])
