@@ -115,21 +115,22 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     votes = described.select(*keys, F.explode(F.array_distinct("words")).alias("word")).withColumns(
         {"hash": F.xxhash64("word"), "weight": F.octet_length("word").cast("long")}
     )
-    return votes.groupBy(*keys).agg(_majority_bits().alias("fingerprint"))
+    return _majority_bits(votes, keys)
 
 
-def _majority_bits() -> Column:
-    """The aggregate that sets each bit which is set in `hash` for over half of the `weight`.
+def _majority_bits(votes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group a `fingerprint` of the bits that are set in `hash` for over half of the `weight`.
 
     One sum tallies two bits, in its low and its high half. Taken from a number that has half the
     weight in both halves, a majority borrows bit 31 in the low half and the sign in the high one.
     """
     both_halves, half = 1 | 1 << 32, "(sum(weight) >> 1)"
-    minuend = f"(({half} << 32) | {1 << 31} | {half})"
-    tallies = (f"sum(((hash >> {bit}) & {both_halves}) * weight)" for bit in range(32))
-    signs = (f"((({minuend} - {tally}) >>> 31) & {both_halves})" for tally in tallies)
-    placed = " | ".join(f"({sign} << {bit})" for bit, sign in enumerate(signs))
-    return F.expr(f"({placed}) ^ {2**32 - 1}")
+    tallies = votes.groupBy(keys).agg(
+        F.expr(f"({half} << 32) | {1 << 31} | {half} AS halves"),
+        *(F.expr(f"sum(((hash >> {n}) & {both_halves}) * weight) AS tally{n}") for n in range(32)),
+    )
+    signs = [f"((((halves - tally{n}) >>> 31) & {both_halves}) << {n})" for n in range(32)]
+    return tallies.selectExpr(*keys, f"({' | '.join(signs)}) ^ {2**32 - 1} AS fingerprint")
 
 
 def _version() -> Column:
