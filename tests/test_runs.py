@@ -168,3 +168,7 @@ def test_runs_and_upkeep_from_the_command_line(command, inbox, exports):
     assert "o1" in command("preview", "silver", "order_payment_matches")
     command("sample", "--hash-prefix", "")
     assert "toys" in command("--env", "dev", "preview", "bronze", "products")
+    command("star")
+    assert "seller_key" in command("preview", "gold", "fact_sales")
+    command("withdraw", "2000-01-01", "2999-01-01", "payments", "--exports", str(exports))
+    assert exported_categories(exports) == []
