@@ -24,6 +24,7 @@ from feiralake.gold.star import refresh_star
 from feiralake.gold.summaries import seller_summary
 from feiralake.operators.ranking import preview
 from feiralake.plans.derived import DERIVED_TABLES, build_tables
+from feiralake.plans.erasure import erase_personal_data
 from feiralake.plans.merges import MERGES, merge_load
 from feiralake.plans.predictions import MODELS, forecast, score, train
 from feiralake.plans.run import Delivery, run_warehouse, subfolders
@@ -153,6 +154,13 @@ def _withdraw(warehouse: Warehouse, options: Namespace) -> None:
     run_warehouse(warehouse, None, options.exports, single_file=not options.many_files)
 
 
+def _erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Erase inactive buyers' personal data, and print the old versions that may still hold it."""
+    since, single_file = options.inactive_since, not options.many_files
+    for version in erase_personal_data(warehouse, since, options.exports, single_file=single_file):
+        print(version)
+
+
 def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Rebuild some purchase months of the wide silver table."""
     return monthly_totals(backfill_months(warehouse, options.months)).orderBy("purchase_month")
@@ -212,6 +220,7 @@ _ARGUMENTS = {
     "entities": {"nargs": "+", "choices": ENTITIES},
     "start": {"type": datetime.fromisoformat, "help": "the first load time to withdraw"},
     "end": {"type": datetime.fromisoformat, "help": "the first later load time to keep"},
+    "inactive_since": {"type": datetime.fromisoformat, "help": "buyers seen from then on stay"},
     "path": {"help": "a CSV file or a folder of them"},
     "archive": {"help": "a Parquet table of landing records"},
     "merged": {"choices": [entity.name for entity in MERGES]},
@@ -259,6 +268,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "refresh": (_refresh, ""),
     "star": (_star, ""),
     "withdraw": (_withdraw, "start end entities --exports --many-files"),
+    "erase": (_erase, "inactive_since --exports --many-files"),
     "backfill": (_backfill, "months"),
     "merge": (_merge, "merged load_id"),
     "merge-sellers": (_merge_sellers, "merge_id"),

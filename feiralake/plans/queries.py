@@ -13,6 +13,7 @@ from feiralake.entities import CATEGORY, ENTITIES, ITEMS, ORDERS, PAYMENTS, SELL
 from feiralake.gold.kpis import executive_report
 from feiralake.gold.summaries import PRODUCT_SUMMARY
 from feiralake.operators.rows import union_all
+from feiralake.plans.erasure import erase_personal_data, personal_value_counts
 from feiralake.plans.run import RUN_TABLES, Delivery, control_totals, run_warehouse
 from feiralake.session import map_concurrently, scratch_folder, scratch_table
 from feiralake.sources.folders import Folder
@@ -134,6 +135,20 @@ def warehouse_undo_load(
     return both.groupBy(CATEGORY).agg(*(F.max(name).alias(name) for name in names))
 
 
+def warehouse_erase_personal_data(
+    spark: SparkSession, data_dir: str, inactive_since: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
+    """How many personal values each table holds before and after inactive buyers are erased."""
+    warehouse, exports = _with_history(spark, data_dir), scratch_folder(spark)
+    run_warehouse(warehouse, None, exports, load_time=LOAD_TIME, single_file=False)
+    key = ["layer", "table_name", "column_name"]
+    before = personal_value_counts(warehouse).selectExpr(*key, "filled AS filled_before")
+    before = scratch_table(before)
+    erase_personal_data(warehouse, inactive_since, exports, load_time=LOAD_TIME, single_file=False)
+    both = personal_value_counts(warehouse).join(before, key)
+    return both.selectExpr(*key, "row_count", "filled_before", "filled AS filled_after")
+
+
 def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose stored bronze tables hold the snapshot's rows."""
     warehouse, history = empty_warehouse(spark), read_bronze(spark, data_dir)

@@ -18,7 +18,7 @@ from feiralake.gold.reconciliation import check_revenue
 from feiralake.gold.sales import sales_from_silver
 from feiralake.gold.summaries import SUMMARIES
 from feiralake.operators.rows import union_all
-from feiralake.session import map_concurrently, scratch_folder, scratch_table
+from feiralake.session import map_concurrently, scratch_folder, scratch_table, working_folder
 from feiralake.silver.consolidated import ORDERS_CONSOLIDATED, build_consolidated
 from feiralake.silver.payments import PAYMENTS_SUMMARY, build_payments_summary
 from feiralake.sources.ledger import Ledger
@@ -71,12 +71,14 @@ def run_warehouse(
     load_time = datetime.fromisoformat(first_attempt["load_time"])
     log.info("run %s in %s, load time %s", run_id, warehouse.env, load_time)
 
-    layers = _rebuild_stages(warehouse, export_folder, load_time, single_file)
-    if delivery is not None:
-        paths = subfolders(delivery) if isinstance(delivery, str) else delivery
-        layers.insert(0, _load_stages(warehouse, paths, load_time, run_id))
-    for stages in layers if stop_after is None else _up_to(layers, stop_after):
-        map_concurrently(warehouse.spark, lambda stage: _run_once(ledger, *stage), stages.items())
+    spark = warehouse.spark
+    with working_folder(spark) as work:
+        layers = _rebuild_stages(warehouse, export_folder, load_time, single_file, work)
+        if delivery is not None:
+            paths = subfolders(delivery) if isinstance(delivery, str) else delivery
+            layers.insert(0, _load_stages(warehouse, paths, load_time, run_id))
+        for stages in layers if stop_after is None else _up_to(layers, stop_after):
+            map_concurrently(spark, lambda stage: _run_once(ledger, *stage), stages.items())
     if stop_after is None:
         ledger.finish("run")
 
@@ -116,12 +118,12 @@ def _load_stages(warehouse: Warehouse, paths: Delivery, load_time: datetime, run
 
 
 def _rebuild_stages(
-    warehouse: Warehouse, export_folder: str, load_time: datetime, single_file: bool
+    warehouse: Warehouse, export_folder: str, load_time: datetime, single_file: bool, work: str
 ) -> list[Stages]:
     silver = {ORDERS_CONSOLIDATED: build_consolidated, PAYMENTS_SUMMARY: build_payments_summary}
     export = partial(export_summary, warehouse, folder=export_folder, single_file=single_file)
     # The summary that starts first joins the payments, for all three.
-    paid_sales, joining = cache(lambda: scratch_table(sales_from_silver(warehouse))), Lock()
+    paid_sales, joining = cache(lambda: scratch_table(sales_from_silver(warehouse), work)), Lock()
 
     def summarize(name: str) -> None:
         with joining:

@@ -1,7 +1,7 @@
 """What whole runs and their single steps return, stated independently in DuckDB SQL."""
 
 from feiralake.bronze.sql import LOAD_TIME, delivered_rows
-from feiralake.entities import ITEMS, ORDERS, PAYMENTS, SELLERS, Entity
+from feiralake.entities import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS, Entity
 from feiralake.gold.sql import CUSTOMER_SUMMARY, EXECUTIVE_REPORT, PRODUCT_SUMMARY, SELLER_SUMMARY
 from feiralake.silver.sql import CONSOLIDATED_ROWS, PAYMENT_TOTALS, SOLD_ORDERS, over_other_bronze
 
@@ -76,6 +76,48 @@ FROM ({PRODUCT_SUMMARY}) a FULL JOIN ({over_other_bronze(PRODUCT_SUMMARY, _after
     ON a.product_category_name IS NOT DISTINCT FROM b.product_category_name
 """
 
+_EXPIRED_PERSONS = """
+    SELECT customer_unique_id FROM raw_customers c LEFT JOIN raw_orders o USING (customer_id)
+    WHERE customer_unique_id IS NOT NULL GROUP BY ALL
+    HAVING max(greatest(c.ingestion_timestamp, o.ingestion_timestamp)) < DATE '2024-01-01'
+"""
+
+_ERASED_COLUMNS = {
+    CUSTOMERS: ["customer_unique_id", "customer_zip_code_prefix", "customer_city"],
+    REVIEWS: ["review_comment_title", "review_comment_message"],
+}
+
+
+def _after_erasure(entity: Entity) -> str:
+    if entity not in _ERASED_COLUMNS:
+        return f"FROM raw_{entity.name}"
+    gone = f"customer_unique_id IN ({_EXPIRED_PERSONS})"
+    if entity is REVIEWS:
+        orders = "SELECT order_id FROM raw_orders JOIN raw_customers USING (customer_id)"
+        gone = f"order_id IN ({orders} WHERE {gone})"
+    blanked = ", ".join(f"if({gone}, NULL, {name}) AS {name}" for name in _ERASED_COLUMNS[entity])
+    return f"SELECT * REPLACE ({blanked}) FROM raw_{entity.name}"
+
+
+_PERSONAL_VALUES = " UNION ALL ".join(
+    f"""SELECT '{layer}' AS layer, '{name}' AS table_name, '{column}' AS column_name,
+        count(*) AS row_count, count({column}) AS filled FROM ({rows})"""
+    for layer, name, rows, columns in [
+        ("bronze", "customers", "FROM raw_customers", _ERASED_COLUMNS[CUSTOMERS]),
+        ("bronze", "reviews", "FROM raw_reviews", _ERASED_COLUMNS[REVIEWS]),
+        ("silver", "orders_consolidated", CONSOLIDATED_ROWS, sum(_ERASED_COLUMNS.values(), [])),
+        ("gold", "customer_summary", CUSTOMER_SUMMARY, ["customer_city"]),
+    ]
+    for column in columns
+)
+
+PERSONAL_VALUES_AROUND_ERASURE = f"""
+SELECT layer, table_name, column_name, b.row_count,
+    a.filled AS filled_before, b.filled AS filled_after
+FROM ({_PERSONAL_VALUES}) a JOIN ({over_other_bronze(_PERSONAL_VALUES, _after_erasure)}) b
+    USING (layer, table_name, column_name)
+"""
+
 
 def _unstamped(entity: str) -> str:
     return f"(SELECT * EXCLUDE (ingestion_timestamp) FROM raw_{entity})"

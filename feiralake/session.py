@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -76,16 +77,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared space that is removed at the end of the block."""
+    folder = Folder(spark, scratch_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where the result outlives any executor."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: readers prune columns, and the planner knows the size."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -9,6 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The application id and path of each folder that was created here, and so may be discarded.
+_CREATED: set[tuple[str, str]] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -54,13 +57,34 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not write {self.path}/{name}")
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self._files.exists(self._location):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
+        _CREATED.add(self._identity)
+
+    def create_until_exit(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._files.deleteOnExit(self._location)
 
+    def is_own(self) -> bool:
+        """Whether the running application created the folder."""
+        return self._identity in _CREATED
+
+    def discard(self) -> None:
+        """Remove a folder that the running application created. Any other is refused."""
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not created by this application")
+        if not self._files.delete(self._location, True):
+            raise OSError(f"could not remove {self.path}")
+        _CREATED.remove(self._identity)
+
+    @property
+    def _identity(self) -> tuple[str, str]:
+        return self.spark.sparkContext.applicationId, self.path
+
     def _child(self, name: str):
         return (self / name)._location
 

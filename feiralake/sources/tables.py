@@ -233,7 +233,8 @@ class FolderTable(Table):
     ) -> None:
         last_number = max((int(name[1:]) for name in self._version_names()), default=0)
         version = self.folder / f"v{last_number + 1:08d}"
-        self._writer(rows, partition_by).save(version.path)
+        version.create()
+        self._writer(rows, partition_by).mode("append").save(version.path)
         if check:
             check(self._load(version, rows.schema))
         layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
@@ -260,6 +261,12 @@ class FolderTable(Table):
         paths = [(self.folder / name).path for name in self._version_names()]
         return paths[: paths.index(self._require_current().path)]
 
+    def discard_own_superseded(self) -> None:
+        """Remove those superseded versions that the running application wrote itself."""
+        versions = (Folder(self.folder.spark, path) for path in self.superseded())
+        for version in filter(Folder.is_own, versions):
+            version.discard()
+
     def _write_into_current(self, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> None:
         version = self._current()
         if version is None:

@@ -63,6 +63,7 @@ EXPECTED_SQL = {
     plans.warehouse_partial_delivery_run: plans_sql.PARTIAL_DELIVERY_CONTROL_TOTALS,
     plans.warehouse_catalog_run: plans_sql.TWO_RUNS_CONTROL_TOTALS,
     plans.warehouse_undo_load: plans_sql.CATEGORIES_AROUND_WITHDRAWAL,
+    plans.warehouse_erase_personal_data: plans_sql.PERSONAL_VALUES_AROUND_ERASURE,
     plans.warehouse_full_run: plans_sql.FIRST_RUN_REPORT,
     plans.warehouse_incremental_run: plans_sql.PRODUCT_SUMMARY_AFTER_DELIVERIES,
     plans.warehouse_resume_after_stop: plans_sql.FIRST_RUN_CONTROL_TOTALS,

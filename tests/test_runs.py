@@ -170,5 +170,6 @@ def test_runs_and_upkeep_from_the_command_line(command, inbox, exports):
     assert "toys" in command("--env", "dev", "preview", "bronze", "products")
     command("star")
     assert "seller_key" in command("preview", "gold", "fact_sales")
+    assert command("erase", "2999-01-01", "--exports", str(exports)) == ""
     command("withdraw", "2000-01-01", "2999-01-01", "payments", "--exports", str(exports))
     assert exported_categories(exports) == []
