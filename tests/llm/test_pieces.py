@@ -1,5 +1,6 @@
 """Sampled SentencePiece segmentations of made-up texts."""
 
+import struct
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,33 @@ def test_sentencepiece_itself_decodes_the_ids(vocabulary, model_file):
     assert [processor.decode(ids) for ids in sample(vocabulary, texts).to_pylist()] == texts
 
 
+def unigram_model(scores):
+    """A model file, in SentencePiece's protocol buffer format, of made-up pieces and scores."""
+    normal, unknown, byte = 1, 2, 6
+    pieces = [("<unk>", 0, unknown), *((f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    pieces += [(piece, score, normal) for piece, score in scores.items()]
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    entries = (
+        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+        for piece, score, kind in pieces
+    )
+    with_byte_fallback = field(2, b"\x98\x02\x01")
+    return b"".join(entries) + with_byte_fallback
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores(tmp_path):
+    scores = {"▁": -3.25, "a": -2.5, "b": -2.75, "ab": -1.5, "▁a": -1.25, "bab": -5.5, "▁ab": -4.5}
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(unigram_model(scores))
+    unigram, texts = Vocabulary.load(str(model_file)), ["abab ab", "bab a", "aéb"]
+    assert unigram.log_probs[unigram.text_ids].tolist() == list(scores.values())
+    likeliest = sentencepiece.SentencePieceProcessor(model_file=str(model_file)).encode(texts)
+    assert sample(unigram, texts, alpha=200).to_pylist() == likeliest
+
+
 def test_a_draw_depends_on_key_and_seed_alone(spark, model_file):
     prose = Prose()
     text = prose.text(60)
