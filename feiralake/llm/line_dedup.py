@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from feiralake.llm.runtime import staged
 from feiralake.operators.components import connected_components
-from feiralake.operators.joins import having_key_in, lookup
+from feiralake.operators.joins import lookup
+from feiralake.operators.rows import union_all
 
 WORD = r"[\p{IsAlphabetic}\p{N}]+"
 
@@ -27,7 +28,6 @@ _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LINE = ["line", "fingerprint", "length"]
 _WORDS_PER_PART = 256
-_MEMBERS_PER_SALT = 1000
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,14 @@ class LineMatch:
     least `min_percent` of the longer line's words are left after subtracting the number of words
     that must be inserted, deleted or replaced to turn one into the other.
     More `key_blocks` make smaller buckets, which pays off from about a billion distinct lines.
+    `tile_lines` is how many lines of a bucket one task compares, and has no bearing on the result.
     """
 
     blocks: int = 5
     key_blocks: int = 2
     max_bits: int = 8
     min_percent: int = 80
+    tile_lines: int = 1000
 
     @property
     def masks(self) -> list[int]:
@@ -147,24 +149,32 @@ def _from_lines(text: str, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(F.split(text, "\n")), use)[0]
 
 
-def _bucket(side: str = "") -> Column:
-    return F.expr(f"xxhash64({side}mask, {side}fingerprint & {side}mask)")
+def _in_buckets(rows: DataFrame, match: LineMatch) -> DataFrame:
+    """Each row once per choice of blocks, with the `bucket` that its `fingerprint` has there."""
+    chosen = rows.withColumn("mask", F.explode(F.lit(match.masks)))
+    return chosen.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)")).drop("mask")
 
 
 def _with_neighbour(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines whose fingerprint is shared, or is close to another in one of its buckets."""
+    """The lines whose fingerprint is shared, lies in a crowded bucket, or is close to another.
+
+    Buckets are counted first, so that only those which fit one task are searched here. A crowded
+    one goes on whole, to be compared through its anchor.
+    """
     # Lines too short for even one edit would only crowd the buckets, as "Page 1" to "Page 999" do.
     lines = lines.where(match.max_edits("length", F.col("length") + 1) > 0)
     prints = staged(lines.groupBy("fingerprint").count())
-    tables = prints.select("fingerprint", F.explode(F.lit(match.masks)).alias("mask"))
-    one, other = tables.alias("one"), tables.alias("other")
-    same_bucket = _bucket("one.") == _bucket("other.")
-    differs = F.col("one.fingerprint") != F.col("other.fingerprint")
-    near = one.join(
-        other, same_bucket & differs & match.close("one.fingerprint", "other.fingerprint"), "semi"
-    )
-    wanted = near.select("fingerprint").union(prints.where("count > 1").select("fingerprint"))
-    return having_key_in(lines, wanted, "fingerprint")
+    placed = _in_buckets(prints.select("fingerprint"), match)
+    shared = staged(placed.groupBy("bucket").count().where(F.col("count") > 1))
+    members = staged(lookup(placed, shared, "bucket"))
+
+    is_crowded = F.col("count") > match.tile_lines
+    few = members.where(~is_crowded).select("bucket", "fingerprint")
+    is_near = (F.col("fingerprint") != F.col("other")) & match.close("fingerprint", "other")
+    near = few.join(few.toDF("home", "other"), (F.col("bucket") == F.col("home")) & is_near, "semi")
+    wanted = (near, members.where(is_crowded), prints.where(F.col("count") > 1))
+    wanted = staged(union_all(each.select("fingerprint") for each in wanted).distinct())
+    return lookup(lines, wanted, "fingerprint", "semi")
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -188,8 +198,7 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _groups(suspects: DataFrame, match: LineMatch) -> DataFrame:
     """The `group` of each `line` that is linked to one with a smaller hash."""
-    members = suspects.withColumn("mask", F.explode(F.lit(match.masks)))
-    members = members.select(_bucket().alias("bucket"), *_LINE)
+    members = _in_buckets(suspects.select(_LINE), match)
     anchors = members.groupBy("bucket").agg(
         F.min(F.struct(*_LINE)).alias("anchor"), F.count("*").alias("size")
     )
@@ -199,7 +208,7 @@ def _groups(suspects: DataFrame, match: LineMatch) -> DataFrame:
         F.col("anchor").withField("group", F.col("anchor.line")).alias("other"),
     )
     groups = connected_components(_verified(spokes, suspects, match)).toDF("line", "group")
-    pairs = _pairs_with_strays(staged(_with_group(members.drop("anchor"), groups)))
+    pairs = _pairs_with_strays(staged(_with_group(members.drop("anchor"), groups)), match)
     bridges = _verified(pairs, suspects, match)
     return connected_components(bridges.union(groups)).toDF("line", "group")
 
@@ -208,11 +217,11 @@ def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(lines, groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
 
 
-def _pairs_with_strays(members: DataFrame) -> DataFrame:
+def _pairs_with_strays(members: DataFrame, match: LineMatch) -> DataFrame:
     """Each member outside the largest group of its bucket, beside every member of the bucket."""
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket").agg(largest)
-    line, salts = F.struct(*_LINE, "group"), F.ceil(F.col("size") / _MEMBERS_PER_SALT)
+    line, salts = F.struct(*_LINE, "group"), F.ceil(F.col("size") / match.tile_lines)
     strays = lookup(members, buckets, "bucket").where(F.col("group") != F.col("largest"))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     strays = strays.select("bucket", every_salt.alias("salt"), line.alias("other"))

@@ -54,7 +54,11 @@ def deduplicated(texts, match):
         yield number, text and "\n".join(kept), len(own) - len(kept)
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(8, 1, max_bits=16, min_percent=95)])
+@pytest.mark.parametrize(
+    "match",
+    [LineMatch(), LineMatch(tile_lines=3), LineMatch(8, 1, max_bits=16, min_percent=95)],
+    ids=["default", "crowded_buckets", "wide_and_strict"],
+)
 def test_one_line_of_each_group_stays(spark, match):
     prose = Prose()
     notice = prose.text(40)
