@@ -1,63 +1,68 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark's own functions only.
 
-A line is normalised to its lower-cased words and fingerprinted by SimHash. The fingerprint is cut
-into blocks; two that differ in few bits must share some whole blocks (Manku et al., 2007), so
-equi-joins on every choice of such blocks find them. Edit similarity over words then decides
-(Lee et al., 2022).
-
-Lines are first compared with one anchor per bucket, which joins a crowd of similar lines in linear
-time. Only those left outside their bucket's largest group are then compared with the rest, so the
-groups are the same as if all pairs had been compared.
+A line is normalised to its lower-cased words, and edit similarity alone decides which lines are
+linked (Lee et al., 2022). An edit spoils only the few n-grams around it, so linked lines share
+most of theirs, and must share some of the first in any fixed order (Xiao et al., 2008). Those are a
+line's buckets, and no link is missed by comparing only lines that meet in them.
+
+In a crowded bucket, lines are first compared with one anchor, which joins a crowd of similar lines
+in linear time. Only those left outside their bucket's largest group are then compared with the
+rest, so the groups are the same as if all pairs had been compared.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.llm.runtime import staged
 from feiralake.operators.components import connected_components
 from feiralake.operators.joins import having_key_in, lookup
+from feiralake.operators.rows import union_all
+from feiralake.session import scratch_table, working_folder
 
 WORD = r"[\p{IsAlphabetic}\p{N}]+"
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_LINE = ["line", "fingerprint", "length"]
+_LINE = ["line", "length", "min_shared"]
 _WORDS_PER_PART = 256
 _MEMBERS_PER_SALT = 1000
+_CROWD = 8
+_SHARED_GRAMS = 3
+_PASSES = 3
+# An n-gram is the sum of its tokens' codes. A mask for each place makes their order count.
+_PLACE_MASKS = (0x155_5555_5555, 0x333_3333_3333, 0x30F_0F0F_0F0F)
 
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two different normalised lines are linked.
 
-    Their 64-bit fingerprints agree in `key_blocks` of `blocks` blocks, which is certain if they
-    differ in at most `blocks - key_blocks` bits; they differ in at most `max_bits` bits; and at
-    least `min_percent` of the longer line's words are left after subtracting the number of words
+    At least `min_percent` of the longer line's words are left after subtracting the number of words
     that must be inserted, deleted or replaced to turn one into the other.
-    More `key_blocks` make smaller buckets, which pays off from about a billion distinct lines.
     """
 
-    blocks: int = 5
-    key_blocks: int = 2
-    max_bits: int = 8
     min_percent: int = 80
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
+
     @property
-    def masks(self) -> list[int]:
-        """The bits of each choice of blocks, as signed 64-bit numbers."""
-        chosen = combinations(range(self.blocks), self.key_blocks)
-        masks = [sum(1 << bit for bit in range(64) if bit % self.blocks in each) for each in chosen]
-        return [mask - (mask >> 63 << 64) for mask in masks]
+    def gram_size(self) -> int:
+        """Three, or fewer where the allowed edits could spoil all n-grams of that size."""
+        return max(size for size in (1, 2, 3) if size * (100 - self.min_percent) < 100)
 
-    def close(self, one: str, other: str) -> Column:
-        return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= self.max_bits
+    def max_edits(self, length: Column) -> Column:
+        return F.floor(length.cast("long") * (100 - self.min_percent) / 100).cast("int")
 
-    def max_edits(self, one: str | Column, other: str | Column) -> Column:
-        return F.floor(F.greatest(one, other).cast("long") * (100 - self.min_percent) / 100)
+    def max_spoiled(self, length: Column) -> Column:
+        """The most n-grams of a line that a linked line can lack, be it longer or shorter."""
+        return self.max_edits(length.cast("long") * self.gram_size)
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -87,50 +92,60 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 def surplus_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """The `doc_id`, text hash `version` and `line_no` of all lines but the first of each group."""
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _version(), "text")
-    occurrences = staged(fingerprint_lines(docs))
     place = F.struct(*_PLACE)
-    lines = staged(occurrences.groupBy(_LINE).agg(F.min(place).alias("first")))
-    suspects = staged(_with_wording(_with_neighbour(lines, match), docs))
-
-    grouped = _with_group(suspects.select("line", "first"), _groups(suspects, match))
+    with working_folder(docs.sparkSession) as folder:
+        occurrences = scratch_table(_described_lines(docs, match), folder)
+        lines = staged(occurrences.groupBy(_LINE).agg(F.min(place).alias("first")))
+        firsts = lines.select("line", "first")
+        copies = lookup(occurrences, firsts, "line").where(place != F.col("first"))
+        copies = staged(copies.select(_PLACE))
+        members = union_all(_in_shared_buckets(occurrences, copies, n) for n in range(_PASSES))
+
+    grouped = _with_group(firsts, _groups(members, lines, docs, match))
     survivors = grouped.groupBy("group").agg(F.min("first").alias("survivor"))
     near_copies = lookup(grouped, survivors, "group").where(F.col("first") != F.col("survivor"))
-    firsts = lines.select("line", "first")
-    copies = lookup(occurrences, firsts, "line").where(place != F.col("first"))
-    return copies.select(_PLACE).union(near_copies.select("first.*"))
+    return copies.union(near_copies.select("first.*"))
+
+
+def _described_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Per line with a word: its place, and the hash, `length` and signature of its normal form."""
+    lines = docs.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    lines = lines.where(F.col("raw").rlike(WORD)).withColumn("words", _words(F.col("raw")))
+    return lines.select(
+        *_PLACE,
+        F.xxhash64("words").alias("line"),
+        F.size("words").alias("length"),
+        F.inline(F.array(_signature(F.col("words"), match))),
+    )
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """Per line with a word: its place, and the hash, `length` and SimHash of its normal form.
+def _signature(tokens: Column, match: LineMatch) -> Column:
+    """The `buckets` of a line, of which every linked line is in at least `min_shared`.
 
-    Each distinct word votes with its length, so that short common words count for little.
+    Long n-grams come first. They tend to be rare, which keeps buckets small without counting.
     """
-    lines = docs.select("doc_id", _version(), "text").select(
-        *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
-    )
-    described = lines.withColumn("words", _words(F.col("raw"))).withColumns(
-        {"line": F.xxhash64("words"), "length": F.size("words")}
-    )
-    keys = [*_PLACE, "line", "length"]
-    votes = described.select(*keys, F.explode(F.array_distinct("words")).alias("word")).withColumns(
-        {"hash": F.xxhash64("word"), "weight": F.octet_length("word").cast("long")}
-    )
-    return _majority_bits(votes, keys)
+    spoiled = match.max_spoiled(F.size(tokens))
 
+    def code(token: Column) -> Column:
+        rank = F.least(F.octet_length(token), F.lit(255)) * -(1 << 44)
+        return rank + F.shiftrightunsigned(F.xxhash64(token), 22)
 
-def _majority_bits(votes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group a `fingerprint` of the bits that are set in `hash` for over half of the `weight`.
+    def grams(codes: Column) -> Column:
+        def gram(_: Column, place: Column) -> Column:
+            masks = enumerate(_PLACE_MASKS[: match.gram_size], -(match.gram_size // 2))
+            parts = (F.get(codes, place + offset).bitwiseXOR(mask) for offset, mask in masks)
+            return reduce(add, (F.coalesce(part, F.lit(0)) for part in parts))
 
-    One sum tallies two bits, in its low and its high half. Taken from a number that has half the
-    weight in both halves, a majority borrows bit 31 in the low half and the sign in the high one.
-    """
-    both_halves, half = 1 | 1 << 32, "(sum(weight) >> 1)"
-    tallies = votes.groupBy(keys).agg(
-        F.expr(f"({half} << 32) | {1 << 31} | {half} AS halves"),
-        *(F.expr(f"sum(((hash >> {n}) & {both_halves}) * weight) AS tally{n}") for n in range(32)),
-    )
-    signs = [f"((((halves - tally{n}) >>> 31) & {both_halves}) << {n})" for n in range(32)]
-    return tallies.selectExpr(*keys, f"({' | '.join(signs)}) ^ {2**32 - 1} AS fingerprint")
+        return F.transform(codes, gram)
+
+    def described(leading: Column) -> Column:
+        buckets = F.array_distinct(leading)
+        repeats = F.size(leading) - F.size(buckets)
+        shared = F.least(F.size(tokens) - spoiled, F.lit(_SHARED_GRAMS)) - repeats
+        return F.struct(buckets.alias("buckets"), shared.alias("min_shared"))
+
+    ordered = F.sort_array(_bound(F.transform(tokens, code), grams))
+    return _bound(F.slice(ordered, 1, spoiled + _SHARED_GRAMS), described)
 
 
 def _version() -> Column:
@@ -142,65 +157,60 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _from_lines(text: str, use: Callable[[Column], Column]) -> Column:
-    """`use` of the lines of `text`, bound as a variable so that no plan splits it once per line."""
-    return F.transform(F.array(F.split(text, "\n")), use)[0]
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of `value`, bound as a variable so that no plan computes it more than once."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _bucket(side: str = "") -> Column:
-    return F.expr(f"xxhash64({side}mask, {side}fingerprint & {side}mask)")
+def _from_lines(text: str, use: Callable[[Column], Column]) -> Column:
+    return _bound(F.split(text, "\n"), use)
 
 
-def _with_neighbour(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines whose fingerprint is shared, or is close to another in one of its buckets."""
-    # Lines too short for even one edit would only crowd the buckets, as "Page 1" to "Page 999" do.
-    lines = lines.where(match.max_edits("length", F.col("length") + 1) > 0)
-    prints = staged(lines.groupBy("fingerprint").count())
-    tables = prints.select("fingerprint", F.explode(F.lit(match.masks)).alias("mask"))
-    one, other = tables.alias("one"), tables.alias("other")
-    same_bucket = _bucket("one.") == _bucket("other.")
-    differs = F.col("one.fingerprint") != F.col("other.fingerprint")
-    near = one.join(
-        other, same_bucket & differs & match.close("one.fingerprint", "other.fingerprint"), "semi"
-    )
-    wanted = near.select("fingerprint").union(prints.where("count > 1").select("fingerprint"))
-    return having_key_in(lines, wanted, "fingerprint")
+def _in_shared_buckets(occurrences: DataFrame, copies: DataFrame, part: int) -> DataFrame:
+    """Each `line` in each `bucket` that holds another, with the bucket's `size` and `anchor`.
+
+    Every pass takes one `part` of the buckets, so that not all are on the shuffle disks at once.
+    """
+    own = F.filter("buckets", lambda bucket: F.pmod(bucket, _PASSES) == part).alias("buckets")
+    lines = occurrences.select(*_PLACE, "line", own).join(copies, _PLACE, "anti")
+    entries = lines.select("line", F.explode("buckets").alias("bucket"))
+    bucket = Window.partitionBy("bucket")
+    totals = {"size": F.count("*").over(bucket), "anchor": F.min("line").over(bucket)}
+    return staged(entries.withColumns(totals).where("size > 1"))
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each line's `wording`, read from its first occurrence, with one character per word."""
+    """Each `line` and its `wording`, read from its first occurrence, with one character per word."""
 
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 0x100000)), 8, "0")
 
     def worded(line: Column, document: Column) -> Column:
-        points = F.transform(_words(F.get(document, line["first"]["line_no"])), code_point)
+        points = F.transform(_words(F.get(document, line["line_no"])), code_point)
         return line.withField("wording", F.decode(F.unhex(F.array_join(points, "")), "UTF-32"))
 
     def all_worded(document: Column) -> Column:
         return F.transform("wanted", lambda line: worded(line, document))
 
-    wanted = F.collect_list(F.struct("*")).alias("wanted")
+    wanted = F.collect_list(F.struct("line", "first.line_no")).alias("wanted")
     per_document = staged(lines.groupBy("first.doc_id", "first.version").agg(wanted))
     found = docs.join(per_document, _DOCUMENT)
-    return found.select(F.inline(_from_lines("text", all_worded))).distinct()
+    return found.select(F.inline(_from_lines("text", all_worded))).drop("line_no").distinct()
 
 
-def _groups(suspects: DataFrame, match: LineMatch) -> DataFrame:
+def _groups(members: DataFrame, lines: DataFrame, docs: DataFrame, match: LineMatch) -> DataFrame:
     """The `group` of each `line` that is linked to one with a smaller hash."""
-    members = suspects.withColumn("mask", F.explode(F.lit(match.masks)))
-    members = members.select(_bucket().alias("bucket"), *_LINE)
-    anchors = members.groupBy("bucket").agg(
-        F.min(F.struct(*_LINE)).alias("anchor"), F.count("*").alias("size")
-    )
-    members = staged(lookup(members, anchors.where(F.col("size") > 1), "bucket"))
-    spokes = members.select(
-        F.struct(*_LINE, F.col("line").alias("group")).alias("one"),
-        F.col("anchor").withField("group", F.col("anchor.line")).alias("other"),
-    )
-    groups = connected_components(_verified(spokes, suspects, match)).toDF("line", "group")
-    pairs = _pairs_with_strays(staged(_with_group(members.drop("anchor"), groups)))
-    bridges = _verified(pairs, suspects, match)
+    spokes = members.where(F.col("size") >= _CROWD).select("line", "anchor").distinct()
+    alone = lines.select("line", F.struct(*_LINE, F.col("line").alias("group")))
+    for key, side in (("line", "one"), ("anchor", "other")):
+        spokes = lookup(spokes, alone.toDF(key, side), key)
+    links = _verified(_plausible(spokes, match), lines, docs)
+    groups = connected_components(links).toDF("line", "group")
+
+    members = lookup(members.drop("anchor"), _with_group(lines.select(_LINE), groups), "line")
+    meetings = _plausible(_pairs_with_strays(staged(members)), match)
+    pairs = meetings.groupBy(meetings.columns).count().where(F.col("count") >= F.col("min_shared"))
+    bridges = _verified(pairs, lines, docs)
     return connected_components(bridges.union(groups)).toDF("line", "group")
 
 
@@ -209,31 +219,47 @@ def _with_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pairs_with_strays(members: DataFrame) -> DataFrame:
-    """Each member outside the largest group of its bucket, beside every member of the bucket."""
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    buckets = members.groupBy("bucket", "group").count().groupBy("bucket").agg(largest)
+    """All lines `one` and `other` of different groups, once for each bucket that they share.
+
+    At least one of the two is outside the bucket's largest group, so only those are paired up.
+    """
+    largest = F.max_by("group", "count").alias("largest")
+    buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
+    buckets = buckets.agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    members = staged(lookup(members, buckets.drop("groups"), "bucket"))
     line, salts = F.struct(*_LINE, "group"), F.ceil(F.col("size") / _MEMBERS_PER_SALT)
-    strays = lookup(members, buckets, "bucket").where(F.col("group") != F.col("largest"))
+    is_stray = F.col("group") != F.col("largest")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    strays = strays.select("bucket", every_salt.alias("salt"), line.alias("other"))
-    everyone = members.select("bucket", F.pmod("line", salts).alias("salt"), line.alias("one"))
-    return everyone.join(strays, ["bucket", "salt"])
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
-    """The two groups of those lines `one` and `other` that are linked, where the groups differ."""
-    max_edits = match.max_edits("one.length", "other.length").cast("int")
-    plausible = pairs.where(
-        (F.col("one.group") != F.col("other.group"))
-        & match.close("one.fingerprint", "other.fingerprint")
-        & (F.abs(F.col("one.length") - F.col("other.length")) <= max_edits)
+    strays = members.where(is_stray).select("bucket", every_salt.alias("salt"), line.alias("other"))
+    everyone = members.select(
+        "bucket", F.pmod("line", salts).alias("salt"), line.alias("one"), is_stray.alias("stray")
+    )
+    once = ~F.col("stray") | (F.col("one.group") < F.col("other.group"))
+    return everyone.join(strays, ["bucket", "salt"]).where(once)
+
+
+def _plausible(pairs: DataFrame, match: LineMatch) -> DataFrame:
+    """The pairs whose lengths allow a link, as lines `left` < `right` with their `max_edits`."""
+    one, other = F.col("one.length"), F.col("other.length")
+    max_edits = match.max_edits(F.greatest(one, other))
+    differ = F.col("one.line") != F.col("other.line")
+    return pairs.where(differ & (F.abs(one - other) <= max_edits)).select(
+        F.least("one.line", "other.line").alias("left"),
+        F.greatest("one.line", "other.line").alias("right"),
+        F.greatest("one.min_shared", "other.min_shared").alias("min_shared"),
+        max_edits.alias("max_edits"),
     )
-    worded = plausible.select("one.line", "other.line", "one.group", "other.group", max_edits)
-    worded = worded.toDF("left", "right", "left_group", "right_group", "max_edits").distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines `left` and `right` that are within their `max_edits` of each other."""
+    pairs = staged(pairs)
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("line"))
+    worded = staged(_with_wording(having_key_in(lines, wanted, "line"), docs))
     for side in ("right", "left"):
-        worded = lookup(worded, suspects.select("line", "wording").toDF(side, f"{side}_text"), side)
+        pairs = lookup(pairs, worded.toDF(side, f"{side}_text"), side)
     within = _within_edits(F.col("left_text"), F.col("right_text"), F.col("max_edits"))
-    return worded.where(within).select("left_group", "right_group")
+    return staged(pairs.where(within).select("left", "right"))
 
 
 def _within_edits(left: Column, right: Column, limit: Column) -> Column:

@@ -1,8 +1,9 @@
 """Line deduplication equals comparing every pair of made-up lines."""
 
+from functools import cache
+
 import pytest
 import regex
-import xxhash
 
 from feiralake.llm.line_dedup import LineMatch, dedup_lines
 from tests.comparing import assert_rows
@@ -13,13 +14,7 @@ def normal_form(line):
     return " ".join(regex.findall(r"[\p{Alphabetic}\p{N}]+", line.lower()))
 
 
-def simhash(wording):
-    words = {word.encode() for word in wording.split(" ")}
-    hashes = [(xxhash.xxh64_intdigest(word, seed=42), len(word)) for word in words]
-    ayes = (sum(weight for value, weight in hashes if value >> bit & 1) for bit in range(64))
-    return sum(1 << bit for bit, weight in enumerate(ayes) if 2 * weight > sum(map(len, words)))
-
-
+@cache
 def edit_distance(one, other):
     costs = range(len(other) + 1)
     for word in one:
@@ -31,19 +26,13 @@ def edit_distance(one, other):
 
 def deduplicated(texts, match):
     lines = [(text or "").split("\n") for text in texts]
-    prints = {form: simhash(form) for each in lines for form in map(normal_form, each) if form}
+    forms = {form for each in lines for form in map(normal_form, each) if form}
 
     def linked(one, other):
-        differing = prints[one] ^ prints[other]
-        if differing.bit_count() > match.max_bits:
-            return False
-        touched = {bit % match.blocks for bit in range(64) if differing >> bit & 1}
-        if len(touched) > match.blocks - match.key_blocks:
-            return False
-        words = one.split(), other.split()
+        words = tuple(one.split()), tuple(other.split())
         return 100 * edit_distance(*words) <= (100 - match.min_percent) * max(map(len, words))
 
-    groups, seen = smallest_connected(list(prints), linked), set()
+    groups, seen = smallest_connected(sorted(forms), linked), set()
     for number, (text, own) in enumerate(zip(texts, lines)):
         kept = []
         for line in own:
@@ -54,7 +43,7 @@ def deduplicated(texts, match):
         yield number, text and "\n".join(kept), len(own) - len(kept)
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(8, 1, max_bits=16, min_percent=95)])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(min_percent=95)])
 def test_one_line_of_each_group_stays(spark, match):
     prose = Prose()
     notice = prose.text(40)
@@ -71,6 +60,23 @@ def test_one_line_of_each_group_stays(spark, match):
     assert_rows(dedup_lines(documents(spark, texts), match), expected)
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_copies_at_the_threshold_go_and_those_beyond_it_stay(spark, percent):
+    prose, match, texts = Prose(), LineMatch(min_percent=percent), []
+    for length in (4, 5, 6, 9, 10, 14, 15, 25, 40):
+        for beyond in (0, 1):
+            for removed, added in ((1, 1), (1, 0), (0, 1)):
+                words = prose.chance.choices(prose.text(length).split(), k=length)
+                texts.append(" ".join(words))
+                edits = length * (100 - percent) // 100 + beyond
+                for place in reversed([1 + n * length // edits for n in range(edits)]):
+                    words[place : place + removed] = [prose.word() * 3] * added
+                texts.append(" ".join(words))
+    expected = list(deduplicated(texts, match))
+    assert sum(row[2] for row in expected) >= 24
+    assert_rows(dedup_lines(documents(spark, texts), match), expected)
+
+
 def test_long_lines_repeated_rows_null_ids_and_clashing_columns(spark):
     long = Prose().text(40_000)
     rows = [(1, long), (2, f"{long}s\nown"), (3, "a\nb"), (3, "a\nb"), (4, "b\nc"), (None, "a")]
