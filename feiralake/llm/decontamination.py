@@ -1,17 +1,16 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-Windows as long as the items slide over each document word by word. A window whose SimHash is near
-an item's is a candidate, and is then compared with the item shingle by shingle. Documents are
-never shuffled: the benchmark goes to them, in shards of bounded size.
-
-One pass per distinct item length would be wasteful, so lengths are rounded down to a ladder of
-sizes, and an item is indexed under each of its windows of that size. The exact comparison always
-covers the whole item.
+Every shingle of a document is looked up in an index of the items. An item is indexed under so many
+of its heaviest shingles that the others cannot reach the threshold, so no leak is passed over. A
+window then slides over the document to find where it holds most of the item. Documents are never
+shuffled: the benchmark goes to them, in shards of bounded size.
 """
 
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.llm.arrays import ranges, to_lists
-from feiralake.llm.hamming import HammingIndex, WindowHasher
 from feiralake.llm.runtime import staged, text_udf
 from feiralake.llm.words import Words, hash_shingles, split_words
 from feiralake.operators.joins import lookup, null_safe_join
@@ -29,7 +27,7 @@ from feiralake.operators.rows import union_all
 WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 
 _DOCUMENT = ["doc_id", "version"]
-_WINDOWS_PER_STEP = 8192
+_DIGITS = 9
 _MATCH = pa.struct({"item": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 _MATCHES = "array<struct<item: long, first_word: long, similarity: double>>"
 
@@ -41,20 +39,15 @@ class LeakSearch:
     Words are runs of letters and digits, lower-cased. The similarity of a window is the weight of
     the item's distinct shingles that it holds, as a share of their total weight. Shingles weigh
     their inverse frequency among items, so a template that many items share counts for little.
-    A window is examined if its fingerprint is within `radius` bits, as a verbatim copy always is.
-    Window sizes grow by `size_step`; with 1, every item length has a size of its own.
+    A window is longer than the item by `slack` times its length on each side, for inserted words.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
-    size_step: float = 1.25
+    slack: float = 0.5
 
     def window_size(self, item_words: int) -> int:
-        size = 1
-        while (larger := max(size + 1, int(size * self.size_step))) <= item_words:
-            size = larger
-        return size
+        return item_words + 2 * ceil(self.slack * item_words)
 
     def shingles(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -71,8 +64,9 @@ def find_leaks(
     """One row for each document and each item (`item_id`, `text`) of `benchmark` that it holds.
 
     The row has `doc_id`, the hash of the document's text as `version`, `item_id`, and the
-    `similarity` and `first_word` of the best window, the earliest of equals. The corpus is read
-    once per `shard_bytes` of benchmark text, which has no bearing on the result.
+    `similarity` and `first_word` of the best window, the earliest of equals, trimmed to what it
+    shares with the item. The corpus is read once per `shard_bytes` of benchmark text, which has no
+    bearing on the result.
 
     Null and wordless texts match nothing. An item shorter than a shingle must occur whole. Items
     with the same text are all reported, repeated rows once, and null ids as they are. Other columns
@@ -147,6 +141,28 @@ def _shards(items: DataFrame, max_bytes: int, bit: int = 0) -> Iterator[pa.Table
             yield from filter(len, _shards(half, max_bytes, bit + 1))
 
 
+class _Index:
+    """Finds the texts that hold any of the hashes listed for an item."""
+
+    def __init__(self, by_item: dict[int, np.ndarray]):
+        hashes = np.concatenate([np.empty(0, np.int64), *by_item.values()])
+        items = np.repeat(list(by_item), [len(each) for each in by_item.values()])
+        order = np.argsort(hashes)
+        self._hashes, self._items = hashes[order], items[order]
+        self._occupied = np.zeros(32 << len(hashes).bit_length(), bool)
+        self._occupied[hashes & (len(self._occupied) - 1)] = True
+
+    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """Every (text, item) with a hash in common."""
+        places = np.flatnonzero(self._occupied[hashes & (len(self._occupied) - 1)])
+        nearest = self._hashes.take(self._hashes.searchsorted(hashes[places]), mode="clip")
+        places = places[nearest == hashes[places]]
+        texts, held = np.unique([bounds.searchsorted(places, "right") - 1, hashes[places]], axis=1)
+        starts, ends = (self._hashes.searchsorted(held, side) for side in ("left", "right"))
+        rows, entries = ranges(starts, ends - starts)
+        return set(zip(texts[rows].tolist(), self._items[entries].tolist()))
+
+
 class _Finder:
     """Searches texts for one shard of items. Each worker builds the index on first use."""
 
@@ -161,54 +177,70 @@ class _Finder:
     def matches(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         hashes = words.hashes()
-        best = [{} for _ in range(len(texts))]
-        for text, item, start in sorted(set(self._candidates(words, hashes))):
-            first, last = words.bounds[text : text + 2]
-            window = hashes[max(start, first) : min(start + self._item_lengths[item], last)]
-            similarity = self._similarity(item, window)
-            is_best = item not in best[text] or similarity > best[text][item][-1]
-            if similarity >= self._search.min_similarity and is_best:
-                best[text][item] = (self._keys[item], max(start - first, 0), similarity)
-        return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each text and item with near fingerprints, and the word at which the item would start."""
-        for size, first, fingerprints in _window_fingerprints(words, hashes, list(self._indexes)):
-            index, items, offsets = self._indexes[size]
-            for window, entry in index.search(fingerprints):
-                start = first + window
-                text = words.bounds.searchsorted(start, side="right") - 1
-                if start + size <= words.bounds[text + 1]:
-                    yield text, items[entry], start - offsets[entry]
-
-    def _similarity(self, item: int, window: np.ndarray) -> float:
-        present, _ = hash_shingles(window, np.array([0, len(window)]), self._search.shingle_words)
-        own = slice(*self._shingle_bounds[item : item + 2])
-        shared = np.isin(self._shingles[own], present.view(np.int64))
-        return round(self._weights[own][shared].sum() / self._weights[own].sum(), 9)
+        runs = {size: _runs(hashes, words.bounds, size) for size in self._indexes}
+        candidates = set().union(*(self._indexes[size].search(*runs[size]) for size in runs))
+        found = [[] for _ in range(len(texts))]
+        for text, item in sorted(candidates):
+            shingles, bounds = runs[self._shingle_size(item)]
+            similarity, start = self._best_window(item, shingles[bounds[text] : bounds[text + 1]])
+            if similarity >= self._search.min_similarity:
+                found[text].append((self._keys[item], start, similarity))
+        return pa.array(found, pa.list_(_MATCH))
+
+    def _best_window(self, item: int, shingles: np.ndarray) -> tuple[float, int]:
+        """The similarity and first word of the window of a text that holds most of the item."""
+        own, weights = self._weighted[item]
+        reach = self._search.window_size(self._item_lengths[item]) - self._shingle_size(item)
+        slots = own.searchsorted(shingles)
+        places = np.flatnonzero(own.take(slots, mode="clip") == shingles)
+        shares = (weights / weights.sum()).tolist()
+        window, held, share, best = deque(), Counter(), 0.0, (0.0, 0)
+        for place, slot in zip(places.tolist(), slots[places].tolist()):
+            window.append((place, slot))
+            share += 0 if held[slot] else shares[slot]
+            held[slot] += 1
+            while window[0][0] < place - reach or held[window[0][1]] > 1:
+                _, oldest = window.popleft()
+                held[oldest] -= 1
+                share -= 0 if held[oldest] else shares[oldest]
+            if (similarity := round(share, _DIGITS)) > best[0]:
+                best = (similarity, window[0][0])
+        return best
+
+    def _shingle_size(self, item: int) -> int:
+        return min(int(self._item_lengths[item]), self._search.shingle_words)
+
+    def _item_runs(self, item: int, size: int) -> np.ndarray:
+        first, last = self._item_words.bounds[item : item + 2]
+        return _runs(self._item_hashes[first:last], np.array([0, last - first]), size)[0]
+
+    @cached_property
+    def _item_hashes(self) -> np.ndarray:
+        return self._item_words.hashes()
+
+    @cached_property
+    def _weighted(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each item's sorted shingles and their weights. A short item is one run of its length."""
+        weighted = []
+        for item, length in enumerate(self._item_lengths.tolist()):
+            own = slice(*self._shingle_bounds[item : item + 2])
+            is_short = length < self._search.shingle_words
+            shingles = self._item_runs(item, length) if is_short else self._shingles[own]
+            weighted.append((shingles, self._weights[own]))
+        return weighted
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size: the index of the items' windows, and each window's item and offset."""
-        words = self._item_words
-        sizes = np.array([self._search.window_size(length) for length in self._item_lengths], int)
-        hashes, indexes = words.hashes(), {}
-        for size in np.unique(sizes).tolist():
-            counts = np.where(sizes == size, self._item_lengths - size + 1, 0)
-            items, starts = ranges(words.bounds[:-1], counts)
-            parts = [part for *_, part in _window_fingerprints(words, hashes, [size])]
-            index = HammingIndex(np.concatenate(parts)[starts], self._search.radius)
-            indexes[size] = (index, items, starts - words.bounds[items])
-        return indexes
-
-
-def _window_fingerprints(
-    words: Words, hashes: np.ndarray, sizes: list[int]
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The fingerprints of all windows, in steps: a size, a first word, and those from there on."""
-    longest, lengths = max(sizes, default=1), words.ends - words.starts
-    for first in range(0, len(hashes), _WINDOWS_PER_STEP):
-        part = slice(first, first + _WINDOWS_PER_STEP + longest - 1)
-        hasher = WindowHasher(hashes[part], lengths[part], longest)
-        for size in sizes:
-            yield size, first, hasher.fingerprints(size)[:_WINDOWS_PER_STEP]
+    def _indexes(self) -> dict[int, _Index]:
+        """By shingle size: those shingles of each item of which a similar window must hold one."""
+        by_size, threshold = defaultdict(dict), self._search.min_similarity - 10**-_DIGITS
+        for item, (shingles, weights) in enumerate(self._weighted):
+            order = np.argsort(weights)
+            needed = np.cumsum(weights[order]) >= threshold * weights.sum()
+            by_size[self._shingle_size(item)][item] = shingles[order][needed]
+        return {size: _Index(by_item) for size, by_item in by_size.items()}
+
+
+def _runs(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of `size` words, signed as Spark has them, and their bounds."""
+    runs, bounds = hash_shingles(hashes, bounds, size)
+    return runs.view(np.int64), bounds

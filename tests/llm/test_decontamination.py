@@ -14,6 +14,15 @@ def benchmark(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
+def runs(text, size):
+    words = text.split()
+    return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
+
+
+def share(item, text):
+    return round(len(runs(item, 5) & runs(text, 5)) / len(runs(item, 5)), 9)
+
+
 @pytest.mark.parametrize("size", [1, 15, 40, 5000])
 def test_window_fingerprints_equal_voting_bit_by_bit(size):
     chance = np.random.default_rng(size)
@@ -36,9 +45,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert HammingIndex(stored, radius).search(probes) == set(map(tuple, near.tolist()))
 
 
-@pytest.mark.parametrize("size_step, shard_bytes", [(1.25, 10**6), (1, 2400)])
-def test_planted_items_are_found_where_they_start(spark, size_step, shard_bytes):
-    prose, search = Prose(), LeakSearch(size_step=size_step)
+@pytest.mark.parametrize("shard_bytes", [10**6, 2400])
+def test_planted_items_are_found_where_they_start(spark, shard_bytes):
+    prose, search = Prose(), LeakSearch()
     items = [prose.text(words) for words in (3, 14, 31, 59, 300)]
     items += [items[1], None, "?!"]
     first_half, second_half = items[3][:190], items[3][190:]
@@ -68,6 +77,28 @@ def test_edited_copies_count_but_a_shared_template_does_not(spark):
     assert len(found) >= 38 and all(111 / 116 <= row.similarity + 1e-9 < 1 for row in found)
 
 
+def test_every_cut_or_edited_quote_that_meets_the_threshold_is_found(spark):
+    prose = Prose()
+    items, quotes = [prose.text(words) for words in range(9, 60)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        cut, middle = (len(words) - 4) // 5, len(words) // 2
+        variants = [words[:-cut], words[cut:], words[: -cut - 1], prose.edited(item, 1).split()]
+        variants.append([*words[:middle], prose.text(3), *words[middle:]])
+        quotes += [(number, " ".join([prose.text(30), *each, prose.text(30)])) for each in variants]
+    shares = [(doc, item, share(items[item], text)) for doc, (item, text) in enumerate(quotes)]
+    found = find_leaks(documents(spark, [text for _, text in quotes]), benchmark(spark, items))
+    similar = found.where("similarity >= 0.8").select("doc_id", "item_id", "similarity")
+    assert_rows(similar, [row for row in shares if row[2] >= 0.8])
+
+
+def test_shingles_scattered_over_a_document_are_no_leak(spark):
+    prose = Prose()
+    item = prose.text(20)
+    text = " ".join(f"{' '.join(run)} {prose.text(10)}" for run in sorted(runs(item, 5)))
+    assert_rows(find_leaks(documents(spark, [text]), benchmark(spark, [item])), [])
+
+
 def test_dropping_goes_by_row_and_keeps_columns(spark):
     item = Prose().text(20)
     clean = [(1, "clean", "a"), (None, "clean", None), (2, None, "b"), (2, None, "b")]
