@@ -2,8 +2,9 @@
 
 Every shingle of a document is looked up in an index of the items. An item is indexed under so many
 of its heaviest shingles that the others cannot reach the threshold, so no leak is passed over. A
-window then slides over the document to find where it holds most of the item. Documents are never
-shuffled: the benchmark goes to them, in shards of bounded size.
+window then slides over the document to find where it holds most of the item. A second index has
+the items' passages, so that a verbatim part is found however little of its item it is. Documents
+are never shuffled: the benchmark goes to them, in shards of bounded size.
 """
 
 from collections import Counter, defaultdict, deque
@@ -15,6 +16,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,20 @@ class LeakSearch:
     the item's distinct shingles that it holds, as a share of their total weight. Shingles weigh
     their inverse frequency among items, so a template that many items share counts for little.
     A window is longer than the item by `slack` times its length on each side, for inserted words.
+
+    Whatever the similarity, `passage_words` consecutive words of an item are a leak too, unless
+    they are a template: their shingles weigh on average under half as much as one of a single item.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     slack: float = 0.5
+    passage_words: int = 13
+
+    @property
+    def passage_size(self) -> int:
+        """A passage is weighed by its shingles, so it is never shorter than one."""
+        return max(self.passage_words, self.shingle_words)
 
     def window_size(self, item_words: int) -> int:
         return item_words + 2 * ceil(self.slack * item_words)
@@ -65,8 +76,8 @@ def find_leaks(
 
     The row has `doc_id`, the hash of the document's text as `version`, `item_id`, and the
     `similarity` and `first_word` of the best window, the earliest of equals, trimmed to what it
-    shares with the item. The corpus is read once per `shard_bytes` of benchmark text, which has no
-    bearing on the result.
+    shares with the item. Where only a passage leaks, the similarity is below the threshold. The
+    corpus is read once per `shard_bytes` of benchmark text, which has no bearing on the result.
 
     Null and wordless texts match nothing. An item shorter than a shingle must occur whole. Items
     with the same text are all reported, repeated rows once, and null ids as they are. Other columns
@@ -120,13 +131,18 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _weighted_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each distinct text that has a word, with its distinct shingles and their weights."""
+    """Each distinct text that has a word, with its distinct shingles and their weights.
+
+    `full_weight` is that of a shingle which only one item has.
+    """
     shingles = text_udf(benchmark.sparkSession, search.shingles, "array<long>")
     items = staged(benchmark.select("item", "text").distinct().withColumn("all", shingles("text")))
     held = items.select("item", F.explode(F.array_distinct("all")).alias("shingle"))
-    weights = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
+    count = items.count()
+    weights = held.groupBy("shingle").agg(F.log1p(count / F.count("*")).alias("weight"))
     weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")
     per_item = lookup(held, weights, "shingle").groupBy("item").agg(weighted)
+    per_item = per_item.withColumn("full_weight", F.log1p(F.lit(count)))
     return staged(items.drop("all").join(per_item, "item"))
 
 
@@ -171,19 +187,22 @@ class _Finder:
         shingles = items["shingles"].combine_chunks()
         self._search, self._keys = search, items["item"].to_pylist()
         self._item_words, self._item_lengths = words, words.counts
+        self._full_weights = items["full_weight"].to_numpy()
         self._shingle_bounds = shingles.offsets.to_numpy()
         self._shingles, self._weights = (each.to_numpy() for each in shingles.values.flatten())
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         hashes = words.hashes()
-        runs = {size: _runs(hashes, words.bounds, size) for size in self._indexes}
-        candidates = set().union(*(self._indexes[size].search(*runs[size]) for size in runs))
+        sizes = {self._search.passage_size, *self._indexes}
+        runs = {size: _runs(hashes, words.bounds, size) for size in sizes}
+        quoted = self._passages.search(*runs[self._search.passage_size])
+        candidates = (index.search(*runs[size]) for size, index in self._indexes.items())
         found = [[] for _ in range(len(texts))]
-        for text, item in sorted(candidates):
+        for text, item in sorted(quoted.union(*candidates)):
             shingles, bounds = runs[self._shingle_size(item)]
             similarity, start = self._best_window(item, shingles[bounds[text] : bounds[text + 1]])
-            if similarity >= self._search.min_similarity:
+            if similarity >= self._search.min_similarity or (text, item) in quoted:
                 found[text].append((self._keys[item], start, similarity))
         return pa.array(found, pa.list_(_MATCH))
 
@@ -239,6 +258,18 @@ class _Finder:
             by_size[self._shingle_size(item)][item] = shingles[order][needed]
         return {size: _Index(by_item) for size, by_item in by_size.items()}
 
+    @cached_property
+    def _passages(self) -> _Index:
+        """All passages of the items but those that are a template."""
+        size, shingle_words, by_item = self._search.passage_size, self._search.shingle_words, {}
+        for item in np.flatnonzero(self._item_lengths >= size).tolist():
+            shingles, weights = self._weighted[item]
+            in_order = weights[shingles.searchsorted(self._item_runs(item, shingle_words))]
+            means = sliding_window_view(in_order, size - shingle_words + 1).mean(axis=1)
+            is_own = np.round(means / self._full_weights[item], _DIGITS) >= 0.5
+            by_item[item] = self._item_runs(item, size)[is_own]
+        return _Index(by_item)
+
 
 def _runs(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of `size` words, signed as Spark has them, and their bounds."""

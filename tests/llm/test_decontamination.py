@@ -63,7 +63,10 @@ def test_planted_items_are_found_where_they_start(spark, shard_bytes):
     ]
     found = find_leaks(documents(spark, texts), benchmark(spark, items), search, shard_bytes)
     starts = [(0, 0, 7), (1, 1, 0), (1, 5, 0), (2, 2, 5), (3, 3, 8170), (3, 4, 58_229)]
-    assert_rows(found.drop("version"), [(doc, item, 1.0, start) for doc, item, start in starts])
+    whole = [(doc, item, 1.0, start) for doc, item, start in starts]
+    halves = [(4, 3, share(items[3], first_half), 60)]
+    halves += [(5, 3, share(items[3], second_half), int(" " not in items[3][189:191]))]
+    assert_rows(found.drop("version"), whole + halves)
 
 
 def test_edited_copies_count_but_a_shared_template_does_not(spark):
@@ -92,6 +95,15 @@ def test_every_cut_or_edited_quote_that_meets_the_threshold_is_found(spark):
     assert_rows(similar, [row for row in shares if row[2] >= 0.8])
 
 
+def test_thirteen_words_in_a_row_leak_from_anywhere_in_an_item(spark):
+    prose = Prose()
+    item = prose.text(80)
+    parts = [*sorted(runs(item, 13)), *sorted(runs(item, 12))]
+    docs = documents(spark, [" ".join([prose.text(9), *part, prose.text(9)]) for part in parts])
+    found = find_leaks(docs, benchmark(spark, [item, prose.text(30)]))
+    assert_rows(found.select("doc_id", "item_id", "first_word"), [(n, 0, 9) for n in range(68)])
+
+
 def test_shingles_scattered_over_a_document_are_no_leak(spark):
     prose = Prose()
     item = prose.text(20)
