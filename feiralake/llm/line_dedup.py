@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from feiralake.llm.runtime import staged
 from feiralake.operators.components import connected_components
 from feiralake.operators.joins import having_key_in, lookup
-from feiralake.operators.rows import union_all
+from feiralake.operators.rows import all_of, union_all
 from feiralake.session import scratch_table, working_folder
 
 WORD = r"[\p{IsAlphabetic}\p{N}]+"
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_LINE = ["line", "length", "min_shared"]
+_LINE = ["line", "length", "spelling", "min_shared"]
 _WORDS_PER_PART = 256
 _MEMBERS_PER_SALT = 1000
 _CROWD = 8
@@ -43,7 +43,8 @@ class LineMatch:
     """When two different normalised lines are linked.
 
     At least `min_percent` of the longer line's words are left after subtracting the number of words
-    that must be inserted, deleted or replaced to turn one into the other.
+    that must be inserted, deleted or replaced to turn one into the other. Where both lines have too
+    few words for even one such edit, the same holds for their characters instead.
     """
 
     min_percent: int = 80
@@ -108,17 +109,45 @@ def surplus_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 
 def _described_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """Per line with a word: its place, and the hash, `length` and signature of its normal form."""
+    """Per line with a word: its place, and the hash, `length` and signature of its normal form.
+
+    A line too short for a word edit also has its `spelling`, and the buckets of its characters.
+    """
     lines = docs.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     lines = lines.where(F.col("raw").rlike(WORD)).withColumn("words", _words(F.col("raw")))
+    is_short = match.max_edits(F.size("words")) == 0
+    lines = lines.withColumn("spelling", F.when(is_short, F.array_join("words", " ")))
+
+    def with_characters(by_words: Column) -> Column:
+        def merged(own: Column) -> Column:
+            gapped = _gapped(F.col("spelling"), match)
+            buckets = F.array_distinct(F.concat(by_words["buckets"], own["buckets"], gapped))
+            shared = F.least(by_words["min_shared"], own["min_shared"])
+            return F.struct(buckets.alias("buckets"), shared.alias("min_shared"))
+
+        characters = F.regexp_extract_all("spelling", F.lit("."), 0)
+        own = _bound(characters, lambda tokens: _signature(tokens, match))
+        return F.when(is_short, _bound(own, merged)).otherwise(by_words)
+
     return lines.select(
         *_PLACE,
         F.xxhash64("words").alias("line"),
         F.size("words").alias("length"),
-        F.inline(F.array(_signature(F.col("words"), match))),
+        "spelling",
+        F.inline(F.array(_bound(_signature(F.col("words"), match), with_characters))),
     )
 
 
+def _gapped(spelling: Column, match: LineMatch) -> Column:
+    """Buckets for `spelling` with one stretch left out, in which all lines match their anchor.
+
+    They add no link, but join crowds such as "page 1" to "page 999" in linear time.
+    """
+    gap = F.greatest(match.max_edits(F.length(spelling)), F.lit(1))
+    starts = F.sequence(F.lit(1), F.length(spelling), gap)
+    return F.transform(starts, lambda at: F.xxhash64(F.overlay(spelling, F.lit("_"), at, gap)))
+
+
 def _signature(tokens: Column, match: LineMatch) -> Column:
     """The `buckets` of a line, of which every linked line is in at least `min_shared`.
 
@@ -239,13 +268,22 @@ def _pairs_with_strays(members: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs whose lengths allow a link, as lines `left` < `right` with their `max_edits`."""
-    one, other = F.col("one.length"), F.col("other.length")
+    """The pairs whose lengths allow a link, as lines `left` < `right` with their `max_edits`.
+
+    Pairs that are compared by characters have both `spellings`.
+    """
+    spellings = ["one.spelling", "other.spelling"]
+    both_short = all_of(F.col(each).isNotNull() for each in spellings)
+    one, other = (
+        F.when(both_short, F.length(f"{side}.spelling")).otherwise(F.col(f"{side}.length"))
+        for side in ("one", "other")
+    )
     max_edits = match.max_edits(F.greatest(one, other))
     differ = F.col("one.line") != F.col("other.line")
     return pairs.where(differ & (F.abs(one - other) <= max_edits)).select(
         F.least("one.line", "other.line").alias("left"),
         F.greatest("one.line", "other.line").alias("right"),
+        F.when(both_short, F.sort_array(F.array(spellings))).alias("spellings"),
         F.greatest("one.min_shared", "other.min_shared").alias("min_shared"),
         max_edits.alias("max_edits"),
     )
@@ -253,13 +291,15 @@ def _plausible(pairs: DataFrame, match: LineMatch) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
     """The lines `left` and `right` that are within their `max_edits` of each other."""
-    pairs = staged(pairs)
+    pairs, spellings = staged(pairs), F.col("spellings")
+    short, pairs = pairs.where(spellings.isNotNull()), pairs.where(spellings.isNull())
+    short = short.where(_within_edits(spellings[0], spellings[1], F.col("max_edits")))
     wanted = pairs.select(F.explode(F.array("left", "right")).alias("line"))
     worded = staged(_with_wording(having_key_in(lines, wanted, "line"), docs))
     for side in ("right", "left"):
         pairs = lookup(pairs, worded.toDF(side, f"{side}_text"), side)
     within = _within_edits(F.col("left_text"), F.col("right_text"), F.col("max_edits"))
-    return staged(pairs.where(within).select("left", "right"))
+    return staged(pairs.where(within).select("left", "right").union(short.select("left", "right")))
 
 
 def _within_edits(left: Column, right: Column, limit: Column) -> Column:

@@ -30,6 +30,10 @@ def deduplicated(texts, match):
 
     def linked(one, other):
         words = tuple(one.split()), tuple(other.split())
+        if (100 - match.min_percent) * max(map(len, words)) < 100:
+            words = one, other
+        if match.min_percent == 100:
+            return one == other
         return 100 * edit_distance(*words) <= (100 - match.min_percent) * max(map(len, words))
 
     groups, seen = smallest_connected(sorted(forms), linked), set()
@@ -77,6 +81,17 @@ def test_copies_at_the_threshold_go_and_those_beyond_it_stay(spark, percent):
     assert_rows(dedup_lines(documents(spark, texts), match), expected)
 
 
+def test_lines_of_few_words_are_compared_by_characters(spark):
+    # The misspellings are made up for the test.
+    texts = ["All rights reserved", "All right reserved", "Subscribe", "Subscibe", "cat", "car"]
+    texts += ["read the full story", "read the whole full story", "𠀀漢字仮名交", "𠀁漢字仮名交"]
+    prose = Prose(letters="ab")
+    texts += [prose.text(prose.chance.randint(2, 4)) for _ in range(60)]
+    expected = list(deduplicated(texts, LineMatch()))
+    assert [row[2] for row in expected[:10]] == [0, 1, 0, 1, 0, 0, 0, 1, 0, 1]
+    assert_rows(dedup_lines(documents(spark, texts)), expected)
+
+
 def test_long_lines_repeated_rows_null_ids_and_clashing_columns(spark):
     long = Prose().text(40_000)
     rows = [(1, long), (2, f"{long}s\nown"), (3, "a\nb"), (3, "a\nb"), (4, "b\nc"), (None, "a")]
@@ -94,7 +109,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_very_many_lines_and_a_crowd_of_near_copies_take_linear_time(spark):
     pages = [f"page {number}" for number in range(30_000)]
     crowd = [f"{Prose().text(12)} {number}" for number in range(20_000)]
-    docs = documents(spark, ["\n".join(pages * 2), "\n".join(crowd)])
-    first, second = sorted(dedup_lines(docs).where("text != ''").collect())
-    assert first.text == "\n".join(pages)
+    prose = Prose(letters="".join(map(chr, range(0x4E00, 0x9000))))
+    unlike = [prose.text(2) for _ in range(30_000)]
+    docs = documents(spark, ["\n".join(lines) for lines in (pages * 2, crowd, unlike * 2)])
+    first, second, third = sorted(dedup_lines(docs).where("text != ''").collect())
+    assert first.text == pages[0]
     assert second.text == crowd[0]
+    assert third.text == "\n".join(unlike)
