@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from feiralake.bronze.load import LAYOUT, load_ledger, note_rewrite
 from feiralake.entities import CUSTOMERS, LOADED_AT, ORDERS, REVIEWS, Bronze, Entity
 from feiralake.functions.times import wall_clock
+from feiralake.operators.ids import pack_ids, unpack_ids
 from feiralake.operators.joins import having_key_in, lookup
 from feiralake.operators.rows import require_values
+from feiralake.session import scratch_table, working_folder
 from feiralake.sources.warehouse import Warehouse
 
 PERSON = "customer_unique_id"
@@ -39,19 +41,21 @@ def erase_from_bronze(warehouse: Warehouse, inactive_since: datetime) -> None:
         if unfinished := load_ledger(warehouse, entity).unfinished():
             # Such a load may show a person to be active, or bring erased values back.
             raise RuntimeError(f"finish the loads {unfinished} of {entity.name} first")
-    bronze = warehouse.bronze
-    persons = expired_persons(bronze, inactive_since)
-    accounts = lookup(bronze.customers, persons, PERSON, "semi")
-    orders = having_key_in(bronze.orders, accounts, "customer_id")
-    _blank(warehouse, REVIEWS, orders.select("order_id").distinct())
-    _blank(warehouse, CUSTOMERS, persons)
+    bronze = Bronze(lambda entity: pack_ids(warehouse.bronze.read(entity)))
+    with working_folder(warehouse.spark) as work:
+        persons = scratch_table(expired_persons(bronze, inactive_since), work)
+        accounts = lookup(bronze.customers, persons, PERSON, "semi")
+        orders = having_key_in(bronze.orders, accounts, "customer_id")
+        _blank(warehouse, REVIEWS, orders.select("order_id").distinct())
+        _blank(warehouse, CUSTOMERS, persons)
 
 
 def _blank(warehouse: Warehouse, entity: Entity, keys: DataFrame) -> None:
-    """Rewrite a table without the personal values of the rows that have one of distinct `keys`."""
+    """Rewrite a table without the personal values of the rows with one of distinct, packed `keys`."""
     table, (key,) = warehouse.table("bronze", entity.name), keys.columns
-    marked = lookup(table.read(), keys.withColumn("expired", F.lit(True)), key, "left")
+    marked = lookup(pack_ids(table.read()), keys.withColumn("expired", F.lit(True)), key, "left")
     is_active = F.col("expired").isNull()
     kept = {name: F.when(is_active, F.col(name)) for name in PERSONAL_COLUMNS[entity]}
     note_rewrite(warehouse, entity)
-    table.rewrite(marked.withColumns(kept).drop("expired").hint("rebalance", *LAYOUT), LAYOUT)
+    blanked = marked.withColumns(kept).drop("expired").hint("rebalance", *LAYOUT)
+    table.rewrite(unpack_ids(blanked), LAYOUT)

@@ -84,6 +84,7 @@ def import_history(
 ) -> None:
     """Replace a bronze table by rows that were loaded elsewhere, keeping their load times.
 
+    As in any load, rows are not shuffled: each task writes one file for every month that it reads.
     With `by_day` each calendar day is stored as a load of its own, as nightly loads leave it.
     """
     if by_day:
@@ -92,7 +93,7 @@ def import_history(
         history = _history(entity, rows, day_of(LOADED_AT).cast("string"))
         history = history.repartitionByRange(tasks, "load_id", *entity.key)
     else:
-        history = _history(entity, rows, F.lit("imported")).hint("rebalance", *LAYOUT)
+        history = _history(entity, rows, F.lit("imported"))
     note_rewrite(warehouse, entity)
     warehouse.table("bronze", entity.name).overwrite(history, LAYOUT)
 
@@ -102,7 +103,7 @@ def append_history(warehouse: Warehouse, entity: Entity, rows: DataFrame, load_i
     ledger = load_ledger(warehouse, entity)
     if not ledger.is_finished(load_id):
         ledger.start(load_id)
-        history = _history(entity, rows, F.lit(load_id)).hint("rebalance", *LAYOUT)
+        history = _history(entity, rows, F.lit(load_id))
         warehouse.table("bronze", entity.name).overwrite_partitions(history, LAYOUT)
         ledger.finish(load_id)
 

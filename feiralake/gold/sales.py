@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feiralake.entities import CATEGORY, LOADED_AT, Bronze
 from feiralake.functions.measures import line_revenue
+from feiralake.operators.ids import pack_ids
 from feiralake.operators.joins import lookup
 from feiralake.operators.rows import count_rows
 from feiralake.silver.consolidated import ORDERS_CONSOLIDATED
@@ -29,11 +30,10 @@ def with_payment_total(consolidated: DataFrame, payments_summary: DataFrame) ->
     return lookup(consolidated, payments_summary.select("order_id", "total_pago"), "order_id")
 
 
-def sales_from_silver(warehouse: Warehouse) -> DataFrame:
-    """Sales read from the two stored silver tables."""
-    paid = with_payment_total(
-        warehouse.read("silver", ORDERS_CONSOLIDATED), warehouse.read("silver", PAYMENTS_SUMMARY)
-    )
+def sales_from_silver(warehouse: Warehouse, packed: bool = False) -> DataFrame:
+    """Sales read from the two stored silver tables, if `packed` with ids as from `pack_ids`."""
+    tables = [warehouse.read("silver", name) for name in (ORDERS_CONSOLIDATED, PAYMENTS_SUMMARY)]
+    paid = with_payment_total(*(map(pack_ids, tables) if packed else tables))
     score = F.col("review_score")
     of_order = {
         "order_payments": F.col("total_pago"),

@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feiralake.entities import CUSTOMERS, ITEMS, LOADED_AT, PRODUCTS, PURCHASED, SELLERS, Entity
+from feiralake.entities import (
+    CUSTOMERS,
+    ITEMS,
+    LOADED_AT,
+    PRODUCTS,
+    PURCHASED,
+    SELLERS,
+    Bronze,
+    Entity,
+)
 from feiralake.functions.times import day_of
+from feiralake.operators.ids import pack_ids, unpack_ids
 from feiralake.operators.joins import lookup
-from feiralake.operators.rows import latest_per_key, require_values
+from feiralake.operators.rows import latest_per_key
 from feiralake.operators.running import running_totals
 from feiralake.session import map_concurrently, scratch_table
 from feiralake.silver.order_lines import order_lines
@@ -31,26 +41,33 @@ def refresh_star(warehouse: Warehouse) -> None:
     Members are never removed, so the facts resolve wherever a refresh is stopped.
     """
     ids = [entity.key[0] for entity in DIMENSIONS]
-    lines = scratch_table(order_lines(warehouse.bronze, *ITEMS.key, PURCHASED, *ids, *_MEASURES))
+    bronze = Bronze(lambda entity: pack_ids(warehouse.bronze.read(entity), ["order_id"]))
+    lines = pack_ids(order_lines(bronze, *ITEMS.key, PURCHASED, *ids, *_MEASURES), ids)
+    lines = scratch_table(lines.withColumn("purchase_date", day_of(PURCHASED)).drop(PURCHASED))
     map_concurrently(warehouse.spark, lambda each: _refresh(warehouse, each, lines), DIMENSIONS)
 
-    facts = lines.withColumn("purchase_date", day_of(PURCHASED)).drop(PURCHASED)
-    for id_column, (name, key) in zip(ids, DIMENSIONS.values()):
-        keys = warehouse.read("gold", name).select(id_column, key)
+    # The smallest dimension comes first: where it is broadcast, its id is gone before any shuffle.
+    facts = lines
+    for id_column, (name, key) in zip(reversed(ids), reversed(DIMENSIONS.values())):
+        keys = pack_ids(warehouse.read("gold", name).select(id_column, key))
         facts = lookup(facts, keys, id_column, "left").fillna({key: UNKNOWN_KEY}).drop(id_column)
-    warehouse.publish("gold", FACT_SALES, facts)
+    columns = [*lines.drop(*ids).columns, *(key for _, key in DIMENSIONS.values())]
+    warehouse.publish("gold", FACT_SALES, unpack_ids(facts.select(columns)))
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
     """The stored facts with all columns of their members."""
-    facts = warehouse.read("gold", FACT_SALES)
+    facts = pack_ids(warehouse.read("gold", FACT_SALES))
     for name, key in DIMENSIONS.values():
-        facts = lookup(facts, warehouse.read("gold", name), key)
-    return facts
+        facts = lookup(facts, pack_ids(warehouse.read("gold", name)), key)
+    return unpack_ids(facts)
 
 
 def _refresh(warehouse: Warehouse, entity: Entity, lines: DataFrame) -> None:
-    """Number the new ids on from the highest key, and give every member its latest columns."""
+    """Number the new ids on from the highest key, and give every member its latest columns.
+
+    The ids of `lines` are packed.
+    """
     (name, key), (id_column,) = DIMENSIONS[entity], entity.key
     table, versions = warehouse.table("gold", name), warehouse.bronze.read(entity)
     if table.exists():
@@ -60,9 +77,11 @@ def _refresh(warehouse: Warehouse, entity: Entity, lines: DataFrame) -> None:
         known = unknown.withColumn(id_column, F.lit(None).cast("string"))
     (highest,) = known.agg(F.max(key)).first()
 
-    ids = require_values(versions.select(id_column).union(lines.select(id_column)), [id_column])
-    new = ids.distinct().join(known, id_column, "anti")
+    known, versions = pack_ids(known), pack_ids(versions, entity.key)
+    ids = versions.select(id_column).union(lines.select(id_column))
+    ids = ids.unionByName(known, allowMissingColumns=True).groupBy(id_column)
+    new = unpack_ids(ids.agg(F.max(key).alias(key)).where(F.isnull(key)).select(id_column))
     numbered = running_totals(new, [], [id_column], {"members": F.lit(1)})
-    keys = known.union(numbered.select(F.col("running_members") + highest, id_column))
+    keys = known.union(pack_ids(numbered.select(F.col("running_members") + highest, id_column)))
     members = keys.join(latest_per_key(versions, entity.key).drop(LOADED_AT), id_column, "left")
-    table.rewrite(members)
+    table.rewrite(unpack_ids(members, entity.key))

@@ -79,10 +79,12 @@ def score_late_delivery(model: TableModel, factors: DataFrame) -> DataFrame:
 def _risks_per_order(factors: DataFrame, counts: DataFrame, risk: Column) -> DataFrame:
     """Per order, the mean and the worst risk of each kind. An unseen factor has no risk."""
     # Decimals add up to the same in any order of rows.
-    exact = or_zero(risk).cast("decimal(12,9)")
+    exact = or_zero(risk).cast("decimal(12,9)").alias("risk")
+    risks = null_safe_join(factors, counts, _FACTOR, "left").select(*_ORDER, "kind", exact)
     summaries = [
-        summary(F.when(F.col("kind") == kind, exact)).cast("double").alias(f"{name}_{kind}")
+        summary(F.when(F.col("kind") == kind, F.col("risk"))).cast("double").alias(f"{name}_{kind}")
         for kind in _KINDS
         for name, summary in (("mean", F.avg), ("worst", F.max))
     ]
-    return null_safe_join(factors, counts, _FACTOR, "left").groupBy(_ORDER).agg(*summaries)
+    # The join scatters an order's factors. Summing up there would hold all summaries for each row.
+    return risks.repartition("order_id").groupBy(_ORDER).agg(*summaries)

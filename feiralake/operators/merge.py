@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feiralake.entities import LOADED_AT
 from feiralake.functions.times import month_of
+from feiralake.operators.ids import rebalanced
 from feiralake.operators.joins import null_safe_join
 from feiralake.session import materialize
 from feiralake.sources.tables import Table
@@ -66,7 +67,7 @@ def replace_partitions(
     table: Table, rows: DataFrame, column: str, emptied: Collection[str | None]
 ) -> None:
     """Make `rows` the content of the partitions they fall into, and clear those `emptied`."""
-    table.overwrite_partitions(rows.hint("rebalance", column), [column])
+    table.overwrite_partitions(rebalanced(rows, column), [column])
     for value in emptied:
         table.clear_partition(column, value)
 

@@ -17,6 +17,7 @@ from feiralake.gold.export import export_summary
 from feiralake.gold.reconciliation import check_revenue
 from feiralake.gold.sales import sales_from_silver
 from feiralake.gold.summaries import SUMMARIES
+from feiralake.operators.ids import unpack_ids
 from feiralake.operators.rows import union_all
 from feiralake.session import map_concurrently, scratch_folder, scratch_table, working_folder
 from feiralake.silver.consolidated import ORDERS_CONSOLIDATED, build_consolidated
@@ -123,12 +124,13 @@ def _rebuild_stages(
     silver = {ORDERS_CONSOLIDATED: build_consolidated, PAYMENTS_SUMMARY: build_payments_summary}
     export = partial(export_summary, warehouse, folder=export_folder, single_file=single_file)
     # The summary that starts first joins the payments, for all three.
-    paid_sales, joining = cache(lambda: scratch_table(sales_from_silver(warehouse), work)), Lock()
+    paid_sales = cache(lambda: scratch_table(sales_from_silver(warehouse, packed=True), work))
+    joining = Lock()
 
     def summarize(name: str) -> None:
         with joining:
             sales = paid_sales()
-        warehouse.publish("gold", name, SUMMARIES[name](sales))
+        warehouse.publish("gold", name, unpack_ids(SUMMARIES[name](sales)))
 
     return [
         {

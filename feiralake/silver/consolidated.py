@@ -17,9 +17,10 @@ from feiralake.entities import (
     Entity,
 )
 from feiralake.functions.times import month_of
+from feiralake.operators.ids import pack_ids, rebalanced, unpack_ids
 from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.rows import require_values, stamp_load_time
-from feiralake.silver.orders import sold_orders
+from feiralake.silver.orders import identified, sold_orders
 from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
 
@@ -56,12 +57,15 @@ def consolidate(bronze: Bronze) -> DataFrame:
     An order that lacks any of the five is left out. Only orders are deduplicated, so a repeated
     key in another table multiplies rows; `order_lines` is the table without either effect.
     """
-    orders = join_entity(sold_orders(bronze.orders), bronze, CUSTOMERS)
-    orders = join_entity(orders, bronze, REVIEWS)
-    items = join_entity(bronze.items.drop(LOADED_AT), bronze, PRODUCTS)
-    items = join_entity(items, bronze, SELLERS)
+    packed = Bronze(lambda each: pack_ids(require_values(bronze.read(each), [JOIN_KEYS[each]])))
+    # The customer id breaks ties between versions, so it is packed only once they are chosen.
+    orders = sold_orders(pack_ids(identified(bronze.orders), ["order_id"]))
+    orders = join_entity(pack_ids(orders, ["customer_id"]), packed, CUSTOMERS)
+    orders = join_entity(orders, packed, REVIEWS)
+    items = join_entity(packed.items.drop(LOADED_AT), packed, PRODUCTS)
+    items = join_entity(items, packed, SELLERS)
     # The two halves meet last, so the widest rows are never shuffled.
-    return lookup(items, orders, "order_id").select(CONSOLIDATED_COLUMNS)
+    return unpack_ids(lookup(items, orders, "order_id").select(CONSOLIDATED_COLUMNS))
 
 
 def with_purchase_month(rows: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def build_consolidated(
     table = warehouse.table("silver", ORDERS_CONSOLIDATED)
     rows = stamp_load_time(consolidate(warehouse.bronze), load_time)
     if by_month or is_stored_by_month(table):
-        rows = with_purchase_month(rows).hint("rebalance", PURCHASE_MONTH)
+        rows = rebalanced(with_purchase_month(rows), PURCHASE_MONTH)
         table.save(rows, mode, [PURCHASE_MONTH])
     else:
         table.save(rows, mode)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from feiralake.bronze.increments import Increment, consume_loads
 from feiralake.entities import ITEMS, LOADED_AT, ORDERS, REVIEWS, Bronze
 from feiralake.functions.measures import line_revenue
+from feiralake.operators.ids import pack_ids, unpack_ids
 from feiralake.operators.joins import having_key_in, lookup
 from feiralake.operators.merge import is_among, partition_values, replace_partitions
 from feiralake.operators.rows import require_values, stamp_load_time, union_all
-from feiralake.session import materialize
+from feiralake.session import materialize, scratch_table, working_folder
 from feiralake.silver.consolidated import (
     JOIN_KEYS,
     ORDERS_CONSOLIDATED,
@@ -42,8 +43,10 @@ def refresh_consolidated(warehouse: Warehouse, load_time: datetime | None = None
             build_consolidated(warehouse, load_time, "overwrite", by_month=True)
         else:
             bronze = warehouse.bronze
-            touched = materialize(touched_orders(bronze, new.rows))
-            _replace_orders(table, touched, _consolidate_orders(bronze, touched, load_time))
+            with working_folder(warehouse.spark) as work:
+                # Knowing their size, the planner shuffles no large table for a few touched orders.
+                touched = scratch_table(touched_orders(bronze, new.rows), work)
+                _replace_orders(table, touched, _consolidate_orders(bronze, touched, load_time))
 
     start_over = not is_stored_by_month(table)
     consume_loads(warehouse, ORDERS_CONSOLIDATED, [ORDERS, *JOIN_KEYS], apply, start_over)
@@ -96,7 +99,7 @@ def monthly_totals(consolidated: DataFrame) -> DataFrame:
 
 def _replace_orders(table: Table, touched: DataFrame, rebuilt: DataFrame) -> None:
     """Put `rebuilt` in place of the `touched` orders, rewriting only the months that hold any."""
-    stored, rebuilt = table.read(), materialize(rebuilt)
+    stored, touched, rebuilt = pack_ids(table.read()), pack_ids(touched), materialize(rebuilt)
     orders = stored.select("order_id", PURCHASE_MONTH).distinct()
     flagged = lookup(orders, touched.withColumn("touched", F.lit(True)), "order_id", "left")
     holdings = flagged.select(PURCHASE_MONTH, "touched").distinct().collect()
@@ -105,7 +108,7 @@ def _replace_orders(table: Table, touched: DataFrame, rebuilt: DataFrame) -> Non
     gaining = partition_values(rebuilt, PURCHASE_MONTH)
 
     neighbours = stored.where(is_among(PURCHASE_MONTH, losing | gaining))
-    rows = lookup(neighbours, touched, "order_id", "left_anti").unionByName(rebuilt)
+    rows = unpack_ids(lookup(neighbours, touched, "order_id", "left_anti")).unionByName(rebuilt)
     replace_partitions(table, rows, PURCHASE_MONTH, emptied=losing - keeping - gaining)
 
 

@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from feiralake.session import OVERWRITE_MODE
+from feiralake.session import OVERWRITE_MODE, compression
 from feiralake.sources.folders import Folder
 
 Check = Callable[[DataFrame], None]
@@ -191,6 +191,7 @@ class CatalogTable(Table):
         self._finish_swap()
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
         writer = rows.write.format(self.table_format).partitionBy(*partition_by).mode(mode)
+        writer.options(**compression(self.spark, self.table_format))
         if self.table_format in _FILE_FORMATS:
             # Stored with the table, this option holds whatever the session's own setting is.
             writer.option(_OVERWRITE_OPTION, "dynamic")
@@ -296,7 +297,8 @@ class FolderTable(Table):
         return version
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        return rows.write.format(self.table_format).partitionBy(*partition_by)
+        writer = rows.write.format(self.table_format).partitionBy(*partition_by)
+        return writer.options(**compression(self.folder.spark, self.table_format))
 
     def _load(self, version: Folder, schema: StructType) -> DataFrame:
         return self.folder.spark.read.load(version.path, self.table_format, schema)

@@ -5,7 +5,9 @@ from functools import cache
 import pytest
 import regex
 
+from feiralake.llm import runtime
 from feiralake.llm.line_dedup import LineMatch, dedup_lines
+from feiralake.session import scratch_table
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_TEXTS, Prose, documents, smallest_connected, table
 
@@ -116,3 +118,18 @@ def test_very_many_lines_and_a_crowd_of_near_copies_take_linear_time(spark):
     assert first.text == pages[0]
     assert second.text == crowd[0]
     assert third.text == "\n".join(unlike)
+
+
+def test_lines_that_only_share_a_passage_are_not_stored_as_pairs(spark, monkeypatch):
+    def counted(rows, folder=None):
+        stored = scratch_table(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    prose, sizes = Prose(), []
+    passage = prose.text(20)
+    texts = [f"{prose.text(10)} {passage} {prose.text(10)}" for _ in range(500)]
+    monkeypatch.setattr(runtime, "scratch_table", counted)
+    result = dedup_lines(documents(spark, [*texts, prose.edited(texts[7], 8)]))
+    assert_rows(result, [*((n, text, 0) for n, text in enumerate(texts)), (500, "", 1)])
+    assert max(sizes) < 40 * len(texts)
