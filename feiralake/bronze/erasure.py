@@ -51,7 +51,7 @@ def erase_from_bronze(warehouse: Warehouse, inactive_since: datetime) -> None:
 
 
 def _blank(warehouse: Warehouse, entity: Entity, keys: DataFrame) -> None:
-    """Rewrite a table without the personal values of the rows with one of distinct, packed `keys`."""
+    """Rewrite a table without the personal values of rows with one of distinct, packed `keys`."""
     table, (key,) = warehouse.table("bronze", entity.name), keys.columns
     marked = lookup(pack_ids(table.read()), keys.withColumn("expired", F.lit(True)), key, "left")
     is_active = F.col("expired").isNull()

@@ -9,11 +9,13 @@ import pytest
 from feiralake.bronze.erasure import erase_from_bronze
 from feiralake.bronze.load import import_history, load_ledger
 from feiralake.entities import CUSTOMERS, LOADED_AT, ORDERS, REVIEWS
+from feiralake.operators.ids import pack_ids, unpack_ids
 from feiralake.plans.erasure import erase_personal_data
 from feiralake.plans.run import control_totals, run_warehouse
 from feiralake.session import checkpoint_root
 from feiralake.sources import folders
 from tests.comparing import assert_rows
+from tests.shops import IDS, shop_row, store_shop
 from tests.snapshots import SMALL_SHOP, write_input_folder
 
 OLD, CUT = datetime(2023, 5, 1), datetime(2024, 1, 1)
@@ -77,3 +79,21 @@ def test_an_unfinished_load_holds_up_the_erasure(warehouse):
     load_ledger(warehouse, ORDERS).start("interrupted")
     with pytest.raises(RuntimeError, match="interrupted"):
         erase_from_bronze(warehouse, CUT)
+
+
+def test_packing_halves_digests_and_keeps_all_ids_apart(spark):
+    ids = [(name,) for name in (*IDS, None)]
+    packed = pack_ids(spark.createDataFrame(ids, "order_id string"))
+    assert packed.where("octet_length(order_id) = 16").count() == 4
+    assert_rows(unpack_ids(packed.distinct()), ids)
+
+
+def test_erasure_tells_apart_ids_that_look_alike(warehouse):
+    active = IDS[1::2]
+    later = [shop_row(ORDERS, name, ingestion_timestamp=CUT) for name in active]
+    store_shop(warehouse, {ORDERS: later})
+    erase_from_bronze(warehouse, CUT)
+    customers = warehouse.bronze.customers.select("customer_id", "customer_unique_id")
+    assert_rows(customers, [(name, name if name in active else None) for name in IDS])
+    reviews = warehouse.bronze.reviews.select("review_id", "review_comment_message")
+    assert_rows(reviews, [(name, "fine" if name in active else None) for name in IDS])
