@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -15,13 +16,13 @@ from feiralake.entities import PRODUCTS, REVIEWS
 from feiralake.models import comments, late_delivery, queries
 from feiralake.models.fitting import load_model, save_model
 from feiralake.models.forecast import forecast_demand
-from feiralake.models.recommendations import PRIOR_VOTES
+from feiralake.models.recommendations import PRIOR_VOTES, recommend
 from feiralake.models.segments import segment_buyers
 from feiralake.session import map_concurrently
 from feiralake.silver.order_lines import order_lines
 from feiralake.silver.sql import ORDER_FACTS, ORDER_LINES, latest
 from feiralake.sources.snapshot import read_bronze
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, executed_plan, run_sql
 from tests.snapshots import bronze_table, day, named
 
 EARLY = "order_purchase_timestamp < DATE '2024-09-01'"
@@ -289,3 +290,15 @@ def test_every_complaint_gets_one_topic(spark, request, data):
             AND regexp_matches(concat(review_comment_title, review_comment_message), '\pL')"""
     topics = queries.review_complaint_topics(spark, data_dir)
     assert_matches_sql(topics.dropna().select("review_id", "order_id"), complaints, data_dir)
+
+
+def test_offers_are_shuffled_by_number_and_a_large_buyer_gets_the_best_of_all(spark):
+    products = [f"p{number:04}" for number in range(2600)]
+    bought = [("large", product) for product in products[:2500]]
+    bought += [("small", product) for product in products[2500:]]
+    result = recommend(spark.createDataFrame(bought, ["customer_unique_id", "product_id"]))
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", executed_plan(result))
+    assert shuffles and not re.search("customer_unique_id|product_id", "".join(shuffles))
+    firsts = {"large": 2500, "small": 0}
+    expected = [(who, n + 1, products[at + n]) for who, at in firsts.items() for n in range(10)]
+    assert_rows(result, expected)
