@@ -6,7 +6,7 @@ has the columns that the summaries group by, and their measures as sums and coun
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feiralake.entities import CATEGORY, LOADED_AT, Bronze
@@ -23,6 +23,7 @@ CUSTOMER_GROUP = ["customer_id", "customer_city", "customer_state"]
 CATEGORY_GROUP = [CATEGORY]
 SELLER_GROUP = ["seller_id", "seller_city", "seller_state"]
 ITEM_GROUPS = CATEGORY_GROUP + SELLER_GROUP
+ORDER_COUNTS = {"category_orders": CATEGORY_GROUP, "seller_orders": SELLER_GROUP}
 
 
 def with_payment_total(consolidated: DataFrame, payments_summary: DataFrame) -> DataFrame:
@@ -43,6 +44,28 @@ def sales_from_silver(warehouse: Warehouse, packed: bool = False) -> DataFrame:
     return paid.select("order_id", *CUSTOMER_GROUP, *ITEM_GROUPS, *_named(_of_item() | of_order))
 
 
+def with_order_counts(sales: DataFrame) -> DataFrame:
+    """Replace the order id by the `ORDER_COUNTS`, which are 1 once for each order and group.
+
+    Sales that come partitioned by order need no shuffle for this, and none for distinct counts
+    after they are stored. They are added up first, so a very large order leaves few rows.
+    """
+    keys = ["order_id", *CUSTOMER_GROUP, *ITEM_GROUPS]
+    sums = [F.sum(name).alias(name) for name in sales.columns if name not in keys]
+
+    def once_per_order(group: Sequence[str]) -> Column:
+        place = F.row_number().over(Window.partitionBy("order_id", *group).orderBy("order_id"))
+        return (place == 1).cast("int")
+
+    counts = {name: once_per_order(group) for name, group in ORDER_COUNTS.items()}
+    return sales.groupBy(keys).agg(*sums).withColumns(counts).drop("order_id")
+
+
+def distinct_orders(sales: DataFrame, count: str) -> Column:
+    """The aggregate for one of the `ORDER_COUNTS`, whether the sales hold those or order ids."""
+    return F.sum(count) if count in sales.columns else F.count_distinct("order_id")
+
+
 def sales_from_bronze(bronze: Bronze, group: Sequence[str] | None = None) -> DataFrame:
     """The same sales without building the wide table.
 

@@ -13,6 +13,7 @@ from feiralake.gold.sales import (
     CATEGORY_GROUP,
     CUSTOMER_GROUP,
     SELLER_GROUP,
+    distinct_orders,
     sales_from_bronze,
     sales_from_silver,
 )
@@ -47,7 +48,7 @@ def customer_summary(sales: DataFrame) -> DataFrame:
 def product_summary(sales: DataFrame) -> DataFrame:
     """Per product category, of which null is one."""
     totals = sales.groupBy(CATEGORY_GROUP).agg(
-        F.count_distinct("order_id").alias("orders"),
+        distinct_orders(sales, "category_orders").alias("orders"),
         *[F.sum(name).alias(name) for name in CATEGORY_SUMS],
     )
     return finish_product_summary(totals)
@@ -68,7 +69,7 @@ def finish_product_summary(totals: DataFrame) -> DataFrame:
 def seller_summary(sales: DataFrame) -> DataFrame:
     """Per seller and place. `total_revenue` adds the whole order's payment once for every row."""
     return sales.groupBy(SELLER_GROUP).agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        distinct_orders(sales, "seller_orders").alias("total_orders"),
         F.sum("order_payments").cast("decimal(30,2)").alias("total_revenue"),
         _review_score().alias("avg_review_score"),
     )

@@ -15,7 +15,7 @@ from feiralake.entities import ENTITIES, ITEMS, PAYMENTS, Entity
 from feiralake.functions.times import utc_now
 from feiralake.gold.export import export_summary
 from feiralake.gold.reconciliation import check_revenue
-from feiralake.gold.sales import sales_from_silver
+from feiralake.gold.sales import sales_from_silver, with_order_counts
 from feiralake.gold.summaries import SUMMARIES
 from feiralake.operators.ids import unpack_ids
 from feiralake.operators.rows import union_all
@@ -124,9 +124,12 @@ def _rebuild_stages(
     silver = {ORDERS_CONSOLIDATED: build_consolidated, PAYMENTS_SUMMARY: build_payments_summary}
     export = partial(export_summary, warehouse, folder=export_folder, single_file=single_file)
     # The summary that starts first joins the payments, for all three.
-    paid_sales = cache(lambda: scratch_table(sales_from_silver(warehouse, packed=True), work))
     joining = Lock()
 
+    @cache
+    def paid_sales() -> DataFrame:
+        return scratch_table(with_order_counts(sales_from_silver(warehouse, packed=True)), work)
+
     def summarize(name: str) -> None:
         with joining:
             sales = paid_sales()
