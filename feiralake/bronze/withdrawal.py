@@ -3,11 +3,13 @@
 import uuid
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.bronze.load import LAYOUT, note_rewrite
-from feiralake.entities import LOADED_AT, Entity
+from feiralake.entities import LOADED_AT, Bronze, Entity
 from feiralake.functions.times import wall_clock
+from feiralake.sources.tables import Table
 from feiralake.sources.warehouse import Warehouse
 
 
@@ -30,8 +32,7 @@ def withdraw_loads(warehouse: Warehouse, entity: Entity, start: datetime, end: d
         # Numbering by earlier withdrawals lets a repeat replace what a failed attempt set aside.
         name = uuid.uuid5(uuid.NAMESPACE_OID, f"{start} {end} {len(ledger.finished())}").hex
         withdrawn = nearby.where(is_withdrawn).withColumn("withdrawal", F.lit(name))
-        set_aside = warehouse.table("quarantine", f"withdrawn_{entity.name}")
-        set_aside.overwrite_partitions(withdrawn, ["withdrawal"])
+        _set_aside(warehouse, entity).overwrite_partitions(withdrawn, ["withdrawal"])
         if affected:
             note_rewrite(warehouse, entity)
             ledger.start(name)
@@ -44,3 +45,17 @@ def withdraw_loads(warehouse: Warehouse, entity: Entity, start: datetime, end: d
             table.clear_partition("load_month", load.load_month, load_id=load.load_id)
     for name in ledger.unfinished():
         ledger.finish(name)
+
+
+def withdrawn_rows(warehouse: Warehouse) -> Bronze:
+    """The rows that withdrawals have set aside so far, in the shape of the bronze tables."""
+
+    def read(entity: Entity) -> DataFrame:
+        table, remaining = _set_aside(warehouse, entity), warehouse.bronze.read(entity)
+        return table.read().select(remaining.columns) if table.exists() else remaining.limit(0)
+
+    return Bronze(read)
+
+
+def _set_aside(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.table("quarantine", f"withdrawn_{entity.name}")

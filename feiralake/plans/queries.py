@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feiralake.bronze.load import import_history
-from feiralake.bronze.withdrawal import withdraw_loads
-from feiralake.entities import CATEGORY, ENTITIES, ITEMS, ORDERS, PAYMENTS, SELLERS, Entity
+from feiralake.bronze.withdrawal import withdraw_loads, withdrawn_rows
+from feiralake.entities import CATEGORY, ENTITIES, ITEMS, ORDERS, PAYMENTS, SELLERS, Bronze, Entity
 from feiralake.gold.kpis import executive_report
 from feiralake.gold.summaries import PRODUCT_SUMMARY
 from feiralake.operators.rows import union_all
@@ -122,15 +122,18 @@ def warehouse_undo_load(
     """Each category's units and revenue before and after a week of loads is withdrawn."""
     warehouse, exports = _with_history(spark, data_dir), scratch_folder(spark)
 
-    def rebuilt(when: str) -> DataFrame:
-        run_warehouse(warehouse, None, exports, load_time=LOAD_TIME, single_file=False)
+    def rebuilt(when: str, changed: Bronze | None = None) -> DataFrame:
+        run_warehouse(
+            warehouse, None, exports, load_time=LOAD_TIME, single_file=False, changed=changed
+        )
         summary = warehouse.read("gold", PRODUCT_SUMMARY)
         figures = summary.select(CATEGORY, "total_units_sold", "total_revenue")
         return figures.toDF(CATEGORY, f"units_{when}", f"revenue_{when}")
 
     before = scratch_table(rebuilt("before"))
     map_concurrently(spark, lambda entity: withdraw_loads(warehouse, entity, start, end), entities)
-    both = before.unionByName(rebuilt("after"), allowMissingColumns=True)
+    after = rebuilt("after", withdrawn_rows(warehouse))
+    both = before.unionByName(after, allowMissingColumns=True)
     names = ("units_before", "units_after", "revenue_before", "revenue_after")
     return both.groupBy(CATEGORY).agg(*(F.max(name).alias(name) for name in names))
 

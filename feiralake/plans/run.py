@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.bronze.load import load_files
-from feiralake.entities import ENTITIES, ITEMS, PAYMENTS, Entity
+from feiralake.entities import ENTITIES, ITEMS, PAYMENTS, Bronze, Entity
 from feiralake.functions.times import utc_now
 from feiralake.gold.export import export_summary
 from feiralake.gold.reconciliation import check_revenue
@@ -22,6 +22,7 @@ from feiralake.operators.rows import union_all
 from feiralake.session import map_concurrently, scratch_folder, scratch_table, working_folder
 from feiralake.silver.consolidated import ORDERS_CONSOLIDATED, build_consolidated
 from feiralake.silver.payments import PAYMENTS_SUMMARY, build_payments_summary
+from feiralake.silver.refresh import restate_consolidated
 from feiralake.sources.ledger import Ledger
 from feiralake.sources.warehouse import Warehouse
 
@@ -57,6 +58,7 @@ def run_warehouse(
     load_time: datetime | None = None,
     single_file: bool = True,
     stop_after: str | None = None,
+    changed: Bronze | None = None,
 ) -> None:
     """Load a delivery and rebuild all that follows.
 
@@ -65,7 +67,12 @@ def run_warehouse(
     Starting again with the same `run_id` skips the stages that finished, redoes the others and
     keeps the first attempt's load time. `stop_after` ends the run early at a stage, which is named
     like 'bronze.orders' or 'gold.seller_summary'.
+
+    Instead of a delivery, `changed` may hold all rows that came into bronze or left it since the
+    last finished run. The wide silver table then keeps the rows of orders that they do not touch.
     """
+    if delivery is not None and changed is not None:
+        raise ValueError("give either a delivery or the changed rows")
     run_id = run_id or uuid.uuid4().hex
     ledger = warehouse.ledger(f"run_{run_id}")
     first_attempt = ledger.start("run", load_time=(load_time or utc_now()).isoformat())
@@ -74,7 +81,7 @@ def run_warehouse(
 
     spark = warehouse.spark
     with working_folder(spark) as work:
-        layers = _rebuild_stages(warehouse, export_folder, load_time, single_file, work)
+        layers = _rebuild_stages(warehouse, export_folder, load_time, single_file, work, changed)
         if delivery is not None:
             paths = subfolders(delivery) if isinstance(delivery, str) else delivery
             layers.insert(0, _load_stages(warehouse, paths, load_time, run_id))
@@ -119,9 +126,17 @@ def _load_stages(warehouse: Warehouse, paths: Delivery, load_time: datetime, run
 
 
 def _rebuild_stages(
-    warehouse: Warehouse, export_folder: str, load_time: datetime, single_file: bool, work: str
+    warehouse: Warehouse,
+    export_folder: str,
+    load_time: datetime,
+    single_file: bool,
+    work: str,
+    changed: Bronze | None,
 ) -> list[Stages]:
-    silver = {ORDERS_CONSOLIDATED: build_consolidated, PAYMENTS_SUMMARY: build_payments_summary}
+    builds = {ORDERS_CONSOLIDATED: build_consolidated, PAYMENTS_SUMMARY: build_payments_summary}
+    silver = {name: partial(job, warehouse, load_time, "overwrite") for name, job in builds.items()}
+    if changed is not None:
+        silver[ORDERS_CONSOLIDATED] = partial(restate_consolidated, warehouse, changed, load_time)
     export = partial(export_summary, warehouse, folder=export_folder, single_file=single_file)
     # The summary that starts first joins the payments, for all three.
     joining = Lock()
@@ -136,10 +151,7 @@ def _rebuild_stages(
         warehouse.publish("gold", name, unpack_ids(SUMMARIES[name](sales)))
 
     return [
-        {
-            f"silver.{name}": partial(build, warehouse, load_time, "overwrite")
-            for name, build in silver.items()
-        },
+        {f"silver.{name}": build for name, build in silver.items()},
         {f"gold.{name}": partial(summarize, name) for name in SUMMARIES},
         {"check.revenue": partial(check_revenue, warehouse)},
         {f"export.{name}": partial(export, name) for name in SUMMARIES},

@@ -53,6 +53,28 @@ def refresh_consolidated(warehouse: Warehouse, load_time: datetime | None = None
     return table.read()
 
 
+def restate_consolidated(
+    warehouse: Warehouse, changed: Bronze, load_time: datetime | None = None
+) -> DataFrame:
+    """Update a table that was current until the `changed` rows came into bronze or left it.
+
+    Only the orders that these rows touch are joined again and get the new `load_time`. The table
+    keeps its layout, or is built if it is missing, and is returned.
+    """
+    table, bronze = warehouse.table("silver", ORDERS_CONSOLIDATED), warehouse.bronze
+    if not table.exists():
+        return build_consolidated(warehouse, load_time)
+    with working_folder(warehouse.spark) as work:
+        touched = scratch_table(touched_orders(bronze, changed), work)
+        rebuilt = _consolidate_orders(bronze, touched, load_time)
+        if is_stored_by_month(table):
+            _replace_orders(table, touched, rebuilt)
+        else:
+            others = lookup(pack_ids(table.read()), pack_ids(touched), "order_id", "left_anti")
+            table.rewrite(unpack_ids(others).unionByName(rebuilt.drop(PURCHASE_MONTH)))
+    return table.read()
+
+
 def touched_orders(bronze: Bronze, new: Bronze) -> DataFrame:
     """The ids of the orders whose consolidated rows the `new` part of `bronze` may change."""
     accounts = current_orders(bronze.orders.select("order_id", "customer_id", LOADED_AT))
