@@ -42,7 +42,11 @@ def order_features(lines: DataFrame) -> DataFrame:
             "week_of_year": F.weekofyear(day_of(PURCHASED)).cast("string"),
         }
     )
-    return described.unpivot([*_ORDER, PURCHASED], list(_KINDS), *_FACTOR).distinct()
+    # Gathered by order, the factors need no hash table with an entry for each of them.
+    factors = (F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in _KINDS)
+    distinct = F.concat(*map(F.collect_set, factors)).alias("factors")
+    orders = described.groupBy(*_ORDER, PURCHASED).agg(distinct)
+    return orders.select(*_ORDER, PURCHASED, F.inline("factors"))
 
 
 def fit_late_delivery(factors: DataFrame, prior_orders: int = 30) -> TableModel:

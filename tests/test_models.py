@@ -302,3 +302,13 @@ def test_offers_are_shuffled_by_number_and_a_large_buyer_gets_the_best_of_all(sp
     firsts = {"large": 2500, "small": 0}
     expected = [(who, n + 1, products[at + n]) for who, at in firsts.items() for n in range(10)]
     assert_rows(result, expected)
+
+
+def test_distinct_factors_need_no_hash_table_of_all_factors(spark):
+    sellers = [("SP", "one"), ("SP", "one"), ("SP", "other"), (None, None)]
+    lines = [("order", day(0), day(200), day(5), "SP", *seller) for seller in sellers]
+    table = spark.createDataFrame(lines, ["order_id", *late_delivery.INPUTS])
+    factors = late_delivery.order_features(table)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*kind#", executed_plan(factors))
+    assert_rows(factors.where("kind = 'route'").select("value"), [("SP>SP",), (None,)])
+    assert factors.count() == factors.distinct().count() == 11
