@@ -1,10 +1,11 @@
 """The star schema's facts, and keys that outlive a refresh."""
 
 from feiralake.gold.queries import gold_star_schema
-from feiralake.gold.star import DIMENSIONS, refresh_star
+from feiralake.gold.star import DIMENSIONS, read_star, refresh_star
 from feiralake.silver.sql import ORDER_LINES, SOLD_ORDERS
 from feiralake.sources.snapshot import HISTORY_END, as_of, snapshot_warehouse
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows, executed_plan
+from tests.shops import IDS, store_shop
 
 
 def test_facts_read_through_their_keys_are_the_order_lines(spark, awkward):
@@ -30,3 +31,11 @@ def test_members_keep_their_keys_and_share_none(spark, marketplace):
     later = members_after_refresh(warehouse)
     assert first < later == members_after_refresh(as_of(warehouse, HISTORY_END))
     assert len(later) == len({row[:2] for row in later}) == len({row[::2] for row in later})
+
+
+def test_ids_travel_packed_and_are_numbered_in_the_order_of_their_text(warehouse):
+    store_shop(warehouse)
+    refresh_star(warehouse)
+    facts = read_star(warehouse).select("customer_key", "order_id", "customer_id", "seller_id")
+    assert_rows(facts, [(key, name, name, name) for key, name in enumerate(sorted(IDS), 1)])
+    assert "unhex(order_id" in executed_plan(facts)
