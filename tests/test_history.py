@@ -23,3 +23,9 @@ def test_history_is_stored_without_a_shuffle(spark, warehouse):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("history"))
     assert [len(job.stageIds) for job in jobs] == [1, 1]
     assert warehouse.bronze.orders.count() == 2 * len(IDS)
+
+
+def test_tables_are_compressed_with_zstandard(spark, warehouse, tmp_path):
+    import_history(warehouse, ORDERS, orders(spark))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
