@@ -64,10 +64,18 @@ def home_of_key() -> Column:
 
 
 def replace_partitions(
-    table: Table, rows: DataFrame, column: str, emptied: Collection[str | None]
+    table: Table,
+    rows: DataFrame,
+    column: str,
+    emptied: Collection[str | None],
+    staying: DataFrame | None = None,
 ) -> None:
-    """Make `rows` the content of the partitions they fall into, and clear those `emptied`."""
-    table.overwrite_partitions(rebalanced(rows, column), [column])
+    """Make `rows` the content of the partitions they fall into, and clear those `emptied`.
+
+    `staying` adds rows of the table itself. They are read by partition, so they need no shuffle.
+    """
+    rows = rebalanced(rows, column)
+    table.overwrite_partitions(rows if staying is None else rows.unionByName(staying), [column])
     for value in emptied:
         table.clear_partition(column, value)
 

@@ -10,7 +10,7 @@ from feiralake.bronze.increments import Increment, consume_loads
 from feiralake.entities import ITEMS, LOADED_AT, ORDERS, REVIEWS, Bronze
 from feiralake.functions.measures import line_revenue
 from feiralake.operators.ids import pack_ids, unpack_ids
-from feiralake.operators.joins import having_key_in, lookup
+from feiralake.operators.joins import having_key_in, lookup, screen_by_key
 from feiralake.operators.merge import is_among, partition_values, replace_partitions
 from feiralake.operators.rows import require_values, stamp_load_time, union_all
 from feiralake.session import materialize, scratch_table, working_folder
@@ -46,7 +46,8 @@ def refresh_consolidated(warehouse: Warehouse, load_time: datetime | None = None
             with working_folder(warehouse.spark) as work:
                 # Knowing their size, the planner shuffles no large table for a few touched orders.
                 touched = scratch_table(touched_orders(bronze, new.rows), work)
-                _replace_orders(table, touched, _consolidate_orders(bronze, touched, load_time))
+                rebuilt = _consolidate_orders(bronze, touched, load_time)
+                _replace_orders(table, touched, rebuilt, work)
 
     start_over = not is_stored_by_month(table)
     consume_loads(warehouse, ORDERS_CONSOLIDATED, [ORDERS, *JOIN_KEYS], apply, start_over)
@@ -68,7 +69,7 @@ def restate_consolidated(
         touched = scratch_table(touched_orders(bronze, changed), work)
         rebuilt = _consolidate_orders(bronze, touched, load_time)
         if is_stored_by_month(table):
-            _replace_orders(table, touched, rebuilt)
+            _replace_orders(table, touched, rebuilt, work)
         else:
             others = lookup(pack_ids(table.read()), pack_ids(touched), "order_id", "left_anti")
             table.rewrite(unpack_ids(others).unionByName(rebuilt.drop(PURCHASE_MONTH)))
@@ -119,22 +120,30 @@ def monthly_totals(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def _replace_orders(table: Table, touched: DataFrame, rebuilt: DataFrame) -> None:
-    """Put `rebuilt` in place of the `touched` orders, rewriting only the months that hold any."""
-    stored, touched, rebuilt = pack_ids(table.read()), pack_ids(touched), materialize(rebuilt)
-    orders = stored.select("order_id", PURCHASE_MONTH).distinct()
+def _replace_orders(table: Table, touched: DataFrame, rebuilt: DataFrame, work: str) -> None:
+    """Put `rebuilt` in place of the `touched` orders, rewriting only the months that hold any.
+
+    Rows that are certainly untouched go from the old files to the new ones without a shuffle.
+    """
+    rebuilt = scratch_table(rebuilt, f"{work}/rebuilt")
+    doubtful, untouched = screen_by_key(table.read(), touched, "order_id")
+    doubtful, touched = pack_ids(doubtful), pack_ids(touched)
+    orders = doubtful.select("order_id", PURCHASE_MONTH).distinct()
     flagged = lookup(orders, touched.withColumn("touched", F.lit(True)), "order_id", "left")
+    flagged = flagged.unionByName(untouched.select(PURCHASE_MONTH), allowMissingColumns=True)
     holdings = flagged.select(PURCHASE_MONTH, "touched").distinct().collect()
     losing = {month for month, is_touched in holdings if is_touched}
     keeping = {month for month, is_touched in holdings if not is_touched}
     gaining = partition_values(rebuilt, PURCHASE_MONTH)
 
-    neighbours = stored.where(is_among(PURCHASE_MONTH, losing | gaining))
-    rows = unpack_ids(lookup(neighbours, touched, "order_id", "left_anti")).unionByName(rebuilt)
-    replace_partitions(table, rows, PURCHASE_MONTH, emptied=losing - keeping - gaining)
+    is_rewritten, emptied = is_among(PURCHASE_MONTH, losing | gaining), losing - keeping - gaining
+    cleared = lookup(doubtful.where(is_rewritten), touched, "order_id", "left_anti")
+    rows = unpack_ids(cleared).unionByName(rebuilt)
+    replace_partitions(table, rows, PURCHASE_MONTH, emptied, untouched.where(is_rewritten))
 
 
 def _consolidate_orders(bronze: Bronze, orders: DataFrame, load_time: datetime | None) -> DataFrame:
     for entity in (ORDERS, ITEMS, REVIEWS):
-        bronze = bronze.replacing(entity, having_key_in(bronze.read(entity), orders, "order_id"))
+        likely, _ = screen_by_key(bronze.read(entity), orders, "order_id")
+        bronze = bronze.replacing(entity, having_key_in(likely, orders, "order_id"))
     return with_purchase_month(stamp_load_time(consolidate(bronze), load_time))
