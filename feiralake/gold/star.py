@@ -7,6 +7,7 @@ from feiralake.entities import (
     CUSTOMERS,
     ITEMS,
     LOADED_AT,
+    PERSON,
     PRODUCTS,
     PURCHASED,
     SELLERS,
@@ -14,7 +15,7 @@ from feiralake.entities import (
     Entity,
 )
 from feiralake.functions.times import day_of
-from feiralake.operators.ids import pack_ids, unpack_ids
+from feiralake.operators.ids import pack_ids, pack_in_order, unpack_ids, unpack_in_order
 from feiralake.operators.joins import lookup
 from feiralake.operators.rows import latest_per_key
 from feiralake.operators.running import running_totals
@@ -83,5 +84,6 @@ def _refresh(warehouse: Warehouse, entity: Entity, lines: DataFrame) -> None:
     new = unpack_ids(ids.agg(F.max(key).alias(key)).where(F.isnull(key)).select(id_column))
     numbered = running_totals(new, [], [id_column], {"members": F.lit(1)})
     keys = known.union(pack_ids(numbered.select(F.col("running_members") + highest, id_column)))
-    members = keys.join(latest_per_key(versions, entity.key).drop(LOADED_AT), id_column, "left")
+    latest = latest_per_key(pack_in_order(versions, [PERSON]), entity.key).drop(LOADED_AT)
+    members = unpack_in_order(keys.join(latest, id_column, "left"), [PERSON])
     table.rewrite(unpack_ids(members, entity.key))
