@@ -133,3 +133,28 @@ def test_lines_that_only_share_a_passage_are_not_stored_as_pairs(spark, monkeypa
     result = dedup_lines(documents(spark, [*texts, prose.edited(texts[7], 8)]))
     assert_rows(result, [*((n, text, 0) for n, text in enumerate(texts)), (500, "", 1)])
     assert max(sizes) < 40 * len(texts)
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The sizes of all tables of pairs whose edit distance is computed."""
+
+    def counted(rows, folder=None):
+        stored = scratch_table(rows, folder)
+        if "max_edits" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    sizes = []
+    monkeypatch.setattr(runtime, "scratch_table", counted)
+    return sizes
+
+
+def test_near_copies_of_a_passage_that_longer_lines_quote_are_not_paired_up(spark, compared):
+    prose = Prose()
+    passage = " ".join(prose.word() * 9 for _ in range(40))
+    quotes = [f"{prose.text(15)} {passage} {prose.text(15)}" for _ in range(1000)]
+    copies = [f"{number} {passage}" for number in range(100)]
+    result = dedup_lines(documents(spark, quotes + copies)).where("text != ''")
+    assert_rows(result, [(n, text, 0) for n, text in enumerate([*quotes, copies[0]])])
+    assert sum(compared) < 5 * len(copies)
