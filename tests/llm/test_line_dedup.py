@@ -158,3 +158,11 @@ def test_near_copies_of_a_passage_that_longer_lines_quote_are_not_paired_up(spar
     result = dedup_lines(documents(spark, quotes + copies)).where("text != ''")
     assert_rows(result, [(n, text, 0) for n, text in enumerate([*quotes, copies[0]])])
     assert sum(compared) < 5 * len(copies)
+
+
+def test_lines_that_repeat_different_words_of_a_passage_are_not_paired_up(spark, compared):
+    words = list(dict.fromkeys(Prose().text(30).split()))
+    texts = [" ".join(words + [word] * 14) for word in words]
+    texts += [" ".join(words + [words[0]] * times) for times in (6, 25, 38, 90)]
+    assert_rows(dedup_lines(documents(spark, texts)), deduplicated(texts, LineMatch()))
+    assert sum(compared) < 3 * len(texts)
