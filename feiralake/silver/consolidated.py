@@ -17,7 +17,7 @@ from feiralake.entities import (
     Entity,
 )
 from feiralake.functions.times import month_of
-from feiralake.operators.ids import pack_ids, rebalanced, unpack_ids
+from feiralake.operators.ids import pack_ids, pack_in_order, rebalanced, unpack_ids, unpack_in_order
 from feiralake.operators.joins import lookup, null_safe_join
 from feiralake.operators.rows import require_values, stamp_load_time
 from feiralake.silver.orders import identified, sold_orders
@@ -58,8 +58,9 @@ def consolidate(bronze: Bronze) -> DataFrame:
     key in another table multiplies rows; `order_lines` is the table without either effect.
     """
     packed = Bronze(lambda each: pack_ids(require_values(bronze.read(each), [JOIN_KEYS[each]])))
-    # The customer id breaks ties between versions, so it is packed only once they are chosen.
-    orders = sold_orders(pack_ids(identified(bronze.orders), ["order_id"]))
+    # The customer id breaks ties between versions, so it keeps its order until they are chosen.
+    versions = pack_in_order(pack_ids(identified(bronze.orders), ["order_id"]), ["customer_id"])
+    orders = unpack_in_order(sold_orders(versions), ["customer_id"])
     orders = join_entity(pack_ids(orders, ["customer_id"]), packed, CUSTOMERS)
     orders = join_entity(orders, packed, REVIEWS)
     items = join_entity(packed.items.drop(LOADED_AT), packed, PRODUCTS)

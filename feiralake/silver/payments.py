@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feiralake.entities import LOADED_AT
+from feiralake.operators.ids import pack_ids, unpack_ids
 from feiralake.operators.merge import home_of_key, is_stored, merge_batch
 from feiralake.operators.rows import stamp_load_time
 from feiralake.sources.tables import Table
@@ -34,7 +35,8 @@ def build_payments_summary(
     warehouse: Warehouse, load_time: datetime | None = None, mode: str = "append"
 ) -> DataFrame:
     """Summarise all bronze payments into the silver table, and return the table."""
-    rows = stamp_load_time(summarize_payments(warehouse.bronze.payments), load_time)
+    summary = unpack_ids(summarize_payments(pack_ids(warehouse.bronze.payments)))
+    rows = stamp_load_time(summary, load_time)
     return warehouse.publish("silver", PAYMENTS_SUMMARY, rows, mode)
 
 
