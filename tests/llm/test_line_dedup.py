@@ -5,10 +5,10 @@ from functools import cache
 import pytest
 import regex
 
-from feiralake.llm import runtime
+from feiralake.llm import line_dedup, runtime
 from feiralake.llm.line_dedup import LineMatch, dedup_lines
 from feiralake.session import scratch_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan
 from tests.llm.texts import ODD_TEXTS, Prose, documents, smallest_connected, table
 
 
@@ -166,3 +166,47 @@ def test_lines_that_repeat_different_words_of_a_passage_are_not_paired_up(spark,
     texts += [" ".join(words + [words[0]] * times) for times in (6, 25, 38, 90)]
     assert_rows(dedup_lines(documents(spark, texts)), deduplicated(texts, LineMatch()))
     assert sum(compared) < 3 * len(texts)
+
+
+def test_an_exact_copy_counts_for_each_row_of_a_repeated_document(spark):
+    prose = Prose()
+    line = prose.text(10)
+    text = f"{line}\n{prose.edited(line, 1)}\nown"
+    docs = table(spark, [(1, line), (2, text), (2, text), (3, line), (3, line)])
+    assert_rows(dedup_lines(docs), [(1, line, 0), *[(2, "own", 3), (3, "", 2)] * 2])
+
+
+def test_a_crowd_of_reordered_words_is_compared_inside_the_join(spark, compared, monkeypatch):
+    def recorded(*arguments):
+        links = links_in_crowds(*arguments)
+        steps.extend(step for step in executed_plan(links).split("\n") if "levenshtein" in step)
+        return links
+
+    prose, steps, links_in_crowds = Prose(), [], line_dedup._links_in_crowds
+    monkeypatch.setattr(line_dedup, "_links_in_crowds", recorded)
+    passage, words = prose.text(10), prose.text(10).split()
+    texts = [" ".join([*prose.chance.sample(words, 10), passage]) for _ in range(120)]
+    texts += [prose.edited(text, 4) for text in texts[:10]]
+    expected = list(deduplicated(texts, LineMatch()))
+    assert 10 <= sum(row[2] for row in expected) < 40
+    assert_rows(dedup_lines(documents(spark, texts)), expected)
+    assert sum(compared) < 10 * len(texts)
+    assert steps and all("Join" in step for step in steps)
+
+
+def test_a_crowd_that_is_split_by_its_rarest_words_loses_no_link(spark, monkeypatch):
+    def recorded(*arguments):
+        split = split_by_words(*arguments)
+        sizes.extend(row["count"] for row in split.groupBy("bucket").count().collect())
+        return split
+
+    prose, sizes, split_by_words = Prose(), [], line_dedup._split_by_words
+    monkeypatch.setattr(line_dedup, "_split_by_words", recorded)
+    monkeypatch.setattr(line_dedup, "_MEMBERS_PER_SALT", 10)
+    monkeypatch.setattr(line_dedup, "_SMALL_BUCKET", 3)
+    passage, words = prose.text(12), prose.text(40).split()
+    texts = [" ".join([*prose.chance.choices(words, k=3 + n % 5), passage]) for n in range(150)]
+    expected = list(deduplicated(texts, LineMatch()))
+    assert 40 < sum(row[2] for row in expected) < 110
+    assert_rows(dedup_lines(documents(spark, texts)), expected)
+    assert 0 < max(sizes) < len(texts) / 2
