@@ -4,6 +4,7 @@ from functools import cache
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from feiralake.llm import line_dedup, runtime
 from feiralake.llm.line_dedup import LineMatch, dedup_lines
@@ -210,3 +211,17 @@ def test_a_crowd_that_is_split_by_its_rarest_words_loses_no_link(spark, monkeypa
     assert 40 < sum(row[2] for row in expected) < 110
     assert_rows(dedup_lines(documents(spark, texts)), expected)
     assert 0 < max(sizes) < len(texts) / 2
+
+
+def test_edit_distance_is_taken_between_the_equal_ends_only(spark):
+    prose, rows = Prose(letters="a𠀀"), []
+    for _ in range(300):
+        start, one, other, end = (prose.word()[3:] for _ in range(4))
+        rows.append((start + one + end, start + other + end, prose.chance.randint(0, 3)))
+    rows += [("", "", 0), ("a", "", 1), ("a" * 300, "a" * 302, 1), ("ab" * 150, "ba" * 150, 2)]
+    pairs = spark.createDataFrame(rows, "one string, other string, edits int")
+    within = line_dedup._within_edits(*map(F.col, pairs.columns))
+    expected = [(*row, edit_distance(*row[:2]) <= row[2]) for row in rows]
+    assert_rows(pairs.withColumn("within", within), expected)
+    long = F.lit([f"{'𠀀' * 1000}{end}" for end in ("abc", "de")])
+    assert pairs.select(line_dedup._turned_rest(long)).first()[0] == ["cba", "ed"]
