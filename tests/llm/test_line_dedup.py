@@ -6,7 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from feiralake.llm import line_dedup, runtime
+from feiralake.llm import line_dedup, packed_runs, rare_grams, runtime
 from feiralake.llm.line_dedup import LineMatch, dedup_lines
 from feiralake.session import scratch_table
 from tests.comparing import assert_rows, executed_plan
@@ -225,3 +225,50 @@ def test_edit_distance_is_taken_between_the_equal_ends_only(spark):
     assert_rows(pairs.withColumn("within", within), expected)
     long = F.lit([f"{'𠀀' * 1000}{end}" for end in ("abc", "de")])
     assert pairs.select(line_dedup._turned_rest(long)).first()[0] == ["cba", "ed"]
+
+
+def test_shared_n_grams_do_not_take_a_row_for_each_word(spark, monkeypatch):
+    def counted(rows, folder=None):
+        stored = scratch_table(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    prose, sizes = Prose(), []
+    line = prose.text(500)
+    texts = [prose.edited(line, 2) for _ in range(40)]
+    monkeypatch.setattr(runtime, "scratch_table", counted)
+    result = dedup_lines(documents(spark, texts))
+    assert_rows(result, [(0, texts[0], 0), *((n, "", 1) for n in range(1, 40))])
+    assert sum(sizes) < 500 * len(texts) / 4
+
+
+def test_common_n_grams_are_spread_over_shards_and_lose_no_link(spark, monkeypatch):
+    def recorded(*arguments):
+        found = shared(*arguments)
+        sizes.extend(row["size"] for row in found.collect())
+        return found
+
+    prose, sizes, shared = Prose(), [], rare_grams._shared
+    monkeypatch.setattr(rare_grams, "_shared", recorded)
+    monkeypatch.setattr(rare_grams, "_PROBE_SHARE", 2)
+    monkeypatch.setattr(rare_grams, "_COMMON_FREQUENCY", 4)
+    monkeypatch.setattr(packed_runs, "_ENTRIES_PER_SHARD", 64)
+    passage, words = prose.text(12), prose.text(40).split()
+    texts = [" ".join([*prose.chance.choices(words, k=3 + n % 5), passage]) for n in range(100)]
+    expected = list(deduplicated(texts, LineMatch()))
+    assert 19 <= sum(row[2] for row in expected) < 80
+    assert_rows(dedup_lines(documents(spark, texts)), expected)
+    assert 0 < max(sizes) < len(texts) / 4
+
+
+def test_every_repeat_of_a_lacking_word_counts_as_an_edit(spark):
+    prose, rows = Prose(letters="ab𠀀𠀁𠀂"), []
+    for _ in range(40):
+        one, other = (prose.word() * 20 for _ in range(2))
+        rows += [(one, other, max(edit_distance(one, other) - short, 0)) for short in (0, 1)]
+    pairs = spark.createDataFrame(rows, "one string, other string, edits int")
+    within = line_dedup._within_edits(*map(F.col, pairs.columns))
+    expected = [(*row, edit_distance(*row[:2]) <= row[2]) for row in rows]
+    assert_rows(pairs.withColumn("within", within), expected)
+    bound = line_dedup._unavoidable_edits(F.lit("a𠀀b" * 300), F.lit("a𠀁" * 500))
+    assert pairs.select(bound).first()[0] == 700
